@@ -18,7 +18,7 @@ SECONDS_PER_HOUR = 3600
 
 def moment(value: date | datetime) -> Column:
     """A literal timestamp; a date stands for its midnight."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def within(timestamp: Column, period: Period) -> Column:

@@ -61,8 +61,9 @@ def best_leases(
     """For each block, the leases that save most, as a longest path through the periods.
 
     `values` is what having a block (rows) is worth in each period (columns). `lengths` gives the
-    periods of each kind of lease and `costs` its cost per block and kind. Returns, per block and
-    period, the kind that starts then, or `ON_DEMAND`, and what that lease saves.
+    periods of each kind of lease and `costs` its cost per block and kind. A lease that outlasts
+    the periods is charged pro rata, so their number does not favour leases that happen to fit.
+    Returns, per block and period, the kind that starts then, or `ON_DEMAND`, and what it saves.
     """
     blocks, periods = values.shape
     block = np.arange(blocks)
@@ -72,7 +73,7 @@ def best_leases(
     savings = np.zeros((blocks, periods))
     for start in reversed(range(periods)):
         ends = np.minimum(start + lengths, periods)
-        lease_savings = worth[:, ends] - worth[:, [start]] - costs
+        lease_savings = worth[:, ends] - worth[:, [start]] - costs * ((ends - start) / lengths)
         totals = lease_savings + best_from[:, ends]
         kind = totals.argmax(axis=1)
         kinds[:, start] = np.where(totals[block, kind] > best_from[:, start + 1], kind, ON_DEMAND)

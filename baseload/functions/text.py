@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -17,15 +16,16 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 REGION_PREFIX = r"\A([A-Za-z]{2,3}[0-9]*)-"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """The finite double that the text spells; a plain cast would also take 'NaN', 'Inf' or '1d'."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    number = f"try_cast({column} AS double)"
+    is_number = f"{column} RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('Infinity')"
+    return F.expr(f"if({is_number}, {number}, null)")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """The date written exactly as yyyy-MM-dd; a plain cast would also take '2020-1' or a time."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.expr(f"if({column} RLIKE r'{ISO_DATE}', try_cast({column} AS date), null)")
 
 
 def region_prefix(usage_type: Column) -> Column:

@@ -34,10 +34,14 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def by_hour(aggregate: str) -> Column:
+    """The vector of a day: the SQL aggregate once for each {hour} from 0 to 23."""
+    return F.expr(f"array({', '.join(aggregate.format(hour=h) for h in range(HOURS_PER_DAY))})")
+
+
 def sum_by_hour(term: str) -> Column:
-    """An aggregate: the vector of a day, summing the SQL `term` with {hour} set from 0 to 23."""
-    sums = (f"coalesce(sum({term.format(hour=hour)}), 0L)" for hour in range(HOURS_PER_DAY))
-    return F.expr(f"array({', '.join(sums)})")
+    """The vector of a day that sums the SQL term for each {hour}, with 0 for no value."""
+    return by_hour(f"coalesce(sum({term}), 0L)")
 
 
 def int_array(values: Iterable) -> Column:
@@ -51,7 +55,7 @@ def int_array(values: Iterable) -> Column:
 
 def zeros(length: int) -> Column:
     """A vector without usage."""
-    return F.array_repeat(F.lit(0).cast("long"), length)
+    return F.expr(f"array_repeat(0L, {length})")
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,6 +66,15 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def pinned(value: Column) -> Column:
+    """The value, for `withColumn`, computed once however often later filters refer to it.
+
+    A filter is pushed below a projection together with a copy of each expression that it uses, but
+    it stays above a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def total_units(vector: Column) -> Column:
     """The exact sum of a vector, in units."""
     return to_units(F.aggregate(vector, F.lit(0).cast("decimal(38,0)"), lambda sum_, x: sum_ + x))

@@ -4,29 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baseload import schemas
-from baseload.functions.dates import hour_number, hour_start, moment
+from baseload.functions.dates import moment
 from baseload.operators.billing_checks import ACCEPTED, with_load_status
 from baseload.operators.corrections import DELETE, deciding_corrections
-from baseload.operators.lines import SERIES, capacity_lines, each_line_once, total
+from baseload.operators.lines import capacity_lines, each_line_once, total
+from baseload.operators.usage import add_up_hours, as_hourly_rows
 from baseload.parameters import ON_DEMAND_CAPACITY, Capacity
-from baseload.schemas import LONG, STRING, TIMESTAMP, TOTAL_UNITS
-from baseload.sources.scratch import materialize
+from baseload.schemas import LONG, STRING, TIMESTAMP
+from baseload.sources.scratch import measured
 from baseload.sources.stored import Partitioning, StoredTable
 
 BY_USAGE_DATE = Partitioning.by_date("line_item_usage_start_date", "usage_date")
+BY_USAGE_WEEK = Partitioning.by_week("line_item_usage_start_date")
 
-QUARANTINED_LINES = schemas.struct(schemas.BILLING_LINES, status=STRING, copies=LONG)
+CHECKED_LINES = schemas.struct(schemas.BILLING_LINES, status=STRING, copies=LONG)
 
 DELIVERED_USAGE = schemas.struct(
     schemas.HOURLY_USAGE, first_delivered_at=TIMESTAMP, last_delivered_at=TIMESTAMP
 )
 
 
-def load_billing_lines(billing: DataFrame, output: str) -> DataFrame:
+def load_billing_lines(
+    billing: DataFrame, output: str, service: str = ON_DEMAND_CAPACITY.service
+) -> DataFrame:
     """Validate delivered lines, store them by usage date, and account for every row.
 
     Good lines go to `<output>/lines` and the others, with their status, to `<output>/quarantine`.
@@ -35,49 +39,49 @@ def load_billing_lines(billing: DataFrame, output: str) -> DataFrame:
     """
     schemas.check_columns(billing, schemas.BILLING_LINES, "billing lines")
     spark = billing.sparkSession
-    accepted = StoredTable(spark, f"{output}/lines", schemas.BILLING_LINES, BY_USAGE_DATE)
-    quarantine = StoredTable(spark, f"{output}/quarantine", QUARANTINED_LINES, BY_USAGE_DATE)
+    accepted = StoredTable(spark, f"{output}/lines", CHECKED_LINES, BY_USAGE_DATE)
+    quarantine = StoredTable(spark, f"{output}/quarantine", CHECKED_LINES, BY_USAGE_DATE)
+    usage_date = F.expr(BY_USAGE_DATE.sql).alias("usage_date")
 
     dates = accepted.partitions_of(billing)
-    checked = materialize(with_load_status(billing))
-    quarantine.replace_partitions(dates, checked.where(F.col("status") != ACCEPTED))
-    accepted.replace_partitions(dates, checked.where(F.col("status") == ACCEPTED))
+    # Rebalancing gathers each date into few files, and spreads a large one over several tasks.
+    rows = with_load_status(billing, service).select("*", usage_date).hint("rebalance", "usage_date")
+    accepted.replace_partitions_with_rejects(dates, rows, F.col("status") == ACCEPTED, quarantine)
 
-    good = accepted.read(dates).withColumns({"status": F.lit(ACCEPTED), "copies": F.lit(1)})
-    copies = F.col("copies")
     return (
-        good.unionByName(quarantine.read(dates))
-        .select(
-            F.expr(BY_USAGE_DATE.sql).alias("usage_date"),
-            "status",
-            copies,
-            (F.col("line_item_usage_amount") * copies).alias("amount"),
-            (F.col("line_item_unblended_cost") * copies.cast("decimal(18,0)")).alias("cost"),
+        accepted.read(dates)
+        .unionByName(quarantine.read(dates))
+        .groupBy(usage_date, "status", "copies")
+        .agg(
+            F.count("*").alias("lines"),
+            total("line_item_usage_amount").alias("amount"),
+            total("line_item_unblended_cost").alias("cost"),
         )
         .groupBy("usage_date", "status")
         .agg(
-            F.sum(copies).alias("row_count"),
-            total("amount").cast(TOTAL_UNITS).alias("amount"),
-            total("cost").cast("decimal(28,8)").alias("cost"),
+            F.expr("sum(lines * copies) AS row_count"),
+            _sum_of_copies("amount", schemas.AMOUNT.scale),
+            _sum_of_copies("cost", schemas.COST.scale),
         )
     )
 
 
+def _sum_of_copies(column: str, scale: int) -> Column:
+    """The sum of a decimal times `copies`, taken in whole numbers so that no digit is dropped."""
+    whole = f"cast({column} * {10**scale} AS decimal(28,0))"
+    summed = f"cast(sum({whole} * copies) AS decimal(28,0))"
+    return F.expr(f"cast({summed} * 1e-{scale}BD AS decimal(28,{scale})) AS {column}")
+
+
 class CorrectedBill:
     """The stored bill, one row per line, into which corrections are merged.
 
-    Every row remembers the correction that decided it, and a withdrawn line stays as a marker in a
-    partition of its own. An older correction therefore never wins, whenever it arrives.
+    Every row remembers the correction that decided it, and a withdrawn line stays as a marker
+    without content. An older correction therefore never wins, whenever it arrives.
     """
 
-    _WITHDRAWN = "withdrawn"
-
     def __init__(self, spark: SparkSession, location: str):
-        week = Partitioning.by_week("line_item_usage_start_date")
-        layout = f"if(change_type <=> '{DELETE}', '{self._WITHDRAWN}', string({week.sql}))"
-        self.table = StoredTable(
-            spark, location, schemas.BILLING_CORRECTIONS, Partitioning(week.name, layout)
-        )
+        self.table = StoredTable(spark, location, schemas.BILLING_CORRECTIONS, BY_USAGE_WEEK)
 
     def create(self, billing: DataFrame) -> None:
         """Store the delivered lines, unless an earlier run has done so."""
@@ -93,17 +97,24 @@ class CorrectedBill:
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply a batch of corrections in one step, rewriting only the weeks that hold their lines."""
-        batch = deciding_corrections(corrections.select(*self.table.schema.names))
+        content = {
+            name: F.expr(f"if(change_type = '{DELETE}', null, {name})")
+            for name in schemas.LINE_CONTENT.names
+        }
+        batch = measured(
+            deciding_corrections(corrections.select(*self.table.schema.names)).withColumns(content)
+        )
         line_ids = batch.select("line_id")
-        concerned = materialize(self.table.read().join(line_ids, "line_id", "left_semi"))
+        concerned = self.table.read().join(line_ids, "line_id", "left_semi")
         touched = self.table.partitions_of(concerned)
-        untouched = self.table.read(touched).join(line_ids, "line_id", "left_anti")
-        decided = deciding_corrections(concerned.unionByName(batch))
-        self.table.replace_partitions(touched, untouched.unionByName(decided))
+        stored = self.table.read(touched)
+        rivals = stored.join(line_ids, "line_id", "left_semi").unionByName(batch)
+        untouched = stored.join(line_ids, "line_id", "left_anti")
+        self.table.replace_partitions(touched, untouched.unionByName(deciding_corrections(rivals)))
 
     def lines(self) -> DataFrame:
         """The lines that stand, each with the `correction_id` that last changed it, if any."""
-        standing = self.table.read(set(self.table.partitions) - {self._WITHDRAWN})
+        standing = self.table.read().where(~F.col("change_type").eqNullSafe(DELETE))
         return standing.select("line_id", *schemas.LINE_CONTENT.names, "correction_id")
 
 
@@ -126,24 +137,13 @@ def take_deliveries(
             return table.read()
         new = new.where(delivered_at > moment(taken))
 
-    hours = (
-        new.groupBy(*SERIES, hour_number(F.col("started_at")).alias("usage_hour"))
-        .agg(
-            total("amount").alias("units"),
-            F.count("*").alias("line_count"),
-            F.min(delivered_at).alias("first_delivered_at"),
-            F.max(delivered_at).alias("last_delivered_at"),
-        )
-        .withColumn("usage_hour", hour_start(F.col("usage_hour")))
-    )
-    table.merge(hours, _add_up_hours, progress=until.isoformat())
-    return table.read()
-
-
-def _add_up_hours(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(*SERIES, "usage_hour").agg(
-        F.sum("units").cast(TOTAL_UNITS).alias("units"),
-        F.sum("line_count").alias("line_count"),
+    times = {"first_delivered_at": delivered_at, "last_delivered_at": delivered_at}
+    added = as_hourly_rows(new).withColumns(times).select(*DELIVERED_USAGE.names)
+    weeks = table.partitions_of(added)
+    merged = add_up_hours(
+        table.read(weeks).unionByName(added),
         F.min("first_delivered_at").alias("first_delivered_at"),
         F.max("last_delivered_at").alias("last_delivered_at"),
     )
+    table.replace_partitions(weeks, merged, progress=until.isoformat())
+    return table.read()

@@ -15,7 +15,7 @@ from baseload.operators.joins import join_matching_nulls, replace_groups
 from baseload.operators.lines import SERIES, each_line_once, evaluated_lines
 from baseload.parameters import Evaluation
 from baseload.sources.price_csv import PriceFolder
-from baseload.sources.scratch import materialize
+from baseload.sources.scratch import measured
 from baseload.sources.stored import Partitioning, StoredTable, store
 from baseload.sources.tables import read_table
 
@@ -27,13 +27,9 @@ def purchase_report(
 ) -> DataFrame:
     """The purchase report from a bill and the stored offer table, each a name or a location."""
     billing = read_table(spark, billing_table, schemas.BILLED_USAGE)
-    offers = read_table(spark, offer_table, schemas.OFFERS).select(*schemas.OFFERS.names)
-    return recommend.recommendation_report(
-        evaluated_lines(billing.select(*schemas.BILLED_USAGE.names), evaluation),
-        offers,
-        evaluation.period,
-        evaluation.block_size,
-    )
+    offers = read_table(spark, offer_table, schemas.OFFERS)
+    lines = evaluated_lines(billing, evaluation)
+    return recommend.recommendation_report(lines, offers, evaluation.period, evaluation.block_size)
 
 
 def answer_stored_requests(
@@ -69,7 +65,7 @@ def recommend_from_price_files(
         rates = load_price_lines(folder.lines(newest), output)
         offers.replace(pricing.offer_table(rates, prefixes), progress=inputs)
 
-    lines = evaluated_lines(billing.select(*schemas.BILLED_USAGE.names), evaluation)
+    lines = evaluated_lines(billing, evaluation)
     purchases = recommend.purchases_in(lines, offers.read(), evaluation.period, evaluation.block_size)
     advice = purchases.select(
         *SERIES,
@@ -104,17 +100,19 @@ class StoredRecommendations:
 
         `all_corrections` are those issued so far, so that running it again changes nothing.
         """
+        decisions = measured(corrections.deciding_corrections(all_corrections))
+        line_ids = decisions.select("line_id")
         delivered = self._usage(billing)
-        corrected_before = delivered.join(all_corrections.select("line_id").distinct(), "line_id", "left_semi")
         # Superseded corrections count too: an earlier refresh may have applied them.
-        concerned = corrected_before.unionByName(self._usage(all_corrections))
-        affected = materialize(concerned.select(*SERIES).distinct())
-
-        decisions = corrections.deciding_corrections(all_corrections)
-        kept = join_matching_nulls(delivered, affected, SERIES, "left_semi").join(
-            decisions.select("line_id"), "line_id", "left_anti"
+        concerned = delivered.join(line_ids, "line_id", "left_semi").unionByName(
+            self._usage(all_corrections)
         )
-        fresh = self._recommend(kept.unionByName(self._usage(corrections.restated_lines(decisions))))
+        affected = measured(concerned.select(*SERIES).distinct())
+
+        uncorrected = delivered.join(line_ids, "line_id", "left_anti")
+        kept = join_matching_nulls(uncorrected, affected, SERIES, "left_semi")
+        restated = self._usage(corrections.restated_lines(decisions))
+        fresh = self._recommend(kept.unionByName(restated))
 
         touched = self.table.partitions_of(affected)
         before = self.table.read(touched)

@@ -11,14 +11,14 @@ from baseload.functions.text import is_blank
 from baseload.operators import pricing
 from baseload.operators.joins import join_lookup
 from baseload.operators.lines import SERIES, billed_lines, each_line_once, lines_in, total
-from baseload.parameters import ON_DEMAND_CAPACITY, Period
+from baseload.parameters import Period
 
 ACCEPTED = "accepted"
 REPEAT = "repeat"
 ON_TIME_HOURS = 72
 
 
-def with_load_status(billing: DataFrame, service: str = ON_DEMAND_CAPACITY.service) -> DataFrame:
+def with_load_status(billing: DataFrame, service: str) -> DataFrame:
     """Each distinct line with its `status`, and one more row for all its repeats.
 
     `copies` says how many delivered rows a row stands for. Lines of the planned `service` must

@@ -17,7 +17,8 @@ from baseload.operators.joins import join_lookup
 from baseload.operators.lines import SERIES
 from baseload.operators.ordering import ordered_slices
 from baseload.operators.pooling import with_payer
-from baseload.operators.savings import block_runs, planned_purchases
+from baseload.operators.savings import best_purchases, block_runs
+from baseload.operators.series import series_usage
 from baseload.parameters import DEFAULT_BLOCK_SIZE, Period, require_positive
 from baseload.sources.scratch import materialize
 
@@ -36,8 +37,8 @@ def budget_purchase_plan(
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """The blocks bought per planned series when each payer has a percentage of its plan's fees."""
-    plan = with_payer(planned_purchases(lines, offers, period, block_size), accounts)
-    return spend_budget(_priced_runs(plan, period, block_size), budget_percent)
+    plan = best_purchases(series_usage(lines, period), offers, period, block_size)
+    return spend_budget(with_payer(_priced_runs(plan, period, block_size), accounts), budget_percent)
 
 
 def spend_budget(runs: DataFrame, budget_percent: int) -> DataFrame:
@@ -62,9 +63,11 @@ def _priced_runs(plan: DataFrame, period: Period, block_size: int) -> DataFrame:
     price = F.greatest(F.round(F.col("upfrontfee") * (block_size * CENTS)), F.lit(1)).cast("long")
     priced = plan.withColumns({"planned_blocks": F.col("blocks"), "price": price})
     terms = ["leaseterm", "ondemandhourlycost", "reservedinstancecost"]
-    runs = block_runs(priced, ["payer_id", "ratecode", "planned_blocks", "price", *terms], block_size)
+    runs = block_runs(priced, ["ratecode", "planned_blocks", "price", *terms], block_size)
     return runs.where(F.col("first_block") <= F.col("planned_blocks")).select(
-        *_PLAN_ROW,
+        *SERIES,
+        "ratecode",
+        "planned_blocks",
         "first_block",
         (F.least("last_block", "planned_blocks") - F.col("first_block") + 1).alias("blocks"),
         "price",

@@ -15,6 +15,7 @@ from baseload.operators.joins import join_lookup
 from baseload.operators.lines import billed_lines, each_line_once, total
 from baseload.parameters import DAYS_PER_WEEK, ON_DEMAND
 from baseload.schemas import TOTAL_UNITS
+from baseload.sources.scratch import measured
 
 # A line is billed at list price if it is off by no more than this share plus this amount.
 RELATIVE_MARGIN = 0.01
@@ -23,13 +24,13 @@ ABSOLUTE_MARGIN = 0.000001
 
 def billed_cost_audit(billing: DataFrame, rates: DataFrame) -> DataFrame:
     """Billed cost against list cost per account, sku and month, counting the lines that differ."""
-    complete = _on_demand_lines(billing).dropna(subset=["amount", "cost"])
+    complete = _on_demand_lines(billing).where("amount IS NOT NULL AND cost IS NOT NULL")
     lines = each_line_once(complete, "account_id", "sku", "usage_month", "amount", "cost")
     list_cost = F.col("amount") * F.col("price")
     excess = F.col("cost") - list_cost
     margin = RELATIVE_MARGIN * F.abs(list_cost) + ABSOLUTE_MARGIN
     return (
-        join_lookup(lines, pricing.list_prices(rates).dropna(subset="price"), "sku", "inner")
+        join_lookup(lines, pricing.list_prices(rates).where("price IS NOT NULL"), "sku", "inner")
         .groupBy("account_id", "sku", "usage_month")
         .agg(
             F.count("*").alias("line_count"),
@@ -57,16 +58,14 @@ def usage_cost_as_of(billing: DataFrame, rates: DataFrame, editions: DataFrame)
 
 def tiered_monthly_cost(billing: DataFrame, rates: DataFrame) -> DataFrame:
     """Monthly usage per account and sku, priced through its allowances and volume tiers."""
-    ending = F.col("endingrange")
+    is_open = F.col("endingrange") == pricing.NO_UPPER_END
     tiers = (
         rates.where(F.col("termtype") == ON_DEMAND)
         .select(
             "sku",
-            parse_number(F.col("startingrange")).alias("lower"),
-            F.when(ending == pricing.NO_UPPER_END, math.inf)
-            .otherwise(parse_number(ending))
-            .alias("upper"),
-            parse_number(F.col("priceperunit")).alias("price"),
+            parse_number("startingrange").alias("lower"),
+            F.when(is_open, math.inf).otherwise(parse_number("endingrange")).alias("upper"),
+            parse_number("priceperunit").alias("price"),
         )
         .dropna()
         .groupBy("sku", "lower", "upper")
@@ -123,7 +122,7 @@ def _with_edition_in_force(lines: DataFrame, editions: DataFrame) -> DataFrame:
     beyond = F.lit((last_day or 0) + 1)
     published_at, replaced_at = F.col("published_at"), F.col("replaced_at")
     days = F.sequence(day_number(published_at), F.least(day_number(replaced_at), beyond))
-    calendar = edition_spans(editions).withColumn("day_in_force", F.explode(days))
+    calendar = measured(edition_spans(editions).withColumn("day_in_force", F.explode(days)))
     started_at = F.col("started_at")
     in_force = (
         (F.col("servicecode") == F.col("catalog_name"))

@@ -32,11 +32,11 @@ def approx_breakeven_levels(
 
     Only hours with usage are sketched; the idle ones count through the rank that is looked up.
     """
-    hours = series.add_up_days(series.daily_usage(lines_in(lines, period)).repartition(*SERIES))
+    hours = series.billed_days(lines_in(lines, period))
     positive = F.when(F.col("ticks") > 0, F.col("ticks"))
     midpoints = ", ".join(f"{(step + 0.5) / QUANTILE_STEPS}D" for step in range(QUANTILE_STEPS))
     sketches = (
-        hours.select(*SERIES, "sku", F.explode("hours").alias("ticks"))
+        hours.select(*SERIES, "sku", F.explode_outer("hours").alias("ticks"))
         .groupBy(*SERIES)
         .agg(
             F.max("sku").alias("sku"),

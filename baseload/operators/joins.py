@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_SALT = 1000
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left"
@@ -29,13 +31,42 @@ def join_matching_nulls(
 ) -> DataFrame:
     """Like `left.join(right, on, how)`, but a null key matches a null key."""
     renamed = {key: f"right_{key}" for key in on}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     joined = left.join(right.withColumnsRenamed(renamed), condition, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
 
 
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner join, nulls matching, that cuts keys with many facts into even parts.
+
+    Adaptive execution splits partitions by bytes, which comes too late where each joined row is
+    much work. Only the lookup rows of large keys are copied. `facts` is read twice.
+    """
+    large_keys = (
+        facts.groupBy(*on)
+        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS salts"))
+        .where("salts > 1")
+    )
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        sized = join_matching_nulls(rows, large_keys, on, "left")
+        return sized.withColumn("salt", F.expr(salt)).drop("salts")
+
+    return join_matching_nulls(
+        salted(facts, f"pmod(xxhash64({spread_by}), coalesce(salts, 1))"),
+        salted(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))"),
+        [*on, "salt"],
+    ).drop("salt")
+
+
 def replace_groups(
     stored: DataFrame, groups: DataFrame, fresh: DataFrame, on: Sequence[str]
 ) -> DataFrame:

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def load_profiles(lines: DataFrame, period: Period) -> DataFrame:
     """For each series with enough usage, the share of it that falls in each hour of the day."""
-    days = series.add_up_days(series.daily_usage(lines_in(lines, period)).repartition(*SERIES))
+    days = series.billed_days(lines_in(lines, period))
     sums = days.groupBy(*SERIES).agg(
         sum_by_hour("greatest(hours[{hour}], 0L)").alias("sums"),
         F.sum(F.size(F.filter("hours", lambda ticks: ticks > 0))).alias("used_hours"),

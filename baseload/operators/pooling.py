@@ -6,6 +6,8 @@ different accounts rarely coincide, so a pool supports more blocks than its acco
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from baseload.functions.vectors import (
     total_units,
 )
 from baseload.operators import recommend, series
-from baseload.operators.joins import join_matching_nulls
+from baseload.operators.joins import join_matching_nulls, join_salted
 from baseload.parameters import DEFAULT_BLOCK_SIZE, Period
 from baseload.sources.scratch import materialize
 
@@ -66,13 +68,15 @@ def payer_pooled_blocks(
 ) -> DataFrame:
     """The blocks for each pool and offer, beside the sum of what its accounts would buy alone."""
     members = _members(lines, accounts, period)
+    accounts_alone = series.with_vector(members, period)
     separate = (
-        recommend.size_purchases(series.with_vector(members, period), offers, period.hours, block_size)
+        recommend.size_purchases(accounts_alone, offers, period.hours, block_size)
         .groupBy(*POOL, "ratecode")
         .agg(F.sum("blocks").alias("separate_blocks"))
     )
     sizes = members.groupBy(*POOL).agg(F.count("*").alias("account_count"))
-    pooled = join_matching_nulls(_pooled_purchases(members, offers, period, block_size), sizes, POOL)
+    pools = join_matching_nulls(_pool_usage(members, period), sizes, POOL, "left")
+    pooled = recommend.size_purchases(pools, offers, period.hours, block_size)
     return join_matching_nulls(pooled, separate, [*POOL, "ratecode"], "left").select(
         *POOL,
         "ratecode",
@@ -93,22 +97,23 @@ def pooled_chargeback(
 ) -> DataFrame:
     """Charge a pooled purchase to the accounts, sharing each hour in proportion to demand."""
     members = _members(lines, accounts, period)
-    demand_days = _member_days(members).withColumn("hours", F.transform("hours", at_least_zero))
-    demand = _pool_usage(demand_days, period).select(*POOL, F.col("hours").alias("demand"))
+    without_refunds = F.transform(
+        "days", lambda day: day.withField("hours", F.transform(day["hours"], at_least_zero))
+    )
+    demand = _pool_usage(members.withColumn("days", without_refunds), period)
+    commitments = _commitments(members, offers, period, block_size)
     committed = F.col("committed")
-    pools = join_matching_nulls(demand, _commitments(members, offers, period, block_size), POOL)
-    pools = pools.select(
+    held = to_ticks(committed)
+    pools = join_matching_nulls(demand, commitments, POOL).select(
         *POOL,
         "ratecode",
-        F.transform(
-            "demand", lambda wanted: to_ticks(committed) / F.greatest(wanted, to_ticks(committed))
-        ).alias("served"),
-        covered_units(F.col("demand"), committed).cast("double").alias("pool_covered"),
+        F.transform("hours", lambda wanted: held / F.greatest(wanted, held)).alias("served"),
+        covered_units(F.col("hours"), committed).cast("double").alias("pool_covered"),
         "pool_cost",
     )
     covered = _sum_over_hours("served", lambda ticks, share: ticks * share) / TICKS_PER_UNIT
     return (
-        join_matching_nulls(_demands(members, period), pools, POOL)
+        join_salted(_demands(members, period), pools, POOL, "account_id")
         .withColumn("covered_units", covered)
         .select(
             *POOL,
@@ -130,11 +135,13 @@ def fair_share_coverage(
 ) -> DataFrame:
     """Share a pooled purchase equally each hour, passing on what small accounts leave unused."""
     members = _members(lines, accounts, period)
-    demands = _demands(members, period)
-    ceilings = _fair_ceilings(demands, _commitments(members, offers, period, block_size))
+    commitments = materialize(_commitments(members, offers, period, block_size))
+    demands = _demands(join_matching_nulls(members, commitments, POOL, "left_semi"), period)
+    ceilings = _fair_ceilings(demands, commitments)
+    pools = join_matching_nulls(commitments, ceilings, [*POOL, "committed"])
     covered = _sum_over_hours("ceilings.ceiling", F.least) / TICKS_PER_UNIT
     short = _sum_over_hours("ceilings.whole_ticks", lambda ticks, top: (ticks > top).cast("int"))
-    return join_matching_nulls(demands, ceilings, POOL).select(
+    return join_salted(demands, pools, POOL, "account_id").select(
         *POOL,
         "ratecode",
         "account_id",
@@ -149,27 +156,17 @@ def _members(lines: DataFrame, accounts: DataFrame, period: Period) -> DataFrame
     return materialize(with_payer(series.history_in(lines, period), accounts))
 
 
-def _member_days(members: DataFrame) -> DataFrame:
-    return members.select(*POOL, F.inline("days"))
-
+def _pool_usage(members: DataFrame, period: Period) -> DataFrame:
+    return series.with_vector(series.combine_histories(members, POOL), period)
 
-def _pool_usage(member_days: DataFrame, period: Period) -> DataFrame:
-    """Pool vectors. Days are added up map-side first, as one payer can have most accounts."""
-    return series.with_vector(series.usage_history(series.add_up_days(member_days, POOL), POOL), period)
 
-
-def _pooled_purchases(
+def _commitments(
     members: DataFrame, offers: DataFrame, period: Period, block_size: int
 ) -> DataFrame:
-    usage = _pool_usage(_member_days(members), period)
-    return recommend.size_purchases(usage, offers, period.hours, block_size)
-
-
-def _commitments(members: DataFrame, offers: DataFrame, period: Period, block_size: int) -> DataFrame:
     """The units that each pool commits to under each offer, and their cost in the period."""
     committed = F.col("blocks") * block_size
     return (
-        _pooled_purchases(members, offers, period, block_size)
+        recommend.size_purchases(_pool_usage(members, period), offers, period.hours, block_size)
         .where(F.col("blocks") > 0)
         .select(
             *POOL,
@@ -189,47 +186,40 @@ def _demands(members: DataFrame, period: Period) -> DataFrame:
 
 
 def _fair_ceilings(demands: DataFrame, commitments: DataFrame) -> DataFrame:
-    """For each pool and offer, the most that one account gets in each hour, in time order.
+    """For each pool and commitment, the most that one account gets in each hour, in time order.
 
     Suppose that all demands below some value are met and the rest is split equally among the other
     accounts. The true ceiling is the greatest such share over all demand values, which spares
     handing units out step by step. It comes as a double and, for exact comparisons, cut down to
-    whole ticks. A large pool is spread over its hours, and equal demands are counted together.
+    whole ticks. A large pool is spread over its hours.
     """
-    ticks = F.col("ticks")
-    counts = (
-        demands.select(*POOL, F.posexplode("hours").alias("offset", "ticks"))
-        .groupBy(*POOL, "offset", "ticks")
-        .agg(F.count("*").alias("accounts"))
-    )
-    upward = Window.partitionBy(*POOL, "offset").orderBy(ticks)
+    sizes = commitments.groupBy(*POOL).agg(F.collect_set("committed").alias("sizes"))
+    upward = Window.partitionBy(*POOL, "offset").orderBy("ticks")
     smaller = upward.rowsBetween(Window.unboundedPreceding, -1)
     everyone = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    accounts = F.sum("accounts")
-    steps = counts.select(
-        *POOL,
-        "offset",
-        at_least_zero(F.sum(ticks * F.col("accounts")).over(smaller)).alias("met"),
-        (accounts.over(everyone) - at_least_zero(accounts.over(smaller))).alias("sharing"),
-    )
-    rest = to_ticks(F.col("committed")) - F.col("met")
+    rest, sharing = to_ticks(F.col("committed")) - F.col("met"), F.col("sharing")
+    hour = F.struct("offset", "ceiling", "whole_ticks")
     return (
-        join_matching_nulls(steps, commitments, POOL)
-        .groupBy(*POOL, "ratecode", "offset")
-        .agg(
-            F.max(rest / F.col("sharing")).alias("ceiling"),
-            F.max(quotient(rest, F.col("sharing"))).alias("whole_ticks"),
+        join_matching_nulls(demands, sizes, POOL)
+        .select(*POOL, "sizes", F.posexplode_outer("hours").alias("offset", "ticks"))
+        .withColumns(
+            {
+                "met": at_least_zero(F.sum("ticks").over(smaller)),
+                "sharing": F.count("*").over(everyone) - F.count("*").over(smaller),
+            }
         )
-        .groupBy(*POOL, "ratecode")
+        .withColumn("committed", F.explode("sizes"))
+        .groupBy(*POOL, "offset", "committed")
         .agg(
-            F.sort_array(F.collect_list(F.struct("offset", "ceiling", "whole_ticks"))).alias(
-                "ceilings"
-            )
+            F.max(rest / sharing).alias("ceiling"),
+            F.max(quotient(rest, sharing)).alias("whole_ticks"),
         )
+        .groupBy(*POOL, "committed")
+        .agg(F.sort_array(F.collect_list(hour)).alias("ceilings"))
     )
 
 
-def _sum_over_hours(other: str, term) -> Column:
+def _sum_over_hours(other: str, term: Callable[[Column, Column], Column]) -> Column:
     """The sum, as a double, of `term` over an account's `hours` and another hourly array."""
     terms = F.zip_with("hours", other, lambda ticks, value: term(ticks, value))
     return F.aggregate(terms, F.lit(0.0), lambda sum_, value: sum_ + value)

@@ -29,7 +29,7 @@ def price_list_faults(rates: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     sound_if = {
         "term_type": F.col("termtype").isin(ON_DEMAND, RESERVED),
-        "price": parse_number(F.col("priceperunit")) >= 0,
+        "price": parse_number("priceperunit") >= 0,
         "prefix": F.col("region").isNotNull(),
         "repeated": F.col("count") == 1,
         "lease": ~is_reserved | F.col("leasecontractlength").rlike(SOUND_LEASE),

@@ -41,15 +41,15 @@ OFFER_INPUTS = (
 
 def top_tier_rates(rates: DataFrame) -> DataFrame:
     """The on-demand rates that apply beyond all allowances and volume tiers."""
-    is_free = F.coalesce("pricedescription", F.lit("")).contains(FREE_TIER)
-    return rates.where(
-        (F.col("termtype") == ON_DEMAND) & (F.col("endingrange") == NO_UPPER_END) & ~is_free
+    return _with_unit_price(rates).where(
+        f"termtype = '{ON_DEMAND}' AND endingrange = '{NO_UPPER_END}' "
+        f"AND NOT contains(coalesce(pricedescription, ''), '{FREE_TIER}')"
     )
 
 
 def list_prices(rates: DataFrame, per: Sequence[str] = (), text_order: bool = False) -> DataFrame:
     """The on-demand `price` of each sku: its greatest top-tier rate, null if none is a number."""
-    return top_tier_rates(rates).groupBy(*per, "sku").agg(_greatest_price(text_order).alias("price"))
+    return top_tier_rates(rates).groupBy(*per, "sku").agg(_greatest_price("price", text_order))
 
 
 def ondemand_prices(rates: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def ondemand_prices(rates: DataFrame) -> DataFrame:
         top_tier_rates(rates)
         .groupBy("sku")
         .agg(
-            _greatest_price(text_order=False).alias("price"),
-            _greatest_price(text_order=True).alias("text_price"),
+            _greatest_price("price", text_order=False),
+            _greatest_price("text_price", text_order=True),
             F.count_distinct("ratecode").alias("rate_count"),
         )
     )
@@ -71,27 +71,27 @@ def offer_fees(rates: DataFrame, per: Sequence[str] = (), text_order: bool = Fal
     Both sides are reduced before they meet, so repeated rates cannot multiply. With `text_order`,
     the greatest of several prices is picked by their text, which lets 9.5 beat 10.25.
     """
-    is_upfront = F.col("pricedescription") == UPFRONT_FEE
+    is_upfront = f"pricedescription = '{UPFRONT_FEE}'"
     fees = (
-        rates.where(F.col("termtype") == RESERVED)
+        _with_unit_price(rates.where(f"termtype = '{RESERVED}'"))
         .groupBy(*per, *OFFER_KEY)
         .agg(
-            F.max("ratecode").alias("ratecode"),
-            F.max("offertermcode").alias("offertermcode"),
-            F.max("offeringclass").alias("offeringclass"),
-            F.max("product_group").alias("platform"),
-            _greatest_price(text_order, is_upfront).alias("upfrontfee"),
-            _greatest_price(text_order, ~is_upfront).alias("adjustedpriceperunit"),
+            F.expr("max(ratecode) AS ratecode"),
+            F.expr("max(offertermcode) AS offertermcode"),
+            F.expr("max(offeringclass) AS offeringclass"),
+            F.expr("max(product_group) AS platform"),
+            _greatest_price("upfrontfee", text_order, among=is_upfront),
+            _greatest_price("adjustedpriceperunit", text_order, among=f"NOT {is_upfront}"),
         )
     )
-    return join_lookup(fees, list_prices(rates, per, text_order), [*per, "sku"], "inner").select(
+    return join_lookup(fees, list_prices(rates, per, text_order), [*per, "sku"], "inner").selectExpr(
         *per,
         "ratecode",
         *OFFER_KEY,
         "offertermcode",
         "offeringclass",
         "platform",
-        F.col("price").alias("ondemandhourlycost"),
+        "price AS ondemandhourlycost",
         "upfrontfee",
         "adjustedpriceperunit",
     )
@@ -103,23 +103,16 @@ def priced_offers(rates: DataFrame, per: Sequence[str] = (), text_order: bool =
     `breakevenpercentage` is the ratio of the two: the fraction of all hours in which a reserved
     unit must be used to pay for itself. A missing fee or a zero divisor gives null.
     """
-    lease_years = F.substring("leasecontractlength", 1, 1).try_cast("int")
-    term_hours = lease_years * HOURS_PER_YEAR
-    reserved = term_hours * F.col("adjustedpriceperunit") + F.col("upfrontfee")
-    on_demand = term_hours * F.col("ondemandhourlycost")
-    option = F.translate(F.upper("purchaseoption"), " ", "")
-    separator = F.lit("::")
-    return offer_fees(rates, per, text_order).withColumns(
-        {
-            "service": F.col("servicename"),
-            "leaseterm": lease_years,
-            "key": F.concat(lease_years, separator, option, separator, F.upper("offeringclass")),
-            "reservedinstancecost": reserved,
-            "ondemandcostforterm": on_demand,
-            "breakevenpercentage": F.try_divide(reserved, on_demand),
-            "costsavings": on_demand - reserved,
-            "percentsavings": F.try_divide(on_demand - reserved, on_demand) * 100,
-        }
+    return offer_fees(rates, per, text_order).selectExpr(
+        "*",
+        "servicename AS service",
+        "try_cast(left(leasecontractlength, 1) AS int) AS leaseterm",
+        "upper(leaseterm || '::' || replace(purchaseoption, ' ') || '::' || offeringclass) AS key",
+        f"leaseterm * {HOURS_PER_YEAR} * adjustedpriceperunit + upfrontfee AS reservedinstancecost",
+        f"leaseterm * {HOURS_PER_YEAR} * ondemandhourlycost AS ondemandcostforterm",
+        "try_divide(reservedinstancecost, ondemandcostforterm) AS breakevenpercentage",
+        "ondemandcostforterm - reservedinstancecost AS costsavings",
+        "try_divide(costsavings, ondemandcostforterm) * 100 AS percentsavings",
     )
 
 
@@ -128,7 +121,7 @@ def offer_table(
 ) -> DataFrame:
     """The priced offers with their regions, in the columns of the stored offer table."""
     offers = with_region(priced_offers(rates, per, text_order), prefixes, "usagetype")
-    return offers.select(*per, *schemas.OFFERS.names)
+    return offers.selectExpr(*per, *schemas.OFFERS.names)
 
 
 def with_region(rows: DataFrame, prefixes: DataFrame, usage_type: str) -> DataFrame:
@@ -144,6 +137,10 @@ def usage_type_regions(rates: DataFrame, prefixes: DataFrame) -> DataFrame:
     return located.select("usagetype", "prefix", "region", "sku_count")
 
 
-def _greatest_price(text_order: bool, among: Column | None = None) -> Column:
-    text = F.col("priceperunit") if among is None else F.when(among, F.col("priceperunit"))
-    return parse_number(F.max(text)) if text_order else F.max(parse_number(text))
+def _with_unit_price(rates: DataFrame) -> DataFrame:
+    return rates.withColumn("unit_price", parse_number("priceperunit"))
+
+
+def _greatest_price(name: str, text_order: bool, among: str = "true") -> Column:
+    greatest = "max_by(unit_price, priceperunit)" if text_order else "max(unit_price)"
+    return F.expr(f"{greatest} FILTER (WHERE {among}) AS {name}")

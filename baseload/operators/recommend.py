@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from baseload.functions.dates import hour_of_period
 from baseload.functions.economics import paying_level, whole_blocks
 from baseload.functions.text import parse_date
 from baseload.functions.vectors import at_least_zero, to_units, total_units
@@ -13,7 +14,7 @@ from baseload.operators.joins import join_lookup
 from baseload.operators.lines import SERIES
 from baseload.operators.usage import with_resource_ids
 from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
-from baseload.schemas import RECOMMENDATIONS
+from baseload.schemas import RECOMMENDATIONS, TOTAL_UNITS
 
 
 def with_offers(usage: DataFrame, offers: DataFrame) -> DataFrame:
@@ -52,10 +53,20 @@ def with_breakeven(purchases: DataFrame) -> DataFrame:
 
 
 def recommended_blocks(
-    lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
+    lines: DataFrame,
+    offers: DataFrame,
+    period: Period,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    whole_units: bool = False,
 ) -> DataFrame:
-    """The level that pays and the whole blocks under it, for each series and offer."""
-    return purchases_in(lines, offers, period, block_size).select(*RECOMMENDATIONS.names)
+    """The level that pays and the whole blocks under it, for each series and offer.
+
+    With `whole_units`, the level is the largest whole number that pays, not an observed value.
+    """
+    purchases = purchases_in(lines, offers, period, block_size)
+    if whole_units:
+        purchases = purchases.withColumn("level", F.floor("level").cast(TOTAL_UNITS))
+    return purchases.selectExpr(*RECOMMENDATIONS.names)
 
 
 def recommendation_report(
@@ -104,6 +115,12 @@ def recommendation_report(
     )
 
 
+def keyed_by_hour(report: DataFrame, period: Period) -> DataFrame:
+    """The report with `usageperhour` as a map from each hour's start to its units."""
+    starts = F.transform("usageperhour", lambda _, offset: hour_of_period(period, offset))
+    return report.withColumn("usageperhour", F.map_from_arrays(starts, "usageperhour"))
+
+
 def recommendation_peak_mode(
     lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
@@ -133,7 +150,7 @@ def recommendation_peak_mode(
 
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Stored requests with the `reason` why they cannot be answered, null for valid ones."""
-    start, end = parse_date(F.col("start_date")), parse_date(F.col("end_date"))
+    start, end = parse_date("start_date"), parse_date("end_date")
     reason = (
         F.when(start.isNull(), "bad_start_date")
         .when(end.isNull(), "bad_end_date")
@@ -161,8 +178,8 @@ def answer_requests(requests: DataFrame, lines: DataFrame, offers: DataFrame) ->
         .select(
             "request_id",
             F.col("accountid").alias("account_id"),
-            F.unix_date(parse_date(F.col("start_date"))).alias("first_day"),
-            F.unix_date(parse_date(F.col("end_date"))).alias("end_day"),
+            F.unix_date(parse_date("start_date")).alias("first_day"),
+            F.unix_date(parse_date("end_date")).alias("end_day"),
             "block_size",
         )
     )

@@ -26,12 +26,12 @@ from baseload.schemas import TOTAL_UNITS
 
 
 def replayed_purchases(
-    lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
+    usage: DataFrame, offers: DataFrame, period: Period, block_size: int
 ) -> DataFrame:
     """The purchases of at least one block, with the units they cover and the money they save."""
     committed, covered = F.col("committed"), F.col("covered_units")
     return (
-        recommend.purchases_in(lines, offers, period, block_size)
+        recommend.size_purchases(usage, offers, period.hours, block_size)
         .where(F.col("blocks") > 0)
         .withColumn("committed", F.col("blocks") * block_size)
         .withColumn("covered_units", covered_units(F.col("hours"), committed))
@@ -52,7 +52,8 @@ def recommendation_savings(
     unit_hours = committed * period.hours
     cash_saved = economics.avoided_cost(covered) - unit_hours * F.col("adjustedpriceperunit")
     payback_days = F.when(cash_saved > 0, period.days * F.col("upfront_total") / cash_saved)
-    return replayed_purchases(lines, offers, period, block_size).select(
+    usage = series.series_usage(lines, period)
+    return replayed_purchases(usage, offers, period, block_size).select(
         *SERIES,
         "ratecode",
         "blocks",
@@ -65,14 +66,14 @@ def recommendation_savings(
     )
 
 
-def planned_purchases(
-    lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
+def best_purchases(
+    usage: DataFrame, offers: DataFrame, period: Period, block_size: int
 ) -> DataFrame:
     """The replayed purchase that saves most for each series; ties go to the least ratecode."""
     best_first = Window.partitionBy(*SERIES).orderBy(F.desc("saving"), "ratecode")
     all_offers = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        replayed_purchases(lines, offers, period, block_size)
+        replayed_purchases(usage, offers, period, block_size)
         .withColumns(
             {
                 "place": F.row_number().over(best_first),
@@ -88,7 +89,7 @@ def best_offer_plan(
     lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
     """The purchase plan: one offer per series, with what the next best would have saved."""
-    return planned_purchases(lines, offers, period, block_size).select(
+    return best_purchases(series.series_usage(lines, period), offers, period, block_size).select(
         *SERIES,
         "ratecode",
         "leaseterm",
@@ -106,8 +107,8 @@ def idle_spells(
     """The runs of hours in which a planned purchase would not be fully used."""
     used = at_least_zero(F.col("ticks"))
     idle_hours = (
-        planned_purchases(lines, offers, period, block_size)
-        .select(*SERIES, "committed", F.posexplode("hours").alias("offset", "ticks"))
+        best_purchases(series.series_usage(lines, period), offers, period, block_size)
+        .select(*SERIES, "committed", F.posexplode_outer("hours").alias("offset", "ticks"))
         .select(*SERIES, "offset", used.alias("used"), to_ticks(F.col("committed")).alias("held"))
         .where(F.col("used") < F.col("held"))
     )
@@ -134,7 +135,7 @@ def block_runs(usage: DataFrame, carried: Sequence[str], block_size: int) -> Dat
     ticks, top_block = F.col("ticks"), F.col("top_block")
     # An hour fills all blocks below its top block, and that one wholly or in part.
     tops = (
-        usage.select(*SERIES, *carried, F.explode("hours").alias("ticks"))
+        usage.select(*SERIES, *carried, F.explode_outer("hours").alias("ticks"))
         .where(ticks > 0)
         .groupBy(*SERIES, *carried, (quotient(ticks - 1, block) + 1).alias("top_block"))
         .agg(

@@ -12,16 +12,19 @@ from baseload.functions.economics import paying_level, saving, whole_blocks
 from baseload.functions.vectors import (
     at_least_zero,
     covered_units,
+    int_array,
     once,
     quotient,
     total_units,
     twice_median,
+    zeros,
 )
 from baseload.operators import recommend, series
-from baseload.operators.joins import join_matching_nulls
+from baseload.operators.joins import join_salted
 from baseload.operators.lines import SERIES
-from baseload.operators.savings import planned_purchases
+from baseload.operators.savings import best_purchases
 from baseload.parameters import DAYS_PER_WEEK, DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
+from baseload.sources.scratch import materialize
 
 WINDOW_LENGTHS = (1, 7, 14, 30, 60)
 PRICE_PERCENTS = (50, 70, 85, 100, 115)
@@ -39,7 +42,7 @@ def window_length_sensitivity(
     longest = Period.ending(end, max(lengths))
     window_days = F.col("window_days")
     window_hours = window_days * HOURS_PER_DAY
-    windows = series.history_in(lines, longest).withColumn("window_days", F.explode(F.lit(list(lengths))))
+    windows = series.history_in(lines, longest).withColumn("window_days", F.explode(int_array(lengths)))
     usage = series.series_in_windows(
         windows, longest.end_day - window_days, F.lit(longest.end_day)
     ).withColumn("average_units", total_units(F.col("hours")).cast("double") / window_hours)
@@ -57,7 +60,7 @@ def rolling_recommendation(
 ) -> DataFrame:
     """The recommendation from every window that fits in the span, and its change from day to day."""
     end_day = F.col("end_day")
-    ends = F.lit(list(range(span.first_day + window_days, span.end_day + 1))).cast("array<int>")
+    ends = int_array(range(span.first_day + window_days, span.end_day + 1)).cast("array<int>")
     windows = series.history_in(lines, span).withColumn("end_day", F.explode(ends))
     usage = series.series_in_windows(windows, end_day - window_days, end_day)
     day_before = Window.partitionBy(*SERIES, "ratecode").orderBy(end_day).rangeBetween(-1, -1)
@@ -117,7 +120,7 @@ def price_sensitivity(
     breakeven = F.col("breakevenpercentage") / (F.col("price_percent") / 100)
     return (
         recommend.with_breakeven(recommend.purchases_in(lines, offers, period, block_size))
-        .withColumn("price_percent", F.explode(F.lit(list(percents))))
+        .withColumn("price_percent", F.explode(int_array(percents)))
         .select(
             *SERIES,
             "ratecode",
@@ -165,19 +168,28 @@ def outlier_day_recommendation(
 def resource_loss_impact(
     lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """For every resource of a planned series, the purchase that would still pay without it."""
-    plan = planned_purchases(lines, offers, period, block_size).select(
-        *SERIES, "blocks", "breakevenpercentage", F.col("hours").alias("series_hours")
+    """For every resource of a planned series, the purchase that would still pay without it.
+
+    The bill is read once, by resource. The series are added up from the resources, and each
+    resource's days are then taken off its series again.
+    """
+    resources = materialize(series.history_in(lines, period, [*SERIES, "resource_id"]))
+    usage = series.with_vector(series.combine_histories(resources, SERIES), period).withColumn(
+        "series_days", series.for_each_day(period, lambda day: day["hours"], zeros(HOURS_PER_DAY))
     )
-    keys = [*SERIES, "resource_id"]
-    resources = series.history_in(lines.where(F.col("resource_id").isNotNull()), period, keys)
-    remaining = F.zip_with(
-        "series_hours", series.hours_of(period), lambda whole, own: at_least_zero(whole - own)
+    plan = best_purchases(usage, offers, period, block_size).select(
+        *SERIES, "blocks", "breakevenpercentage", "series_days"
     )
-    level = paying_level(F.sort_array(remaining), F.col("breakevenpercentage"), period.hours)
+
+    def without(whole: Column, own: Column) -> Column:
+        return F.coalesce(F.zip_with(own, whole, lambda part, sum_: at_least_zero(sum_ - part)), whole)
+
+    own_days = series.for_each_day(period, lambda day: day["hours"], F.lit(None))
+    remaining = F.sort_array(F.flatten(F.zip_with("series_days", own_days, without)))
+    level = paying_level(remaining, F.col("breakevenpercentage"), period.hours)
     return (
-        join_matching_nulls(resources, plan, SERIES)
-        .select(*keys, "blocks", level.alias("level_without"))
+        join_salted(resources.where("resource_id IS NOT NULL"), plan, SERIES, "resource_id")
+        .select(*SERIES, "resource_id", "blocks", level.alias("level_without"))
         .withColumn("blocks_without", whole_blocks(F.col("level_without"), block_size))
     )
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,9 @@ LEASE_YEARS = (1, 3)
 QUARTERS_PER_YEAR = 4
 MONTHS_PER_QUARTER = 3
 BLOCKS_PER_ROW = 256
+
 _ROWS_PER_KERNEL_CALL = 256
+_CARRIED = [*SERIES, "leases"]
 
 
 @dataclass(frozen=True)
@@ -73,32 +75,17 @@ def multi_year_purchase_schedule(
     `action` is 'renew' where blocks follow scheduled ones that expire on that date, else 'buy'.
     `lines` must include the usage that is billed as reserved.
     """
-    hours = F.transform("hours", at_least_zero)
-    usage = series.series_usage(lines, period).withColumn("hours", hours).select(
-        *SERIES, "sku", F.sort_array("hours").alias("ascending"), _growth(period, outlook)
-    )
-    planned_years = outlook.quarters / QUARTERS_PER_YEAR
-    highest_scale = F.exp(at_least_zero(F.col("growth") + outlook.growth_spread) * planned_years)
-    top_block = F.ceil(F.array_max("ascending") * highest_scale / (block_size * TICKS_PER_UNIT))
-    # A tall stack of blocks is cut into rows, which are spread over the cluster.
-    stacks = (
-        join_lookup(usage, _cheapest_leases(offers), "sku", "inner")
-        .join(_held_by_quarter(reservations, period, outlook), list(SERIES), "left")
-        .withColumn("top_block", top_block)
-        .where(F.col("top_block") > 0)
-        .withColumn("first_block", F.explode(F.sequence(F.lit(1), "top_block", F.lit(BLOCKS_PER_ROW))))
-        .repartition(*SERIES, "first_block")
-    )
-    carried = stacks.select(*SERIES, "leases").schema.toDDL()
-    leased = stacks.mapInPandas(
+    stacks = _block_stacks(lines, offers, reservations, period, outlook, block_size)
+    carried = stacks.select(*_CARRIED).schema.toDDL()
+    leased = stacks.mapInArrow(
         _lease_chooser(outlook, block_size),
-        f"{carried}, quarter int, kind int, renews boolean, blocks long, saving double",
+        f"{carried}, quarter long, kind long, renews boolean, blocks long, saving double",
     )
     lease, units = F.col("lease"), F.col("blocks") * block_size
     return (
         leased.groupBy(
             *SERIES,
-            _quarter_start(period, F.col("quarter")).alias("purchase_date"),
+            _quarter_start(period, F.col("quarter").cast("int")).alias("purchase_date"),
             F.when(F.col("renews"), "renew").otherwise("buy").alias("action"),
             F.col("leases")[F.col("kind")].alias("lease"),
         )
@@ -118,6 +105,42 @@ def multi_year_purchase_schedule(
     )
 
 
+def _block_stacks(
+    lines: DataFrame,
+    offers: DataFrame,
+    reservations: DataFrame,
+    period: Period,
+    outlook: Outlook,
+    block_size: int,
+) -> DataFrame:
+    """All that is known of each series, once per stretch from `first_block` to `last_block`.
+
+    A tall stack of blocks is cut into several rows, which are spread over the cluster.
+    """
+    usage = (
+        series.series_usage(lines, period)
+        .withColumn("hours", F.transform("hours", at_least_zero))
+        .select(*SERIES, "sku", F.sort_array("hours").alias("ascending"), _growth(period, outlook))
+    )
+    planned_years = outlook.quarters / QUARTERS_PER_YEAR
+    highest_scale = F.exp(at_least_zero(F.col("growth") + outlook.growth_spread) * planned_years)
+    top_block = F.floor(F.array_max("ascending") * highest_scale / (block_size * TICKS_PER_UNIT)) + 1
+    starts = F.sequence(F.lit(1), "top_block", F.lit(BLOCKS_PER_ROW))
+    return (
+        join_lookup(usage, _cheapest_leases(offers), "sku", "inner")
+        .join(_held_by_quarter(reservations, period, outlook), list(SERIES), "left")
+        .withColumn("top_block", top_block)
+        .withColumn("first_block", F.explode(starts))
+        .repartition(*SERIES, "first_block")
+        .selectExpr(
+            "* EXCEPT (held)",
+            f"least(first_block + {BLOCKS_PER_ROW - 1}, top_block) AS last_block",
+            f"coalesce(held, array_repeat(0D, {outlook.quarters})) AS held",
+            "transform(leases.reservedinstancecost, c -> coalesce(c, double('Infinity'))) AS costs",
+        )
+    )
+
+
 def _growth(period: Period, outlook: Outlook) -> Column:
     """The expected growth rate per year, from the later half of the period against the earlier."""
     half = period.hours // 2
@@ -165,7 +188,7 @@ def _quarter_start(period: Period, quarter: Column) -> Column:
 
 def _lease_chooser(
     outlook: Outlook, block_size: int
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that turns stacks of blocks into counts of leases by quarter and kind."""
     years_ahead = (np.arange(outlook.quarters) + 0.5) / QUARTERS_PER_YEAR
     surprises = np.array([[-outlook.growth_spread], [0.0], [outlook.growth_spread]])
@@ -173,37 +196,45 @@ def _lease_chooser(
     lengths = np.array(LEASE_YEARS) * QUARTERS_PER_YEAR
     scheduled_quarters = outlook.years * QUARTERS_PER_YEAR
 
-    def block_values(stack) -> np.ndarray:
-        last_block = min(stack.first_block + BLOCKS_PER_ROW - 1, stack.top_block)
-        held = np.zeros(len(years_ahead)) if stack.held is None else stack.held
-        edges = np.arange(stack.first_block - 1, last_block + 1)[:, None] * block_size + held
-        scales = np.exp((stack.growth + surprises) * years_ahead)
-        use = kernels.expected_use(stack.ascending / TICKS_PER_UNIT, scales, chances, edges)
-        return use * (stack.price * HOURS_PER_YEAR / QUARTERS_PER_YEAR)
-
-    def choose(stacks: pd.DataFrame) -> pd.DataFrame:
-        values = [block_values(stack) for stack in stacks.itertuples()]
+    def matrix(stacks: pa.RecordBatch, name: str) -> np.ndarray:
+        return stacks[name].flatten().to_numpy().reshape(len(stacks), -1)
+
+    def block_values(stacks: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Per stack, the on-demand cost that each block is expected to avoid in each quarter."""
+        scalars = stacks.select(["first_block", "last_block", "growth", "price"]).to_pylist()
+        usage, held = matrix(stacks, "ascending") / TICKS_PER_UNIT, matrix(stacks, "held")
+        for row, stack in enumerate(scalars):
+            bounds = np.arange(stack["first_block"] - 1, stack["last_block"] + 1) * block_size
+            scales = np.exp((stack["growth"] + surprises) * years_ahead)
+            use = kernels.expected_use(usage[row], scales, chances, bounds[:, None] + held[row])
+            yield use * (stack["price"] * HOURS_PER_YEAR / QUARTERS_PER_YEAR)
+
+    def choose(stacks: pa.RecordBatch) -> pa.RecordBatch:
+        values = list(block_values(stacks))
         stack_of = np.repeat(np.arange(len(stacks)), [len(part) for part in values])
-        unit_costs = np.array(
-            [[x["reservedinstancecost"] if x else np.inf for x in row] for row in stacks["leases"]]
-        )
-        costs = unit_costs[stack_of] * block_size
+        costs = matrix(stacks, "costs")[stack_of] * block_size
         kinds, savings = kernels.best_leases(np.concatenate(values), lengths, costs)
+
         block, quarter = np.nonzero(kinds[:, :scheduled_quarters] != kernels.ON_DEMAND)
         kind = kinds[block, quarter]
         renews = (np.roll(block, 1) == block) & (np.roll(quarter + lengths[kind], 1) == quarter)
         keys = {"stack": stack_of[block], "quarter": quarter, "kind": kind, "renews": renews}
-        counts = (
-            pd.DataFrame({**keys, "saving": savings[block, quarter]})
-            .groupby(list(keys), as_index=False)
-            .agg(blocks=("saving", "size"), saving=("saving", "sum"))
+        leases = pa.table({**keys, "saving": savings[block, quarter]})
+        sums = leases.group_by(list(keys), use_threads=False).aggregate(
+            [("saving", "count"), ("saving", "sum")]
+        )
+        return pa.record_batch(
+            {
+                **{name: stacks[name].take(sums["stack"].combine_chunks()) for name in _CARRIED},
+                **{name: sums[name].combine_chunks() for name in ("quarter", "kind", "renews")},
+                "blocks": sums["saving_count"].combine_chunks(),
+                "saving": sums["saving_sum"].combine_chunks(),
+            }
         )
-        carried = stacks[[*SERIES, "leases"]].iloc[counts.pop("stack")].reset_index(drop=True)
-        return pd.concat([carried, counts], axis=1)
 
-    def choose_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def choose_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_KERNEL_CALL):
-                yield choose(batch.iloc[start : start + _ROWS_PER_KERNEL_CALL])
+                yield choose(batch.slice(start, _ROWS_PER_KERNEL_CALL))
 
     return choose_in_batches

@@ -14,24 +14,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baseload.functions.dates import day_number
-from baseload.functions.vectors import once, sum_by_hour, to_ticks, zeros
+from baseload.functions.vectors import once, pinned, sum_by_hour, to_ticks, zeros
 from baseload.operators.lines import SERIES, lines_in
 from baseload.parameters import HOURS_PER_DAY, Period
 
 
+def slotted_lines(lines: DataFrame) -> DataFrame:
+    """Add the number of each line's `day`, its `hour` of that day and its amount in `ticks`."""
+    started_at = F.col("started_at")
+    return lines.withColumns(
+        {
+            "day": day_number(started_at),
+            "hour": F.hour(started_at),
+            "ticks": to_ticks(F.col("amount")),
+        }
+    )
+
+
 def daily_usage(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per keys, `day` and `sku`: 24 `hours` in ticks, and a bit for each hour `billed`."""
     return (
-        lines.select(
-            *keys,
-            "sku",
-            day_number(F.col("started_at")).alias("day"),
-            F.hour("started_at").alias("hour"),
-            to_ticks(F.col("amount")).alias("ticks"),
-        )
+        slotted_lines(lines)
         .groupBy(*keys, "day", "sku")
         .agg(
-            F.expr("bit_or(shiftleft(1, hour))").alias("billed"),
+            F.expr("bit_or(shiftleft(1, hour)) AS billed"),
             sum_by_hour("if(hour = {hour}, ticks, null)").alias("hours"),
         )
     )
@@ -40,21 +46,31 @@ def daily_usage(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 def add_up_days(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add daily rows up to one per keys and day, which carries their greatest sku."""
     return daily.groupBy(*keys, "day").agg(
-        F.max("sku").alias("sku"),
-        F.bit_or("billed").alias("billed"),
+        F.expr("max(sku) AS sku"),
+        F.expr("bit_or(billed) AS billed"),
         sum_by_hour("hours[{hour}]").alias("hours"),
     )
 
 
+def billed_days(lines: DataFrame) -> DataFrame:
+    """One row per series and billed day, partitioned by series."""
+    return add_up_days(daily_usage(lines).repartition(*SERIES))
+
+
 def usage_history(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per keys with its billed `days`, unordered, partitioned by the keys."""
     return (
         add_up_days(daily.repartition(*keys), keys)
         .groupBy(*keys)
-        .agg(F.collect_list(F.struct("day", "sku", "billed", "hours")).alias("days"))
+        .agg(F.expr("collect_list(struct(day, sku, billed, hours)) AS days"))
     )
 
 
+def combine_histories(histories: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add histories up by coarser keys, day by day and map-side first, however many share a key."""
+    return usage_history(add_up_days(histories.select(*keys, F.inline("days")), keys), keys)
+
+
 def series_in(history: DataFrame, period: Period) -> DataFrame:
     """The histories with a line in the period, with their `sku` and the vector of its `hours`.
 
@@ -71,12 +87,9 @@ def series_in_windows(history: DataFrame, first_day: Column, end_day: Column) ->
 
     `hours` holds only the billed days, in no order, so a window may be of any length.
     """
-    days = F.col("window_days_billed")
-    return (
-        history.withColumn("window_days_billed", _days_between(first_day, end_day))
-        .where(F.size(days) > 0)
-        .withColumns({"sku": F.array_max(days["sku"]), "hours": F.flatten(days["hours"])})
-        .drop("days", "window_days_billed")
+    billed = history.withColumn("days", pinned(_days_between(first_day, end_day)))
+    return billed.where("size(days) > 0").selectExpr(
+        "* EXCEPT (days)", "array_max(days.sku) AS sku", "flatten(days.hours) AS hours"
     )
 
 

@@ -13,8 +13,8 @@ from baseload.functions.vectors import (
     at_least_zero,
     int_array,
     once,
+    pinned,
     to_units,
-    twice_median,
 )
 from baseload.operators import series
 from baseload.operators.lines import SERIES, lines_in, total
@@ -99,36 +99,28 @@ def usage_anomalies(
     Usual is the median of the same hour on the days of the same kind, working day or weekend, that
     are at most a week away.
     """
-    peer_days = int_array(
-        [
-            other
-            for other in range(max(day - DAYS_PER_WEEK, 0), min(day + DAYS_PER_WEEK + 1, period.days))
-            if period.is_weekend(other) == period.is_weekend(day)
-        ]
-        for day in range(period.days)
-    )
     threshold = min_difference * TICKS_PER_UNIT
 
     def by_hour_of_day(hours: Column) -> Column:
-        positions = int_array(range(h, period.hours, HOURS_PER_DAY) for h in range(HOURS_PER_DAY))
-        return F.transform(positions, lambda same: F.transform(same, lambda i: at_least_zero(hours[i])))
+        return F.transform(
+            int_array(range(hour, period.hours, HOURS_PER_DAY) for hour in range(HOURS_PER_DAY)),
+            lambda positions: F.transform(positions, lambda i: at_least_zero(hours[i])),
+        )
 
     by_day, ticks, doubled = F.col("by_day"), F.col("ticks"), F.col("twice_usual")
-    medians = F.transform(
-        peer_days,
-        lambda peers: once(F.sort_array(F.transform(peers, lambda day: by_day[day])), twice_median),
-    )
     direction = F.when(ticks > doubled, "high").when(ticks * 4 < doubled, "low")
-    return (
+    hours_of_day = (
         series.series_usage(lines, period)
         .select(*SERIES, F.posexplode(once(F.col("hours"), by_hour_of_day)).alias("hour", "by_day"))
         .where(F.array_max(by_day) - F.array_min(by_day) >= threshold)
-        .select(*SERIES, "hour", by_day, F.posexplode(medians).alias("day_no", "twice_usual"))
-        .withColumn("ticks", by_day[F.col("day_no")])
+    )
+    offset = F.col("day_no") * HOURS_PER_DAY + F.col("hour")
+    return (
+        _with_peer_medians(hours_of_day, period)
         .where((F.abs(ticks * 2 - doubled) >= threshold * 2) & direction.isNotNull())
         .select(
             *SERIES,
-            hour_of_period(period, F.col("day_no") * HOURS_PER_DAY + F.col("hour")).alias("usage_hour"),
+            hour_of_period(period, offset).alias("usage_hour"),
             to_units(ticks).alias("units"),
             (doubled / (2 * TICKS_PER_UNIT)).alias("usual_units"),
             direction.alias("direction"),
@@ -136,6 +128,32 @@ def usage_anomalies(
     )
 
 
+def _with_peer_medians(rows: DataFrame, period: Period) -> DataFrame:
+    """One row per `day_no` of a `by_day` vector: its `ticks` and `twice_usual`, from its peers."""
+    peers = [
+        [
+            other
+            for other in range(day - DAYS_PER_WEEK, day + DAYS_PER_WEEK + 1)
+            if 0 <= other < period.days and period.is_weekend(other) == period.is_weekend(day)
+        ]
+        for day in range(period.days)
+    ]
+    # An array of fixed width is built and sorted in generated code. Its unused places sort first.
+    width = max(map(len, peers))
+    values = ", ".join(f"if({i} < size(peers), by_day[peers[{i}]], -1)" for i in range(width))
+    last = width - 1
+    return (
+        rows.select("*", F.posexplode(int_array(peers)).alias("day_no", "peers"))
+        .withColumn("ranked", pinned(F.expr(f"sort_array(array({values}))")))
+        .selectExpr(
+            "*",
+            "by_day[day_no] AS ticks",
+            f"ranked[{last} - size(peers) div 2] + ranked[{last} - (size(peers) - 1) div 2] "
+            "AS twice_usual",
+        )
+    )
+
+
 def _daily_totals(lines: DataFrame, period: Period) -> DataFrame:
     """The `units` of every `day_no` of the period, 0 without usage, partitioned by series."""
     history = (

@@ -13,8 +13,7 @@ from baseload.operators.lines import billed_period, capacity_lines
 from baseload.parameters import ON_DEMAND_CAPACITY, Capacity, Evaluation, Period
 from baseload.sources.price_csv import PriceFolder
 from baseload.sources.scratch import new_location
-from baseload.sources.tables import INPUT_SCHEMAS, input_path, read_input
-from baseload.streaming.base import replay
+from baseload.sources.tables import input_path, read_input
 
 # Thirty days are long enough to even out single days and short enough not to lag behind growth.
 EVALUATED = Period(date(2020, 1, 1), date(2020, 1, 31))
@@ -35,10 +34,6 @@ class Inputs:
     def path(self, name: str) -> str:
         return input_path(self.data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
-        """The table replayed as a stream of several batches."""
-        return replay(self.spark, self.path(name), INPUT_SCHEMAS[name])
-
     def lines(self, capacity: Capacity = ON_DEMAND_CAPACITY) -> DataFrame:
         """The capacity lines of the bill."""
         return capacity_lines(self["billing_lines"], capacity)

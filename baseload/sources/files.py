@@ -22,6 +22,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def move_to(self, location: str) -> None:
+        """Move the folder, if it exists, to a new location on the same file system."""
+        if not self._fs.exists(self._path):
+            return
+        target = self._hadoop_path(location)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"cannot move {self._path.toString()} to {location}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._hadoop_path(self._path, name))

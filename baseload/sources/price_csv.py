@@ -2,7 +2,7 @@
 
 Spark's CSV reader cannot skip a preamble or number lines, turns empty fields into nulls and
 guesses its way through stray quotes. A guessed price is worse than a missing one, so lines are
-read as text, held against the format, and only then cut into the declared columns.
+read as text, held against the format, and only then parsed with the declared schema.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from baseload import schemas
@@ -20,7 +20,7 @@ from baseload.sources.stored import StoredTable
 PREAMBLE_LINES = 6
 
 # A field is wholly in double quotes, with inner ones doubled, or free of quotes and commas.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = r'(?>"[^"]*(?>""[^"]*)*+"|[^",]*)'
 _RECORD = rf"\A(?:{_FIELD},){{{len(schemas.PRICE_LIST) - 1}}}+{_FIELD}\z"
 
 
@@ -60,14 +60,14 @@ def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
 
 def accepted_rates(lines: DataFrame) -> DataFrame:
     """The well-formed lines, with the 24 declared string columns in place of `line`."""
-    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"{_FIELD},"), 1)
-    # Behind a generator a line is parsed once; behind a projection, once for each later filter.
-    parsed = lines.withColumn(
-        "fields", F.explode(F.when(F.col("line").rlike(_RECORD), F.array(fields)))
+    line = F.col("line")
+    # The CSV parser drops NUL and stops at U+FFFF; the rare lines with either take a slower way.
+    record = F.when(line.contains("\0") | line.contains("\uffff"), _cut_by_pattern(line)).otherwise(
+        F.from_csv(line, schemas.PRICE_LIST.toDDL(), {"escape": '"'})
     )
-    return parsed.selectExpr(
+    return lines.select("*", F.inline(F.when(line.rlike(_RECORD), F.array(record)))).selectExpr(
         *(name for name in lines.columns if name != "line"),
-        *(f"{_unquoted(i)} AS {name}" for i, name in enumerate(schemas.PRICE_LIST.names)),
+        *(f"coalesce({name}, '') AS {name}" for name in schemas.PRICE_COLUMNS),
     )
 
 
@@ -117,7 +117,12 @@ def _below_header(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > PREAMBLE_LINES) & (F.col("line") != ""))
 
 
-def _unquoted(index: int) -> str:
-    field = f"fields[{index}]"
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def _cut_by_pattern(line: Column) -> Column:
+    """The fields of a well-formed line as a struct, without the CSV parser."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    values = F.transform(
+        fields,
+        lambda field: F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')),
+    )
+    names = F.split(F.lit(",".join(schemas.PRICE_COLUMNS)), ",")
+    return F.from_json(F.to_json(F.map_from_arrays(names, values)), schemas.PRICE_LIST)

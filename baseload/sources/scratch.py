@@ -34,3 +34,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the planner can see.
+
+    Use it for a derived table that is joined to the raw bill. If it is under the session's
+    broadcast threshold, the bill is not shuffled; a mere estimate would often miss that.
+    """
+    location = new_location(rows.sparkSession, "measured")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -9,27 +9,26 @@ Nothing is ever deleted; `unused_folders` tells a retention job what may go. One
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from baseload.schemas import SchemaError, check_columns
 from baseload.sources.files import Folder
-from baseload.sources.scratch import materialize
 
 Progress = int | str | None
 
 DEFAULT_BUCKETS = 8
 _WHOLE_TABLE = "all"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are laid out in folders: a folder name and the SQL that gives a row's value."""
+    """How rows are laid out in folders: a name, and the SQL that gives a row's date or number."""
 
     name: str
     sql: str
@@ -46,10 +45,6 @@ class Partitioning:
     def by_hash(cls, column: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
         return cls("bucket", f"pmod(xxhash64({column}), {buckets})")
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """The rows with their partition as a text column."""
-        return rows.withColumn(self.name, F.expr(f"coalesce(string({self.sql}), 'none')"))
-
 
 @dataclass(frozen=True)
 class _Commit:
@@ -123,8 +118,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in: one name per date, week or bucket."""
-        labels = self.partitioning.label(rows).select(self.partitioning.name).distinct()
-        return {label for (label,) in labels.collect()}
+        values = rows.selectExpr(self.partitioning.sql).distinct().collect()
+        return {_NULL_PARTITION if value is None else str(value) for (value,) in values}
 
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows, leaving the stored ones untouched."""
@@ -134,35 +129,27 @@ class StoredTable:
         """Make the rows the whole content of the table."""
         self.replace_partitions(self.partitions, rows, progress)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        progress: Progress = None,
-    ) -> None:
-        """Rewrite the partitions that the changes fall in as `combine(stored rows + changes)`."""
-        touched: set[str] = set()
-        if self.partitions:
-            changes = materialize(changes)
-            touched = self.partitions_of(changes)
-        self.replace_partitions(touched, combine(self.read(touched).unionByName(changes)), progress)
-
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, progress: Progress = None
     ) -> None:
         """In one step, drop the given partitions, add the rows and record the progress."""
-        layout = self.partitioning.sql if self.partitioning else None
-        if self.version and layout != self._head.layout:
-            raise SchemaError(f"{self.location} is partitioned by {self._head.layout}, not {layout}")
-        rows = check_columns(rows, self.schema, self.location).selectExpr(
-            *(f"`{name}`" for name in self.schema.names)
-        )
-        folders = {key: kept for key, kept in self._head.folders.items() if key not in partitions}
-        for partition, folder in self._write(rows).items():
-            folders[partition] = [*folders.get(partition, ()), folder]
-        commit = _Commit(self.version + 1, self.schema.jsonValue(), layout, folders, progress)
-        self._commits.publish_text(f"{commit.number:012d}.json", json.dumps(asdict(commit)))
-        self._head = commit
+        folder = self._new_folder()
+        self._write(rows, f"{self.location}/{folder}")
+        self._commit(partitions, folder, progress)
+
+    def replace_partitions_with_rejects(
+        self, partitions: Collection[str], rows: DataFrame, is_good: Column, rejects: StoredTable
+    ) -> None:
+        """`replace_partitions` here with the good rows and in `rejects` with the others.
+
+        The rows are computed and written only once, so both tables must be declared alike.
+        """
+        staging = f"{self.location}/_staging/{uuid4().hex}"
+        self._write(rows.withColumn("is_good", is_good), staging, "is_good")
+        for table, part in ((rejects, "is_good=false"), (self, "is_good=true")):
+            folder = table._new_folder()
+            Folder(self.spark, f"{staging}/{part}").move_to(f"{table.location}/{folder}")
+            table._commit(partitions, folder, None)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier or stopped changes that are no part of the table any more."""
@@ -175,19 +162,43 @@ class StoredTable:
                 unused += {f"{written}/{part}" for part in parts} - used if parts else [written]
         return sorted(unused)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write the rows to a new folder and return where each partition went."""
-        folder = f"data/{self.version + 1:06d}-{uuid4().hex}"
-        path = f"{self.location}/{folder}"
+    @property
+    def _layout(self) -> str | None:
+        return self.partitioning.sql if self.partitioning else None
+
+    def _check_declaration(self) -> None:
+        """Refuse to change a table that was declared otherwise, as after a mistyped location."""
+        if self.version:
+            stored = StructType.fromJson(self._head.schema).simpleString(), self._head.layout
+            if stored != (self.schema.simpleString(), self._layout):
+                raise SchemaError(f"{self.location} holds another table: {stored}")
+
+    def _new_folder(self) -> str:
+        return f"data/{self.version + 1:06d}-{uuid4().hex}"
+
+    def _write(self, rows: DataFrame, path: str, *outer_partitions: str) -> None:
+        self._check_declaration()
+        check_columns(rows, self.schema, self.location)
+        columns = [*(f"`{name}`" for name in self.schema.names), *outer_partitions]
+        partition_by = list(outer_partitions)
+        if self.partitioning is not None:
+            columns.append(f"{self.partitioning.sql} AS {self.partitioning.name}")
+            partition_by.append(self.partitioning.name)
+        writer = rows.selectExpr(*columns).write.partitionBy(partition_by)
+        writer.parquet(path, compression=self.compression)
+
+    def _commit(self, dropped: Collection[str], folder: str, progress: Progress) -> None:
         if self.partitioning is None:
-            rows.write.parquet(path, compression=self.compression)
-            return {_WHOLE_TABLE: folder}
-        name = self.partitioning.name
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-        balanced = self.partitioning.label(rows).hint("rebalance", name)
-        balanced.write.parquet(path, partitionBy=name, compression=self.compression)
-        parts = Folder(self.spark, path).names()
-        return {part.removeprefix(f"{name}="): f"{folder}/{part}" for part in parts}
+            added = {_WHOLE_TABLE: folder}
+        else:
+            parts = Folder(self.spark, f"{self.location}/{folder}").names()
+            added = {part.partition("=")[2]: f"{folder}/{part}" for part in parts}
+        folders = {key: kept for key, kept in self._head.folders.items() if key not in dropped}
+        for partition, path in added.items():
+            folders[partition] = [*folders.get(partition, ()), path]
+        commit = _Commit(self.version + 1, self.schema.jsonValue(), self._layout, folders, progress)
+        self._commits.publish_text(f"{commit.number:012d}.json", json.dumps(asdict(commit)))
+        self._head = commit
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:

@@ -34,8 +34,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, source: str, needed: T.StructType | None = None) -> DataFrame:
     """A catalog table or, if `source` holds a slash, the stored table or Parquet files there.
 
-    A table that lacks one of the `needed` columns is refused. Exported bills differ in how they
-    type amounts and times, so any number is taken for a decimal, and instants are read as UTC.
+    With `needed`, only these columns are returned, and a table that lacks one is refused. Exported
+    bills differ in their types, so any number is taken for a decimal, and instants are read as UTC.
     """
     if "/" not in source:
         table = spark.table(source)
@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, source: str, needed: T.StructType | None = N
         converted = _converted(field.name, found.get(field.name), field.dataType)
         if converted is not None:
             table = table.withColumn(field.name, converted)
-    return schemas.check_columns(table, needed, source)
+    return schemas.check_columns(table, needed, source).selectExpr(*needed.names)
 
 
 def _converted(name: str, found: T.DataType | None, wanted: T.DataType) -> Column | None:

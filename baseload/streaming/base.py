@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from baseload.parameters import require_positive
+from baseload.schemas import BILLING_LINES
 from baseload.sources.scratch import new_location
 from baseload.sources.stored import Partitioning, StoredTable
 
@@ -17,6 +19,20 @@ REPLAY_BATCHES = 3
 REPLAY_ROWS_PER_FILE = 500_000
 
 
+def billing_columns(*extra: str) -> StructType:
+    """The schema of the billing columns that every job on capacity reads, and of some more."""
+    names = {
+        "line_item_usage_start_date",
+        "line_item_usage_account_id",
+        "line_item_usage_amount",
+        "product_servicecode",
+        "product_usagetype",
+        "pricing_term",
+        *extra,
+    }
+    return StructType([field for field in BILLING_LINES if field.name in names])
+
+
 def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -52,6 +68,9 @@ class StreamJob(ABC):
     only the tables that lack it take it again.
     """
 
+    input_schema: ClassVar[StructType]
+    """The columns that the job reads from its stream."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -75,6 +94,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def backfill(self, table_location: str) -> DataFrame:
+        """Fill a new job's tables by replaying a Parquet table, and return the result."""
+        return self.catch_up(replay(self.spark, table_location, self.input_schema))
+
     def table(
         self, name: str, schema: StructType, partitioning: Partitioning | None = None, **options: str
     ) -> StoredTable:

@@ -19,6 +19,8 @@ CATALOG_OFFERS = schemas.struct(schemas.struct(catalog_name=schemas.STRING), PUB
 class OfferRefreshStream(StreamJob):
     """Holds the offers of each catalog's newest file; an older file is not even parsed."""
 
+    input_schema = schemas.PRICE_FILES
+
     def __init__(self, spark: SparkSession, location: str, prefixes: DataFrame):
         super().__init__(spark, location)
         self.prefixes = prefixes

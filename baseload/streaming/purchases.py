@@ -14,7 +14,7 @@ from baseload.operators.lines import SERIES, capacity_lines, evaluated_lines, li
 from baseload.parameters import ALL_CAPACITY, Capacity, Evaluation, Period
 from baseload.sources.scratch import materialize
 from baseload.sources.stored import Partitioning
-from baseload.streaming.base import StreamJob, lacks
+from baseload.streaming.base import StreamJob, billing_columns, lacks
 
 IDLE_ALERTS = schemas.struct(
     schemas.SERIES,
@@ -27,6 +27,8 @@ IDLE_ALERTS = schemas.struct(
 class _SeriesStream(StreamJob):
     """Keeps the daily usage of each series, and derives anew the output of those a batch touches."""
 
+    input_schema = billing_columns("product_region", "product_sku")
+
     def __init__(self, spark: SparkSession, location: str, name: str, schema: StructType):
         super().__init__(spark, location)
         by_account = Partitioning.by_hash("account_id")

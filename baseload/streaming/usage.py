@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baseload import schemas
-from baseload.functions.dates import hour_number, hour_start
 from baseload.operators import costs, sessions
 from baseload.operators.billing_checks import ON_TIME_HOURS
-from baseload.operators.lines import SERIES, SHORT_NAMES, capacity_lines, total
+from baseload.operators.lines import capacity_lines
+from baseload.operators.usage import add_up_hours, as_hourly_rows
 from baseload.parameters import ALL_CAPACITY, DAYS_PER_WEEK, ON_DEMAND_CAPACITY, Capacity
 from baseload.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TOTAL_UNITS
 from baseload.sources.scratch import materialize
 from baseload.sources.stored import Partitioning
-from baseload.streaming.base import StreamJob, lacks
-
-COUNTED_LINES = schemas.struct(line_id=LONG, delivered_at=TIMESTAMP)
+from baseload.streaming.base import StreamJob, billing_columns, lacks
+
+USAGE_LINES = schemas.struct(
+    schemas.SERIES,
+    line_id=LONG,
+    started_at=TIMESTAMP,
+    delivered_at=TIMESTAMP,
+    amount=schemas.AMOUNT,
+    batch_id=LONG,
+)
 
 SESSIONS = schemas.struct(
     account_id=STRING,
@@ -41,10 +48,12 @@ TRAILING_SPEND = schemas.struct(
 class HourlyUsageStream(StreamJob):
     """Hourly usage in which each line counts once; lines delivered too late go to a side table.
 
-    Copies of a line share its delivery time, so a batch is checked only against the ids from its
+    Copies of a line share its delivery time, so a batch is checked only against the lines from its
     own weeks of delivery. Unlike a watermark, that holds for files that arrive in any order.
     """
 
+    input_schema = billing_columns("line_id", "delivered_at", "product_region")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -55,47 +64,41 @@ class HourlyUsageStream(StreamJob):
         super().__init__(spark, location)
         self.max_delay = max_delay
         self.capacity = capacity
+        self.seen = self.table("seen_lines", USAGE_LINES, Partitioning.by_week("delivered_at"))
+        self.late_lines = self.table("late_lines", USAGE_LINES)
         self.hours = self.table("hours", schemas.HOURLY_USAGE, Partitioning.by_week("usage_hour"))
-        self.late_lines = self.table("late_lines", schemas.BILLING_LINES)
-        self.counted = self.table("counted", COUNTED_LINES, Partitioning.by_week("delivered_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.counted, batch_id):
+        if not lacks(self.hours, batch_id):
             return
-        lines = capacity_lines(batch, self.capacity).distinct()
-        counted = self.counted.read(self.counted.partitions_of(batch))
-        new = materialize(lines.join(counted.select("line_id"), "line_id", "left_anti"))
+        new = self._first_seen(batch, batch_id)
         is_late = F.col("delivered_at") > F.col("started_at") + self.max_delay
-
-        if lacks(self.hours, batch_id):
-            self.hours.merge(self._by_hour(new.where(~is_late)), self._add_up, batch_id)
         if lacks(self.late_lines, batch_id):
-            billed_names = {short: name for name, short in SHORT_NAMES.items()}
-            self.late_lines.append(new.where(is_late).withColumnsRenamed(billed_names), batch_id)
-        # The ids go last: until they are stored, a repeat of the batch finds the same new lines.
-        self.counted.append(new, batch_id)
+            self.late_lines.append(new.where(is_late), batch_id)
+
+        added = as_hourly_rows(new.where(~is_late)).select(*schemas.HOURLY_USAGE.names)
+        weeks = self.hours.partitions_of(added)
+        merged = add_up_hours(self.hours.read(weeks).unionByName(added))
+        self.hours.replace_partitions(weeks, merged, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
-    @staticmethod
-    def _by_hour(lines: DataFrame) -> DataFrame:
-        return (
-            lines.groupBy(*SERIES, hour_number(F.col("started_at")).alias("usage_hour"))
-            .agg(total("amount").alias("units"), F.count("*").alias("line_count"))
-            .withColumn("usage_hour", hour_start(F.col("usage_hour")))
-        )
-
-    @staticmethod
-    def _add_up(hours: DataFrame) -> DataFrame:
-        return hours.groupBy(*SERIES, "usage_hour").agg(
-            F.sum("units").cast(TOTAL_UNITS).alias("units"), F.sum("line_count").alias("line_count")
-        )
+    def _first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record the lines that no earlier batch had, and read them back."""
+        weeks = self.seen.partitions_of(batch)
+        if lacks(self.seen, batch_id):
+            lines = capacity_lines(batch, self.capacity).dropDuplicates(["line_id"])
+            unseen = lines.join(self.seen.read(weeks).select("line_id"), "line_id", "left_anti")
+            self.seen.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        return self.seen.read(weeks).where(F.col("batch_id") == batch_id)
 
 
 class ResourceSessionStream(StreamJob):
     """The sessions of each resource; a late line may extend a session or join two."""
 
+    input_schema = billing_columns("line_item_resource_id")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -128,6 +131,8 @@ class ResourceSessionStream(StreamJob):
 class TrailingSpendStream(StreamJob):
     """What each account's capacity costs at fixed list `prices` in the week before each midnight."""
 
+    input_schema = billing_columns("product_sku")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -141,17 +146,21 @@ class TrailingSpendStream(StreamJob):
         self.windows = self.table("windows", TRAILING_SPEND, Partitioning.by_week("window_end"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.windows, batch_id):
-            spend = costs.trailing_spend(capacity_lines(batch, self.capacity), self.prices)
-            self.windows.merge(spend, self._add_up, batch_id)
+        if not lacks(self.windows, batch_id):
+            return
+        added = materialize(costs.trailing_spend(capacity_lines(batch, self.capacity), self.prices))
+        weeks = self.windows.partitions_of(added)
+        merged = (
+            self.windows.read(weeks)
+            .unionByName(added)
+            .groupBy("account_id", "window_end")
+            .agg(
+                F.sum("units").cast(TOTAL_UNITS).alias("units"),
+                F.sum("list_cost").alias("list_cost"),
+                F.sum("unpriced_lines").alias("unpriced_lines"),
+            )
+        )
+        self.windows.replace_partitions(weeks, merged, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()
-
-    @staticmethod
-    def _add_up(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("account_id", "window_end").agg(
-            F.sum("units").cast(TOTAL_UNITS).alias("units"),
-            F.sum("list_cost").alias("list_cost"),
-            F.sum("unpriced_lines").alias("unpriced_lines"),
-        )

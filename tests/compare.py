@@ -35,8 +35,10 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
-    assert_same_rows(rows_of(frame), sql_rows(data_dir, name))
+def values(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of all rows, sorted with nulls first."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns))]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
