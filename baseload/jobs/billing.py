@@ -45,8 +45,9 @@ def load_billing_lines(
 
     dates = accepted.partitions_of(billing)
     # Rebalancing gathers each date into few files, and spreads a large one over several tasks.
-    rows = with_load_status(billing, service).select("*", usage_date).hint("rebalance", "usage_date")
-    accepted.replace_partitions_with_rejects(dates, rows, F.col("status") == ACCEPTED, quarantine)
+    checked = with_load_status(billing, service).select("*", usage_date)
+    rows, is_good = checked.hint("rebalance", "usage_date"), F.col("status") == ACCEPTED
+    accepted.replace_partitions_with_rejects(dates, rows, is_good, quarantine)
 
     return (
         accepted.read(dates)
@@ -96,7 +97,7 @@ class CorrectedBill:
         self.table.replace(lines.withColumns(uncorrected))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply a batch of corrections in one step, rewriting only the weeks that hold their lines."""
+        """Apply a batch of corrections in one step, rewriting only the weeks with their lines."""
         content = {
             name: F.expr(f"if(change_type = '{DELETE}', null, {name})")
             for name in schemas.LINE_CONTENT.names

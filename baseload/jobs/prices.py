@@ -18,7 +18,7 @@ from baseload.schemas import INT, LONG, STRING, TIMESTAMP
 from baseload.sources import price_csv
 from baseload.sources.price_csv import PriceFolder
 from baseload.sources.scratch import materialize
-from baseload.sources.stored import Partitioning, StoredTable, store
+from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, store
 
 OFFER_COMPRESSION = "gzip"
 
@@ -101,14 +101,15 @@ def offers_per_file(
     return pricing.offer_table(parsed, prefixes, per)
 
 
-def upsert_rates(files: DataFrame, location: str) -> DataFrame:
+def upsert_rates(files: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge price files into the table of current rates, and return the table.
 
     Only the buckets that hold the files' catalogs are rewritten. The newest edition of each
     catalog is recorded last; merging a file again is harmless, so a stop in between is too.
     """
     spark = files.sparkSession
-    table = StoredTable(spark, f"{location}/rates", CURRENT_RATES, Partitioning.by_hash("catalog_name"))
+    by_catalog = Partitioning.by_hash("catalog_name", buckets)
+    table = StoredTable(spark, f"{location}/rates", CURRENT_RATES, by_catalog)
     known = StoredTable(spark, f"{location}/newest_editions", schemas.EDITIONS)
 
     newest = editions.newest_editions(known.read().unionByName(files.select(*known.schema.names)))
@@ -145,4 +146,4 @@ def _register(table: StoredTable, name: str) -> None:
         schemas.check_columns(spark.table(name), table.schema, name)
         spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
     else:
-        spark.catalog.createTable(name, folder, "parquet", table.schema, compression=table.compression)
+        spark.catalog.createTable(name, folder, "parquet", table.schema, **table.write_options)

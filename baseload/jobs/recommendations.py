@@ -16,7 +16,7 @@ from baseload.operators.lines import SERIES, each_line_once, evaluated_lines
 from baseload.parameters import Evaluation
 from baseload.sources.price_csv import PriceFolder
 from baseload.sources.scratch import measured
-from baseload.sources.stored import Partitioning, StoredTable, store
+from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, store
 from baseload.sources.tables import read_table
 
 _LINE_USAGE = (*SERIES, "sku", "started_at", "amount")
@@ -66,8 +66,8 @@ def recommend_from_price_files(
         offers.replace(pricing.offer_table(rates, prefixes), progress=inputs)
 
     lines = evaluated_lines(billing, evaluation)
-    purchases = recommend.purchases_in(lines, offers.read(), evaluation.period, evaluation.block_size)
-    advice = purchases.select(
+    period, block_size = evaluation.period, evaluation.block_size
+    advice = recommend.purchases_in(lines, offers.read(), period, block_size).select(
         *SERIES,
         "sku",
         "ratecode",
@@ -76,7 +76,7 @@ def recommend_from_price_files(
         "breakevenpercentage",
         "level",
         "blocks",
-        (F.col("blocks") * evaluation.block_size * F.col("upfrontfee")).alias("upfront_total"),
+        (F.col("blocks") * block_size * F.col("upfrontfee")).alias("upfront_total"),
     )
     return store(advice, f"{output}/recommendations")
 
@@ -84,19 +84,24 @@ def recommend_from_price_files(
 class StoredRecommendations:
     """Recommended blocks in a stored table, from a bill in which each line counts once."""
 
-    def __init__(self, location: str, offers: DataFrame, evaluation: Evaluation):
+    def __init__(
+        self,
+        location: str,
+        offers: DataFrame,
+        evaluation: Evaluation,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.offers = offers
         self.evaluation = evaluation
-        self.table = StoredTable(
-            offers.sparkSession, location, schemas.RECOMMENDATIONS, Partitioning.by_hash("account_id")
-        )
+        by_account = Partitioning.by_hash("account_id", buckets)
+        self.table = StoredTable(offers.sparkSession, location, schemas.RECOMMENDATIONS, by_account)
 
     def create(self, billing: DataFrame) -> None:
         """Compute and store the recommendations for the uncorrected bill."""
         self.table.replace(self._recommend(self._usage(billing)))
 
     def refresh(self, billing: DataFrame, all_corrections: DataFrame) -> DataFrame:
-        """Recompute the series that corrections take lines from or add lines to; return the changes.
+        """Recompute the series that corrections take lines from or add to; return the changes.
 
         `all_corrections` are those issued so far, so that running it again changes nothing.
         """

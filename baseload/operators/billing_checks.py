@@ -52,7 +52,10 @@ def unpriced_usage(lines: DataFrame, rates: DataFrame, period: Period) -> DataFr
     usage = (
         _sku_totals(lines, period)
         .groupBy(*SERIES)
-        .agg(F.max("sku").alias("sku"), F.sum("units").cast(schemas.TOTAL_UNITS).alias("total_units"))
+        .agg(
+            F.max("sku").alias("sku"),
+            F.sum("units").cast(schemas.TOTAL_UNITS).alias("total_units"),
+        )
     )
     offered = (
         pricing.priced_offers(rates)

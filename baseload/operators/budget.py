@@ -38,7 +38,8 @@ def budget_purchase_plan(
 ) -> DataFrame:
     """The blocks bought per planned series when each payer has a percentage of its plan's fees."""
     plan = best_purchases(series_usage(lines, period), offers, period, block_size)
-    return spend_budget(with_payer(_priced_runs(plan, period, block_size), accounts), budget_percent)
+    runs = with_payer(_priced_runs(plan, period, block_size), accounts)
+    return spend_budget(runs, budget_percent)
 
 
 def spend_budget(runs: DataFrame, budget_percent: int) -> DataFrame:

@@ -45,7 +45,6 @@ def recommendation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         join_matching_nulls(side(before, "old"), side(after, "new"), keys, "full")
         .where(~old_level.eqNullSafe(new_level))
-        .select(
-            *keys, change_kind.alias("change_kind"), old_level, "old_blocks", new_level, "new_blocks"
-        )
+        .withColumn("change_kind", change_kind)
+        .select(*keys, "change_kind", "old_level", "old_blocks", "new_level", "new_blocks")
     )

@@ -103,7 +103,7 @@ def approx_distinct_resources(lines: DataFrame) -> DataFrame:
 def level_confidence_interval(
     lines: DataFrame, offers: DataFrame, period: Period, low: float = 0.05, high: float = 0.95
 ) -> DataFrame:
-    """Each recommended level with two quantiles of the levels that other draws of days would give."""
+    """Each recommended level with two quantiles of the levels that other draws of days give."""
     rank = hours_to_pay(F.col("breakevenpercentage"), period.hours)
     bounds = _resampled_levels(F.col("hours"), F.coalesce(rank, F.lit(1)), period, (low, high))
     return (

@@ -33,7 +33,8 @@ def load_profiles(lines: DataFrame, period: Period) -> DataFrame:
     )
     overall = F.aggregate("sums", F.lit(0.0), lambda sum_, ticks: sum_ + ticks)
     profile = once(overall, lambda whole: F.transform("sums", lambda ticks: ticks / whole))
-    return sums.where(F.col("used_hours") >= MIN_USED_HOURS).select(*SERIES, profile.alias("profile"))
+    used_enough = sums.where(F.col("used_hours") >= MIN_USED_HOURS)
+    return used_enough.select(*SERIES, profile.alias("profile"))
 
 
 def load_shape_clusters(lines: DataFrame, period: Period, clusters: int = 4) -> DataFrame:

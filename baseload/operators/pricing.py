@@ -84,7 +84,8 @@ def offer_fees(rates: DataFrame, per: Sequence[str] = (), text_order: bool = Fal
             _greatest_price("adjustedpriceperunit", text_order, among=f"NOT {is_upfront}"),
         )
     )
-    return join_lookup(fees, list_prices(rates, per, text_order), [*per, "sku"], "inner").selectExpr(
+    prices = list_prices(rates, per, text_order)
+    return join_lookup(fees, prices, [*per, "sku"], "inner").selectExpr(
         *per,
         "ratecode",
         *OFFER_KEY,
@@ -127,7 +128,8 @@ def offer_table(
 def with_region(rows: DataFrame, prefixes: DataFrame, usage_type: str) -> DataFrame:
     """Add the `prefix` of a usage type column and its `region`, null for an unknown prefix."""
     lookup = prefixes.select(F.col("abbr").alias("prefix"), F.col("regioncode").alias("region"))
-    return rows.withColumn("prefix", region_prefix(F.col(usage_type))).join(lookup, "prefix", "left")
+    prefixed = rows.withColumn("prefix", region_prefix(F.col(usage_type)))
+    return prefixed.join(lookup, "prefix", "left")
 
 
 def usage_type_regions(rates: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from baseload.operators import recommend, series
 from baseload.operators.joins import join_matching_nulls
 from baseload.operators.lines import SERIES, lines_in, total
 from baseload.operators.ordering import with_run_id
+from baseload.operators.pooling import POOL, with_payer
 from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
 from baseload.schemas import TOTAL_UNITS
 
@@ -53,7 +54,7 @@ def held_by_day(reservations: DataFrame, period: Period) -> DataFrame:
     first_day, last_day = (
         F.floor(F.col(name) / HOURS_PER_DAY).cast("int") for name in ("first_hour", "last_hour")
     )
-    held = sum_by_hour("if(midnight + {hour} BETWEEN first_hour AND last_hour, ticks, null)")
+    held = sum_by_hour("if(midnight + {hour} BETWEEN first_hour AND last_hour, ticks, 0)")
     return (
         active.withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .withColumn("midnight", F.col("day") * HOURS_PER_DAY)
@@ -66,7 +67,8 @@ def with_demand(held: DataFrame, daily: DataFrame) -> DataFrame:
     """Add the hourly `demand` to held days, from one row of usage per series and day."""
     demand = F.coalesce(F.transform("hours", at_least_zero), zeros(HOURS_PER_DAY))
     keys = [*SERIES, "day"]
-    return join_matching_nulls(held, daily, keys, "left").select(*keys, "held", demand.alias("demand"))
+    joined = join_matching_nulls(held, daily, keys, "left")
+    return joined.select(*keys, "held", demand.alias("demand"))
 
 
 def reservation_utilization(lines: DataFrame, reservations: DataFrame, period: Period) -> DataFrame:
@@ -75,6 +77,7 @@ def reservation_utilization(lines: DataFrame, reservations: DataFrame, period: P
     `lines` must include the usage that is billed as reserved.
     """
     daily = series.add_up_days(series.daily_usage(lines_in(lines, period)))
+    used_by_hour = F.zip_with("held", "demand", lambda held, demand: F.least(held, demand))
     used = F.col("used_units").cast("double")
     return (
         with_demand(held_by_day(reservations, period), daily)
@@ -83,7 +86,7 @@ def reservation_utilization(lines: DataFrame, reservations: DataFrame, period: P
             F.date_from_unix_date("day").alias("usage_date"),
             total_units(F.col("held")).cast("long").alias("held_units"),
             total_units(F.col("demand")).alias("demand_units"),
-            total_units(F.zip_with("held", "demand", lambda a, b: F.least(a, b))).alias("used_units"),
+            total_units(used_by_hour).alias("used_units"),
         )
         .withColumns(
             {
@@ -94,6 +97,37 @@ def reservation_utilization(lines: DataFrame, reservations: DataFrame, period: P
     )
 
 
+def reservation_sharing_potential(
+    lines: DataFrame, reservations: DataFrame, accounts: DataFrame, period: Period
+) -> DataFrame:
+    """Per pool with idle reservations: how much of them its other accounts could have used.
+
+    These `shareable_units` are worth having before anything new is bought. `lines` must include
+    the usage that is billed as reserved.
+    """
+    daily = series.add_up_days(series.daily_usage(lines_in(lines, period)))
+    days = join_matching_nulls(held_by_day(reservations, period), daily, [*SERIES, "day"], "full")
+    surplus = "(coalesce(held[{hour}], 0) - greatest(hours[{hour}], 0))"
+    return (
+        with_payer(days, accounts)
+        .groupBy(*POOL, "day")
+        .agg(
+            sum_by_hour(f"greatest({surplus}, 0)").alias("idle"),
+            sum_by_hour(f"greatest(-{surplus}, 0)").alias("uncovered"),
+        )
+        .selectExpr(*POOL, "inline(arrays_zip(idle, uncovered))")
+        .withColumn("shareable", F.least("idle", "uncovered"))
+        .groupBy(*POOL)
+        .agg(
+            *(
+                to_units(F.sum(F.col(name).cast(WIDE_TICKS))).alias(f"{name}_units")
+                for name in ("idle", "uncovered", "shareable")
+            )
+        )
+        .where("idle_units > 0")
+    )
+
+
 def idle_alerts(held: DataFrame, daily: DataFrame, min_hours: int = MIN_ALERT_HOURS) -> DataFrame:
     """The runs of at least `min_hours` hours in which demand stays below the units held."""
     idle = F.zip_with("held", "demand", lambda holding, demand: holding - demand)
@@ -156,7 +190,7 @@ def reservation_topup(
 
 
 def reservation_amortization(reservations: DataFrame) -> DataFrame:
-    """The fees of each account's reservations by calendar month, as paid and as spread over time."""
+    """Each account's reservation fees by calendar month, as paid and as spread over time."""
     start, end, month = F.col("start_at"), F.col("end_at"), F.col("cost_month")
     first_month = dates.month_start(start)
     later_months = F.months_between(dates.month_start(dates.just_before(end)), first_month)

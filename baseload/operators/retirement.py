@@ -53,7 +53,7 @@ def resource_retirement_risk(lines: DataFrame, today: date, notice_days: int = 1
 
 
 def _daily_activity(lines: DataFrame, span: Period) -> DataFrame:
-    """Per resource and for every day of the span: its `ticks` and the bits of its `billed` hours."""
+    """Per resource and for every day of the span: its `ticks`, and its `billed` hours as bits."""
     return (
         lines_in(lines, span)
         .where(F.col("resource_id").isNotNull())

@@ -47,7 +47,7 @@ def replayed_purchases(
 def recommendation_savings(
     lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """Each purchase replayed against the period, with the days until its upfront fee is recovered."""
+    """Each purchase replayed against the period, with the days until it earns its upfront fee."""
     committed, covered = F.col("committed"), F.col("covered_units")
     unit_hours = committed * period.hours
     cash_saved = economics.avoided_cost(covered) - unit_hours * F.col("adjustedpriceperunit")
@@ -153,11 +153,11 @@ def block_runs(usage: DataFrame, carried: Sequence[str], block_size: int) -> Dat
     )
     reaching = F.col("reaching")
     passing = reaching - F.col("ending")
-    runs = F.stack(
-        F.lit(2),
-        *(F.col("next_top") + 1, top_block - 1, reaching, reaching * block),
-        *(top_block, top_block, passing + F.col("filling"), passing * block + F.col("ticks_in_top")),
-    ).alias("first_block", "last_block", "full_hours", "used_units")
+    below = F.col("next_top") + 1, top_block - 1, reaching, reaching * block
+    top = top_block, top_block, passing + F.col("filling"), passing * block + F.col("ticks_in_top")
+    runs = F.stack(F.lit(2), *below, *top).alias(
+        "first_block", "last_block", "full_hours", "used_units"
+    )
     return (
         stacked.select(*SERIES, *carried, runs)
         .where(F.col("first_block") <= F.col("last_block"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baseload.functions.economics import paying_level, saving, whole_blocks
+from baseload.functions.economics import HOURS_PER_YEAR, paying_level, saving, whole_blocks
 from baseload.functions.vectors import (
     at_least_zero,
     covered_units,
@@ -20,14 +20,21 @@ from baseload.functions.vectors import (
     zeros,
 )
 from baseload.operators import recommend, series
-from baseload.operators.joins import join_salted
-from baseload.operators.lines import SERIES
+from baseload.operators.joins import join_matching_nulls, join_salted
+from baseload.operators.lines import SERIES, lines_in
 from baseload.operators.savings import best_purchases
-from baseload.parameters import DAYS_PER_WEEK, DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
+from baseload.parameters import (
+    DAYS_PER_WEEK,
+    DEFAULT_BLOCK_SIZE,
+    HOURS_PER_DAY,
+    Period,
+    require_positive,
+)
 from baseload.sources.scratch import materialize
 
 WINDOW_LENGTHS = (1, 7, 14, 30, 60)
 PRICE_PERCENTS = (50, 70, 85, 100, 115)
+BLOCK_SIZES = (1, 10, 100, 1000)
 OUTLIER_NEIGHBOUR_DAYS = 3
 
 
@@ -42,7 +49,8 @@ def window_length_sensitivity(
     longest = Period.ending(end, max(lengths))
     window_days = F.col("window_days")
     window_hours = window_days * HOURS_PER_DAY
-    windows = series.history_in(lines, longest).withColumn("window_days", F.explode(int_array(lengths)))
+    history = series.history_in(lines, longest)
+    windows = history.withColumn("window_days", F.explode(int_array(lengths)))
     usage = series.series_in_windows(
         windows, longest.end_day - window_days, F.lit(longest.end_day)
     ).withColumn("average_units", total_units(F.col("hours")).cast("double") / window_hours)
@@ -58,7 +66,7 @@ def rolling_recommendation(
     window_days: int = 30,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """The recommendation from every window that fits in the span, and its change from day to day."""
+    """The recommendation from every window that fits in the span, and its daily change."""
     end_day = F.col("end_day")
     ends = int_array(range(span.first_day + window_days, span.end_day + 1)).cast("array<int>")
     windows = series.history_in(lines, span).withColumn("end_day", F.explode(ends))
@@ -132,6 +140,58 @@ def price_sensitivity(
     )
 
 
+def billed_price_recommendation(
+    lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """The blocks that pay at the price a series was really billed, beside those at list price.
+
+    A discount on demand raises the break-even, so buying by the list price would buy too much.
+    """
+    billed_prices = (
+        lines_in(lines, period)
+        .where("amount > 0 AND cost IS NOT NULL")
+        .groupBy(*SERIES)
+        .agg(F.expr("double(sum(cost)) / double(sum(amount)) AS billed_price"))
+    )
+    term_price = F.col("leaseterm") * HOURS_PER_YEAR * F.col("billed_price")
+    breakeven = F.when(term_price > 0, F.col("reservedinstancecost") / term_price)
+    level = paying_level(F.col("ascending"), breakeven, period.hours)
+    usage = join_matching_nulls(series.series_usage(lines, period), billed_prices, SERIES, "left")
+    purchases = recommend.size_purchases(usage, offers, period.hours, block_size)
+    return recommend.with_breakeven(purchases).select(
+        *SERIES,
+        "ratecode",
+        F.col("ondemandhourlycost").alias("list_price"),
+        "blocks",
+        "billed_price",
+        breakeven.alias("billed_breakeven"),
+        whole_blocks(level, block_size).alias("billed_blocks"),
+    )
+
+
+def block_size_sensitivity(
+    lines: DataFrame, offers: DataFrame, period: Period, sizes: Sequence[int] = BLOCK_SIZES
+) -> DataFrame:
+    """The purchase and its saving for several block sizes: what buying in whole blocks costs."""
+    for size in sizes:
+        require_positive("block size", size)
+    committed = F.col("blocks") * F.col("block_size")
+    covered = covered_units(F.col("ascending"), committed)
+    return (
+        recommend.with_breakeven(recommend.purchases_in(lines, offers, period))
+        .withColumn("block_size", F.explode(int_array(sizes)))
+        .withColumn("blocks", whole_blocks(F.col("level"), F.col("block_size")))
+        .select(
+            *SERIES,
+            "ratecode",
+            "block_size",
+            "level",
+            "blocks",
+            saving(covered, committed, period.hours).alias("saving"),
+        )
+    )
+
+
 def outlier_day_recommendation(
     lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
@@ -182,7 +242,8 @@ def resource_loss_impact(
     )
 
     def without(whole: Column, own: Column) -> Column:
-        return F.coalesce(F.zip_with(own, whole, lambda part, sum_: at_least_zero(sum_ - part)), whole)
+        others = F.zip_with(own, whole, lambda part, sum_: at_least_zero(sum_ - part))
+        return F.coalesce(others, whole)
 
     own_days = series.for_each_day(period, lambda day: day["hours"], F.lit(None))
     remaining = F.sort_array(F.flatten(F.zip_with("series_days", own_days, without)))
@@ -217,7 +278,8 @@ def purchase_ladder(
     )
 
     def target(week: Column) -> Column:
-        return whole_blocks(paying_level(week, F.col("breakevenpercentage"), week_hours), block_size)
+        level = paying_level(week, F.col("breakevenpercentage"), week_hours)
+        return whole_blocks(level, block_size)
 
     def buy(holdings: Column, wanted: Column) -> Column:
         before = F.element_at(holdings, -1)
@@ -228,7 +290,7 @@ def purchase_ladder(
         recommend.with_breakeven(recommend.with_offers(usage, offers))
         .withColumn("targets", F.transform("weeks", target))
         .withColumn("holdings", F.aggregate("targets", F.lit([0]).cast("array<long>"), buy))
-        .select(*SERIES, "ratecode", holdings, F.posexplode_outer("targets").alias("step", "target"))
+        .select("*", F.posexplode_outer("targets").alias("step", "target"))
         .select(
             *SERIES,
             "ratecode",

@@ -124,7 +124,8 @@ def _block_stacks(
     )
     planned_years = outlook.quarters / QUARTERS_PER_YEAR
     highest_scale = F.exp(at_least_zero(F.col("growth") + outlook.growth_spread) * planned_years)
-    top_block = F.floor(F.array_max("ascending") * highest_scale / (block_size * TICKS_PER_UNIT)) + 1
+    highest_demand = F.array_max("ascending") * highest_scale
+    top_block = F.floor(highest_demand / (block_size * TICKS_PER_UNIT)) + 1
     starts = F.sequence(F.lit(1), "top_block", F.lit(BLOCKS_PER_ROW))
     return (
         join_lookup(usage, _cheapest_leases(offers), "sku", "inner")
@@ -168,7 +169,8 @@ def _held_by_quarter(reservations: DataFrame, period: Period, outlook: Outlook)
     """Per series, the mean units that existing reservations hold in each planned quarter."""
     quarter = F.col("quarter")
     quarters = int_array(range(outlook.quarters))
-    opens, closes = (_quarter_start(period, q).cast("timestamp_ntz") for q in (quarter, quarter + 1))
+    opens = _quarter_start(period, quarter).cast("timestamp_ntz")
+    closes = _quarter_start(period, quarter + 1).cast("timestamp_ntz")
     shared = seconds_between(F.greatest(opens, "start_at"), F.least(closes, "end_at"))
     units = F.col("units") * at_least_zero(shared) / seconds_between(opens, closes)
     return (

@@ -26,7 +26,7 @@ def slotted_lines(lines: DataFrame) -> DataFrame:
         {
             "day": day_number(started_at),
             "hour": F.hour(started_at),
-            "ticks": to_ticks(F.col("amount")),
+            "ticks": F.coalesce(to_ticks(F.col("amount")), F.lit(0)),
         }
     )
 
@@ -38,7 +38,7 @@ def daily_usage(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         .groupBy(*keys, "day", "sku")
         .agg(
             F.expr("bit_or(shiftleft(1, hour)) AS billed"),
-            sum_by_hour("if(hour = {hour}, ticks, null)").alias("hours"),
+            sum_by_hour("if(hour = {hour}, ticks, 0)").alias("hours"),
         )
     )
 
@@ -59,16 +59,12 @@ def billed_days(lines: DataFrame) -> DataFrame:
 
 def usage_history(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per keys with its billed `days`, unordered, partitioned by the keys."""
-    return (
-        add_up_days(daily.repartition(*keys), keys)
-        .groupBy(*keys)
-        .agg(F.expr("collect_list(struct(day, sku, billed, hours)) AS days"))
-    )
+    return _gather_days(add_up_days(daily.repartition(*keys), keys), keys)
 
 
 def combine_histories(histories: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add histories up by coarser keys, day by day and map-side first, however many share a key."""
-    return usage_history(add_up_days(histories.select(*keys, F.inline("days")), keys), keys)
+    return _gather_days(add_up_days(histories.select(*keys, F.inline("days")), keys), keys)
 
 
 def series_in(history: DataFrame, period: Period) -> DataFrame:
@@ -114,7 +110,7 @@ def hours_of(period: Period) -> Column:
 
 
 def for_each_day(period: Period, value: Callable[[Column], Column], absent: Column) -> Column:
-    """From a history: `value` of each day of the period in time order, or `absent` if not billed."""
+    """From a history: `value` of each day of the period in time order; `absent` if not billed."""
     calendar = F.sequence(F.lit(period.first_day), F.lit(period.end_day - 1))
     return once(
         F.map_from_arrays("days.day", F.transform("days", lambda day: value(day))),
@@ -122,5 +118,9 @@ def for_each_day(period: Period, value: Callable[[Column], Column], absent: Colu
     )
 
 
+def _gather_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return days.groupBy(*keys).agg(F.expr("collect_list(struct(day, sku, billed, hours)) AS days"))
+
+
 def _days_between(first_day: Column | int, end_day: Column | int) -> Column:
     return F.filter("days", lambda day: (day["day"] >= first_day) & (day["day"] < end_day))

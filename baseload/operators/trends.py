@@ -51,7 +51,9 @@ def usage_trend(lines: DataFrame, period: Period, days_ahead: int = 30) -> DataF
     )
 
 
-def usage_level_shifts(lines: DataFrame, period: Period, min_days: int = DAYS_PER_WEEK) -> DataFrame:
+def usage_level_shifts(
+    lines: DataFrame, period: Period, min_days: int = DAYS_PER_WEEK
+) -> DataFrame:
     """The split of each series' days into an earlier and a later level that fits them best.
 
     Splitting n days with total S after k days with total Sk explains a sum of squares of
@@ -66,7 +68,8 @@ def usage_level_shifts(lines: DataFrame, period: Period, min_days: int = DAYS_PE
     in_order = Window.partitionBy(*SERIES).orderBy("day_no")
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     contrast = F.abs(before * days - overall * earlier) * TICKS_PER_UNIT
-    strength = _over_root(contrast.cast("double"), [k * (days - k) or 1 for k in range(days)], earlier)
+    weights = [k * (days - k) for k in range(1, days)]
+    strength = _over_root(contrast.cast("double"), weights, F.col("day_no"))
     best = (
         _daily_totals(lines, period)
         .withColumns(

@@ -2,5 +2,5 @@
 
 They wire the operators and jobs to the standard periods in `inputs`. For other periods, services
 or block sizes, call the operators directly. Queries that keep tables do so in a fresh location in
-the shared scratch folder. Beside the queries lie `.sql` files that state their results in plain SQL.
+the shared scratch folder. The `.sql` files beside the queries state their results in plain SQL.
 """

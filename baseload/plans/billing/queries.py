@@ -17,7 +17,8 @@ from baseload.sources.tables import read_table
 
 def billing_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, amount and cost that loading the bill accepted or set aside, by date and status."""
-    billing = read_table(spark, Inputs(spark, data_dir).path("billing_lines"), schemas.BILLING_LINES)
+    source = Inputs(spark, data_dir).path("billing_lines")
+    billing = read_table(spark, source, schemas.BILLING_LINES)
     return jobs.load_billing_lines(billing, new_location(spark, "bill"))
 
 

@@ -54,7 +54,7 @@ class Inputs:
 
 
 def cutoffs(table: DataFrame, column: str, runs: int) -> list[datetime]:
-    """The ends of equal stretches of a timestamp column's range, to take a table in several runs."""
+    """The ends of equal stretches of a timestamp column, to take a table in several runs."""
     first, last = table.agg(F.min(column), F.max(column)).first()
     if first is None:
         return [datetime.min]

@@ -11,7 +11,7 @@ from baseload.functions.dates import moment
 from baseload.jobs import prices as jobs
 from baseload.operators import editions, price_checks, pricing
 from baseload.plans.inputs import Inputs, cutoffs
-from baseload.sources.price_csv import published_rates
+from baseload.sources.price_csv import published_rates, rejected_lines, split_lines
 from baseload.sources.scratch import new_location
 from baseload.sources.stored import store
 
@@ -45,6 +45,12 @@ def price_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_price_lines(folder.lines(folder.editions()), new_location(spark, "prices"))
 
 
+def rejected_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed lines of the price files, whose rates are missing from the offers."""
+    lines = split_lines(Inputs(spark, data_dir)["price_files"])
+    return rejected_lines(lines).select("file_id", "catalog_name", "line_no", "line")
+
+
 def offers_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers of every published file, appended to one table over two runs."""
     data = Inputs(spark, data_dir)
@@ -78,6 +84,16 @@ def offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.offer_changes(data.offers(), pricing.priced_offers(newest_rates))
 
 
+def text_order_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that get another break-even from tools that compare prices as text."""
+    data = Inputs(spark, data_dir)
+    by_text = pricing.priced_offers(data["price_list"], text_order=True)
+    changes = editions.offer_changes(data.offers(), by_text).drop("change_kind")
+    return changes.withColumnsRenamed(
+        {"old_breakeven": "breakeven", "new_breakeven": "text_breakeven"}
+    )
+
+
 def price_list_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows that would drop out of the offer table or distort it, with the reason."""
     data = Inputs(spark, data_dir)

@@ -7,7 +7,8 @@ WITH hours AS (
 ), shares AS (
     SELECT payer_id, region, usage_type, ratecode, account_id, held,
            sum(demand)::DECIMAL(28, 4) AS demand_units,
-           sum(if(pool_demand <= held, demand, demand::DOUBLE * held / pool_demand)) AS covered_units
+           sum(if(pool_demand <= held, demand, demand::DOUBLE * held / pool_demand))
+               AS covered_units
     FROM hours
     GROUP BY ALL
 )

@@ -16,6 +16,13 @@ def reservation_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return reservations.reservation_utilization(demand, data["reservations"], OBSERVED)
 
 
+def reservation_sharing_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The idle reserved units that other accounts of the same payer could have used."""
+    data = Inputs(spark, data_dir)
+    demand, held = data.lines(ALL_CAPACITY), data["reservations"]
+    return reservations.reservation_sharing_potential(demand, held, data["accounts"], OBSERVED)
+
+
 def reservation_topup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks to add or renew, given the reservations that are held."""
     data = Inputs(spark, data_dir)

@@ -21,7 +21,8 @@ WITH RECURSIVE mondays AS (
     FROM targets
     WHERE round_date = '2020-01-06'
     UNION ALL
-    SELECT t.*, (greatest(t.target_blocks - held_blocks, 0) + 1) // 2 AS bought, held_blocks + bought
+    SELECT t.*, (greatest(t.target_blocks - held_blocks, 0) + 1) // 2 AS bought,
+           held_blocks + bought
     FROM ladder l
     JOIN targets t
       ON (t.account_id, t.region, t.usage_type, t.ratecode, t.round_date)

@@ -36,6 +36,18 @@ def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.price_sensitivity(data.lines(), data.offers(), EVALUATED)
 
 
+def billed_price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks that pay at the price each series was really billed, discounts included."""
+    data = Inputs(spark, data_dir)
+    return scenarios.billed_price_recommendation(data.lines(), data.offers(), EVALUATED)
+
+
+def block_size_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase and its saving if blocks had 1, 10, 100 or 1000 units."""
+    data = Inputs(spark, data_dir)
+    return scenarios.block_size_sensitivity(data.lines(), data.offers(), EVALUATED)
+
+
 def outlier_day_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation without unusually high or low days."""
     data = Inputs(spark, data_dir)

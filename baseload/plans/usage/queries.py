@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baseload.jobs.billing import take_deliveries
 from baseload.operators import usage
+from baseload.operators.lines import SERIES, lines_in
 from baseload.plans.inputs import EVALUATED, Inputs, cutoffs
 from baseload.sources.scratch import new_location
 
 
+def recommendation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing lines behind the recommendation, to trace a figure back to the bill."""
+    lines = lines_in(Inputs(spark, data_dir).lines(), EVALUATED)
+    return lines.select("line_id", *SERIES, "sku", "resource_id", "started_at", "amount")
+
+
 def usage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-demand capacity summed per account, region, usage type and hour."""
     return usage.usage_hourly(Inputs(spark, data_dir).lines())

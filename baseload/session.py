@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hourly vectors compress well, so a small shuffle partition can still be a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Most jobs, and all batches of a stream, start with the same stages. Keeping their generated
+    # classes lets the JVM optimise them once instead of for every query.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -33,7 +33,7 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The CSV files at some locations, as one row per `file`, `line_no` and `line` below the header.
+    """The CSV files at some locations, as a row per `file`, `line_no` and `line` below the header.
 
     Large files are read in splits. A line's number is its position in its split plus the lines of
     the file's earlier splits; the scan is checkpointed so that both steps see the same splits.
@@ -104,7 +104,7 @@ class PriceFolder:
         self._index.append(new.withColumn("path", F.concat(F.lit(f"{upload}/file_id="), "file_id")))
 
     def lines(self, editions: DataFrame) -> DataFrame:
-        """The `file_id`, `line_no` and `line` of some rows of `editions`; no other file is opened."""
+        """The `file_id`, `line_no` and `line` of some `editions`; no other file is opened."""
         # Spark lists the files of any scan centrally; this list is no longer than that one.
         paths = [f"{self.location}/{path}" for (path,) in editions.select("path").collect()]
         file_id = F.substring_index(F.substring_index("file", "/file_id=", -1), "/", 1)

@@ -22,6 +22,8 @@ from baseload.sources.files import Folder
 Progress = int | str | None
 
 DEFAULT_BUCKETS = 8
+MAX_FOLDERS_PER_PARTITION = 32
+
 _WHOLE_TABLE = "all"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,10 +50,13 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class _Commit:
+    """One state of a table: its folders by partition, and those that this commit `added`."""
+
     number: int = 0
     schema: dict | None = None
     layout: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    added: dict[str, str] = field(default_factory=dict)
     progress: Progress = None
 
 
@@ -69,13 +74,14 @@ class StoredTable:
         location: str,
         schema: StructType,
         partitioning: Partitioning | None = None,
-        compression: str = "snappy",
+        **write_options: str,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.partitioning = partitioning
-        self.compression = compression
+        self.write_options = write_options
+        self._layout = partitioning.sql if partitioning else None
         self._commits = Folder(spark, f"{self.location}/_commits")
         self._head = _last_commit(self._commits)
 
@@ -97,6 +103,7 @@ class StoredTable:
 
     @property
     def partitions(self) -> list[str]:
+        """The names of the partitions that hold rows."""
         return sorted(self._head.folders)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
@@ -110,11 +117,12 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its partitions. Later changes don't affect them."""
-        folders = self.folders(partitions)
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = [f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self._read(self.folders(partitions))
+
+    def last_change(self) -> tuple[list[str], DataFrame]:
+        """The partitions that the latest change wrote to, and the rows that it wrote."""
+        added = self._head.added
+        return sorted(added), self._read([f"{self.location}/{path}" for path in added.values()])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in: one name per date, week or bucket."""
@@ -151,33 +159,37 @@ class StoredTable:
             Folder(self.spark, f"{staging}/{part}").move_to(f"{table.location}/{folder}")
             table._commit(partitions, folder, None)
 
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite the partitions that many appends have left in too many folders."""
+        crowded = [key for key, folders in self._head.folders.items() if len(folders) > max_folders]
+        if crowded:
+            self.replace_partitions(crowded, self.read(crowded), self.progress)
+
     def unused_folders(self) -> list[str]:
         """Folders left by earlier or stopped changes that are no part of the table any more."""
-        used = set(self.folders())
-        unused = []
+        written = set()
         for name in Folder(self.spark, f"{self.location}/data").names():
-            written = f"{self.location}/data/{name}"
-            if written not in used:
-                parts = [part for part in Folder(self.spark, written).names() if "=" in part]
-                unused += {f"{written}/{part}" for part in parts} - used if parts else [written]
-        return sorted(unused)
+            folder = f"{self.location}/data/{name}"
+            parts = [part for part in Folder(self.spark, folder).names() if "=" in part]
+            written |= {f"{folder}/{part}" for part in parts} or {folder}
+        return sorted(written - set(self.folders()))
 
-    @property
-    def _layout(self) -> str | None:
-        return self.partitioning.sql if self.partitioning else None
+    def _read(self, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        # Unlike a scan of no files, this is known to be empty and drops out of later plans.
+        nulls = [f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _check_declaration(self) -> None:
-        """Refuse to change a table that was declared otherwise, as after a mistyped location."""
+    def _new_folder(self) -> str:
+        """A folder for the next change, unless the location holds a table declared otherwise."""
         if self.version:
             stored = StructType.fromJson(self._head.schema).simpleString(), self._head.layout
             if stored != (self.schema.simpleString(), self._layout):
                 raise SchemaError(f"{self.location} holds another table: {stored}")
-
-    def _new_folder(self) -> str:
         return f"data/{self.version + 1:06d}-{uuid4().hex}"
 
     def _write(self, rows: DataFrame, path: str, *outer_partitions: str) -> None:
-        self._check_declaration()
         check_columns(rows, self.schema, self.location)
         columns = [*(f"`{name}`" for name in self.schema.names), *outer_partitions]
         partition_by = list(outer_partitions)
@@ -185,7 +197,7 @@ class StoredTable:
             columns.append(f"{self.partitioning.sql} AS {self.partitioning.name}")
             partition_by.append(self.partitioning.name)
         writer = rows.selectExpr(*columns).write.partitionBy(partition_by)
-        writer.parquet(path, compression=self.compression)
+        writer.options(**self.write_options).parquet(path)
 
     def _commit(self, dropped: Collection[str], folder: str, progress: Progress) -> None:
         if self.partitioning is None:
@@ -196,8 +208,9 @@ class StoredTable:
         folders = {key: kept for key, kept in self._head.folders.items() if key not in dropped}
         for partition, path in added.items():
             folders[partition] = [*folders.get(partition, ()), path]
-        commit = _Commit(self.version + 1, self.schema.jsonValue(), self._layout, folders, progress)
-        self._commits.publish_text(f"{commit.number:012d}.json", json.dumps(asdict(commit)))
+        number = self.version + 1
+        commit = _Commit(number, self.schema.jsonValue(), self._layout, folders, added, progress)
+        self._commits.publish_text(f"{number:012d}.json", json.dumps(asdict(commit)))
         self._head = commit
 
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: file streams, replay of stored tables, and exactly-once batches."""
+"""What the streaming jobs share: file streams, replay of stored tables and exactly-once batches."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from baseload.parameters import require_positive
 from baseload.schemas import BILLING_LINES
-from baseload.sources.scratch import new_location
 from baseload.sources.stored import Partitioning, StoredTable
 
 REPLAY_BATCHES = 3
@@ -45,43 +44,68 @@ def watch(
 
 
 def replay(
-    spark: SparkSession, location: str, schema: StructType, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    staging: str,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """A Parquet table as a stream of several batches, to fill a job's tables from history.
 
-    A table of many files is streamed where it lies. Only one of too few files to make the batches
-    is first split up, unchanged, in the shared scratch folder.
+    A table of many files is streamed where it lies. Only one of too few files to make even batches
+    is first split up, unchanged and only once, at the `staging` location.
     """
-    table = spark.read.schema(schema).parquet(location)
-    if len(table.inputFiles()) < max(batches, 2):
-        location = new_location(spark, "replay")
-        rows_per_file = min(math.ceil(table.count() / batches), REPLAY_ROWS_PER_FILE)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-        table = spark.read.schema(schema).parquet(location)
-    return watch(spark, location, schema, math.ceil(len(table.inputFiles()) / batches))
+    enough_files = 2 * batches
+    rows = spark.read.schema(schema).parquet(source)
+    if len(rows.inputFiles()) < enough_files:
+        per_file = min(math.ceil(rows.count() / enough_files), REPLAY_ROWS_PER_FILE)
+        split = StoredTable(spark, staging, schema, maxRecordsPerFile=str(per_file))
+        if not split.version:
+            split.replace(rows)
+        (source,), rows = split.folders(), split.read()
+    return watch(spark, source, schema, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def lacks(table: StoredTable, batch_id: int) -> bool:
+    """Whether the table has yet to take the batch."""
+    if table.progress is not None and batch_id < table.progress:
+        raise RuntimeError(
+            f"{table.location} holds batch {table.progress}, but the stream is at {batch_id}: "
+            "its checkpoint was lost or belongs to another job"
+        )
+    return table.progress != batch_id
 
 
 class StreamJob(ABC):
     """A job that folds each batch of a stream into stored tables under one location.
 
     Every table records the last batch that it holds. After a stop Spark repeats the open batch, and
-    only the tables that lack it take it again.
+    only the tables that lack it take it again. A job declares the columns that it reads as
+    `input_schema`, and keeps its result in `output`, the table that a batch changes last.
     """
 
     input_schema: ClassVar[StructType]
-    """The columns that the job reads from its stream."""
+    output: StoredTable
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to a batch that `output` lacks."""
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the tables; doing so twice changes nothing."""
+        """Take one batch; doing so twice changes nothing."""
+        if lacks(self.output, batch_id):
+            self.merge(batch, batch_id)
+            for table in self._tables:
+                table.compact()
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's output for the batches applied so far."""
+        """The job's output for the batches taken so far."""
+        return self.output.read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as '10 minutes', or else until it is caught up."""
@@ -94,22 +118,15 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def backfill(self, table_location: str) -> DataFrame:
-        """Fill a new job's tables by replaying a Parquet table, and return the result."""
-        return self.catch_up(replay(self.spark, table_location, self.input_schema))
+    def backfill(self, source: str) -> DataFrame:
+        """Catch up with a replayed Parquet table; calling it again after a stop resumes."""
+        staging = f"{self.location}/replayed"
+        return self.catch_up(replay(self.spark, source, self.input_schema, staging))
 
     def table(
-        self, name: str, schema: StructType, partitioning: Partitioning | None = None, **options: str
+        self, name: str, schema: StructType, layout: Partitioning | None = None, **options: str
     ) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.location}/{name}", schema, partitioning, **options)
-
-
-def lacks(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table has yet to take the batch."""
-    if table.progress is not None and batch_id < table.progress:
-        raise RuntimeError(
-            f"{table.location} holds batch {table.progress}, but the stream is at {batch_id}: "
-            "its checkpoint was lost or belongs to another job"
-        )
-    return table.progress != batch_id
+        """Declare one of the job's tables."""
+        table = StoredTable(self.spark, f"{self.location}/{name}", schema, layout, **options)
+        self._tables.append(table)
+        return table

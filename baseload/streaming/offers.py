@@ -9,8 +9,7 @@ from baseload.jobs.prices import OFFER_COMPRESSION, PUBLISHED_OFFERS, offers_per
 from baseload.operators.editions import newest_editions
 from baseload.operators.joins import replace_groups
 from baseload.sources.price_csv import published_rates
-from baseload.sources.scratch import materialize
-from baseload.sources.stored import Partitioning
+from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning
 from baseload.streaming.base import StreamJob, lacks
 
 CATALOG_OFFERS = schemas.struct(schemas.struct(catalog_name=schemas.STRING), PUBLISHED_OFFERS)
@@ -21,27 +20,29 @@ class OfferRefreshStream(StreamJob):
 
     input_schema = schemas.PRICE_FILES
 
-    def __init__(self, spark: SparkSession, location: str, prefixes: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        prefixes: DataFrame,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         super().__init__(spark, location)
         self.prefixes = prefixes
-        by_catalog = Partitioning.by_hash("catalog_name")
-        self.offers = self.table("offers", CATALOG_OFFERS, by_catalog, compression=OFFER_COMPRESSION)
         # Kept apart from the offers because the newest file of a catalog may have none.
-        self.editions = self.table("newest_editions", schemas.EDITIONS)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.editions, batch_id):
-            return
-        known = self.editions.read()
-        newest = newest_editions(known.unionByName(batch.select(*known.columns)))
-        if lacks(self.offers, batch_id):
-            winners = materialize(newest.join(known, "file_id", "left_anti"))
-            rates = published_rates(batch.join(winners, "file_id", "left_semi"))
-            fresh = offers_per_file(rates, self.prefixes, per=["catalog_name", "file_id"])
-            buckets = self.offers.partitions_of(winners)
-            rows = replace_groups(self.offers.read(buckets), winners, fresh, ["catalog_name"])
-            self.offers.replace_partitions(buckets, rows, batch_id)
-        self.editions.replace(newest, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.offers.read()
+        self.adopted = self.table("adopted_editions", schemas.EDITIONS)
+        layout = Partitioning.by_hash("catalog_name", buckets)
+        self.output = self.table("offers", CATALOG_OFFERS, layout, compression=OFFER_COMPRESSION)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if lacks(self.adopted, batch_id):
+            known = self.adopted.read()
+            newest = newest_editions(known.unionByName(batch.select(*known.columns)))
+            self.adopted.append(newest.join(known, "file_id", "left_anti"), batch_id)
+        _, winners = self.adopted.last_change()
+
+        rates = published_rates(batch.join(winners, "file_id", "left_semi"))
+        fresh = offers_per_file(rates, self.prefixes, per=["catalog_name", "file_id"])
+        buckets = self.output.partitions_of(winners)
+        rows = replace_groups(self.output.read(buckets), winners, fresh, ["catalog_name"])
+        self.output.replace_partitions(buckets, rows, batch_id)

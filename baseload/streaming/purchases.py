@@ -13,7 +13,7 @@ from baseload.operators.joins import join_matching_nulls, replace_groups
 from baseload.operators.lines import SERIES, capacity_lines, evaluated_lines, lines_in
 from baseload.parameters import ALL_CAPACITY, Capacity, Evaluation, Period
 from baseload.sources.scratch import materialize
-from baseload.sources.stored import Partitioning
+from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning
 from baseload.streaming.base import StreamJob, billing_columns, lacks
 
 IDLE_ALERTS = schemas.struct(
@@ -25,13 +25,15 @@ IDLE_ALERTS = schemas.struct(
 
 
 class _SeriesStream(StreamJob):
-    """Keeps the daily usage of each series, and derives anew the output of those a batch touches."""
+    """Keeps the daily usage of all series, and derives anew the output of those a batch touches."""
 
     input_schema = billing_columns("product_region", "product_sku")
 
-    def __init__(self, spark: SparkSession, location: str, name: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, location: str, name: str, schema: StructType, buckets: int
+    ):
         super().__init__(spark, location)
-        by_account = Partitioning.by_hash("account_id")
+        by_account = Partitioning.by_hash("account_id", buckets)
         self.usage = self.table("daily_usage", schemas.DAILY_USAGE, by_account)
         self.output = self.table(name, schema, by_account)
 
@@ -41,31 +43,31 @@ class _SeriesStream(StreamJob):
 
     @abstractmethod
     def derive(self, touched: DataFrame, daily: DataFrame) -> DataFrame:
-        """The output of the `touched` series, given all their usage so far."""
+        """The output of the `touched` series, from their daily rows of all batches so far."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.output, batch_id):
-            return
-        changes = materialize(self.daily_usage(batch))
-        buckets = self.usage.partitions_of(changes)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.usage, batch_id):
-            added = series.add_up_days(self.usage.read(buckets).unionByName(changes))
-            self.usage.replace_partitions(buckets, added, batch_id)
-
-        touched = changes.select(*SERIES).distinct()
+            self.usage.append(self.daily_usage(batch), batch_id)
+        buckets, added = self.usage.last_change()
+        touched = added.select(*SERIES).distinct()
         daily = join_matching_nulls(self.usage.read(buckets), touched, SERIES, "left_semi")
-        rows = replace_groups(self.output.read(buckets), touched, self.derive(touched, daily), SERIES)
+        fresh = self.derive(touched, daily)
+        rows = replace_groups(self.output.read(buckets), touched, fresh, SERIES)
         self.output.replace_partitions(buckets, rows, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.output.read()
-
 
 class RecommendationStream(_SeriesStream):
     """The recommended blocks for an evaluation, from the lines seen so far and fixed `offers`."""
 
-    def __init__(self, spark: SparkSession, location: str, offers: DataFrame, evaluation: Evaluation):
-        super().__init__(spark, location, "recommendations", schemas.RECOMMENDATIONS)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        offers: DataFrame,
+        evaluation: Evaluation,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(spark, location, "recommendations", schemas.RECOMMENDATIONS, buckets)
         self.offers = offers
         self.evaluation = evaluation
 
@@ -94,8 +96,9 @@ class IdleReservationStream(_SeriesStream):
         period: Period,
         min_hours: int = reservations.MIN_ALERT_HOURS,
         capacity: Capacity = ALL_CAPACITY,
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, location, "alerts", IDLE_ALERTS)
+        super().__init__(spark, location, "alerts", IDLE_ALERTS, buckets)
         self.period = period
         self.min_hours = min_hours
         self.capacity = capacity
@@ -105,8 +108,8 @@ class IdleReservationStream(_SeriesStream):
 
     def daily_usage(self, batch: DataFrame) -> DataFrame:
         daily = series.daily_usage(lines_in(capacity_lines(batch, self.capacity), self.period))
-        return daily.join(self.held, [*SERIES, "day"], "left_semi")
+        return daily.join(self.held.select(*SERIES).distinct(), list(SERIES), "left_semi")
 
     def derive(self, touched: DataFrame, daily: DataFrame) -> DataFrame:
         held = self.held.join(touched, list(SERIES), "left_semi")
-        return reservations.idle_alerts(held, daily, self.min_hours)
+        return reservations.idle_alerts(held, series.add_up_days(daily), self.min_hours)

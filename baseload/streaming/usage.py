@@ -24,7 +24,6 @@ USAGE_LINES = schemas.struct(
     started_at=TIMESTAMP,
     delivered_at=TIMESTAMP,
     amount=schemas.AMOUNT,
-    batch_id=LONG,
 )
 
 SESSIONS = schemas.struct(
@@ -64,34 +63,26 @@ class HourlyUsageStream(StreamJob):
         super().__init__(spark, location)
         self.max_delay = max_delay
         self.capacity = capacity
-        self.seen = self.table("seen_lines", USAGE_LINES, Partitioning.by_week("delivered_at"))
-        self.late_lines = self.table("late_lines", USAGE_LINES)
-        self.hours = self.table("hours", schemas.HOURLY_USAGE, Partitioning.by_week("usage_hour"))
+        by_delivery = Partitioning.by_week("delivered_at")
+        self.seen = self.table("seen_lines", USAGE_LINES, by_delivery)
+        self.late_lines = self.table("late_lines", USAGE_LINES, by_delivery)
+        self.output = self.table("hours", schemas.HOURLY_USAGE, Partitioning.by_week("usage_hour"))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if lacks(self.seen, batch_id):
+            lines = capacity_lines(batch, self.capacity).dropDuplicates(["line_id"])
+            known = self.seen.read(self.seen.partitions_of(batch)).select("line_id")
+            self.seen.append(lines.join(known, "line_id", "left_anti"), batch_id)
+        _, new = self.seen.last_change()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.hours, batch_id):
-            return
-        new = self._first_seen(batch, batch_id)
         is_late = F.col("delivered_at") > F.col("started_at") + self.max_delay
         if lacks(self.late_lines, batch_id):
-            self.late_lines.append(new.where(is_late), batch_id)
+            self.late_lines.append(new.where(is_late).hint("rebalance"), batch_id)
 
         added = as_hourly_rows(new.where(~is_late)).select(*schemas.HOURLY_USAGE.names)
-        weeks = self.hours.partitions_of(added)
-        merged = add_up_hours(self.hours.read(weeks).unionByName(added))
-        self.hours.replace_partitions(weeks, merged, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.hours.read()
-
-    def _first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record the lines that no earlier batch had, and read them back."""
-        weeks = self.seen.partitions_of(batch)
-        if lacks(self.seen, batch_id):
-            lines = capacity_lines(batch, self.capacity).dropDuplicates(["line_id"])
-            unseen = lines.join(self.seen.read(weeks).select("line_id"), "line_id", "left_anti")
-            self.seen.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        return self.seen.read(weeks).where(F.col("batch_id") == batch_id)
+        weeks = self.output.partitions_of(added)
+        merged = add_up_hours(self.output.read(weeks).unionByName(added))
+        self.output.replace_partitions(weeks, merged, batch_id)
 
 
 class ResourceSessionStream(StreamJob):
@@ -109,27 +100,22 @@ class ResourceSessionStream(StreamJob):
         super().__init__(spark, location)
         self.max_pause = max_pause
         self.capacity = capacity
-        self.sessions = self.table("sessions", SESSIONS, Partitioning.by_week("last_at"))
+        self.output = self.table("sessions", SESSIONS, Partitioning.by_week("last_at"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.sessions, batch_id):
-            return
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         (earliest,) = batch.agg(F.min("line_item_usage_start_date")).first()
         if earliest is None:
             return
         # Sessions that ended more than a pause before the batch's first line cannot change.
         horizon = (earliest - self.max_pause).date() - timedelta(DAYS_PER_WEEK)
-        weeks = [week for week in self.sessions.partitions if week > horizon.isoformat()]
+        weeks = [week for week in self.output.partitions if week > horizon.isoformat()]
         new = sessions.resource_sessions(capacity_lines(batch, self.capacity), self.max_pause)
-        joined = sessions.join_sessions(self.sessions.read(weeks).unionByName(new), self.max_pause)
-        self.sessions.replace_partitions(weeks, joined, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+        joined = sessions.join_sessions(self.output.read(weeks).unionByName(new), self.max_pause)
+        self.output.replace_partitions(weeks, joined, batch_id)
 
 
 class TrailingSpendStream(StreamJob):
-    """What each account's capacity costs at fixed list `prices` in the week before each midnight."""
+    """What each account's capacity costs, at fixed `prices`, in the week before each midnight."""
 
     input_schema = billing_columns("product_sku")
 
@@ -143,15 +129,13 @@ class TrailingSpendStream(StreamJob):
         super().__init__(spark, location)
         self.prices = prices
         self.capacity = capacity
-        self.windows = self.table("windows", TRAILING_SPEND, Partitioning.by_week("window_end"))
+        self.output = self.table("windows", TRAILING_SPEND, Partitioning.by_week("window_end"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.windows, batch_id):
-            return
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         added = materialize(costs.trailing_spend(capacity_lines(batch, self.capacity), self.prices))
-        weeks = self.windows.partitions_of(added)
+        weeks = self.output.partitions_of(added)
         merged = (
-            self.windows.read(weeks)
+            self.output.read(weeks)
             .unionByName(added)
             .groupBy("account_id", "window_end")
             .agg(
@@ -160,7 +144,4 @@ class TrailingSpendStream(StreamJob):
                 F.sum("unpriced_lines").alias("unpriced_lines"),
             )
         )
-        self.windows.replace_partitions(weeks, merged, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
+        self.output.replace_partitions(weeks, merged, batch_id)

@@ -14,10 +14,12 @@ from tests import builders
 ACCOUNTS = ["01", "02", "03", "04", "unlisted"]
 REGIONS = ["home-1", "home-1", "far-1", "FAR-1", "", None]
 CAPACITY_TYPES = [builders.READS, "FAR1-WriteCapacityUnit-Hrs", "ZZ9-ReadCapacityUnit-Hrs:x"]
-ODD_TYPES = ["MirroredWriteCapacityUnit-Hrs", "_ReadCapacityUnit-Hrs", "éReadCapacityUnit-Hrs", None]
+ODD_TYPES = ["MirroredWriteCapacityUnit-Hrs", f"_{builders.READS}", f"é{builders.READS}", None]
 SOUND_SKUS = ["S0", "S1", "S2", "S3"]
 ODD_SKUS = ["free", "refund", "dear", "unpriced", "no-offer", "é"]
-ODD_PRICES = ["", None, "N/A", "NaN", "Inf", "1,5", "1d", "1e999", " 0.02 ", "2E-2", "+.5", "-1", "0"]
+NO_NUMBERS = ["", None, "N/A", "NaN", "Inf", "1,5", "1d", "1e999"]
+ODD_NUMBERS = [" 0.02 ", "2E-2", "+.5", "-1", "0"]
+PAYERS = {"01": "01", "02": "01", "03": "01", "04": None, "x": "04"}
 LEASES = ["1yr", "3yr", "3 yr", "10yr", "0yr", "tbd", "", None]
 FIRST_HOUR, LAST_HOUR = -48, 1463
 
@@ -33,8 +35,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "region_prefixes": builders.PREFIXES,
         "evaluations": _evaluations(random),
         "accounts": [
-            {"account_id": account, "payer_account_id": payer}
-            for account, payer in [("01", "01"), ("02", "01"), ("03", "01"), ("04", None), ("x", "04")]
+            {"account_id": account, "payer_account_id": payer} for account, payer in PAYERS.items()
         ],
         "reservations": _reservations(random),
     }
@@ -53,7 +54,9 @@ def _billing_lines(random: Random) -> list[dict]:
         columns = {
             "account": random.choice(ACCOUNTS),
             "region": random.choice(["home-1", None] if steady else REGIONS),
-            "usage_type": random.choice(CAPACITY_TYPES[:2] if steady else CAPACITY_TYPES + ODD_TYPES),
+            "usage_type": random.choice(
+                CAPACITY_TYPES[:2] if steady else CAPACITY_TYPES + ODD_TYPES
+            ),
             "sku": random.choice(SOUND_SKUS if steady else [*SOUND_SKUS, *ODD_SKUS, "lost", None]),
             "resource": random.choice([f"r{number}"] * 5 + ["", "shared", "é" * 300, None]),
             "pricing_term": random.choice(["OnDemand"] * 5 + ["Reserved"]),
@@ -102,7 +105,8 @@ def _corrections(random: Random, lines: list[dict]) -> list[dict]:
             content[random.choice(schemas.LINE_CONTENT.names)] = None
         corrections.append(builders.correction(number, random.randint(0, 3), change, content))
     gone = [row for row in lines if row["line_item_usage_account_id"] == "tied-shifts"]
-    return corrections + [builders.correction(-i - 1, 9, "delete", row) for i, row in enumerate(gone)]
+    deletes = [builders.correction(-i, 9, "delete", row) for i, row in enumerate(gone, 1)]
+    return corrections + deletes
 
 
 def _rates(random: Random) -> list[dict]:
@@ -128,7 +132,7 @@ def _on_demand_rates(random: Random, sku: str, price: str, product: dict) -> lis
         ("0.04", {"startingrange": "1e2", "endingrange": " 5000.0"}),
         ("0.05", {"startingrange": random.choice(["", "x", "4000"]), "endingrange": "6000"}),
         (price, {"startingrange": "5000", "pricedescription": random.choice(["", None, "top"])}),
-        (random.choice(ODD_PRICES[:8]), {}),
+        (random.choice(NO_NUMBERS), {}),
         ("7", {"termtype": random.choice(["ondemand", "Spot"])}),
     ]
     return [
@@ -139,7 +143,8 @@ def _on_demand_rates(random: Random, sku: str, price: str, product: dict) -> lis
 
 def _reserved_rates(random: Random, sku: str, product: dict) -> list[dict]:
     upfront = random.choice(["43.8", "20", "0.000049"])
-    offers = [(upfront, "0.005", "1yr", {}), ("90", "0.003", "3yr", {}), ("90", "0.003", "3 yr", {})]
+    offers = [(upfront, "0.005", "1yr", {})]
+    offers += [("90", "0.003", lease, {}) for lease in ("3yr", "3 yr")]
     for number in range(2):
         columns = {
             "purchaseoption": random.choice(["All Upfront", "", None]),
@@ -147,7 +152,10 @@ def _reserved_rates(random: Random, sku: str, product: dict) -> list[dict]:
             "pricedescription": random.choice(["hourly", "", None]),
             "servicename": f"Service {number}",
         }
-        fees = random.choice(["60", "60", *ODD_PRICES]), random.choice(["0.004", *ODD_PRICES[7:]])
+        fees = (
+            random.choice(["60", "60", *NO_NUMBERS, *ODD_NUMBERS]),
+            random.choice(["0.004", "1e999", *ODD_NUMBERS]),
+        )
         offers.append((*fees, random.choice(LEASES), columns))
     return [
         row
@@ -165,7 +173,7 @@ def _price_files(random: Random) -> list[dict]:
     for file_id, (catalog, hour) in zip(random.sample(range(50), 8), editions, strict=True):
         rates = [row for row in _rates(random) if random.random() < 0.9]
         rates += [{**row, "priceperunit": "0.0041"} for row in random.sample(rates, 3)]
-        rates += [builders.rate("", "1"), builders.rate("odd", "1", "nul\0 ￿\r#\\")]
+        rates += [builders.rate("", "1"), builders.rate("odd", "1", "nul\0 \uffff\r#\\")]
         malformed = ["", "cut,off", "," * 24, 'stray"quote' + "," * 23, '"open' + "," * 23, " "]
         body = random.sample(rates + malformed, len(rates) + len(malformed))
         text = builders.csv_text(body, random.choice(["\n", "\r\n"]))

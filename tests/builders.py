@@ -110,8 +110,10 @@ def reserved_rates(
 
 def rates_with_breakevens(*breakevens: float, sku: str = "S") -> list[dict]:
     """A sku that costs 1 on demand, with an offer `<sku>0.u`, `<sku>1.u`, ... per break-even."""
-    offers = (reserved_rates(f"{sku}{i}", "0", str(x), sku, location=f"L{i}") for i, x in enumerate(breakevens))
-    return [rate(f"{sku}.od", "1", sku), *(row for offer in offers for row in offer)]
+    rates = [rate(f"{sku}.od", "1", sku)]
+    for number, breakeven in enumerate(breakevens):
+        rates += reserved_rates(f"{sku}{number}", "0", str(breakeven), sku, location=str(number))
+    return rates
 
 
 def reservation(

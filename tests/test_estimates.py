@@ -19,8 +19,11 @@ from tests.compare import rows_of, sql_rows, values
 
 def assert_within_one_percent_of_rank(row: dict, hours: list) -> None:
     breakeven = row["breakevenpercentage"]
-    low, high = (0, 0) if breakeven is None else (paying_level(hours, breakeven + x) for x in (0.01, -0.01))
-    assert low <= row["level"] <= high
+    if breakeven is None:
+        assert row["level"] == 0
+    else:
+        low, high = (paying_level(hours, breakeven + error) for error in (0.01, -0.01))
+        assert low <= row["level"] <= high
     assert (row["window_hours"], row["blocks"]) == (len(hours), row["level"] // 100)
 
 
@@ -41,7 +44,8 @@ def test_sketched_levels_from_a_day_to_many_years(spark, days):
     hours = np.random.default_rng(days).permutation(days * 24).tolist()
     period = Period(ONE_DAY.start, ONE_DAY.start + timedelta(days))
     offers = offers_of(spark, rates_with_breakevens(*np.linspace(-0.05, 1.05, 23)))
-    for row in rows_of(estimates.approx_breakeven_levels(lines_of(spark, hourly(hours)), offers, period)):
+    lines = lines_of(spark, hourly(hours))
+    for row in rows_of(estimates.approx_breakeven_levels(lines, offers, period)):
         assert_within_one_percent_of_rank(row, hours)
 
 
@@ -112,5 +116,6 @@ def test_confidence_intervals_agree_with_random_resampling(request, spark, data)
 def test_days_that_are_all_alike_leave_no_uncertainty(spark):
     lines = lines_of(spark, hourly(list(range(24)) * 3))
     offers = offers_of(spark, rates_with_breakevens(0.25))
-    result = estimates.level_confidence_interval(lines, offers, Period(MONTH.start, date(2020, 1, 4)))
+    three_days = Period(MONTH.start, date(2020, 1, 4))
+    result = estimates.level_confidence_interval(lines, offers, three_days)
     assert values(result, "low_level", "level", "high_level") == [(18, 18, 18)]

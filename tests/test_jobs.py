@@ -103,9 +103,9 @@ def test_loading_again_replaces_only_the_loaded_dates(spark, location):
 
 
 def test_a_bill_with_other_types_is_not_loaded(spark, location):
-    rows = bill(spark, [line(0, 1)])
+    rows = bill(spark, [line(0, 1)]).selectExpr("* EXCEPT (line_id)", "string(line_id) AS line_id")
     with pytest.raises(schemas.SchemaError, match="line_id is string"):
-        billing.load_billing_lines(rows.withColumn("line_id", rows.line_id.cast("string")), location)
+        billing.load_billing_lines(rows, location)
 
 
 def test_an_older_correction_never_undoes_a_newer_one(spark, location, stopped_after):
@@ -159,7 +159,8 @@ def test_the_report_takes_one_account_and_refuses_an_incomplete_bill(spark, loca
 
 
 def test_invalid_requests_are_set_aside_without_stopping_the_others(spark, location):
-    valid = {"start_date": "2020-01-01", "end_date": "2020-01-02", "accountid": "a", "block_size": 5}
+    dates = {"start_date": "2020-01-01", "end_date": "2020-01-02"}
+    valid = {**dates, "accountid": "a", "block_size": 5}
     faults = [{}, {"start_date": "01/01/2020"}, {"end_date": "2020-01-01"}, {"block_size": None}]
     requests = [{**valid, **fault, "request_id": i} for i, fault in enumerate(faults)]
     answers = recommendations.answer_stored_requests(
@@ -179,11 +180,12 @@ def test_invalid_requests_are_set_aside_without_stopping_the_others(spark, locat
 
 def test_the_end_to_end_job_resumes_between_its_stages(spark, tmp_path, location, stopped_after):
     write_tables(tmp_path, {"billing_lines": hourly([200, 500] * 12), "region_prefixes": PREFIXES})
-    files = [price_file(1, 0, rates_with_breakevens(2)), price_file(2, 1, [*rates_with_breakevens(0.9), "cut"])]
+    newest = price_file(2, 1, [*rates_with_breakevens(0.9), "cut"])
+    files = [price_file(1, 0, rates_with_breakevens(2)), newest]
     folder = price_folder(spark, tmp_path, files)
 
     def run():
-        tables = (str(tmp_path / f"{name}.parquet") for name in ("region_prefixes", "billing_lines"))
+        tables = f"{tmp_path}/region_prefixes.parquet", f"{tmp_path}/billing_lines.parquet"
         return recommendations.recommend_from_price_files(
             spark, folder.location, *tables, location, Evaluation(ONE_DAY)
         )

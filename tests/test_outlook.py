@@ -30,13 +30,15 @@ def test_the_forecast_follows_a_shift_and_the_weekly_rhythm_but_not_a_spike(spar
 
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     past, actual = hourly_vectors(medium_dir, MONTH), hourly_vectors(medium_dir, MONTH.following())
-    forecasts = grouped(rows_of(queries.usage_forecast(spark, medium_dir).sort("usage_hour")), *SERIES)
+    in_order = queries.usage_forecast(spark, medium_dir).sort("usage_hour")
+    forecasts = grouped(rows_of(in_order), *SERIES)
 
     assert forecasts.keys() == past.keys()
     error = baseline = 0.0
     for key, rows in forecasts.items():
         assert [row["actual_units"] for row in rows] == actual[key]
-        predicted, billed = np.array([row["forecast_units"] for row in rows]), np.float64(actual[key])
+        predicted = np.array([row["forecast_units"] for row in rows])
+        billed = np.float64(actual[key])
         assert predicted.min() >= 0
         error += np.abs(predicted - billed).sum()
         baseline += np.abs(np.resize(np.float64(past[key][-168:]).clip(0), 720) - billed).sum()
@@ -49,7 +51,8 @@ def test_forecast_blocks_follow_the_purchase_rule(spark, awkward_dir):
     expected = []
     for row in sql_rows(awkward_dir, "recommendation_backtest"):
         hours, offer = forecasts[series_of(row)], offers[row["ratecode"]]
-        level = paying_level([hour["forecast_units"] for hour in hours], offer["breakevenpercentage"])
+        predicted = [hour["forecast_units"] for hour in hours]
+        level = paying_level(predicted, offer["breakevenpercentage"])
         held = int(level // 100) * 100
         covered = float(sum(min(max(hour["actual_units"], 0), held) for hour in hours))
         cost = held * 720 * offer["reservedinstancecost"] / (offer["leaseterm"] * 8760)
@@ -73,7 +76,8 @@ def test_buying_by_the_forecast_saves_more_than_buying_by_the_past(spark, large_
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 def test_load_shapes_settle_and_beat_grouping_by_peak_time(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    used = {key: np.float64(hours).clip(0) for key, hours in hourly_vectors(data_dir, MONTH).items()}
+    vectors = hourly_vectors(data_dir, MONTH)
+    used = {key: np.float64(hours).clip(0) for key, hours in vectors.items()}
     rows = rows_of(queries.load_shape_clusters(spark, data_dir))
     profiles = np.array([row["profile"] for row in rows])
 
@@ -81,7 +85,7 @@ def test_load_shapes_settle_and_beat_grouping_by_peak_time(request, spark, data)
         means = np.array([profiles[groups == group].mean(axis=0) for group in groups])
         return ((profiles - means) ** 2).sum(axis=1)
 
-    assert set(map(series_of, rows)) == {key for key, hours in used.items() if (hours > 0).sum() >= 168}
+    assert set(map(series_of, rows)) == {key for key in used if (used[key] > 0).sum() >= 168}
     for row, hours in ((row, used[series_of(row)]) for row in rows):
         assert row["profile"] == pytest.approx(hours.reshape(30, 24).sum(axis=0) / hours.sum())
     clusters = np.array([row["cluster_id"] for row in rows])
@@ -103,7 +107,8 @@ def test_risk_ranks_retiring_resources_first_without_seeing_the_future(spark, la
     retired, others = (np.array([r[2] for r in rows if r[3] == flag]) for flag in (True, False))
     assert min(len(retired), len(others)) >= 100
     assert (np.sign(retired[:, None] - others).mean() + 1) / 2 >= 0.8
-    assert values(retirement.resource_retirement_risk(known, today), *columns) == [r[:3] for r in rows]
+    without_future = retirement.resource_retirement_risk(known, today)
+    assert values(without_future, *columns) == [row[:3] for row in rows]
 
 
 def test_every_resource_billed_yesterday_gets_a_risk_and_an_outcome(spark, awkward_dir):

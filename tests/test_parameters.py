@@ -44,7 +44,7 @@ def test_bad_evaluations_are_refused(options):
         Evaluation(MONTH, **options)
 
 
-@pytest.mark.parametrize("options", [{"service": ""}, {"usage_types": ()}, {"usage_types": "Reads"}])
+@pytest.mark.parametrize("options", [{"service": ""}, {"usage_types": ()}, {"usage_types": "Read"}])
 def test_bad_capacities_are_refused(options):
     with pytest.raises(ParameterError):
         Capacity(**options)

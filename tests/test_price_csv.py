@@ -15,7 +15,7 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     characters = [*'aé😀",\\ #\t\r\'', *'""']
     records = [
         tuple("".join(random.choices(characters + rare, k=random.randint(0, 4))) for _ in range(24))
-        for rare in [[], ["\0"], ["￿"]] * 150
+        for rare in [[], ["\0"], ["\uffff"]] * 150
     ]
     records.append(('long "quoted" text, ' * 5000,) * 24)
     body = [csv_line(record, quote_all=random.random() < 0.3) for record in records]
@@ -33,7 +33,8 @@ def test_every_line_is_accepted_or_rejected(spark):
     lines = price_csv.split_lines(files)
 
     assert values(price_csv.accepted_rates(lines), "line_no", "sku") == [(7, ""), (16, "")]
-    assert values(price_csv.rejected_lines(lines), "line_no", "line") == list(enumerate(malformed, 9))
+    rejected = price_csv.rejected_lines(lines)
+    assert values(rejected, "line_no", "line") == list(enumerate(malformed, 9))
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(cluster_like, tmp_path):
@@ -45,7 +46,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(cluster_like, tmp_
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text))
 
     rates = price_csv.accepted_rates(price_csv.read_lines(cluster_like, [str(tmp_path)]))
-    assert values(rates, "line_no", "ratecode") == [(n, str(n)) for n in range(7, 400) for _ in "abc"]
+    assert values(rates, "line_no", "ratecode") == sorted([(n, str(n)) for n in range(7, 400)] * 3)
 
 
 def test_a_file_is_published_once_even_after_a_stop(spark, tmp_path, stopped_after):

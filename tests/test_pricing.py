@@ -11,7 +11,7 @@ from tests.compare import rows_of, values
 
 def test_an_offer_in_full(spark):
     product = {"usagetype": "FAR1-ReadCapacityUnit-Hrs"}
-    rates = [rate("od", "0.01", **product), *reserved_rates("r", "26.28", "0.002", lease="3yr", **product)]
+    rates = [rate("od", "0.01"), *reserved_rates("r", "26.28", "0.002", lease="3yr", **product)]
     table = pricing.offer_table(price_list(spark, rates * 2), prefixes(spark))
 
     assert table.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.OFFERS]
@@ -46,7 +46,8 @@ def test_prices_compare_as_numbers_unless_asked_otherwise(spark, text_order, exp
     rates = [rate("a", "9.5"), rate("b", "10.25")]
     rates += reserved_rates("x", "9.5", "10.25") + reserved_rates("y", "10.25", "9.5")
     fees = pricing.offer_fees(price_list(spark, rates), text_order=text_order)
-    assert values(fees, "ondemandhourlycost", "upfrontfee", "adjustedpriceperunit") == [(expected,) * 3]
+    prices = values(fees, "ondemandhourlycost", "upfrontfee", "adjustedpriceperunit")
+    assert prices == [(expected, expected, expected)]
 
 
 def test_incomplete_offers_stay_without_a_breakeven(spark):
@@ -76,6 +77,7 @@ def test_regions_follow_the_prefix(spark):
     rates = price_list(spark, [rate("r", "1", usagetype=name) for name in expected])
     lookup = public_region_prefixes(spark)
 
-    assert dict(values(pricing.usage_type_regions(rates, lookup), "usagetype", "region")) == expected
+    regions = pricing.usage_type_regions(rates, lookup)
+    assert dict(values(regions, "usagetype", "region")) == expected
     assert values(price_checks.unknown_prefixes(rates, lookup), "prefix") == [("ZZZ9",), ("usw2",)]
     assert max(map(len, PUBLIC_REGION_PREFIXES.values())) <= schemas.MAX_REGION_LENGTH

@@ -72,8 +72,8 @@ def test_a_series_without_an_offer_keeps_its_row(spark):
 
 def test_capacity_is_chosen_by_service_term_and_whole_word(spark):
     taken = ["Nodes", "AB1-Nodes", "x.Nodes-large", "éNodes"]
-    rows = [line(0, 1, usage_type=name, product_servicecode="Cache") for name in taken]
-    rows += [line(0, 1, usage_type=name, product_servicecode="Cache") for name in ("SubNodes", "_Nodes", None)]
+    names = [*taken, "SubNodes", "_Nodes", None]
+    rows = [line(0, 1, usage_type=name, product_servicecode="Cache") for name in names]
     rows += [line(0, 1, usage_type="Nodes"), {**rows[0], "pricing_term": "Reserved"}]
     chosen = capacity_lines(bill(spark, rows), Capacity("Cache", ("Nodes",)))
     assert values(chosen, "usage_type") == [(name,) for name in sorted(taken)]
@@ -93,7 +93,8 @@ def test_an_hour_that_the_session_zone_skips_is_an_hour_like_any_other(spark):
 def test_totals_beyond_64_bits_of_ticks_stay_exact(spark):
     amount = Decimal("90000000000000.0001")
     lines = lines_of(spark, hourly([amount] * 24))
-    replayed = savings.recommendation_savings(lines, offers_of(spark, rates_with_breakevens(0.5)), ONE_DAY)
+    offers = offers_of(spark, rates_with_breakevens(0.5))
+    replayed = savings.recommendation_savings(lines, offers, ONE_DAY)
 
     assert values(usage.usage_summary(lines, ONE_DAY), "total_units") == [(24 * amount,)]
     assert values(replayed, "covered_units", "idle_units") == [(24 * int(amount), 0)]
@@ -120,7 +121,8 @@ def test_the_report_prices_a_block_and_shows_the_usage(spark):
     assert row["usageperhour"] == [(at(hour), x) for hour, x in enumerate(SIX_HOURS + [0] * 18)]
 
 
-some_lines = st.lists(st.tuples(st.integers(0, 23), st.integers(-300, 900)), min_size=1, max_size=60)
+hour_and_amount = st.tuples(st.integers(0, 23), st.integers(-300, 900))
+some_lines = st.lists(hour_and_amount, min_size=1, max_size=60)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)

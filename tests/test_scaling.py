@@ -82,9 +82,8 @@ def test_running_totals_over_slices_equal_those_over_the_whole_group(cluster_lik
     in_slice = F.sum("id").over(Window.partitionBy("key", "slice_no").orderBy(F.desc("id")))
     in_group = F.sum("id").over(Window.partitionBy("key").orderBy(F.desc("id")))
 
-    assert values(sliced.withColumn("sum", F.col("weight_before") + in_slice), "id", "sum") == values(
-        rows.withColumn("sum", in_group), "id", "sum"
-    )
+    by_slices = sliced.withColumn("sum", F.col("weight_before") + in_slice)
+    assert values(by_slices, "id", "sum") == values(rows.withColumn("sum", in_group), "id", "sum")
     assert max(values(sliced.groupBy("slice_no").count(), "count")) < (600,)
 
 

@@ -10,7 +10,16 @@ from baseload import schemas
 from baseload.functions.kernels import ON_DEMAND, best_leases, expected_use
 from baseload.operators.schedule import Outlook, multi_year_purchase_schedule
 from baseload.plans.reservations import queries
-from tests.builders import ONE_DAY, frame, hourly, lines_of, offers_of, rate, reservation, reserved_rates
+from tests.builders import (
+    ONE_DAY,
+    frame,
+    hourly,
+    lines_of,
+    offers_of,
+    rate,
+    reservation,
+    reserved_rates,
+)
 from tests.compare import rows_of, values
 
 CERTAIN = Outlook(trend_weight=0, growth_spread=0, yearly_survival=1)
@@ -60,7 +69,8 @@ def test_expected_use_equals_clipping_every_hour():
     scales, weights = random.uniform(0.5, 2, (3, 4)), random.random((3, 4))
     edges = np.arange(12)[:, None] * 100 + random.uniform(0, 300, 4)
     used = np.clip(usage[:, None, None, None] * scales - edges[:-1, None, :], 0, 100).mean(axis=0)
-    assert expected_use(usage, scales, weights, edges) == pytest.approx((used * weights).sum(axis=1))
+    expected = (used * weights).sum(axis=1)
+    assert expected_use(usage, scales, weights, edges) == pytest.approx(expected)
 
 
 def test_a_certain_load_is_leased_long_and_renewed_however_tall(spark):

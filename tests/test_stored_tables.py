@@ -57,6 +57,18 @@ def test_a_stopped_change_leaves_the_table_as_it_was(open_table, notes, stopped_
     assert set(table.unused_folders()) == on_disk - set(table.folders()) != set()
 
 
+def test_compacting_keeps_rows_and_progress(open_table, notes):
+    table = open_table()
+    for number, day in enumerate([MONDAY, SUNDAY, NEXT_MONDAY]):
+        table.append(notes((day, str(number))), progress=number)
+    partitions, rows = table.last_change()
+    assert (partitions, values(rows, "note")) == ([NEXT_MONDAY.isoformat()], [("2",)])
+    table.compact(max_folders=1)
+
+    assert (len(table.folders()), table.progress) == (2, 2)
+    assert values(table.read(), "note") == [("0",), ("1",), ("2",)]
+
+
 def test_a_writer_that_missed_a_change_is_refused(open_table, notes):
     first, second = open_table(), open_table()
     first.append(notes((MONDAY, "first")))

@@ -51,14 +51,16 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("commits", [1, 2])
-def test_hourly_usage_counts_each_timely_line_once(spark, location, deliver, stopped_after, commits):
+def test_each_timely_line_counts_once(spark, location, deliver, stopped_after, commits):
     early, late = line(0, 1, delay_hours=72), line(0, 50, delay_hours=72.001)
     deliver(HourlyUsageStream(spark, location), early, early, late, line(900, 4))
+    others = line(0.5, 2), line(1, 60, delay_hours=99)
     with stopped_after(commits):
-        deliver(HourlyUsageStream(spark, location), early, late, line(0.5, 2), line(1, 60, delay_hours=99))
+        deliver(HourlyUsageStream(spark, location), early, late, *others)
     job = HourlyUsageStream(spark, location)
 
-    assert values(deliver(job), "usage_hour", "units", "line_count") == [(at(0), 3, 2), (at(900), 4, 1)]
+    hours = values(deliver(job), "usage_hour", "units", "line_count")
+    assert hours == [(at(0), 3, 2), (at(900), 4, 1)]
     assert values(job.late_lines.read(), "amount") == [(50,), (60,)]
 
 
@@ -68,7 +70,8 @@ def test_a_late_line_joins_two_sessions_across_weeks(spark, location, deliver, s
     with stopped_after(0):
         deliver(job, line(121.5, 4, pricing_term="Reserved"))
 
-    assert values(deliver(ResourceSessionStream(spark, location)), "first_at", "last_at", "units") == [
+    resumed = deliver(ResourceSessionStream(spark, location))
+    assert values(resumed, "first_at", "last_at", "units") == [
         (at(-200), at(-200), 8),
         (at(119), at(124), 7),
         (at(126.6), at(126.6), 16),
@@ -126,7 +129,8 @@ def test_only_a_newer_file_replaces_a_catalog(spark, location, deliver, stopped_
     def job():
         return OfferRefreshStream(spark, location, prefixes(spark))
 
-    deliver(job(), *(price_file(i, 5, rates, name) for i, name in enumerate(["kept", "tied", "emptied"])))
+    catalogs = ["kept", "tied", "emptied"]
+    deliver(job(), *(price_file(i, 5, rates, name) for i, name in enumerate(catalogs)))
     with stopped_after(1):
         deliver(job(), price_file(7, 5, rates, "tied"), price_file(8, 9, [], "emptied"))
     result = deliver(job(), price_file(9, 6, rates, "emptied"), price_file(10, 1, rates, "kept"))
@@ -139,8 +143,16 @@ def test_a_replay_has_several_batches_and_all_rows(spark, tmp_path, files):
     table = str(tmp_path / "bill")
     bill(spark, hourly(range(60))).repartition(files).write.parquet(table)
     sizes = []
-    writer = replay(spark, table, schemas.BILLING_LINES).writeStream
+    writer = replay(spark, table, schemas.BILLING_LINES, str(tmp_path / "split")).writeStream
     writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
 
     assert (len(sizes), sum(sizes)) == (3, 60)
+
+
+def test_a_stopped_backfill_resumes(spark, tmp_path, location, stopped_after):
+    table = str(tmp_path / "bill")
+    bill(spark, hourly(range(60))).coalesce(1).write.parquet(table)
+    with stopped_after(2):
+        ResourceSessionStream(spark, location).backfill(table)
+    assert values(ResourceSessionStream(spark, location).backfill(table), "line_count") == [(60,)]
