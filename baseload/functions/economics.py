@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from baseload.functions.vectors import at_least_zero, quotient, to_units
+from baseload.parameters import require_positive
 
 # A lease year is 365 days, leap year or not.
 HOURS_PER_YEAR = 8760
@@ -29,6 +30,8 @@ def paying_level(ascending: Column, breakeven: Column, window_hours: Column | in
 
 def whole_blocks(level: Column, block_size: Column | int) -> Column:
     """The number of purchase blocks that fit under a level of at least 0."""
+    if not isinstance(block_size, Column):
+        require_positive("block_size", block_size)
     return quotient(level, block_size)
 
 

@@ -79,7 +79,7 @@ def tiered_monthly_cost(billing: DataFrame, rates: DataFrame) -> DataFrame:
     )
     holding = F.greatest(F.least(F.col("units").cast("double"), "upper") - F.col("lower"), F.lit(0))
     return (
-        monthly.join(tiers, "sku", "left")
+        join_lookup(monthly, tiers, "sku")
         .groupBy(*monthly.columns)
         .agg(
             F.sum(holding * F.col("price")).alias("tiered_cost"),

@@ -14,18 +14,6 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 1000
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left"
-) -> DataFrame:
-    """Join facts to a derived lookup table, such as the prices per sku.
-
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
-    lookup that was just grouped by the join key would be joined in place, leaving all facts of
-    the hottest key to one task, so its partitioning is given up first.
-    """
-    return facts.join(lookup.hint("rebalance"), on, how)
-
-
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -38,6 +26,20 @@ def join_matching_nulls(
     return joined.drop(*renamed.values())
 
 
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join facts to a lookup table, such as the prices per sku, so that a hot key can be split.
+
+    Adaptive execution leaves a hot partition whole if a grouping before or after the join shares
+    its partitioning. A null-safe join is partitioned by keys of its own, which rules that out, and
+    without null keys in the lookup it gives the same rows as a plain join.
+    """
+    keys = [on] if isinstance(on, str) else on
+    has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return join_matching_nulls(facts, lookup.where(has_keys), keys, how)
+
+
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,

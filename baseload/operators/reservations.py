@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baseload.functions import dates
@@ -17,11 +17,11 @@ from baseload.functions.vectors import (
     zeros,
 )
 from baseload.operators import recommend, series
-from baseload.operators.joins import join_matching_nulls
+from baseload.operators.joins import join_lookup, join_matching_nulls
 from baseload.operators.lines import SERIES, lines_in, total
 from baseload.operators.ordering import with_run_id
 from baseload.operators.pooling import POOL, with_payer
-from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
+from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period, require_positive
 from baseload.schemas import TOTAL_UNITS
 
 MIN_ALERT_HOURS = 6
@@ -221,45 +221,47 @@ def reservation_free_windows(
 
     Only in such a window does on-demand usage show the whole demand.
     """
+    require_positive("window_days", window_days)
     last_start = span.end_day - window_days
-    # A reservation rules out a range of start days. One range per first day is all that is kept,
-    # so an account's list is no longer than the span.
-    first_ruled_out = dates.day_number(F.col("start_at")) - (window_days - 1)
+    first, start = F.col("first"), F.col("start")
+
+    def free_between(ruled_out_through: Column, next_ruled_out: Column | int) -> Column:
+        first_free = F.greatest(ruled_out_through + 1, F.lit(span.first_day))
+        return at_least_zero(next_ruled_out - first_free)
+
+    # A reservation rules out a range of start days; the free ones lie between and after the ranges.
+    in_order = Window.partitionBy("account_id").orderBy(first)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ruled_out = (
         effective_reservations(reservations)
-        .groupBy("account_id", F.greatest(first_ruled_out, F.lit(span.first_day)).alias("first"))
+        .withColumn("first", dates.day_number(F.col("start_at")) - (window_days - 1))
+        .where(first <= last_start)
+        .groupBy("account_id", first)
         .agg(F.max(dates.day_number(dates.just_before(F.col("end_at")))).alias("last"))
-        .where(F.col("first") <= F.least("last", F.lit(last_start)))
+        .withColumn("free_before", free_between(F.max("last").over(earlier), first))
         .groupBy("account_id")
-        .agg(F.collect_list(F.struct("first", "last")).alias("ruled_out"))
+        .agg(
+            F.sum("free_before").alias("free_inside"),
+            F.max(F.when(F.col("free_before") > 0, first - 1)).alias("latest_inside"),
+            F.max("last").alias("last"),
+        )
     )
-    usage = (
+    free_after = free_between(F.col("last"), last_start + 1)
+    in_window = F.col("day").between(start, start + (window_days - 1))
+    return (
         lines.groupBy("account_id", dates.day_number(F.col("started_at")).alias("day"))
         .agg(total("amount").alias("units"))
-        .groupBy("account_id")
-        .agg(F.collect_list(F.struct("day", "units")).alias("days"))
-    )
-
-    def is_free(day: Column) -> Column:
-        touched = F.exists("ruled_out", lambda days: day.between(days["first"], days["last"]))
-        return (day <= last_start) & ~F.coalesce(touched, F.lit(False))
-
-    def add_if_inside(units: Column, day: Column) -> Column:
-        inside = day["day"].between(start, start + (window_days - 1))
-        return F.when(inside, (units + day["units"]).cast(TOTAL_UNITS)).otherwise(units)
-
-    start = F.col("start")
-    free_starts = F.filter(F.sequence(F.lit(span.first_day), F.lit(span.end_day)), is_free)
-    window_units = F.aggregate("days", F.lit(0).cast(TOTAL_UNITS), add_if_inside)
-    return (
-        usage.join(ruled_out, "account_id", "left")
-        .withColumn("free_starts", free_starts)
-        .withColumn("start", F.array_max("free_starts"))
-        .select(
+        .transform(join_lookup, ruled_out, "account_id")
+        .withColumn("start", F.when(free_after > 0, last_start).otherwise(F.col("latest_inside")))
+        .groupBy(
             "account_id",
-            F.size("free_starts").cast("long").alias("free_windows"),
+            (at_least_zero(F.col("free_inside")) + free_after).alias("free_windows"),
             F.date_from_unix_date(start).alias("start_date"),
             F.date_from_unix_date(start + window_days).alias("end_date"),
-            F.when(start.isNotNull(), window_units).alias("total_units"),
+        )
+        .agg(
+            F.sum(F.when(in_window, F.col("units")).when(~in_window, 0))
+            .cast(TOTAL_UNITS)
+            .alias("total_units")
         )
     )

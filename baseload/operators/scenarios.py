@@ -67,9 +67,14 @@ def rolling_recommendation(
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """The recommendation from every window that fits in the span, and its daily change."""
+    require_positive("window_days", window_days)
     end_day = F.col("end_day")
-    ends = int_array(range(span.first_day + window_days, span.end_day + 1)).cast("array<int>")
-    windows = series.history_in(lines, span).withColumn("end_day", F.explode(ends))
+    ends = F.transform("days.day", lambda day: F.sequence(day + 1, day + window_days))
+    windows = (
+        series.history_in(lines, span)
+        .withColumn("end_day", F.explode(F.array_distinct(F.flatten(ends))))
+        .where(end_day.between(span.first_day + window_days, span.end_day))
+    )
     usage = series.series_in_windows(windows, end_day - window_days, end_day)
     day_before = Window.partitionBy(*SERIES, "ratecode").orderBy(end_day).rangeBetween(-1, -1)
     return recommend.size_purchases(usage, offers, window_days * HOURS_PER_DAY, block_size).select(

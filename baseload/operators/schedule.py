@@ -1,8 +1,8 @@
 """When to buy and renew one-year and three-year blocks over the coming years.
 
 Future demand keeps the hourly distribution of the past, scaled by an uncertain growth, and may end
-altogether. On top of the reservations already held, blocks are stacked up to the highest demand
-foreseen. Each block then takes the sequence of leases and on-demand quarters that costs least in
+altogether. On top of the reservations already held, blocks are stacked as high as any could
+pay. Each block then takes the sequence of leases and on-demand quarters that costs least in
 expectation: the steady bottom gets long leases, the uncertain top short ones or none.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from baseload.functions import kernels
 from baseload.functions.dates import seconds_between
-from baseload.functions.economics import HOURS_PER_YEAR
+from baseload.functions.economics import HOURS_PER_YEAR, paying_level
 from baseload.functions.vectors import TICKS_PER_UNIT, at_least_zero, int_array
 from baseload.operators import series
 from baseload.operators.joins import join_lookup
@@ -124,8 +124,9 @@ def _block_stacks(
     )
     planned_years = outlook.quarters / QUARTERS_PER_YEAR
     highest_scale = F.exp(at_least_zero(F.col("growth") + outlook.growth_spread) * planned_years)
-    highest_demand = F.array_max("ascending") * highest_scale
-    top_block = F.floor(highest_demand / (block_size * TICKS_PER_UNIT)) + 1
+    # Above the level that pays even after the strongest growth, no block is worth a lease.
+    level = paying_level(F.col("ascending"), F.col("least_breakeven"), period.hours)
+    top_block = F.floor(level * highest_scale / block_size) + 1
     starts = F.sequence(F.lit(1), "top_block", F.lit(BLOCKS_PER_ROW))
     return (
         join_lookup(usage, _cheapest_leases(offers), "sku", "inner")
@@ -161,7 +162,11 @@ def _cheapest_leases(offers: DataFrame) -> DataFrame:
     return (
         offers.where((F.col("reservedinstancecost") > 0) & (F.col("costsavings") > 0))
         .groupBy("sku")
-        .agg(F.max("ondemandhourlycost").alias("price"), F.array(*cheapest).alias("leases"))
+        .agg(
+            F.max("ondemandhourlycost").alias("price"),
+            F.min("breakevenpercentage").alias("least_breakeven"),
+            F.array(*cheapest).alias("leases"),
+        )
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     # A few skus and payers carry most of the bill: split their join partitions even where that
     # costs a further shuffle.

@@ -55,7 +55,9 @@ def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
     shifts = splits.select("file", "split", (last_line_no - F.col("last_position")).alias("shift"))
     line_no = (F.col("position") + F.col("shift")).cast("int").alias("line_no")
-    return _below_header(scanned.join(shifts, ["file", "split"]).select("file", line_no, "line"))
+    # The scan packs the largest files into one task; the shuffle evens them out for parsing.
+    numbered = scanned.join(shifts.hint("shuffle_hash"), ["file", "split"])
+    return _below_header(numbered.select("file", line_no, "line"))
 
 
 def accepted_rates(lines: DataFrame) -> DataFrame:

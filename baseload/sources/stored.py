@@ -179,7 +179,7 @@ class StoredTable:
             return self.spark.read.schema(self.schema).parquet(*folders)
         # Unlike a scan of no files, this is known to be empty and drops out of later plans.
         nulls = [f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.spark.range(1).selectExpr(*nulls).where("false")
 
     def _new_folder(self) -> str:
         """A folder for the next change, unless the location holds a table declared otherwise."""

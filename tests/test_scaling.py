@@ -61,10 +61,17 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(cluster_li
     cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     facts = cluster_like.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 4 = 0, id, 0) AS sku")
     lookup = cluster_like.range(1000).groupBy(F.expr("id div 2 AS sku")).count()
-    joined = join_lookup(facts, lookup, "sku")
+    totals = join_lookup(facts, lookup, "sku").groupBy("sku").sum("id", "count")
+    plain_totals = facts.join(lookup, "sku", "left").groupBy("sku").sum("id", "count")
 
-    assert len(joined.toArrow()) == 40_000
-    assert "skew=true" in plan_of(joined, capsys)
+    assert_same_rows(rows_of(totals), rows_of(plain_totals))
+    assert "skew=true" in plan_of(totals, capsys)
+    assert "skew=true" not in plan_of(plain_totals, capsys)
+
+
+def test_a_null_key_finds_nothing_in_a_lookup(spark):
+    rows = spark.createDataFrame([(None, 1), ("x", 2)], "sku string, price int")
+    assert values(join_lookup(rows.select("sku"), rows, "sku"), "*") == [(None, None), ("x", 2)]
 
 
 def test_salting_spreads_a_hot_key_and_loses_no_row(cluster_like):
