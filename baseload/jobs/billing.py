@@ -34,8 +34,8 @@ def load_billing_lines(
     """Validate delivered lines, store them by usage date, and account for every row.
 
     Good lines go to `<output>/lines` and the others, with their status, to `<output>/quarantine`.
-    The usage dates in `billing` are replaced in both; other dates stay. Returns the rows, amount
-    and cost per loaded date and status, counted from what was written.
+    The usage dates in `billing` are replaced in both, so it must hold all lines of its dates; other
+    dates stay. Returns the rows, amount and cost per date and status, counted from both tables.
     """
     schemas.check_columns(billing, schemas.BILLING_LINES, "billing lines")
     spark = billing.sparkSession
@@ -109,7 +109,8 @@ class CorrectedBill:
         concerned = self.table.read().join(line_ids, "line_id", "left_semi")
         touched = self.table.partitions_of(concerned)
         stored = self.table.read(touched)
-        rivals = stored.join(line_ids, "line_id", "left_semi").unionByName(batch)
+        corrected_before = stored.where("correction_id IS NOT NULL")
+        rivals = corrected_before.join(line_ids, "line_id", "left_semi").unionByName(batch)
         untouched = stored.join(line_ids, "line_id", "left_anti")
         self.table.replace_partitions(touched, untouched.unionByName(deciding_corrections(rivals)))
 

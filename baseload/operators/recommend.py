@@ -11,7 +11,7 @@ from baseload.functions.text import parse_date
 from baseload.functions.vectors import at_least_zero, to_units, total_units
 from baseload.operators import series
 from baseload.operators.joins import join_lookup
-from baseload.operators.lines import SERIES
+from baseload.operators.lines import SERIES, lines_in
 from baseload.operators.usage import with_resource_ids
 from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
 from baseload.schemas import RECOMMENDATIONS, TOTAL_UNITS
@@ -169,8 +169,8 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, lines: DataFrame, offers: DataFrame) -> DataFrame:
     """Answer all valid requests, each with its own account, dates and block size, in one pass.
 
-    The bill is reduced to one history per series before it meets the requests, so the join yields
-    one row per request and series rather than per request and line.
+    Only the days that some request spans are read. They are reduced to one history per series
+    before they meet the requests, so the join yields a row per request and series, not per line.
     """
     valid = (
         checked_requests(requests)
@@ -178,12 +178,15 @@ def answer_requests(requests: DataFrame, lines: DataFrame, offers: DataFrame) ->
         .select(
             "request_id",
             F.col("accountid").alias("account_id"),
-            F.unix_date(parse_date("start_date")).alias("first_day"),
-            F.unix_date(parse_date("end_date")).alias("end_day"),
+            parse_date("start_date").alias("start_date"),
+            parse_date("end_date").alias("end_date"),
             "block_size",
         )
     )
-    first_day, end_day = F.col("first_day"), F.col("end_day")
+    earliest, latest = valid.agg(F.min("start_date"), F.max("end_date")).first()
+    if earliest is not None:
+        lines = lines_in(lines, Period(earliest, latest))
+    first_day, end_day = F.unix_date("start_date"), F.unix_date("end_date")
     asked = series.usage_history(series.daily_usage(lines)).join(valid, "account_id")
     usage = series.series_in_windows(asked, first_day, end_day).withColumns(
         {

@@ -36,6 +36,7 @@ WINDOW_LENGTHS = (1, 7, 14, 30, 60)
 PRICE_PERCENTS = (50, 70, 85, 100, 115)
 BLOCK_SIZES = (1, 10, 100, 1000)
 OUTLIER_NEIGHBOUR_DAYS = 3
+WINDOWS_PER_STRETCH = 60
 
 
 def window_length_sensitivity(
@@ -66,14 +67,27 @@ def rolling_recommendation(
     window_days: int = 30,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """The recommendation from every window that fits in the span, and its daily change."""
+    """The recommendation from every window that fits in the span, and its daily change.
+
+    Days are gathered for a stretch of windows at a time, so no row grows with the span.
+    """
     require_positive("window_days", window_days)
-    end_day = F.col("end_day")
-    ends = F.transform("days.day", lambda day: F.sequence(day + 1, day + window_days))
+    first_end = span.first_day + window_days
+    end_day, stretch = F.col("end_day"), F.col("stretch")
+    first_and_last = (
+        F.floor((F.col("day") + (ahead - first_end)) / WINDOWS_PER_STRETCH).cast("int")
+        for ahead in (1, window_days)
+    )
+    days = (
+        series.billed_days(lines_in(lines, span))
+        .withColumn("stretch", F.explode(F.sequence(*first_and_last)))
+        .where(stretch >= 0)
+    )
+    start = first_end + stretch * WINDOWS_PER_STRETCH
     windows = (
-        series.history_in(lines, span)
-        .withColumn("end_day", F.explode(F.array_distinct(F.flatten(ends))))
-        .where(end_day.between(span.first_day + window_days, span.end_day))
+        series.gather_days(days, [*SERIES, "stretch"])
+        .withColumn("end_day", F.explode(F.sequence(start, start + (WINDOWS_PER_STRETCH - 1))))
+        .where(end_day <= span.end_day)
     )
     usage = series.series_in_windows(windows, end_day - window_days, end_day)
     day_before = Window.partitionBy(*SERIES, "ratecode").orderBy(end_day).rangeBetween(-1, -1)

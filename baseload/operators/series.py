@@ -57,14 +57,19 @@ def billed_days(lines: DataFrame) -> DataFrame:
     return add_up_days(daily_usage(lines).repartition(*SERIES))
 
 
+def gather_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From one row per keys and day to a *history*: one row per keys with its unordered `days`."""
+    return days.groupBy(*keys).agg(F.expr("collect_list(struct(day, sku, billed, hours)) AS days"))
+
+
 def usage_history(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per keys with its billed `days`, unordered, partitioned by the keys."""
-    return _gather_days(add_up_days(daily.repartition(*keys), keys), keys)
+    """The histories made from daily rows, partitioned by the keys."""
+    return gather_days(add_up_days(daily.repartition(*keys), keys), keys)
 
 
 def combine_histories(histories: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add histories up by coarser keys, day by day and map-side first, however many share a key."""
-    return _gather_days(add_up_days(histories.select(*keys, F.inline("days")), keys), keys)
+    return gather_days(add_up_days(histories.select(*keys, F.inline("days")), keys), keys)
 
 
 def series_in(history: DataFrame, period: Period) -> DataFrame:
@@ -118,9 +123,5 @@ def for_each_day(period: Period, value: Callable[[Column], Column], absent: Colu
     )
 
 
-def _gather_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return days.groupBy(*keys).agg(F.expr("collect_list(struct(day, sku, billed, hours)) AS days"))
-
-
 def _days_between(first_day: Column | int, end_day: Column | int) -> Column:
     return F.filter("days", lambda day: (day["day"] >= first_day) & (day["day"] < end_day))

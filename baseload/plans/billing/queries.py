@@ -9,6 +9,7 @@ from baseload import schemas
 from baseload.functions.dates import moment
 from baseload.jobs import billing as jobs
 from baseload.operators import billing_checks, costs
+from baseload.parameters import ON_DEMAND
 from baseload.plans.inputs import EVALUATED, Inputs, cutoffs
 from baseload.sources.price_csv import published_rates
 from baseload.sources.scratch import new_location
@@ -66,7 +67,7 @@ def usage_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-demand usage priced by the price file that was in force when it happened."""
     data = Inputs(spark, data_dir)
     files = data["price_files"]
-    return costs.usage_cost_as_of(data["billing_lines"], published_rates(files), files)
+    return costs.usage_cost_as_of(data["billing_lines"], published_rates(files, ON_DEMAND), files)
 
 
 def tiered_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").rlike(_RECORD))
 
 
-def published_rates(files: DataFrame) -> DataFrame:
-    """The accepted lines of files held as a `csv_text` column, with the files' other columns."""
-    return accepted_rates(split_lines(files))
+def published_rates(files: DataFrame, termtype: str | None = None) -> DataFrame:
+    """The accepted lines of files held as a `csv_text` column, with the files' other columns.
+
+    With a `termtype`, only its rates are returned, and lines that lack the word are not parsed.
+    """
+    lines = split_lines(files)
+    if termtype is None:
+        return accepted_rates(lines)
+    candidates = lines.where(F.col("line").contains(termtype))
+    return accepted_rates(candidates).where(F.col("termtype") == termtype)
 
 
 class PriceFolder:

@@ -5,9 +5,75 @@ import pytest
 from baseload.cli import COMMANDS, main
 from baseload.plans.catalog import all_queries
 from baseload.sources.tables import read_table
-from tests.builders import csv_text, hourly, rates_with_breakevens, write_tables
+from tests.builders import (
+    PREFIXES,
+    correction,
+    csv_text,
+    hourly,
+    line,
+    price_file,
+    rates_with_breakevens,
+    reservation,
+    write_tables,
+)
 from tests.compare import values
 
+BILL, INBOX = "--billing {billing_lines}", "--source {billing_lines}"
+DAY = "--start 2020-01-01 --end 2020-01-02"
+
+# A command line, the table that it stores under --output, a column and the values expected in it.
+JOB_RUNS = [
+    ("append-offers --price-folder {price_folder}", "", "file_id", [1]),
+    ("upsert-rates --files {price_files}", "rates", "ratecode", ["S.od", "S0.h", "S0.u"]),
+    (
+        f"answer-requests {BILL} --requests {{evaluations}} --offers {{offers}}",
+        "answers",
+        "blocks",
+        [30],
+    ),
+    (
+        f"end-to-end {BILL} {DAY} --price-folder {{price_folder}} --prefixes {{region_prefixes}}",
+        "recommendations",
+        "blocks",
+        [3],
+    ),
+    (f"load-bill {BILL}", "lines", "status", ["accepted"]),
+    (f"correct-bill {BILL} --corrections {{billing_corrections}}", "", "correction_id", [5]),
+    (f"take-deliveries {BILL} --until 2020-01-02T00:00", "", "units", [300]),
+    (f"stream-usage {INBOX}", "hours", "units", [300]),
+    (f"stream-sessions {INBOX} --files-per-batch 1", "sessions", "units", [300]),
+    (f"stream-spend {INBOX} --prices {{price_list}}", "windows", "list_cost", [300] * 7),
+    (f"stream-recommendations {INBOX} {DAY} --offers {{offers}}", "recommendations", "blocks", [3]),
+    (f"stream-alerts {INBOX} {DAY} --reservations {{reservations}}", "alerts", "alert_hours", [9]),
+    ("stream-offers --source {price_files}", "offers", "ratecode", ["S0.u"]),
+]
+JOB_NAMES = [command_line.split()[0] for command_line, *_ in JOB_RUNS]
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory) -> dict[str, str]:
+    """The locations of one-line input tables, and of the offers and price folder made from them."""
+    root = tmp_path_factory.mktemp("inputs")
+    billed, rates = line(0, 300), rates_with_breakevens(0.01)
+    request = {"start_date": "2020-01-01", "end_date": "2020-01-02", "accountid": "a"}
+    tables = {
+        "billing_lines": [billed],
+        "billing_corrections": [correction(5, 1, "upsert", billed)],
+        "evaluations": [{**request, "request_id": 1, "block_size": 10}],
+        "price_files": [price_file(1, 0, rates)],
+        "price_list": rates,
+        "region_prefixes": PREFIXES,
+        "reservations": [reservation(1, 100, 0, 10)],
+    }
+    paths = {name: write_tables(root / name, {name: rows}) for name, rows in tables.items()}
+    paths |= {"offers": f"{root}/offers", "price_folder": f"{root}/price_folder"}
+    for command_line in (
+        "offers --prices {price_list} --output {offers}",
+        "publish-prices --files {price_files} --price-folder {price_folder}",
+    ):
+        assert main(command_line.format(**paths).split(), spark) == 0
+    return paths
+
 
 @pytest.fixture
 def run(spark):
@@ -29,10 +95,12 @@ def test_from_a_csv_file_to_a_stored_report(spark, run, tmp_path):
     assert values(report, "location", "blocks") == [("us-east-1", 2), ("us-east-1", 5)]
 
 
-def test_a_streaming_job_takes_what_has_arrived(spark, run, tmp_path):
-    inbox = write_tables(tmp_path / "inbox", {"billing_lines": hourly([1, 2])})
-    assert run(f"stream-sessions --source {inbox} --output {tmp_path}/job") == 0
-    assert values(read_table(spark, f"{tmp_path}/job/sessions"), "units") == [(3,)]
+@pytest.mark.parametrize("command_line, stored, column, expected", JOB_RUNS, ids=JOB_NAMES)
+def test_each_job_stores_its_result(
+    spark, run, inputs, tmp_path, command_line, stored, column, expected
+):
+    assert run(f"{command_line.format(**inputs)} --output {tmp_path}") == 0
+    assert values(read_table(spark, f"{tmp_path}/{stored}"), column) == [(x,) for x in expected]
 
 
 def test_queries_are_listed_and_run_by_name(run, small_dir, capsys):
