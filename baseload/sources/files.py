@@ -22,6 +22,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching the others."""
+        matches = self._fs.globStatus(self._hadoop_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def move_to(self, location: str) -> None:
         """Move the folder, if it exists, to a new location on the same file system."""
         if not self._fs.exists(self._path):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,8 +62,8 @@ class _Commit:
 
 
 def _last_commit(commits: Folder) -> _Commit:
-    names = commits.names()
-    return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
+    name = commits.last_name("[0-9]*.json")
+    return _Commit(**json.loads(commits.read_text(name))) if name else _Commit()
 
 
 class StoredTable:
@@ -129,6 +130,11 @@ class StoredTable:
         values = rows.selectExpr(self.partitioning.sql).distinct().collect()
         return {_NULL_PARTITION if value is None else str(value) for (value,) in values}
 
+    def weeks_since(self, moment: datetime) -> list[str]:
+        """Of a table partitioned by week: the partitions from the week of the moment on."""
+        monday = moment.date() - timedelta(moment.weekday())
+        return [week for week in self.partitions if week >= monday.isoformat()]
+
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows, leaving the stored ones untouched."""
         self.replace_partitions((), rows, progress)
@@ -152,7 +158,7 @@ class StoredTable:
 
         The rows are computed and written only once, so both tables must be declared alike.
         """
-        staging = f"{self.location}/_staging/{uuid4().hex}"
+        staging = f"{self.location}/{self._new_folder()}"
         self._write(rows.withColumn("is_good", is_good), staging, "is_good")
         for table, part in ((rejects, "is_good=false"), (self, "is_good=true")):
             folder = table._new_folder()

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baseload import schemas
+from baseload.functions.dates import moment
 from baseload.operators import costs, sessions
 from baseload.operators.billing_checks import ON_TIME_HOURS
 from baseload.operators.lines import capacity_lines
 from baseload.operators.usage import add_up_hours, as_hourly_rows
-from baseload.parameters import ALL_CAPACITY, DAYS_PER_WEEK, ON_DEMAND_CAPACITY, Capacity
+from baseload.parameters import ALL_CAPACITY, ON_DEMAND_CAPACITY, Capacity
 from baseload.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TOTAL_UNITS
 from baseload.sources.scratch import materialize
 from baseload.sources.stored import Partitioning
@@ -47,8 +48,8 @@ TRAILING_SPEND = schemas.struct(
 class HourlyUsageStream(StreamJob):
     """Hourly usage in which each line counts once; lines delivered too late go to a side table.
 
-    Copies of a line share its delivery time, so a batch is checked only against the lines from its
-    own weeks of delivery. Unlike a watermark, that holds for files that arrive in any order.
+    Copies of a line share its delivery time, so a batch is checked only against the lines delivered
+    in its own stretch of time. Unlike a watermark, that holds for files that arrive in any order.
     """
 
     input_schema = billing_columns("line_id", "delivered_at", "product_region")
@@ -70,9 +71,7 @@ class HourlyUsageStream(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.seen, batch_id):
-            lines = capacity_lines(batch, self.capacity).dropDuplicates(["line_id"])
-            known = self.seen.read(self.seen.partitions_of(batch)).select("line_id")
-            self.seen.append(lines.join(known, "line_id", "left_anti"), batch_id)
+            self.seen.append(self._unseen_lines(batch), batch_id)
         _, new = self.seen.last_change()
 
         is_late = F.col("delivered_at") > F.col("started_at") + self.max_delay
@@ -84,6 +83,16 @@ class HourlyUsageStream(StreamJob):
         merged = add_up_hours(self.output.read(weeks).unionByName(added))
         self.output.replace_partitions(weeks, merged, batch_id)
 
+    def _unseen_lines(self, batch: DataFrame) -> DataFrame:
+        lines = capacity_lines(batch, self.capacity).dropDuplicates(["line_id"])
+        delivered_at = F.col("delivered_at")
+        first, last = batch.agg(F.min(delivered_at), F.max(delivered_at)).first()
+        if first is None:
+            return lines
+        recent = self.seen.read(self.seen.weeks_since(first))
+        known = recent.where(delivered_at.between(moment(first), moment(last))).select("line_id")
+        return lines.join(known, "line_id", "left_anti")
+
 
 class ResourceSessionStream(StreamJob):
     """The sessions of each resource; a late line may extend a session or join two."""
@@ -107,8 +116,7 @@ class ResourceSessionStream(StreamJob):
         if earliest is None:
             return
         # Sessions that ended more than a pause before the batch's first line cannot change.
-        horizon = (earliest - self.max_pause).date() - timedelta(DAYS_PER_WEEK)
-        weeks = [week for week in self.output.partitions if week > horizon.isoformat()]
+        weeks = self.output.weeks_since(earliest - self.max_pause)
         new = sessions.resource_sessions(capacity_lines(batch, self.capacity), self.max_pause)
         joined = sessions.join_sessions(self.output.read(weeks).unionByName(new), self.max_pause)
         self.output.replace_partitions(weeks, joined, batch_id)
