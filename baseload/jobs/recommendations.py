@@ -15,11 +15,11 @@ from baseload.operators.joins import join_matching_nulls, replace_groups
 from baseload.operators.lines import SERIES, each_line_once, evaluated_lines
 from baseload.parameters import Evaluation
 from baseload.sources.price_csv import PriceFolder
-from baseload.sources.scratch import measured
+from baseload.sources.scratch import materialize, measured
 from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, store
 from baseload.sources.tables import read_table
 
-_LINE_USAGE = (*SERIES, "sku", "started_at", "amount")
+COUNTED_DAYS = schemas.struct(schemas.DAILY_USAGE, lines=schemas.LONG)
 
 
 def purchase_report(
@@ -82,7 +82,11 @@ def recommend_from_price_files(
 
 
 class StoredRecommendations:
-    """Recommended blocks in a stored table, from a bill in which each line counts once."""
+    """Recommended blocks in a stored table, from a bill in which each line counts once.
+
+    The daily usage of the bill as delivered is stored beside them. A refresh takes the corrected
+    lines off it and adds their new content, so it never aggregates the bill again.
+    """
 
     def __init__(
         self,
@@ -93,47 +97,45 @@ class StoredRecommendations:
     ):
         self.offers = offers
         self.evaluation = evaluation
-        by_account = Partitioning.by_hash("account_id", buckets)
-        self.table = StoredTable(offers.sparkSession, location, schemas.RECOMMENDATIONS, by_account)
+        spark, layout = offers.sparkSession, Partitioning.by_hash("account_id", buckets)
+        self.delivered = StoredTable(spark, f"{location}/delivered_usage", COUNTED_DAYS, layout)
+        self.table = StoredTable(spark, f"{location}/blocks", schemas.RECOMMENDATIONS, layout)
 
     def create(self, billing: DataFrame) -> None:
         """Compute and store the recommendations for the uncorrected bill."""
-        self.table.replace(self._recommend(self._usage(billing)))
+        self.delivered.replace(corrections.counted_days(self._signed_lines(billing, 1)))
+        self.table.replace(self._recommend(self.delivered.read()))
 
     def refresh(self, billing: DataFrame, all_corrections: DataFrame) -> DataFrame:
         """Recompute the series that corrections take lines from or add to; return the changes.
 
-        `all_corrections` are those issued so far, so that running it again changes nothing.
+        `billing` is the bill given to `create`, and `all_corrections` are those issued so far, so
+        that running it again changes nothing.
         """
         decisions = measured(corrections.deciding_corrections(all_corrections))
-        line_ids = decisions.select("line_id")
-        delivered = self._usage(billing)
+        outdated = self._signed_lines(billing.join(decisions, "line_id", "left_semi"), -1)
+        restated = self._signed_lines(corrections.restated_lines(decisions), 1)
+        difference = materialize(outdated.unionByName(restated))
         # Superseded corrections count too: an earlier refresh may have applied them.
-        concerned = delivered.join(line_ids, "line_id", "left_semi").unionByName(
-            self._usage(all_corrections)
-        )
-        affected = measured(concerned.select(*SERIES).distinct())
-
-        uncorrected = delivered.join(line_ids, "line_id", "left_anti")
-        kept = join_matching_nulls(uncorrected, affected, SERIES, "left_semi")
-        restated = self._usage(corrections.restated_lines(decisions))
-        fresh = self._recommend(kept.unionByName(restated))
-
-        touched = self.table.partitions_of(affected)
-        before = self.table.read(touched)
-        self.table.replace_partitions(touched, replace_groups(before, affected, fresh, SERIES))
-        return corrections.recommendation_changes(before, self.table.read(touched))
-
-    def _usage(self, billing: DataFrame) -> DataFrame:
-        return evaluated_lines(billing, self.evaluation).select("line_id", *_LINE_USAGE)
-
-    def _recommend(self, lines: DataFrame) -> DataFrame:
-        return recommend.recommended_blocks(
-            each_line_once(lines, *_LINE_USAGE),
-            self.offers,
-            self.evaluation.period,
-            self.evaluation.block_size,
-        )
+        ever_restated = evaluated_lines(all_corrections, self.evaluation).select(*SERIES)
+        affected = materialize(difference.select(*SERIES).union(ever_restated).distinct())
+
+        buckets = self.table.partitions_of(affected)
+        delivered = join_matching_nulls(self.delivered.read(buckets), affected, SERIES, "left_semi")
+        days = corrections.net_days(delivered.unionByName(corrections.counted_days(difference)))
+        before = self.table.read(buckets)
+        rows = replace_groups(before, affected, self._recommend(days), SERIES)
+        self.table.replace_partitions(buckets, rows)
+        return corrections.recommendation_changes(before, self.table.read(buckets))
+
+    def _signed_lines(self, billing: DataFrame, sign: int) -> DataFrame:
+        lines = evaluated_lines(billing, self.evaluation)
+        distinct = each_line_once(lines, *SERIES, "sku", "started_at", "amount")
+        return distinct.withColumn("sign", F.lit(sign))
+
+    def _recommend(self, daily: DataFrame) -> DataFrame:
+        period, block_size = self.evaluation.period, self.evaluation.block_size
+        return recommend.blocks_from_days(daily, self.offers, period, block_size)
 
 
 def _fingerprint(*tables: DataFrame) -> str:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from baseload.functions.vectors import sum_by_hour
 from baseload.operators.joins import join_matching_nulls
 from baseload.operators.lines import SERIES
+from baseload.operators.series import daily_usage
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -31,6 +33,25 @@ def restated_lines(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("change_type") == UPSERT)
 
 
+def counted_days(lines: DataFrame) -> DataFrame:
+    """Daily usage with its number of `lines`, from lines with a `sign` of 1, or -1 to take off."""
+    signed = lines.withColumn("amount", F.expr("if(sign < 0, -amount, amount)"))
+    return daily_usage(signed, SERIES, F.sum("sign").alias("lines"))
+
+
+def net_days(counted: DataFrame) -> DataFrame:
+    """Add counted days up; a sku that has lost all its lines of a day is gone from that day."""
+    return (
+        counted.groupBy(*SERIES, "day", "sku")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.bit_or("billed").alias("billed"),
+            sum_by_hour("hours[{hour}]").alias("hours"),
+        )
+        .where("lines > 0")
+    )
+
+
 def recommendation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The recommendations that were added, removed or given another level."""
     keys = [*SERIES, "ratecode"]

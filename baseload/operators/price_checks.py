@@ -10,6 +10,7 @@ from baseload.operators import pricing
 from baseload.operators.joins import join_lookup, join_matching_nulls
 from baseload.operators.ordering import ordered_slices
 from baseload.parameters import ON_DEMAND, RESERVED
+from baseload.sources.scratch import materialize
 
 SOUND_LEASE = r"\A[1-9]yr\z"
 
@@ -68,7 +69,7 @@ def region_price_ranking(offers: DataFrame) -> DataFrame:
     """Rank the offers for the same product and term by what they cost over the term."""
     product = ["service", "platform", "offer_key"]
     cost = F.col("reservedinstancecost")
-    competing = (
+    competing = materialize(
         offers.withColumnRenamed("key", "offer_key")
         .select("ratecode", *product, "region", cost)
         .dropna(subset=[*product, "region"])

@@ -63,9 +63,17 @@ def recommended_blocks(
 
     With `whole_units`, the level is the largest whole number that pays, not an observed value.
     """
-    purchases = purchases_in(lines, offers, period, block_size)
-    if whole_units:
-        purchases = purchases.withColumn("level", F.floor("level").cast(TOTAL_UNITS))
+    daily = series.daily_usage(lines_in(lines, period))
+    blocks = blocks_from_days(daily, offers, period, block_size)
+    return blocks.withColumn("level", F.floor("level").cast(TOTAL_UNITS)) if whole_units else blocks
+
+
+def blocks_from_days(
+    daily: DataFrame, offers: DataFrame, period: Period, block_size: int
+) -> DataFrame:
+    """`recommended_blocks` from daily rows of the period, such as a job keeps between its runs."""
+    usage = series.with_vector(series.usage_history(daily), period)
+    purchases = size_purchases(usage, offers, period.hours, block_size)
     return purchases.selectExpr(*RECOMMENDATIONS.names)
 
 

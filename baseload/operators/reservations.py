@@ -63,6 +63,19 @@ def held_by_day(reservations: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def reserved_usage(lines: DataFrame, reservations: DataFrame, period: Period) -> DataFrame:
+    """The daily rows, in the period, of the series that have a reservation in it.
+
+    Where those series are few enough to broadcast, Spark drops the other lines before summing.
+    """
+    opens, closes = dates.moment(period.start), dates.moment(period.end)
+    current = effective_reservations(reservations).where(
+        (F.col("start_at") < closes) & (F.col("end_at") > opens)
+    )
+    daily = series.daily_usage(lines_in(lines, period))
+    return daily.join(current.select(*SERIES).distinct(), list(SERIES), "left_semi")
+
+
 def with_demand(held: DataFrame, daily: DataFrame) -> DataFrame:
     """Add the hourly `demand` to held days, from one row of usage per series and day."""
     demand = F.coalesce(F.transform("hours", at_least_zero), zeros(HOURS_PER_DAY))
@@ -76,7 +89,7 @@ def reservation_utilization(lines: DataFrame, reservations: DataFrame, period: P
 
     `lines` must include the usage that is billed as reserved.
     """
-    daily = series.add_up_days(series.daily_usage(lines_in(lines, period)))
+    daily = series.add_up_days(reserved_usage(lines, reservations, period))
     used_by_hour = F.zip_with("held", "demand", lambda held, demand: F.least(held, demand))
     used = F.col("used_units").cast("double")
     return (

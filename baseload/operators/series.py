@@ -31,7 +31,9 @@ def slotted_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_usage(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def daily_usage(
+    lines: DataFrame, keys: Sequence[str] = SERIES, *other_aggregates: Column
+) -> DataFrame:
     """One row per keys, `day` and `sku`: 24 `hours` in ticks, and a bit for each hour `billed`."""
     return (
         slotted_lines(lines)
@@ -39,6 +41,7 @@ def daily_usage(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         .agg(
             F.expr("bit_or(shiftleft(1, hour)) AS billed"),
             sum_by_hour("if(hour = {hour}, ticks, 0)").alias("hours"),
+            *other_aggregates,
         )
     )
 

@@ -62,6 +62,6 @@ def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     billing, location = data["billing_lines"], new_location(spark, "refresh")
     offers = store(data.offers(), f"{location}/offers")
-    stored = jobs.StoredRecommendations(f"{location}/recommendations", offers, STANDARD_EVALUATION)
+    stored = jobs.StoredRecommendations(location, offers, STANDARD_EVALUATION)
     stored.create(billing)
     return stored.refresh(billing, data["billing_corrections"])

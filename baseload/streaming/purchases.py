@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from baseload import schemas
 from baseload.operators import recommend, reservations, series
 from baseload.operators.joins import join_matching_nulls, replace_groups
-from baseload.operators.lines import SERIES, capacity_lines, evaluated_lines, lines_in
+from baseload.operators.lines import SERIES, capacity_lines, evaluated_lines
 from baseload.parameters import ALL_CAPACITY, Capacity, Evaluation, Period
 from baseload.sources.scratch import materialize
 from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning
@@ -76,9 +76,7 @@ class RecommendationStream(_SeriesStream):
 
     def derive(self, touched: DataFrame, daily: DataFrame) -> DataFrame:
         period, block_size = self.evaluation.period, self.evaluation.block_size
-        usage = series.with_vector(series.usage_history(daily), period)
-        purchases = recommend.size_purchases(usage, self.offers, period.hours, block_size)
-        return purchases.select(*schemas.RECOMMENDATIONS.names)
+        return recommend.blocks_from_days(daily, self.offers, period, block_size)
 
 
 class IdleReservationStream(_SeriesStream):
@@ -99,6 +97,7 @@ class IdleReservationStream(_SeriesStream):
         buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, location, "alerts", IDLE_ALERTS, buckets)
+        self.purchased = purchased
         self.period = period
         self.min_hours = min_hours
         self.capacity = capacity
@@ -107,8 +106,8 @@ class IdleReservationStream(_SeriesStream):
             self.output.replace(reservations.idle_alerts(self.held, self.usage.read(), min_hours))
 
     def daily_usage(self, batch: DataFrame) -> DataFrame:
-        daily = series.daily_usage(lines_in(capacity_lines(batch, self.capacity), self.period))
-        return daily.join(self.held.select(*SERIES).distinct(), list(SERIES), "left_semi")
+        lines = capacity_lines(batch, self.capacity)
+        return reservations.reserved_usage(lines, self.purchased, self.period)
 
     def derive(self, touched: DataFrame, daily: DataFrame) -> DataFrame:
         held = self.held.join(touched, list(SERIES), "left_semi")

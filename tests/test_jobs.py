@@ -202,7 +202,8 @@ def test_the_end_to_end_job_resumes_between_its_stages(spark, tmp_path, location
 
 def test_refreshed_recommendations_equal_a_full_computation(spark, location):
     moved, other = line(0, 500, account="a"), line(0, 300, account="b")
-    delivered = bill(spark, [moved, moved, other])
+    stray = line(5, 0, account="b", sku="unlisted")
+    delivered = bill(spark, [moved, moved, other, stray, stray])
     offers = offers_of(spark, rates_with_breakevens(0.01))
     stored = recommendations.StoredRecommendations(location, offers, Evaluation(ONE_DAY))
     stored.create(delivered)
@@ -215,5 +216,7 @@ def test_refreshed_recommendations_equal_a_full_computation(spark, location):
         return values(changes, "account_id", "change_kind", "old_blocks", "new_blocks")
 
     assert move_to(None) == [(None, "added", None, 5), ("a", "removed", 5, None)]
+    issued.append(correction(len(issued), 1, "delete", stray))
+    assert move_to(None) == [("b", "added", None, 3), ("b", "removed", 0, None)]
     assert move_to("b") == [(None, "removed", 5, None), ("b", "changed", 3, 8)]
     assert values(stored.table.read(), "account_id", "blocks") == [("b", 8)]
