@@ -14,6 +14,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from baseload import schemas
@@ -242,7 +243,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         args.run(spark or build_session(), args).show()
-    except (ParameterError, schemas.SchemaError) as error:
+    except (ParameterError, schemas.SchemaError, AnalysisException) as error:
         print(f"baseload {args.command}: {error}", file=sys.stderr)
         return 2
     return 0

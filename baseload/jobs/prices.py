@@ -16,6 +16,7 @@ from baseload.operators import editions, pricing
 from baseload.parameters import ParameterError
 from baseload.schemas import INT, LONG, STRING, TIMESTAMP
 from baseload.sources import price_csv
+from baseload.sources.files import Folder
 from baseload.sources.price_csv import PriceFolder
 from baseload.sources.scratch import materialize
 from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, store
@@ -141,7 +142,8 @@ def _report_long_regions(offers: DataFrame) -> None:
 def _register(table: StoredTable, name: str) -> None:
     """Point an external catalog table at the current files of the stored table."""
     spark = table.spark
-    (folder,) = table.folders()
+    # The catalog would look for a relative location under its own warehouse folder.
+    folder = Folder(spark, table.folders()[0]).uri
     if spark.catalog.tableExists(name):
         schemas.check_columns(spark.table(name), table.schema, name)
         spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})

@@ -70,13 +70,13 @@ def approx_distinct_resources(lines: DataFrame) -> DataFrame:
     keeps the smallest hashes, so its estimate depends on neither order nor repetition.
     """
     day = F.col("started_at").cast("date")
+    # Ids are hashed first because the sketch would skip an empty one.
     daily = (
         lines.where(F.col("resource_id").isNotNull())
-        .groupBy("region", day.alias("day"), F.xxhash64("resource_id").alias("resource"))
-        .count()
+        .select("region", day.alias("day"), F.xxhash64("resource_id").alias("resource"))
         .groupBy("region", "day")
         .agg(
-            F.sum("count").alias("lines"),
+            F.count("*").alias("lines"),
             F.theta_sketch_agg("resource", SKETCH_SIZE_LOG2).alias("sketch"),
         )
         .withColumn("month", month_start(F.col("day")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from baseload.functions.dates import within
 from baseload.functions.text import starts_a_word
 from baseload.parameters import ON_DEMAND_CAPACITY, Capacity, Evaluation, Period
+from baseload.schemas import AMOUNT, TIMESTAMP, check_columns, struct
 
 SERIES = ("account_id", "region", "usage_type")
 RESOURCE = ("account_id", "resource_id")
@@ -30,10 +31,16 @@ SHORT_NAMES = {
     "line_item_unblended_cost": "cost",
 }
 
+_EXACT_COLUMNS = struct(line_item_usage_start_date=TIMESTAMP, line_item_usage_amount=AMOUNT)
+
 
 def billed_lines(billing: DataFrame) -> DataFrame:
-    """All lines of the bill under the short names."""
-    return billing.withColumnsRenamed(SHORT_NAMES)
+    """All lines of the bill under the short names.
+
+    Floating-point amounts or zoned times would quietly give other results, so they are refused;
+    `sources.tables.read_table` converts them.
+    """
+    return check_columns(billing, _EXACT_COLUMNS, "the bill").withColumnsRenamed(SHORT_NAMES)
 
 
 def capacity_lines(billing: DataFrame, capacity: Capacity = ON_DEMAND_CAPACITY) -> DataFrame:

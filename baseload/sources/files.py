@@ -15,6 +15,11 @@ class Folder:
         self._path = self._hadoop_path(location)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full location, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries in the folder, without hidden ones."""
         if not self._fs.isDirectory(self._path):

@@ -114,6 +114,7 @@ def test_queries_are_listed_and_run_by_name(run, small_dir, capsys):
     "command_line, message",
     [
         ("report --billing b --offers o --start 2020-02-01 --end 2020-01-01", "must lie before"),
+        ("report --billing b --offers o --start 2020-01-01 --end 2020-02-01", "cannot be found"),
         ("query --name nothing --data-dir d", "no query 'nothing'"),
     ],
 )

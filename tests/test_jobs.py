@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and that reruns, stops and the order of input do no harm."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -55,6 +56,12 @@ def test_the_offer_table_is_gzip_parquet_and_a_rerun_replaces_it(spark, location
     assert {m.row_group(0).column(0).compression for m in metadata if m.num_rows} == {"GZIP"}
 
 
+def test_a_relative_location_is_registered_where_it_lies(spark, location):
+    rates = price_list(spark, rates_with_breakevens(0.5))
+    prices.create_offers(rates, prefixes(spark), os.path.relpath(location), "relative_offers")
+    assert spark.table("relative_offers").count() == 1
+
+
 def test_each_file_is_appended_once(spark, tmp_path, location, stopped_after):
     files = [price_file(number, number, rates_with_breakevens(0.5)) for number in (1, 2)]
     folder = price_folder(spark, tmp_path, [*files, price_file(3, 3, [])])

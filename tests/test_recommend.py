@@ -3,12 +3,14 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from baseload import Capacity, Period
 from baseload.operators import pricing, recommend, savings, usage
 from baseload.operators.lines import capacity_lines
+from baseload.schemas import SchemaError
 from tests import brute_force
 from tests.builders import (
     MONTH,
@@ -79,6 +81,13 @@ def test_capacity_is_chosen_by_service_term_and_whole_word(spark):
     assert values(chosen, "usage_type") == [(name,) for name in sorted(taken)]
 
 
+def test_floating_point_amounts_are_refused(spark):
+    amount = "line_item_usage_amount"
+    rows = bill(spark, []).selectExpr(f"* EXCEPT ({amount})", f"double({amount}) AS {amount}")
+    with pytest.raises(SchemaError, match="is double"):
+        capacity_lines(rows)
+
+
 def test_an_hour_that_the_session_zone_skips_is_an_hour_like_any_other(spark):
     skipped = datetime(2020, 3, 8, 2)
     lines = lines_of(spark, [line(0, 5, line_item_usage_start_date=skipped.replace(minute=40))])
