@@ -26,19 +26,20 @@ def resampled_level(days: np.ndarray, ranks: np.ndarray, quantile: float) -> np.
     """
     rows, day_count, day_hours = days.shape
     hours = day_count * day_hours
-    row = np.arange(rows)
     ascending = np.sort(days.reshape(rows, hours), axis=1)
     length = hours + 2 * day_hours
     enough = np.arange(length) >= ranks[:, None]
     low, high = np.zeros(rows, int), np.full(rows, hours - 1)
-    while (low < high).any():
-        middle = (low + high + 1) // 2
-        reaching = (days >= ascending[row, middle, None, None]).sum(axis=2)
+    while len(row := np.flatnonzero(low < high)):
+        value = ascending[row, (low[row] + high[row] + 1) // 2, None]
+        reaching = (days[row] >= value[:, None]).sum(axis=2)
         one_draw = (reaching[:, :, None] == np.arange(day_hours + 1)).mean(axis=1)
         all_draws = np.fft.irfft(np.fft.rfft(one_draw, length) ** day_count, length)
-        likely = all_draws.sum(axis=1, where=enough) > 1 - quantile
-        low, high = np.where(likely, middle, low), np.where(likely, high, middle - 1)
-    return np.maximum(ascending[row, low], 0)
+        likely = all_draws.sum(axis=1, where=enough[row]) > 1 - quantile
+        # The verdict holds for all hours that tie with the value.
+        low[row] = np.where(likely, (ascending[row] <= value).sum(axis=1) - 1, low[row])
+        high[row] = np.where(likely, high[row], hours - reaching.sum(axis=1) - 1)
+    return np.maximum(ascending[np.arange(rows), low], 0)
 
 
 def expected_use(

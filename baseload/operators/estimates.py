@@ -1,4 +1,4 @@
-"""Estimates with a known error: sketches over the whole history, and sampling uncertainty."""
+"""Estimates with a known error: summaries of the whole history, and sampling uncertainty."""
 
 from __future__ import annotations
 
@@ -15,9 +15,10 @@ from baseload.operators import recommend, series
 from baseload.operators.lines import SERIES, lines_in
 from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
 
-# Together these keep the rank of an estimated level within 1/512 + 1/1000 of the window's hours.
-QUANTILE_STEPS = 256
-QUANTILE_ACCURACY = 1000
+# Beyond a year, only every 24th value of each year's sorted hours is kept. Each year then blurs a
+# rank by less than 24 hours, which adds up to at most 0.55% of the period.
+DAYS_PER_STRETCH = 366
+THINNING = 24
 
 # A sketch of 2^14 hashes is exact up to that many ids and has a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -28,30 +29,31 @@ _ROWS_PER_KERNEL_CALL = 128
 def approx_breakeven_levels(
     lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """The level that pays, from a quantile sketch whose size does not depend on the period's.
+    """The level that pays over a period of any length, off in rank by less than 1% of its hours.
 
-    Only hours with usage are sketched; the idle ones count through the rank that is looked up.
+    No more than a year of hours is ever sorted together, and up to a year the level is exact.
     """
-    hours = series.billed_days(lines_in(lines, period))
-    positive = F.when(F.col("ticks") > 0, F.col("ticks"))
-    midpoints = ", ".join(f"{(step + 0.5) / QUANTILE_STEPS}D" for step in range(QUANTILE_STEPS))
-    sketches = (
-        hours.select(*SERIES, "sku", F.explode_outer("hours").alias("ticks"))
+    step = 1 if period.days <= DAYS_PER_STRETCH else THINNING
+    stretch = quotient(F.col("day") - period.first_day, DAYS_PER_STRETCH)
+    days = series.billed_days(lines_in(lines, period)).withColumn("stretch", stretch)
+    kept = F.col("hours")
+    if step > 1:
+        kept = F.filter(F.sort_array(kept), lambda _, position: position % step == 0)
+    summaries = (
+        series.gather_days(days, [*SERIES, "stretch"])
+        .selectExpr(*SERIES, "array_max(days.sku) AS sku", "flatten(days.hours) AS hours")
+        .select(*SERIES, "sku", F.array_max("hours").alias("peak"), kept.alias("kept"))
         .groupBy(*SERIES)
         .agg(
             F.max("sku").alias("sku"),
-            F.max(positive).alias("peak"),
-            F.count(positive).alias("used_hours"),
-            F.percentile_approx(positive, F.expr(f"array({midpoints})"), QUANTILE_ACCURACY).alias(
-                "quantiles"
-            ),
+            F.max("peak").alias("peak"),
+            F.sort_array(F.flatten(F.collect_list("kept"))).alias("ascending"),
         )
     )
-    rank, used_hours = hours_to_pay(F.col("breakevenpercentage"), period.hours), F.col("used_hours")
-    step = quotient((2 * (used_hours - rank) + 1) * QUANTILE_STEPS, 2 * used_hours)
-    ticks = F.when(rank == 1, F.col("peak")).when(rank <= used_hours, F.col("quantiles")[step])
+    rank = quotient(hours_to_pay(F.col("breakevenpercentage"), period.hours), step).cast("int")
+    ticks = F.when(rank == 0, F.col("peak")).otherwise(F.try_element_at("ascending", -rank))
     return (
-        recommend.with_offers(sketches, offers)
+        recommend.with_offers(summaries, offers)
         .select(
             *SERIES,
             "ratecode",

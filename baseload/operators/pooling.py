@@ -188,32 +188,33 @@ def _demands(members: DataFrame, period: Period) -> DataFrame:
 def _fair_ceilings(demands: DataFrame, commitments: DataFrame) -> DataFrame:
     """For each pool and commitment, the most that one account gets in each hour, in time order.
 
-    Suppose that all demands below some value are met and the rest is split equally among the other
-    accounts. The true ceiling is the greatest such share over all demand values, which spares
-    handing units out step by step. It comes as a double and, for exact comparisons, cut down to
-    whole ticks. A large pool is spread over its hours.
+    In ascending order, demands are met up to the first that the pool cannot grant to all accounts
+    from there on; these split the rest equally. The ceiling comes as a double and, for exact
+    comparisons, cut down to whole ticks. A large pool is spread over its hours.
     """
     sizes = commitments.groupBy(*POOL).agg(F.collect_set("committed").alias("sizes"))
     upward = Window.partitionBy(*POOL, "offset").orderBy("ticks")
     smaller = upward.rowsBetween(Window.unboundedPreceding, -1)
     everyone = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rest, sharing = to_ticks(F.col("committed")) - F.col("met"), F.col("sharing")
-    hour = F.struct("offset", "ceiling", "whole_ticks")
+    is_first_unmet_or_last = (F.col("previous") * sharing <= rest) & (
+        (F.col("ticks") * sharing > rest) | (sharing == 1)
+    )
+    hour = F.struct(
+        "offset", (rest / sharing).alias("ceiling"), quotient(rest, sharing).alias("whole_ticks")
+    )
     return (
         join_matching_nulls(demands, sizes, POOL)
         .select(*POOL, "sizes", F.posexplode_outer("hours").alias("offset", "ticks"))
         .withColumns(
             {
+                "previous": F.lag("ticks", default=0).over(upward),
                 "met": at_least_zero(F.sum("ticks").over(smaller)),
                 "sharing": F.count("*").over(everyone) - F.count("*").over(smaller),
             }
         )
         .withColumn("committed", F.explode("sizes"))
-        .groupBy(*POOL, "offset", "committed")
-        .agg(
-            F.max(rest / sharing).alias("ceiling"),
-            F.max(quotient(rest, sharing)).alias("whole_ticks"),
-        )
+        .where(is_first_unmet_or_last)
         .groupBy(*POOL, "committed")
         .agg(F.sort_array(F.collect_list(hour)).alias("ceilings"))
     )

@@ -28,7 +28,7 @@ def assert_within_one_percent_of_rank(row: dict, hours: list) -> None:
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
-def test_sketched_levels_of_a_bill(request, spark, data):
+def test_estimated_levels_of_a_bill(request, spark, data):
     data_dir = request.getfixturevalue(data)
     (days,) = sql_rows(data_dir, "billed_days")
     vectors = hourly_vectors(data_dir, Period(days["opens"], days["closes"]))
@@ -39,8 +39,8 @@ def test_sketched_levels_of_a_bill(request, spark, data):
         assert_within_one_percent_of_rank(row, vectors[series_of(row)])
 
 
-@pytest.mark.parametrize("days", [1, 11, 3000])
-def test_sketched_levels_from_a_day_to_many_years(spark, days):
+@pytest.mark.parametrize("days", [1, 366, 367, 3000])
+def test_estimated_levels_from_a_day_to_many_years(spark, days):
     hours = np.random.default_rng(days).permutation(days * 24).tolist()
     period = Period(ONE_DAY.start, ONE_DAY.start + timedelta(days))
     offers = offers_of(spark, rates_with_breakevens(*np.linspace(-0.05, 1.05, 23)))
