@@ -16,7 +16,7 @@ from baseload.operators.usage import add_up_hours, as_hourly_rows
 from baseload.parameters import ON_DEMAND_CAPACITY, Capacity
 from baseload.schemas import LONG, STRING, TIMESTAMP
 from baseload.sources.scratch import measured
-from baseload.sources.stored import Partitioning, StoredTable
+from baseload.sources.stored import Partitioning, StoredTable, pin_parameters
 
 BY_USAGE_DATE = Partitioning.by_date("line_item_usage_start_date", "usage_date")
 BY_USAGE_WEEK = Partitioning.by_week("line_item_usage_start_date")
@@ -128,9 +128,9 @@ def take_deliveries(
     How far deliveries are taken is recorded in the same commit as their hours, so no delivery is
     counted twice. All deliveries through `until` must be in `billing`. Returns the table.
     """
-    table = StoredTable(
-        billing.sparkSession, location, DELIVERED_USAGE, Partitioning.by_week("usage_hour")
-    )
+    spark = billing.sparkSession
+    pin_parameters(spark, location, capacity)
+    table = StoredTable(spark, location, DELIVERED_USAGE, Partitioning.by_week("usage_hour"))
     delivered_at = F.col("delivered_at")
     new = capacity_lines(billing, capacity).where(delivered_at <= moment(until))
     if table.progress is not None:

@@ -16,7 +16,13 @@ from baseload.operators.lines import SERIES, each_line_once, evaluated_lines
 from baseload.parameters import Evaluation
 from baseload.sources.price_csv import PriceFolder
 from baseload.sources.scratch import materialize, measured
-from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, store
+from baseload.sources.stored import (
+    DEFAULT_BUCKETS,
+    Partitioning,
+    StoredTable,
+    pin_parameters,
+    store,
+)
 from baseload.sources.tables import read_table
 
 COUNTED_DAYS = schemas.struct(schemas.DAILY_USAGE, lines=schemas.LONG)
@@ -98,6 +104,7 @@ class StoredRecommendations:
         self.offers = offers
         self.evaluation = evaluation
         spark, layout = offers.sparkSession, Partitioning.by_hash("account_id", buckets)
+        pin_parameters(spark, location, evaluation)
         self.delivered = StoredTable(spark, f"{location}/delivered_usage", COUNTED_DAYS, layout)
         self.table = StoredTable(spark, f"{location}/blocks", schemas.RECOMMENDATIONS, layout)
 

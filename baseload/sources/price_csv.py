@@ -19,6 +19,9 @@ from baseload.sources.stored import StoredTable
 
 PREAMBLE_LINES = 6
 
+# Lines are handed to tasks in chunks of 2^10.
+_CHUNK_BITS = 10
+
 # A field is wholly in double quotes, with inner ones doubled, or free of quotes and commas.
 _FIELD = r'(?>"[^"]*(?>""[^"]*)*+"|[^",]*)'
 _RECORD = rf"\A(?:{_FIELD},){{{len(schemas.PRICE_LIST) - 1}}}+{_FIELD}\z"
@@ -29,7 +32,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     lines = files.select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line"))
     numbered = lines.withColumn("line_no", F.col("index") + 1).drop("csv_text", "index")
     # One file can be most of the text, so its lines are spread before they are parsed.
-    return _below_header(numbered).repartition("file_id", F.shiftright("line_no", 10))
+    return _below_header(numbered).repartition("file_id", F.shiftright("line_no", _CHUNK_BITS))
 
 
 def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
@@ -49,14 +52,14 @@ def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
     )
-    splits = scanned.groupBy("file", "split").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-    shifts = splits.select("file", "split", (last_line_no - F.col("last_position")).alias("shift"))
+    # The scan packs the largest files into one task; joining by chunk spreads them for parsing.
+    chunk = ["file", "split", "chunk"]
+    lines = scanned.withColumn("chunk", F.shiftright("position", _CHUNK_BITS))
+    sizes = lines.groupBy(chunk).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split", "chunk"))
+    shifts = sizes.select(*chunk, (last_line_no - F.col("last")).alias("shift"))
     line_no = (F.col("position") + F.col("shift")).cast("int").alias("line_no")
-    # The scan packs the largest files into one task; the shuffle evens them out for parsing.
-    numbered = scanned.join(shifts.hint("shuffle_hash"), ["file", "split"])
+    numbered = lines.join(shifts.hint("shuffle_hash"), chunk)
     return _below_header(numbered.select("file", line_no, "line"))
 
 

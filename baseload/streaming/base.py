@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from baseload.parameters import require_positive
 from baseload.schemas import BILLING_LINES
-from baseload.sources.stored import Partitioning, StoredTable
+from baseload.sources.stored import Partitioning, StoredTable, pin_parameters
 
 REPLAY_BATCHES = 3
 REPLAY_ROWS_PER_FILE = 500_000
@@ -87,7 +87,8 @@ class StreamJob(ABC):
     input_schema: ClassVar[StructType]
     output: StoredTable
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, *parameters: object):
+        pin_parameters(spark, location, *parameters)
         self.spark = spark
         self.location = location
         self._tables: list[StoredTable] = []

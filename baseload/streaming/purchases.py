@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,14 +29,14 @@ class _SeriesStream(StreamJob):
     """Keeps the daily usage of all series, and derives anew the output of those a batch touches."""
 
     input_schema = billing_columns("product_region", "product_sku")
+    output_name: ClassVar[str]
+    output_schema: ClassVar[StructType]
 
-    def __init__(
-        self, spark: SparkSession, location: str, name: str, schema: StructType, buckets: int
-    ):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, buckets: int, *parameters: object):
+        super().__init__(spark, location, *parameters)
         by_account = Partitioning.by_hash("account_id", buckets)
         self.usage = self.table("daily_usage", schemas.DAILY_USAGE, by_account)
-        self.output = self.table(name, schema, by_account)
+        self.output = self.table(self.output_name, self.output_schema, by_account)
 
     @abstractmethod
     def daily_usage(self, batch: DataFrame) -> DataFrame:
@@ -59,6 +60,9 @@ class _SeriesStream(StreamJob):
 class RecommendationStream(_SeriesStream):
     """The recommended blocks for an evaluation, from the lines seen so far and fixed `offers`."""
 
+    output_name = "recommendations"
+    output_schema = schemas.RECOMMENDATIONS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -67,7 +71,7 @@ class RecommendationStream(_SeriesStream):
         evaluation: Evaluation,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, location, "recommendations", schemas.RECOMMENDATIONS, buckets)
+        super().__init__(spark, location, buckets, evaluation)
         self.offers = offers
         self.evaluation = evaluation
 
@@ -86,6 +90,9 @@ class IdleReservationStream(_SeriesStream):
     alert for every held stretch of the period.
     """
 
+    output_name = "alerts"
+    output_schema = IDLE_ALERTS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -96,7 +103,7 @@ class IdleReservationStream(_SeriesStream):
         capacity: Capacity = ALL_CAPACITY,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, location, "alerts", IDLE_ALERTS, buckets)
+        super().__init__(spark, location, buckets, period, min_hours, capacity)
         self.purchased = purchased
         self.period = period
         self.min_hours = min_hours

@@ -61,7 +61,7 @@ class HourlyUsageStream(StreamJob):
         max_delay: timedelta = timedelta(hours=ON_TIME_HOURS),
         capacity: Capacity = ON_DEMAND_CAPACITY,
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, max_delay, capacity)
         self.max_delay = max_delay
         self.capacity = capacity
         by_delivery = Partitioning.by_week("delivered_at")
@@ -106,7 +106,7 @@ class ResourceSessionStream(StreamJob):
         max_pause: timedelta = sessions.MAX_PAUSE,
         capacity: Capacity = ALL_CAPACITY,
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, max_pause, capacity)
         self.max_pause = max_pause
         self.capacity = capacity
         self.output = self.table("sessions", SESSIONS, Partitioning.by_week("last_at"))
@@ -134,7 +134,7 @@ class TrailingSpendStream(StreamJob):
         prices: DataFrame,
         capacity: Capacity = ON_DEMAND_CAPACITY,
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, capacity)
         self.prices = prices
         self.capacity = capacity
         self.output = self.table("windows", TRAILING_SPEND, Partitioning.by_week("window_end"))

@@ -38,15 +38,15 @@ def test_every_line_is_accepted_or_rejected(spark):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(cluster_like, tmp_path):
-    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "150000")
     cluster_like.conf.set("spark.sql.files.openCostInBytes", "1")
-    text = csv_text([rate(str(number), "1") for number in range(7, 400)]).encode()
+    text = csv_text([rate(str(number), "1") for number in range(7, 4000)]).encode()
     (tmp_path / "plain.csv").write_bytes(text)
     (tmp_path / "copy.csv").write_bytes(text)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text))
 
     rates = price_csv.accepted_rates(price_csv.read_lines(cluster_like, [str(tmp_path)]))
-    assert values(rates, "line_no", "ratecode") == sorted([(n, str(n)) for n in range(7, 400)] * 3)
+    assert values(rates, "line_no", "ratecode") == sorted([(n, str(n)) for n in range(7, 4000)] * 3)
 
 
 def test_a_file_is_published_once_even_after_a_stop(spark, tmp_path, stopped_after):

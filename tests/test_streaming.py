@@ -5,7 +5,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from baseload import Evaluation, schemas
+from baseload import Evaluation, ParameterError, schemas
 from baseload.operators.pricing import list_prices
 from baseload.streaming.base import StreamJob, replay, watch
 from baseload.streaming.offers import OfferRefreshStream
@@ -109,6 +109,13 @@ def test_a_new_sku_replaces_the_offers_of_its_series(spark, location, deliver, s
     ]
 
 
+def test_a_job_does_not_resume_with_other_parameters(spark, location):
+    offers = offers_of(spark, [])
+    RecommendationStream(spark, location, offers, Evaluation(ONE_DAY))
+    with pytest.raises(ParameterError, match="new location"):
+        RecommendationStream(spark, location, offers, Evaluation(ONE_DAY.following()))
+
+
 def test_late_lines_split_and_withdraw_alerts(spark, location, deliver, stopped_after):
     held = frame(spark, [reservation(1, 100, 0.5, 20)], schemas.RESERVATIONS)
     columns = "alert_start", "alert_hours", "idle_units"
