@@ -50,12 +50,16 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Like `publish_bytes`, for text."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all; it must not exist yet."""
         draft = self._hadoop_path(self._path, f"_draft-{uuid4().hex}")
         target = self._hadoop_path(self._path, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
