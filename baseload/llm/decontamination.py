@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baseload.llm.tasks import derive_columns
+from baseload.llm.tasks import derive_columns, on_text_alone
 from baseload.llm.texts import Texts, Words, byte_class, merge_ranges
 from baseload.parameters import ParameterError
 from baseload.sources.scratch import measured
@@ -86,8 +86,9 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents, unchanged, in which `find_contamination` finds nothing."""
-    boxed = documents.select("text", F.struct("*").alias("document"))
-    return find_contamination(boxed, benchmark, **options).where("n_hit = 0").select("document.*")
+    return on_text_alone(
+        documents, lambda rows: find_contamination(rows, benchmark, **options).where("n_hit = 0")
+    )
 
 
 def _scanned(documents: DataFrame, windows: DataFrame, sources: list[str]) -> DataFrame:

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from baseload.llm.crf import ChainModel
 from baseload.llm.decontamination import find_contamination
+from baseload.llm.language import identify_languages, train_text_model
+from baseload.llm.main_text import extract_main_text
 from baseload.llm.packing import pack_documents
+from baseload.llm.pii import replace_personal_data
+from baseload.llm.quality import assess_quality, train_line_model
+from baseload.llm.simhash import near_duplicate_groups
+from baseload.llm.suffix_dedup import remove_repeats
 from baseload.llm.token_counts import count_tokens
 from baseload.llm.token_files import read_token_files, write_token_files
 from baseload.parameters import ParameterError
@@ -19,6 +28,13 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 2048
 SEQUENCE_TOKENS = 1024
+SURROGATE_KEY_SETTING = "spark.baseload.surrogates.secret"
+TRIAL_KEY = "public key for trial runs"
+
+# The result of `benchmark_contamination`, stated for DuckDB without regard to speed.
+CONTAMINATION_SQL = (files(__package__) / "benchmark_contamination.sql").read_text()
+
+log = logging.getLogger(__name__)
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,6 +50,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's secret for surrogates or, with a warning, a key that anybody can look up."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anybody can undo the surrogates", SURROGATE_KEY_SETTING)
+    return (key or TRIAL_KEY).encode()
+
+
+def line_model(spark: SparkSession, sf_dir: str) -> ChainModel:
+    """The line model that the folder's labelled documents give."""
+    return train_line_model(_texts(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it is longer than the context."""
     counted = count_tokens(_texts(spark, sf_dir), tokenizer_file(COUNTING_TOKENIZER))
@@ -73,5 +102,47 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = read_corpus_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each web page, among those that the documents are labelled with."""
+    model = train_text_model(read_corpus_table(spark, sf_dir, "documents"))
+    return identify_languages(read_corpus_table(spark, sf_dir, "pages"), model)
+
+
+def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data."""
+    replaced = replace_personal_data(_texts(spark, sf_dir), surrogate_key(spark))
+    return replaced.withColumn("n_replaced", F.size("surrogates").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document, and its group of near copies."""
+    groups = near_duplicate_groups(_texts(spark, sf_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when passages of earlier documents are cut out."""
+    return remove_repeats(_texts(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality measures of each document, and whether it is kept."""
+    assessed = assess_quality(_texts(spark, sf_dir), line_model(spark, sf_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")

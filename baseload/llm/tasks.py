@@ -106,6 +106,13 @@ def derive_columns(
     return numbered.mapInArrow(run, schema).toDF(*(rows.columns[p] for p in kept), *added.names)
 
 
+def on_text_alone(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let a step drop rows or rewrite `text`, and return the original columns, whatever it adds."""
+    names = documents.columns
+    hidden = ["text" if name.lower() == "text" else f"_{n}" for n, name in enumerate(names)]
+    return step(documents.toDF(*hidden)).select(*hidden).toDF(*names)
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold at most `size` bytes of a column, plus one value."""
     for batch in batches:
