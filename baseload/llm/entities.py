@@ -88,7 +88,7 @@ _OPENERS = [*TITLES, *(name for names in GIVEN_NAMES.values() for name in names.
 _OPENER = re.compile(rf"(?:{'|'.join([*_OPENERS, *map(str.upper, _OPENERS[len(TITLES) :])])})\.? ")
 _WORD = r"(?:[OD]['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)?"
 _NAME = regex.compile(
-    rf"\b(?:(?P<title>{'|'.join(TITLES)})\.? )*+(?P<first>{_WORD})"
+    rf"\b(?:(?P<title>{'|'.join(TITLES)})\.? ){{0,3}}+(?P<first>{_WORD})"
     rf"(?: (?:\p{{Lu}}\. |(?:von|van|de) )?(?P<more>{_WORD})){{0,2}}"
 )
 _CAPITALISED = regex.compile(rf"\b{_WORD}")
