@@ -1,4 +1,4 @@
-"""A binary classification tree (CART with Gini impurity) for small tables of numbers."""
+"""A binary classification tree (CART: Gini splits, cost-complexity pruning) for small tables of numbers."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_DEPTH = 10
-MIN_LEAF_ROWS = 4
+MAX_DEPTH = 8
+LEAF_COST = 0.0005
 
 
 @dataclass(frozen=True)
@@ -31,24 +31,38 @@ class Tree:
 
 
 def fit_tree(
-    rows: np.ndarray, labels: np.ndarray, depth: int = MAX_DEPTH, min_leaf: int = MIN_LEAF_ROWS
+    rows: np.ndarray, labels: np.ndarray, depth: int = MAX_DEPTH, leaf_cost: float = LEAF_COST
 ) -> Tree:
-    """Grow a tree greedily. Of equal splits the first is taken, and a tied leaf says true."""
-    leaf = Tree(bool(2 * labels.sum() >= len(labels)))
-    if depth == 0 or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
-        return leaf
+    """Grow a tree greedily, and keep a leaf only if it puts a share of `leaf_cost` of the rows right.
+
+    Of equal splits the first is taken, and a tied leaf says true.
+    """
+    return _grown(rows, labels, depth, leaf_cost * len(labels))[0]
+
+
+def _grown(rows: np.ndarray, labels: np.ndarray, depth: int, charge: float) -> tuple[Tree, float]:
+    """The best subtree for some rows, and its errors plus a charge for each leaf."""
+    n_true = int(labels.sum())
+    errors = min(n_true, len(labels) - n_true)
+    leaf = Tree(2 * n_true >= len(labels))
+    if depth == 0 or errors <= charge or (rows == rows[0]).all():
+        return leaf, errors + charge
+    feature, threshold = _best_split(rows, labels)
+    is_low = rows[:, feature] <= threshold
+    (low, low_cost), (high, high_cost) = (
+        _grown(rows[side], labels[side], depth - 1, charge) for side in (is_low, ~is_low)
+    )
+    if low_cost + high_cost >= errors + charge:
+        return leaf, errors + charge
+    return Tree(leaf.verdict, feature, threshold, low, high), low_cost + high_cost
+
+
+def _best_split(rows: np.ndarray, labels: np.ndarray) -> tuple[int, float]:
     order = np.argsort(rows.T, axis=1, kind="stable")
     values = np.take_along_axis(rows.T, order, axis=1)
     n_low, true_low = np.arange(1, len(labels)), labels[order].cumsum(axis=1)[:, :-1]
     n_high, true_high = len(labels) - n_low, labels.sum() - true_low
     impurity = true_low * (1 - true_low / n_low) + true_high * (1 - true_high / n_high)
-    allowed = (values[:, 1:] > values[:, :-1]) & (np.minimum(n_low, n_high) >= min_leaf)
-    if not allowed.any():
-        return leaf
-    feature, place = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), allowed.shape)
-    threshold = values[feature, place : place + 2].mean()
-    low, high = (
-        fit_tree(rows[side], labels[side], depth - 1, min_leaf)
-        for side in np.split(order[feature], [place + 1])
-    )
-    return low if low == high else Tree(leaf.verdict, int(feature), float(threshold), low, high)
+    impurity[values[:, 1:] == values[:, :-1]] = np.inf
+    feature, place = np.unravel_index(impurity.argmin(), impurity.shape)
+    return int(feature), float(values[feature, place : place + 2].mean())

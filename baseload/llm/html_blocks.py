@@ -175,6 +175,9 @@ class Page:
             return
         around = self._open[self._open[-1].block_depth]
         linked = sum(len(text.split()) for text, element in parts if element.in_link)
+        if linked:
+            # The separators in a row of links belong to the links.
+            linked += sum(len(word) == 1 and not word.isalnum() for word in words)
         self.blocks.append(
             Block(
                 " ".join(words),

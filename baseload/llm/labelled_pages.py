@@ -34,26 +34,30 @@ def labelled_pages(pages: int = PAGES, seed: int = 0) -> list[tuple[str, str]]:
 
 
 class _Author:
-    """Writes one page, in one of three styles of markup, and notes the article's blocks."""
+    """Writes one page, in one of four styles of markup, and notes the article's blocks."""
 
     def __init__(self, random: Random):
         self._random = random
-        self._style = random.choice(["elements", "classes", "plain"])
+        self._style = random.choice(["elements", "classes", "boxes", "flat"])
+        self._is_marked = self._style in ("elements", "classes")
         self._serial = count()
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        if self._random.random() < 0.1:
+            return self._article(), "\n".join(self._main_text)
         site = self._random.choice(["div", "p", "h1"])
+        name = self._words(1, 3) if self._is_marked else self._link(1, 3)
         above = self._some(
             self._part("notice", f"<p>{self._words(8, 40)}. {self._link(1, 3)}</p>"),
-            self._part("header", f"<{site}>{self._link(1, 3)}</{site}><p>{self._words(2, 8)}</p>"),
+            self._part("header", f"<{site}>{name}</{site}><p>{self._words(2, 8)}</p>"),
             self._part("menu", self._links(1, 2)),
             self._advert(),
         )
         below = self._some(self._related(), self._comments(), self._form(), self._advert())
         about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(6, 40)}.</p>"
         columns = [
-            self._random.choice(["{}", "<div>{}</div>"]).format(self._article() + below),
+            self._wrapped(self._article() + below),
             self._some(self._part("sidebar", about + self._links(1, 6))),
         ]
         self._random.shuffle(columns)
@@ -68,11 +72,13 @@ class _Author:
         body = [self._paragraph(prose, 30)]
         for _ in range(self._random.choice([0, 1, 3, 6, 10, 16])):
             body.append(self._random.choice([self._paragraph, self._paragraph, self._inset])(prose))
-        wrapped = self._random.choice(["{}", "{}", "<div>{}</div>"]).format("".join(body))
+        wrapped = self._wrapped("".join(body))
+        if self._random.random() < 0.25 and self._is_marked:
+            return title + self._part("article", wrapped)
         return self._part("article", title + wrapped)
 
     def _paragraph(self, tag: str, least: int = 1) -> str:
-        least = least if self._style == "plain" else 1
+        least = 1 if self._is_marked else least
         words = self._words(least, least + self._random.choice([3, 15, 60, 200]))
         if self._random.random() < 0.7:
             return self._content(tag, words + self._random.choice(["."] * 5 + [""]))
@@ -83,7 +89,7 @@ class _Author:
     def _inset(self, prose: str) -> str:
         """Something other than a paragraph in the course of an article."""
         kind = self._random.choice(["h2", "h2", "blockquote", "li", "td", "advert", "related"])
-        if kind == "related" or (kind == "advert" and self._style == "plain"):
+        if kind == "related" or (kind == "advert" and not self._is_marked):
             return self._part("related", self._links(2, 9))
         if kind == "advert":
             return self._advert()
@@ -112,10 +118,16 @@ class _Author:
 
     def _part(self, name: str, inner: str) -> str:
         tag, css_class = PARTS[name]
+        if self._style == "flat":
+            return f"{inner}<hr>"
         if self._style == "elements":
             return f"<{tag}>{inner}</{tag}>"
         return f'<div class="{css_class if self._style == "classes" else "box"}">{inner}</div>'
 
+    def _wrapped(self, inner: str) -> str:
+        is_wrapped = self._style != "flat" and self._random.random() < 0.4
+        return f"<div>{inner}</div>" if is_wrapped else inner
+
     def _content(self, tag: str, text: str) -> str:
         self._main_text.append(text)
         return f"<{tag}>{text}</{tag}>"

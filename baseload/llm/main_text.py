@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterable
 from functools import cache
 from itertools import compress
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,13 @@ FEATURES = (
     "is_prose",
     "in_furniture",
     "in_body",
-    "blocks_from_body",
+    "body_is_page",
+    "before_title",
+    "link_blocks_since_title",
 )
 
 _TITLE_BONUS = 3
+_MARKED_SHARE = 1 / 3
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -89,19 +93,26 @@ def main_texts(pages: list[Page], tree: Tree) -> list[str]:
 
 def block_features(page: Page) -> np.ndarray:
     """One row of the `FEATURES` for each block of a page."""
-    rows = np.zeros((len(page.blocks), len(FEATURES)))
     if not page.blocks:
-        return rows
-    rows[:, 0:2] = [(block.words, block.link_density) for block in page.blocks]
-    rows[1:, 2:4], rows[:-1, 4:6] = rows[:-1, 0:2], rows[1:, 0:2]
-    tags = (block.tag for block in page.blocks)
-    rows[:, 6:10] = [(tag == "h1", tag in HEADINGS, tag == "p", tag in PROSE) for tag in tags]
-    rows[:, 10] = furniture = _in_furniture(page)
+        return np.empty((0, len(FEATURES)))
+    furniture = _in_furniture(page)
     body = _body(page, furniture)
-    rows[body.first : body.last, 11] = 1
-    places = np.arange(len(rows))
-    rows[:, 12] = np.minimum(places - body.first, 0) + np.maximum(places - body.last + 1, 0)
-    return rows
+    is_marked = body.is_article or body.tag == "main" or any(furniture)
+    body_is_page = body.last - body.first == len(page.blocks) and not is_marked
+    sizes = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
+    # A headline that is a link is mostly the site's name.
+    titles = (n for n, b in enumerate(page.blocks) if b.tag == "h1" and not b.link_density)
+    title = next(titles, 0)
+    links = running_total([block.link_density > 0.5 for block in page.blocks]).tolist()
+    return np.array(
+        [
+            (*sizes[n + 1], *sizes[n], *sizes[n + 2])
+            + (block.tag == "h1", block.tag in HEADINGS, block.tag == "p", block.tag in PROSE)
+            + (furniture[n], body.first <= n < body.last and not furniture[n], body_is_page)
+            + (n < title, links[n] - links[title])
+            for n, block in enumerate(page.blocks)
+        ]
+    )
 
 
 def _in_furniture(page: Page) -> list[bool]:
@@ -120,21 +131,33 @@ def _in_furniture(page: Page) -> list[bool]:
 
 
 def _body(page: Page, furniture: list[bool]) -> Element:
-    """The element that most likely holds the article: that with most running text, and its title."""
+    """The element that most likely holds the article: that with most running text, and its title.
+
+    One that is marked as an article is taken at its word, unless it has little of the page's text.
+    """
     free = [
         0.0 if apart else block.words * (1 - block.link_density)
         for block, apart in zip(page.blocks, furniture, strict=True)
     ]
     text = np.r_[0, np.cumsum(free)].tolist()
-    is_title = [block.tag == "h1" and words > 0 for block, words in zip(page.blocks, free)]
+    is_title = [b.tag == "h1" and words > 0 for b, words in zip(page.blocks, free, strict=True)]
     titles = running_total(is_title).tolist()
-    scores = Counter({e: text[e.last] - text[e.first] for e in page.elements if e.is_article})
-    if not any(titles[e.last] > titles[e.first] or 3 * n > text[-1] for e, n in scores.items()):
-        scores.clear()
+
+    def weighted(element: Element, words: float) -> float:
+        return words * _TITLE_BONUS ** (titles[element.last] > titles[element.first])
+
+    marked = (e for e in page.elements if e.is_article and e.tag not in PROSE)
+    scores = Counter({element: text[element.last] - text[element.first] for element in marked})
+    if all(weighted(*scored) <= _MARKED_SHARE * text[-1] for scored in scores.items()):
+        scores, inner = Counter(), Counter()
         for block, words in zip(page.blocks, free, strict=True):
             scores[block.container] += words
-            scores[block.container.container or block.container] += words / 2
-    return max(scores, key=lambda e: scores[e] * _TITLE_BONUS ** (titles[e.last] > titles[e.first]))
+        # A parent gets half of its best child, or of all children if no title can vouch for it.
+        combine = max if titles[-1] else add
+        for element in reversed(page.elements):
+            scores[element] += inner[element] / 2
+            inner[element.container] = combine(inner[element.container], scores[element])
+    return max(scores, key=lambda element: weighted(element, scores[element]))
 
 
 def _fitted(labelled: Iterable[tuple[str, str]]) -> Tree:
