@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -23,23 +25,39 @@ from baseload.llm.suffixes import SuffixFormat
 from baseload.llm.tasks import Batches, derive_columns, map_batches, map_groups
 from baseload.llm.texts import Texts, merge_ranges, owners, ranges, running_total, sums_between
 from baseload.operators.joins import join_lookup
+from baseload.parameters import ParameterError
 from baseload.sources.scratch import measured
 
 MATCH_BYTES = 50
-BUCKET_SUFFIXES = 200_000
-BUCKETS_PER_PASS = 100_000
 
 _SAMPLES_PER_BUCKET = 64
 _SAMPLE_WINDOWS = 256
+_PARCELS = "bucket int, numbers binary, text binary"
 _SPANS = "doc_id long, start int, stop int, undecided binary"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """How the work is cut up. It has no effect on the result."""
+
+    bucket_suffixes: int = 200_000
+    """A task needs about 600 bytes for each; text has a suffix to about 16 bytes."""
+    fan_out: int = 512
+    """The most ranges of buckets that one task sends to."""
+    buckets_per_pass: int = 512 * 512
+    """The most splitters that are broadcast; a corpus with more is scanned once for each so many."""
+
+    def __post_init__(self) -> None:
+        if min(self.bucket_suffixes, self.fan_out - 1, self.buckets_per_pass) < 1:
+            raise ParameterError(f"{self} leaves no room for any suffix")
+
+
+DEFAULT_SIZING = Sizing()
+
+
 def remove_repeats(
-    documents: DataFrame,
-    match_bytes: int = MATCH_BYTES,
-    bucket_suffixes: int = BUCKET_SUFFIXES,
-    buckets_per_pass: int = BUCKETS_PER_PASS,
+    documents: DataFrame, match_bytes: int = MATCH_BYTES, sizing: Sizing = DEFAULT_SIZING
 ) -> DataFrame:
     """Cut out each byte in a string of `match_bytes` that a document with a smaller id has too.
 
@@ -47,33 +65,27 @@ def remove_repeats(
     `kept`, which is binary because a cut may fall within a character. Strings are judged on the
     input, and repeats within one document stay. The result is exact whatever the sample.
 
-    A task needs about 600 bytes for each of its `bucket_suffixes`, and text has a suffix to about 18
-    bytes; raise the parameter with the executors' memory. At most `buckets_per_pass` splitters are
-    broadcast, and a corpus with more is scanned once for each so many.
-
     Null and empty texts keep nothing, and texts of any length count whole. A row without an id is
     neither earlier nor later than another and stays whole. Each row gives one row; rows that share
     an id count as one document and lose the same positions. Other columns are ignored, and an empty
     table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spans = repeated_spans(texts, match_bytes, bucket_suffixes, buckets_per_pass)
+    spans = repeated_spans(texts, match_bytes, sizing)
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     marked = join_lookup(texts, lists, "doc_id")
     return derive_columns(marked, _cut, _RESULT, ["text", "spans"], keep_sources=False)
 
 
-def repeated_spans(
-    texts: DataFrame, match_bytes: int, bucket_suffixes: int, buckets_per_pass: int
-) -> DataFrame:
+def repeated_spans(texts: DataFrame, match_bytes: int, sizing: Sizing) -> DataFrame:
     """Byte ranges `start` to `stop`, which may overlap, whose union is what a `doc_id` loses."""
     layout = SuffixFormat(match_bytes)
     named = texts.where("doc_id IS NOT NULL")
     pieces = named.withColumn("base", F.lit(0))
-    splitters = sample_splitters(named, layout, bucket_suffixes)
+    splitters = sample_splitters(named, layout, sizing.bucket_suffixes)
     passes = [
-        measured(_sorted_buckets(pieces, layout, bounds, bucket_suffixes))
-        for bounds in _bounds_by_pass(splitters, layout, buckets_per_pass)
+        measured(_sorted_buckets(pieces, layout, bounds, sizing))
+        for bounds in _bounds_by_pass(splitters, layout, sizing.buckets_per_pass)
     ]
     found = reduce(DataFrame.union, passes)
     at_boundary = found.where("undecided IS NOT NULL")
@@ -120,32 +132,42 @@ def _bounds_by_pass(splitters: DataFrame, layout: SuffixFormat, most: int) -> It
 
 
 def _sorted_buckets(
-    pieces: DataFrame, layout: SuffixFormat, bounds: bytes, bucket_suffixes: int
+    pieces: DataFrame, layout: SuffixFormat, bounds: bytes, sizing: Sizing
 ) -> DataFrame:
-    """Send the suffixes between the bounds to their buckets, and find the repeats in each."""
+    """Send the suffixes between the bounds to their buckets, and find the repeats in each.
+
+    Suffixes travel in compressed parcels. To keep these large, a task addresses at most `fan_out`
+    ranges of buckets, and where there are more buckets, a further shuffle splits each range.
+    """
     shared = pieces.sparkSession.sparkContext.broadcast(bounds)
+    buckets = len(layout.as_keys(bounds)) - 1
 
-    def deal(batches: Batches) -> Iterator[tuple]:
-        parcels = partial(_parcels, layout, layout.as_keys(shared.value))
-        held = []
-        for entries in _entries(batches, layout):
+    def deal(read: Callable, width: int, batches: Batches) -> Iterator[tuple]:
+        parcels = partial(_parcels, layout, layout.as_keys(shared.value), width)
+        held, n_held = [], 0
+        for entries in read(batches, layout):
             held.append(entries)
-            if sum(map(len, held)) >= bucket_suffixes:
+            n_held += len(entries)
+            if n_held >= sizing.bucket_suffixes:
                 yield parcels(np.concatenate(held, dtype=layout.dtype))
-                held = []
+                held, n_held = [], 0
         if held:
             yield parcels(np.concatenate(held, dtype=layout.dtype))
 
     def search(parcels: pa.Table) -> tuple:
-        packed = (parcels[name].to_pylist() for name in ("numbers", "text"))
-        entries = np.concatenate(list(map(layout.unpack, *packed)), dtype=layout.dtype)
+        entries = np.concatenate(list(_unpacked(parcels.to_batches(), layout)), dtype=layout.dtype)
         bucket = parcels["bucket"][0].as_py()
         limits = layout.as_bytes(layout.as_keys(shared.value)[bucket : bucket + 2])
         return _repeats(layout, entries, limits)
 
-    buckets = len(layout.as_keys(bounds)) - 1
-    dealt = map_batches(pieces, deal, "bucket int, numbers binary, text binary")
-    return map_groups(dealt.repartitionById(buckets, "bucket"), "bucket", search, _SPANS)
+    widths = [1]
+    while widths[0] * sizing.fan_out < buckets:
+        widths.insert(0, widths[0] * sizing.fan_out)
+    dealt, read = pieces, _entries
+    for width in widths:
+        parcels = map_batches(dealt, partial(deal, read, width), _PARCELS)
+        dealt, read = parcels.repartitionById(buckets, "bucket"), _unpacked
+    return map_groups(dealt, "bucket", search, _SPANS)
 
 
 def _entries(batches: Batches, layout: SuffixFormat) -> Iterator[np.ndarray]:
@@ -154,15 +176,23 @@ def _entries(batches: Batches, layout: SuffixFormat) -> Iterator[np.ndarray]:
         yield from layout.entries(Texts.of(batch["text"]), *origins)
 
 
-def _parcels(layout: SuffixFormat, bounds: np.ndarray, entries: np.ndarray) -> tuple:
-    """One compressed row for each bucket that gets some of the entries."""
-    bucket_of = np.searchsorted(bounds, layout.as_keys(entries), side="right") - 1
-    order = np.argsort(bucket_of, kind="stable")
-    cuts = np.searchsorted(bucket_of[order], np.arange(len(bounds)))
-    buckets = np.flatnonzero(np.diff(cuts))
+def _unpacked(batches: Batches, layout: SuffixFormat) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield from map(layout.unpack, batch["numbers"].to_pylist(), batch["text"].to_pylist())
+
+
+def _parcels(layout: SuffixFormat, bounds: np.ndarray, width: int, entries: np.ndarray) -> tuple:
+    """One parcel for each range of `width` buckets with entries, for any one task of that range."""
+    firsts = np.r_[0 : len(bounds) - 1 : width, len(bounds) - 1]
+    range_of = np.searchsorted(bounds[firsts], layout.as_keys(entries), side="right") - 1
+    order = np.argsort(range_of, kind="stable")
+    cuts = np.searchsorted(range_of[order], np.arange(len(firsts)))
+    filled = np.flatnonzero(np.diff(cuts))
     compressor = zstandard.ZstdCompressor(level=1)
-    packed = [layout.pack(entries.take(order[cuts[n] : cuts[n + 1]]), compressor) for n in buckets]
-    return buckets, [numbers for numbers, _ in packed], [text for _, text in packed]
+    packed = [layout.pack(entries.take(order[cuts[n] : cuts[n + 1]]), compressor) for n in filled]
+    numbers, texts = [pair[0] for pair in packed], [pair[1] for pair in packed]
+    lanes = np.fromiter(map(zlib.crc32, numbers), np.int64) % np.diff(firsts)[filled]
+    return firsts[filled] + lanes, numbers, texts
 
 
 def _repeats(layout: SuffixFormat, entries: np.ndarray, limits: np.ndarray) -> tuple:
