@@ -10,6 +10,8 @@ from baseload.parameters import require_positive
 
 # A lease year is 365 days, leap year or not.
 HOURS_PER_YEAR = 8760
+QUARTERS_PER_YEAR = 4
+HOURS_PER_QUARTER = HOURS_PER_YEAR // QUARTERS_PER_YEAR
 
 
 def hours_to_pay(breakeven: Column, window_hours: Column | int) -> Column:

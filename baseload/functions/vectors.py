@@ -2,7 +2,8 @@
 
 Amounts in a vector are *ticks*, whole ten-thousandths of a unit, which is the precision of the
 bill. Ticks are as exact as decimals but are summed, shuffled and sorted as 64-bit integers. One
-hour of one series may hold up to 9.2e14 units; sums over several hours are taken as decimals.
+hour of one series may hold up to 9.2e14 units, and more is an error in any session, never a wrong
+number. Sums over several hours are taken as decimals.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from baseload.parameters import HOURS_PER_DAY
 
 TICKS_PER_UNIT = 10_000
 WIDE_TICKS = "decimal(28,0)"
+TOO_MANY_TICKS = "overflow: one hour of a series holds more than 9.2e14 units"
 
 
 def to_ticks(units: Column) -> Column:
@@ -39,9 +41,15 @@ def by_hour(aggregate: str) -> Column:
     return F.expr(f"array({', '.join(aggregate.format(hour=h) for h in range(HOURS_PER_DAY))})")
 
 
-def sum_by_hour(term: str) -> Column:
-    """The vector of a day that sums the SQL term for each {hour}, with 0 for no value."""
-    return by_hour(f"coalesce(sum({term}), 0L)")
+def sum_by_hour(term: str, checked_by_session: bool = False) -> Column:
+    """The vector of a day that sums the SQL term, which is never null, for each {hour}.
+
+    A sum beyond 64 bits is an error. A session in ANSI mode sees to that by itself, and faster, so
+    the caller may say that it is `checked_by_session`.
+    """
+    if checked_by_session:
+        return by_hour(f"coalesce(sum({term}), 0L)")
+    return by_hour(f"coalesce(try_sum({term}), raise_error('{TOO_MANY_TICKS}'), 0L)")
 
 
 def int_array(values: Iterable) -> Column:

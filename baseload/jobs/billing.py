@@ -15,11 +15,11 @@ from baseload.operators.lines import capacity_lines, each_line_once, total
 from baseload.operators.usage import add_up_hours, as_hourly_rows
 from baseload.parameters import ON_DEMAND_CAPACITY, Capacity
 from baseload.schemas import LONG, STRING, TIMESTAMP
+from baseload.sources.files import pin_parameters
+from baseload.sources.revised import RevisedTable
 from baseload.sources.scratch import measured
-from baseload.sources.stored import Partitioning, StoredTable, pin_parameters
-
-BY_USAGE_DATE = Partitioning.by_date("line_item_usage_start_date", "usage_date")
-BY_USAGE_WEEK = Partitioning.by_week("line_item_usage_start_date")
+from baseload.sources.stored import Partitioning, StoredTable
+from baseload.sources.tables import BY_USAGE_DATE
 
 CHECKED_LINES = schemas.struct(schemas.BILLING_LINES, status=STRING, copies=LONG)
 
@@ -77,12 +77,13 @@ def _sum_of_copies(column: str, scale: int) -> Column:
 class CorrectedBill:
     """The stored bill, one row per line, into which corrections are merged.
 
-    Every row remembers the correction that decided it, and a withdrawn line stays as a marker
-    without content. An older correction therefore never wins, whenever it arrives.
+    The bill is written once. A merge appends only the lines that it corrects, and every so many
+    merges they are folded in. Every row remembers the correction that decided it, and a withdrawn
+    line stays as a row without content, so an older correction never wins, whenever it arrives.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, schemas.BILLING_CORRECTIONS, BY_USAGE_WEEK)
+        self.table = RevisedTable(spark, location, schemas.BILLING_CORRECTIONS, ["line_id"])
 
     def create(self, billing: DataFrame) -> None:
         """Store the delivered lines, unless an earlier run has done so."""
@@ -97,7 +98,7 @@ class CorrectedBill:
         self.table.replace(lines.withColumns(uncorrected))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply a batch of corrections in one step, rewriting only the weeks with their lines."""
+        """Apply a batch of corrections in one step."""
         content = {
             name: F.expr(f"if(change_type = '{DELETE}', null, {name})")
             for name in schemas.LINE_CONTENT.names
@@ -106,13 +107,10 @@ class CorrectedBill:
             deciding_corrections(corrections.select(*self.table.schema.names)).withColumns(content)
         )
         line_ids = batch.select("line_id")
-        concerned = self.table.read().join(line_ids, "line_id", "left_semi")
-        touched = self.table.partitions_of(concerned)
-        stored = self.table.read(touched)
-        corrected_before = stored.where("correction_id IS NOT NULL")
+        corrected_before = self.table.read().where("correction_id IS NOT NULL")
         rivals = corrected_before.join(line_ids, "line_id", "left_semi").unionByName(batch)
-        untouched = stored.join(line_ids, "line_id", "left_anti")
-        self.table.replace_partitions(touched, untouched.unionByName(deciding_corrections(rivals)))
+        self.table.replace_groups(line_ids, deciding_corrections(rivals))
+        self.table.compact()
 
     def lines(self) -> DataFrame:
         """The lines that stand, each with the `correction_id` that last changed it, if any."""

@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 from baseload import schemas
 from baseload.functions.dates import moment
 from baseload.operators import editions, pricing
+from baseload.operators.joins import join_lookup
 from baseload.parameters import ParameterError
 from baseload.schemas import INT, LONG, STRING, TIMESTAMP
 from baseload.sources import price_csv
 from baseload.sources.files import Folder
 from baseload.sources.price_csv import PriceFolder
-from baseload.sources.scratch import materialize
-from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, store
+from baseload.sources.revised import RevisedTable
+from baseload.sources.scratch import materialize, measured
+from baseload.sources.stored import StoredTable, store
+from baseload.sources.tables import replace_files
 
 OFFER_COMPRESSION = "gzip"
 
 PUBLISHED_OFFERS = schemas.struct(schemas.struct(file_id=LONG), schemas.OFFERS)
 
+DOWNLOADED_OFFERS = schemas.struct(schemas.OFFERS, download=STRING)
+
 CURRENT_RATES = schemas.struct(
     catalog_name=STRING,
     ratecode=STRING,
@@ -46,12 +51,13 @@ def load_price_lines(lines: DataFrame, output: str) -> DataFrame:
 
     The table goes to `<output>/raw_prices` and every other line to `<output>/price_quarantine`.
     """
-    store(price_csv.rejected_lines(lines), f"{output}/price_quarantine")
-    return store(price_csv.accepted_rates(lines), f"{output}/raw_prices")
+    checked = measured(price_csv.checked_lines(lines))
+    store(price_csv.rejected_lines(checked), f"{output}/price_quarantine")
+    return store(price_csv.accepted_rates(checked), f"{output}/raw_prices")
 
 
 def offer_store(spark: SparkSession, location: str) -> StoredTable:
-    """The offer table at a location: 19 columns in gzip Parquet."""
+    """The offer table that a job keeps for itself: 19 columns in gzip Parquet."""
     return StoredTable(spark, location, schemas.OFFERS, compression=OFFER_COMPRESSION)
 
 
@@ -64,17 +70,18 @@ def create_offers(
 ) -> DataFrame:
     """Turn the raw price table into the offer table at `location`, and return its rows.
 
-    With a `table_name`, it is also registered in the catalog. A rerun replaces the table; a run
-    that fails leaves the earlier one in place.
+    The location holds plain gzip Parquet that any tool can read. With a `table_name`, it is also
+    registered in the catalog. A rerun replaces the table; one that fails leaves the earlier one.
     """
     if table_name is not None and not re.fullmatch(r"\w+(\.\w+){0,2}", table_name):
         raise ParameterError(f"{table_name!r} is not a table name")
-    table = offer_store(rates.sparkSession, location)
-    table.replace(pricing.offer_table(rates, prefixes, text_order=text_order))
-    _report_long_regions(table.read())
+    offers = pricing.offer_table(rates, prefixes, text_order=text_order)
+    schemas.check_columns(offers, schemas.OFFERS, location)
+    written = replace_files(offers, location, compression=OFFER_COMPRESSION)
+    _report_long_regions(written)
     if table_name is not None:
-        _register(table, table_name)
-    return table.read()
+        _register(rates.sparkSession, location, table_name)
+    return written
 
 
 def append_offers(
@@ -82,15 +89,38 @@ def append_offers(
 ) -> DataFrame:
     """Append the offers of each file in the folder that the table lacks, and return the table.
 
-    A run is one commit, so a file's offers are in the table either all or not at all. With
-    `until`, files published after that moment are left to a later run.
+    A run is one commit, so a file's offers are in the table either all or not at all. The files
+    taken are noted after it, so that one without offers is not read again either. With `until`,
+    files published after that moment are left to a later run.
     """
     table = StoredTable(folder.spark, location, PUBLISHED_OFFERS, compression=OFFER_COMPRESSION)
-    appended = table.read().select("file_id").distinct()
-    pending = folder.editions().join(appended, "file_id", "left_anti")
+    taken = StoredTable(folder.spark, f"{location}/_taken_files", schemas.EDITIONS)
+    known = table.read().select("file_id").union(taken.read().select("file_id")).distinct()
+    pending = folder.editions().join(known, "file_id", "left_anti")
     if until is not None:
         pending = pending.where(F.col("published_at") <= moment(until))
     table.append(offers_per_file(price_csv.accepted_rates(folder.lines(pending)), prefixes))
+    taken.append(pending)
+    return table.read()
+
+
+def append_downloads(
+    spark: SparkSession, csv_paths: Sequence[str], prefixes: DataFrame, location: str
+) -> DataFrame:
+    """Append the offers of downloaded CSV files, or of folders of them, and return the table.
+
+    A `download` is known by its path and a checksum of its lines, so no file is appended twice,
+    while a new edition under an old name is.
+    """
+    if any(name.endswith(".parquet") for name in Folder(spark, location).names()):
+        raise ParameterError(f"{location} holds an offer table that is replaced, not appended to")
+    table = StoredTable(spark, location, DOWNLOADED_OFFERS, compression=OFFER_COMPRESSION)
+    lines = price_csv.read_lines(spark, csv_paths)
+    download = F.expr("concat(file, '#', hex(bit_xor(xxhash64(line_no, line)))) AS download")
+    known = table.read().select("download").distinct()
+    pending = lines.groupBy("file").agg(download).join(known, "download", "left_anti")
+    rates = price_csv.accepted_rates(join_lookup(lines, measured(pending), "file", "inner"))
+    table.append(offers_per_file(rates, prefixes, per=["download"]))
     return table.read()
 
 
@@ -102,15 +132,14 @@ def offers_per_file(
     return pricing.offer_table(parsed, prefixes, per)
 
 
-def upsert_rates(files: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert_rates(files: DataFrame, location: str) -> DataFrame:
     """Merge price files into the table of current rates, and return the table.
 
-    Only the buckets that hold the files' catalogs are rewritten. The newest edition of each
-    catalog is recorded last; merging a file again is harmless, so a stop in between is too.
+    Only the rates of the files' catalogs are written. The newest edition of each catalog is
+    recorded last; merging a file again is harmless, so a stop in between is too.
     """
     spark = files.sparkSession
-    by_catalog = Partitioning.by_hash("catalog_name", buckets)
-    table = StoredTable(spark, f"{location}/rates", CURRENT_RATES, by_catalog)
+    table = RevisedTable(spark, f"{location}/rates", CURRENT_RATES, ["catalog_name"])
     known = StoredTable(spark, f"{location}/newest_editions", schemas.EDITIONS)
 
     newest = editions.newest_editions(known.read().unionByName(files.select(*known.schema.names)))
@@ -120,10 +149,11 @@ def upsert_rates(files: DataFrame, location: str, buckets: int = DEFAULT_BUCKETS
         .withColumns({"first_published_at": F.col("published_at"), "withdrawn": F.lit(False)})
         .select(*CURRENT_RATES.names)
     )
-    touched = table.partitions_of(files)
-    merged = editions.current_rates(table.read(touched).unionByName(listings), newest)
-    table.replace_partitions(touched, merged)
+    touched = files.select("catalog_name").distinct()
+    stored = join_lookup(table.read(), touched, "catalog_name", "left_semi")
+    table.replace_groups(touched, editions.current_rates(stored.unionByName(listings), newest))
     known.replace(newest)
+    table.compact()
     return table.read()
 
 
@@ -139,13 +169,14 @@ def _report_long_regions(offers: DataFrame) -> None:
         )
 
 
-def _register(table: StoredTable, name: str) -> None:
-    """Point an external catalog table at the current files of the stored table."""
-    spark = table.spark
+def _register(spark: SparkSession, location: str, name: str) -> None:
+    """Point an external catalog table at the offer table."""
     # The catalog would look for a relative location under its own warehouse folder.
-    folder = Folder(spark, table.folders()[0]).uri
-    if spark.catalog.tableExists(name):
-        schemas.check_columns(spark.table(name), table.schema, name)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
-    else:
-        spark.catalog.createTable(name, folder, "parquet", table.schema, **table.write_options)
+    folder = {"folder": Folder(spark, location).uri}
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schemas.OFFERS.toDDL()}) USING parquet "
+        f"OPTIONS (compression '{OFFER_COMPRESSION}') LOCATION :folder",
+        folder,
+    )
+    schemas.check_columns(spark.table(name), schemas.OFFERS, name)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", folder)

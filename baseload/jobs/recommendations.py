@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,31 +9,33 @@ from baseload import schemas
 from baseload.jobs.prices import load_price_lines, offer_store
 from baseload.operators import corrections, pricing, recommend
 from baseload.operators.editions import only_newest
-from baseload.operators.joins import join_matching_nulls, replace_groups
+from baseload.operators.joins import join_matching_nulls
 from baseload.operators.lines import SERIES, each_line_once, evaluated_lines
 from baseload.parameters import Evaluation
+from baseload.sources.files import pin_parameters
 from baseload.sources.price_csv import PriceFolder
+from baseload.sources.revised import RevisedTable
 from baseload.sources.scratch import materialize, measured
-from baseload.sources.stored import (
-    DEFAULT_BUCKETS,
-    Partitioning,
-    StoredTable,
-    pin_parameters,
-    store,
-)
-from baseload.sources.tables import read_table
+from baseload.sources.stored import StoredTable, store
+from baseload.sources.tables import fingerprint, read_table
 
 COUNTED_DAYS = schemas.struct(schemas.DAILY_USAGE, lines=schemas.LONG)
 
 
 def purchase_report(
-    spark: SparkSession, billing_table: str, offer_table: str, evaluation: Evaluation
+    spark: SparkSession,
+    billing_table: str,
+    offer_table: str,
+    evaluation: Evaluation,
+    peak_mode: bool = False,
+    round_numbers: bool = False,
 ) -> DataFrame:
     """The purchase report from a bill and the stored offer table, each a name or a location."""
-    billing = read_table(spark, billing_table, schemas.BILLED_USAGE)
+    period = evaluation.period
+    billing = read_table(spark, billing_table, schemas.BILLED_USAGE, period, round_numbers)
     offers = read_table(spark, offer_table, schemas.OFFERS)
-    lines = evaluated_lines(billing, evaluation)
-    return recommend.recommendation_report(lines, offers, evaluation.period, evaluation.block_size)
+    report = recommend.peak_mode_report if peak_mode else recommend.recommendation_report
+    return report(evaluated_lines(billing, evaluation), offers, period, evaluation.block_size)
 
 
 def answer_stored_requests(
@@ -60,13 +60,13 @@ def recommend_from_price_files(
     returns the last. The offer table records what it was made from, so a run that resumes after a
     stop goes straight to the second stage unless a newer file has come.
     """
-    billing = read_table(spark, billing_table, schemas.BILLED_USAGE)
+    billing = read_table(spark, billing_table, schemas.BILLED_USAGE, evaluation.period)
     prefixes = read_table(spark, prefix_table, schemas.REGION_PREFIXES)
     folder = PriceFolder(spark, price_folder)
     newest = only_newest(folder.editions())
 
     offers = offer_store(spark, f"{output}/offers")
-    inputs = _fingerprint(newest, prefixes)
+    inputs = fingerprint(newest, prefixes)
     if offers.progress != inputs:
         rates = load_price_lines(folder.lines(newest), output)
         offers.replace(pricing.offer_table(rates, prefixes), progress=inputs)
@@ -94,19 +94,13 @@ class StoredRecommendations:
     lines off it and adds their new content, so it never aggregates the bill again.
     """
 
-    def __init__(
-        self,
-        location: str,
-        offers: DataFrame,
-        evaluation: Evaluation,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, location: str, offers: DataFrame, evaluation: Evaluation):
         self.offers = offers
         self.evaluation = evaluation
-        spark, layout = offers.sparkSession, Partitioning.by_hash("account_id", buckets)
-        pin_parameters(spark, location, evaluation)
-        self.delivered = StoredTable(spark, f"{location}/delivered_usage", COUNTED_DAYS, layout)
-        self.table = StoredTable(spark, f"{location}/blocks", schemas.RECOMMENDATIONS, layout)
+        spark = offers.sparkSession
+        pin_parameters(spark, location, evaluation, fingerprint(offers))
+        self.delivered = StoredTable(spark, f"{location}/delivered_usage", COUNTED_DAYS)
+        self.table = RevisedTable(spark, f"{location}/blocks", schemas.RECOMMENDATIONS, SERIES)
 
     def create(self, billing: DataFrame) -> None:
         """Compute and store the recommendations for the uncorrected bill."""
@@ -125,15 +119,16 @@ class StoredRecommendations:
         difference = materialize(outdated.unionByName(restated))
         # Superseded corrections count too: an earlier refresh may have applied them.
         ever_restated = evaluated_lines(all_corrections, self.evaluation).select(*SERIES)
-        affected = materialize(difference.select(*SERIES).union(ever_restated).distinct())
+        affected = measured(difference.select(*SERIES).union(ever_restated).distinct())
+
+        def affected_rows(table: StoredTable | RevisedTable) -> DataFrame:
+            return join_matching_nulls(table.read(), affected, SERIES, "left_semi")
 
-        buckets = self.table.partitions_of(affected)
-        delivered = join_matching_nulls(self.delivered.read(buckets), affected, SERIES, "left_semi")
+        delivered, before = affected_rows(self.delivered), affected_rows(self.table)
         days = corrections.net_days(delivered.unionByName(corrections.counted_days(difference)))
-        before = self.table.read(buckets)
-        rows = replace_groups(before, affected, self._recommend(days), SERIES)
-        self.table.replace_partitions(buckets, rows)
-        return corrections.recommendation_changes(before, self.table.read(buckets))
+        self.table.replace_groups(affected, self._recommend(days))
+        self.table.compact()
+        return corrections.recommendation_changes(before, affected_rows(self.table))
 
     def _signed_lines(self, billing: DataFrame, sign: int) -> DataFrame:
         lines = evaluated_lines(billing, self.evaluation)
@@ -143,9 +138,3 @@ class StoredRecommendations:
     def _recommend(self, daily: DataFrame) -> DataFrame:
         period, block_size = self.evaluation.period, self.evaluation.block_size
         return recommend.blocks_from_days(daily, self.offers, period, block_size)
-
-
-def _fingerprint(*tables: DataFrame) -> str:
-    """A checksum of the tables' rows that does not depend on their order."""
-    hashes = (table.select(F.xxhash64("*").cast("decimal(20,0)").alias("hash")) for table in tables)
-    return str(reduce(DataFrame.union, hashes).agg(F.sum("hash")).first()[0])

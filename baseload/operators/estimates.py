@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 
 from baseload.functions import kernels
 from baseload.functions.dates import month_start
-from baseload.functions.economics import hours_to_pay, whole_blocks
-from baseload.functions.vectors import at_least_zero, quotient, to_units
+from baseload.functions.economics import hours_to_pay
+from baseload.functions.vectors import at_least_zero, to_units
 from baseload.operators import recommend, series
-from baseload.operators.lines import SERIES, lines_in
+from baseload.operators.lines import SERIES
 from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
 
-# Beyond a year, only every 24th value of each year's sorted hours is kept. Each year then blurs a
-# rank by less than 24 hours, which adds up to at most 0.55% of the period.
-DAYS_PER_STRETCH = 366
-THINNING = 24
-
 # A sketch of 2^14 hashes is exact up to that many ids and has a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
 
@@ -29,39 +24,21 @@ _ROWS_PER_KERNEL_CALL = 128
 def approx_breakeven_levels(
     lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """The level that pays over a period of any length, off in rank by less than 1% of its hours.
+    """The level that pays over a period of any length. It may be off by 1% in rank, but is exact.
 
-    No more than a year of hours is ever sorted together, and up to a year the level is exact.
+    Only the days on which a series is billed are sorted, 70 kB for each year of them, so a stray
+    old line that stretches the period costs nothing.
     """
-    step = 1 if period.days <= DAYS_PER_STRETCH else THINNING
-    stretch = quotient(F.col("day") - period.first_day, DAYS_PER_STRETCH)
-    days = series.billed_days(lines_in(lines, period)).withColumn("stretch", stretch)
-    kept = F.col("hours")
-    if step > 1:
-        kept = F.filter(F.sort_array(kept), lambda _, position: position % step == 0)
-    summaries = (
-        series.gather_days(days, [*SERIES, "stretch"])
-        .selectExpr(*SERIES, "array_max(days.sku) AS sku", "flatten(days.hours) AS hours")
-        .select(*SERIES, "sku", F.array_max("hours").alias("peak"), kept.alias("kept"))
-        .groupBy(*SERIES)
-        .agg(
-            F.max("sku").alias("sku"),
-            F.max("peak").alias("peak"),
-            F.sort_array(F.flatten(F.collect_list("kept"))).alias("ascending"),
-        )
+    usage = series.history_in(lines, period).selectExpr(
+        *SERIES, "array_max(days.sku) AS sku", "flatten(days.hours) AS hours"
     )
-    rank = quotient(hours_to_pay(F.col("breakevenpercentage"), period.hours), step).cast("int")
-    ticks = F.when(rank == 0, F.col("peak")).otherwise(F.try_element_at("ascending", -rank))
-    return (
-        recommend.with_offers(summaries, offers)
-        .select(
-            *SERIES,
-            "ratecode",
-            F.lit(period.hours).cast("long").alias("window_hours"),
-            "breakevenpercentage",
-            to_units(at_least_zero(ticks)).alias("level"),
-        )
-        .withColumn("blocks", whole_blocks(F.col("level"), block_size))
+    return recommend.size_purchases(usage, offers, period.hours, block_size).select(
+        *SERIES,
+        "ratecode",
+        F.lit(period.hours).cast("long").alias("window_hours"),
+        "breakevenpercentage",
+        "level",
+        "blocks",
     )
 
 

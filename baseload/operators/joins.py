@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 1000
+SALTS_PER_TASK = 4
 
 
 def join_matching_nulls(
@@ -69,8 +70,17 @@ def join_salted(
     ).drop("salt")
 
 
-def replace_groups(
-    stored: DataFrame, groups: DataFrame, fresh: DataFrame, on: Sequence[str]
+def join_spread(
+    facts: DataFrame, lookup: DataFrame, on: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """The stored rows with all rows of the named groups exchanged for the fresh ones."""
-    return join_matching_nulls(stored, groups.select(*on), on, "left_anti").unionByName(fresh)
+    """A left `join_lookup` on a key with few values, for joined rows that are much work.
+
+    Every key is salted, so the facts spread evenly whatever their bytes. A lookup row is copied
+    only to the salts that its key has among the facts, and so one that no fact uses drops out
+    before the join. `facts` is planned twice, so it should come from a checkpoint, or from a
+    shuffle that both plans need whole; Spark runs such a shuffle once.
+    """
+    salts = SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = facts.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {salts}) AS salt")
+    in_use = join_lookup(salted.select(on, "salt").distinct(), lookup, on, "inner")
+    return join_matching_nulls(salted, in_use, [on, "salt"], "left").drop("salt")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baseload.functions.vectors import once, quotient, sum_by_hour
+from baseload.functions.vectors import WIDE_TICKS, by_hour, once, quotient
 from baseload.operators import series
 from baseload.operators.lines import SERIES, lines_in
 from baseload.parameters import DAYS_PER_WEEK, HOURS_PER_DAY, Period, require_positive
@@ -15,20 +13,18 @@ from baseload.sources.scratch import materialize
 
 MIN_USED_HOURS = DAYS_PER_WEEK * HOURS_PER_DAY
 SETTLED_SHARE = 0.98
-MAX_ITERATIONS = 100
+MAX_PASSES = 1000
 # Centres are rounded so that the order in which doubles were summed cannot move a series.
 CENTRE_DECIMALS = 9
 
 Centres = dict[int, list[float]]
 
-log = logging.getLogger(__name__)
-
 
 def load_profiles(lines: DataFrame, period: Period) -> DataFrame:
     """For each series with enough usage, the share of it that falls in each hour of the day."""
     days = series.billed_days(lines_in(lines, period))
     sums = days.groupBy(*SERIES).agg(
-        sum_by_hour("greatest(hours[{hour}], 0L)").alias("sums"),
+        by_hour(f"double(sum(cast(greatest(hours[{{hour}}], 0L) AS {WIDE_TICKS})))").alias("sums"),
         F.sum(F.size(F.filter("hours", lambda ticks: ticks > 0))).alias("used_hours"),
     )
     overall = F.aggregate("sums", F.lit(0.0), lambda sum_, ticks: sum_ + ticks)
@@ -37,25 +33,28 @@ def load_profiles(lines: DataFrame, period: Period) -> DataFrame:
     return used_enough.select(*SERIES, profile.alias("profile"))
 
 
-def load_shape_clusters(lines: DataFrame, period: Period, clusters: int = 4) -> DataFrame:
+def load_shape_clusters(
+    lines: DataFrame, period: Period, clusters: int = 4, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Cluster the load profiles with k-means, starting from the part of the day that has the peak.
 
     That start makes the result repeatable and no worse than grouping by peak time; MLlib's k-means
     accepts no starting point. Each pass is one aggregation that returns only the cluster means.
+    Clusters that have not settled after `max_passes` are an error, not a result.
     """
     require_positive("clusters", clusters)
     profiles = materialize(load_profiles(lines, period))
     peak_hour = F.array_position("profile", F.array_max("profile")) - 1
     cluster = quotient(peak_hour * clusters, HOURS_PER_DAY).cast("int")
     means, _ = _regroup(profiles, cluster, cluster)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_passes):
         nearest = _nearest(means)
         next_means, staying = _regroup(profiles, nearest, cluster)
         if staying >= SETTLED_SHARE:
             break
         cluster, means = nearest, next_means
     else:
-        log.warning("load shapes did not settle in %d passes", MAX_ITERATIONS)
+        raise RuntimeError(f"the load shapes did not settle in {max_passes} passes")
     return profiles.withColumn("cluster_id", cluster).withColumn(
         "distance", _distance_to(_literal(means)[F.col("cluster_id")])
     )

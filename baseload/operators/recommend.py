@@ -6,23 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baseload.functions.dates import hour_of_period
-from baseload.functions.economics import paying_level, whole_blocks
+from baseload.functions.economics import hours_to_pay, paying_level, whole_blocks
 from baseload.functions.text import parse_date
-from baseload.functions.vectors import at_least_zero, to_units, total_units
+from baseload.functions.vectors import TICKS_PER_UNIT, at_least_zero, to_units, total_units
 from baseload.operators import series
-from baseload.operators.joins import join_lookup
+from baseload.operators.joins import join_salted, join_spread
 from baseload.operators.lines import SERIES, lines_in
-from baseload.operators.usage import with_resource_ids
 from baseload.parameters import DEFAULT_BLOCK_SIZE, HOURS_PER_DAY, Period
 from baseload.schemas import RECOMMENDATIONS, TOTAL_UNITS
+from baseload.sources.scratch import materialize
+
+REQUESTS_PER_SALT = 16
+
+_OWNERS = ("account_id", "payer_id", "request_id")
 
 
 def with_offers(usage: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per usage row and offer for its sku; usage without an offer keeps one row.
 
-    The offer's region, if the offers have one, is called `location`.
+    The offer's region, if the offers have one, is called `location`. A few skus carry most series,
+    so each is spread over the accounts, payers or requests that use it.
     """
-    return join_lookup(usage, offers.withColumnRenamed("region", "location"), "sku")
+    owners = [name for name in _OWNERS if name in usage.columns]
+    return join_spread(usage, offers.withColumnRenamed("region", "location"), "sku", owners)
 
 
 def size_purchases(
@@ -85,18 +91,51 @@ def recommendation_report(
     `offers` are rows of the offer table. Savings over the term assume that every block is in use
     all the time; `savings.recommendation_savings` replays the actual usage instead.
     """
+    saved = F.col("costsavings") * block_size * F.col("blocks")
+    return _described_purchases(lines, offers, period, block_size).select(
+        *_report_columns(block_size, period.hours), saved.alias("recommendedsavingsforterm")
+    )
+
+
+def peak_mode_report(
+    lines: DataFrame, offers: DataFrame, period: Period, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """The full report when hours at or *below* a whole-number level are counted.
+
+    The closing midnight counts as one more hour without usage. The count only grows with the level,
+    so `level` is the rounded peak if enough hours lie at or below that, and else 0.
+    `documented_level` is the largest whole number that the purchase rule allows instead.
+    """
+    n_values, breakeven, peak = period.hours + 1, F.col("breakevenpercentage"), F.col("peak")
+    allowed_above = n_values - hours_to_pay(breakeven, n_values)
+    next_highest = at_least_zero(F.try_element_at("ascending", -allowed_above - 1))
+    level = F.when(allowed_above.isNotNull() & (next_highest <= peak * TICKS_PER_UNIT), peak)
+    # An offer that costs nothing pays at any level, even at a peak that was rounded up.
+    documented = F.when(breakeven <= 0, peak).otherwise(F.col("level").cast("long"))
+    return (
+        _described_purchases(lines, offers, period, block_size)
+        .withColumn("hours", F.array_append("hours", F.lit(0).cast("long")))
+        .withColumn("peak", F.round(to_units(F.array_max("hours"))).cast("long"))
+        .withColumns({"level": at_least_zero(level), "documented_level": documented})
+        .withColumn("blocks", whole_blocks(F.col("level"), block_size))
+        .select(*_report_columns(block_size, n_values), "level", "documented_level")
+    )
+
+
+def _described_purchases(
+    lines: DataFrame, offers: DataFrame, period: Period, block_size: int
+) -> DataFrame:
+    usage = series.series_usage_with_resources(lines, period)
+    total = total_units(F.col("hours")).alias("totalusage")
+    described = materialize(usage.select(*SERIES, "sku", "hours", "resource_ids", total))
+    return size_purchases(described, offers, period.hours, block_size)
+
 
+def _report_columns(block_size: int, n_hours: int) -> list[Column | str]:
     def per_block(price: str, name: str) -> Column:
         return (F.col(price) * block_size).alias(name)
 
-    usage = series.series_usage(lines, period).withColumns(
-        {
-            "totalusage": total_units(F.col("hours")),
-            "usageperhour": F.transform("hours", to_units),
-        }
-    )
-    described = with_resource_ids(usage, lines, period)
-    return size_purchases(described, offers, period.hours, block_size).select(
+    return [
         *SERIES,
         "sku",
         "ratecode",
@@ -116,11 +155,10 @@ def recommendation_report(
         "breakevenpercentage",
         "totalusage",
         "blocks",
-        (F.col("totalusage").cast("double") / period.hours).alias("averageusageperhour"),
+        (F.col("totalusage").cast("double") / n_hours).alias("averageusageperhour"),
         F.col("resource_ids").alias("resourceids"),
-        "usageperhour",
-        (F.col("costsavings") * block_size * F.col("blocks")).alias("recommendedsavingsforterm"),
-    )
+        F.transform("hours", to_units).alias("usageperhour"),
+    ]
 
 
 def keyed_by_hour(report: DataFrame, period: Period) -> DataFrame:
@@ -177,8 +215,9 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, lines: DataFrame, offers: DataFrame) -> DataFrame:
     """Answer all valid requests, each with its own account, dates and block size, in one pass.
 
-    Only the days that some request spans are read. They are reduced to one history per series
-    before they meet the requests, so the join yields a row per request and series, not per line.
+    Only the accounts that are asked for are gathered, each over the days that its own requests
+    span. They are reduced to one history per series before they meet the requests, so the join
+    yields a row per request and series, not per line. An account with many requests is salted.
     """
     valid = (
         checked_requests(requests)
@@ -195,7 +234,12 @@ def answer_requests(requests: DataFrame, lines: DataFrame, offers: DataFrame) ->
     if earliest is not None:
         lines = lines_in(lines, Period(earliest, latest))
     first_day, end_day = F.unix_date("start_date"), F.unix_date("end_date")
-    asked = series.usage_history(series.daily_usage(lines)).join(valid, "account_id")
+    spans = valid.groupBy(F.col("account_id").alias("asked_account")).agg(
+        F.min(first_day).alias("first_day"), F.max(end_day).alias("end_day")
+    )
+    is_asked = F.expr("account_id = asked_account AND day >= first_day AND day < end_day")
+    history = series.usage_history(series.daily_usage(lines).join(spans, is_asked, "left_semi"))
+    asked = join_salted(valid, history, ["account_id"], "request_id", REQUESTS_PER_SALT)
     usage = series.series_in_windows(asked, first_day, end_day).withColumns(
         {
             "window_hours": (end_day - first_day).cast("long") * HOURS_PER_DAY,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from baseload.functions import dates
 from baseload.functions.economics import whole_blocks
 from baseload.functions.vectors import (
+    TICKS_PER_UNIT,
+    TOO_MANY_TICKS,
     WIDE_TICKS,
     at_least_zero,
     sum_by_hour,
-    to_ticks,
     to_units,
     total_units,
     zeros,
@@ -26,6 +27,9 @@ from baseload.schemas import TOTAL_UNITS
 
 MIN_ALERT_HOURS = 6
 
+# For a row of `active_days`: whether the reservation is active in an {hour} of that day.
+IS_ACTIVE = f"day * {HOURS_PER_DAY} + {{hour}} BETWEEN first_hour AND last_hour"
+
 
 def effective_reservations(reservations: DataFrame) -> DataFrame:
     """The reservations that hold some units for some time, with the column names of a series."""
@@ -34,35 +38,41 @@ def effective_reservations(reservations: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"product_region": "region", "product_usagetype": "usage_type"})
 
 
-def held_by_day(reservations: DataFrame, period: Period) -> DataFrame:
-    """The ticks `held` in each hour of every `day` on which a series holds any.
+def with_active_hours(reservations: DataFrame) -> DataFrame:
+    """Add the numbers of the `first_hour` and `last_hour` that start within a reservation's span.
 
-    A reservation is active in the hours that start within its span.
+    It is active in these hours; one that has none is left out.
     """
     first_hour = dates.hour_number(dates.just_before(F.col("start_at"))) + 1
     last_hour = dates.hour_number(dates.just_before(F.col("end_at")))
-    active = (
+    return (
         effective_reservations(reservations)
-        .select(
-            *SERIES,
-            to_ticks(F.col("units")).alias("ticks"),
-            F.greatest(first_hour, F.lit(period.first_day * HOURS_PER_DAY)).alias("first_hour"),
-            F.least(last_hour, F.lit(period.end_day * HOURS_PER_DAY - 1)).alias("last_hour"),
-        )
-        .where(F.col("first_hour") <= F.col("last_hour"))
+        .withColumns({"first_hour": first_hour, "last_hour": last_hour})
+        .where("first_hour <= last_hour")
     )
-    first_day, last_day = (
-        F.floor(F.col(name) / HOURS_PER_DAY).cast("int") for name in ("first_hour", "last_hour")
+
+
+def active_days(reservations: DataFrame, period: Period) -> DataFrame:
+    """One row, with its units in `ticks`, for each `day` of the period with an active hour."""
+    first_day = F.greatest(F.floor(F.col("first_hour") / HOURS_PER_DAY), F.lit(period.first_day))
+    last_day = F.least(F.floor(F.col("last_hour") / HOURS_PER_DAY), F.lit(period.end_day - 1))
+    ticks = F.coalesce(
+        F.try_multiply("units", F.lit(TICKS_PER_UNIT)), F.raise_error(TOO_MANY_TICKS)
     )
-    held = sum_by_hour("if(midnight + {hour} BETWEEN first_hour AND last_hour, ticks, 0)")
     return (
-        active.withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .withColumn("midnight", F.col("day") * HOURS_PER_DAY)
-        .groupBy(*SERIES, "day")
-        .agg(held.alias("held"))
+        with_active_hours(reservations)
+        .where(first_day <= last_day)
+        .withColumn("day", F.explode(F.sequence(first_day.cast("int"), last_day.cast("int"))))
+        .withColumn("ticks", ticks)
     )
 
 
+def held_by_day(reservations: DataFrame, period: Period, *other_aggregates: Column) -> DataFrame:
+    """The ticks `held` in each hour of every `day` on which a series holds any."""
+    held = sum_by_hour(f"if({IS_ACTIVE}, ticks, 0)").alias("held")
+    return active_days(reservations, period).groupBy(*SERIES, "day").agg(held, *other_aggregates)
+
+
 def reserved_usage(lines: DataFrame, reservations: DataFrame, period: Period) -> DataFrame:
     """The daily rows, in the period, of the series that have a reservation in it.
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baseload.functions.dates import day_number
-from baseload.functions.vectors import at_least_zero, int_array, to_ticks
+from baseload.functions.vectors import TICKS_PER_UNIT, at_least_zero, int_array
 from baseload.operators import series
 from baseload.operators.lines import RESOURCE, lines_in
-from baseload.parameters import DAYS_PER_WEEK, Period
+from baseload.parameters import DAYS_PER_WEEK, Period, require_positive
 from baseload.sources.scratch import materialize
 
 LOOKBACK_DAYS = 2 * DAYS_PER_WEEK
@@ -31,21 +31,26 @@ FEATURE_BINS = {
     "weekly_change": (0.4, 0.6, 0.75, 0.9, 1.1),
 }
 RIDGE = 1.0
-NEWTON_STEPS = 25
+MAX_NEWTON_STEPS = 200
+SETTLED_STEP = 1e-6
 
 
-def resource_retirement_risk(lines: DataFrame, today: date, notice_days: int = 14) -> DataFrame:
+def resource_retirement_risk(
+    lines: DataFrame, today: date, notice_days: int = 14, training_days: int = TRAINING_DAYS
+) -> DataFrame:
     """The `risk` that a resource billed yesterday has no line in the week after the notice period.
 
-    Only lines from before `today` go into the risk. `retired` says what later lines show.
+    Only lines from before `today` go into the risk. `retired` says what later lines show. The model
+    learns from all resources on the latest `training_days` mornings whose outcome is known by now.
     """
+    require_positive("training_days", training_days)
     lead = notice_days + DAYS_PER_WEEK
     span = Period(
-        today - timedelta(lead + TRAINING_DAYS - 1 + LOOKBACK_DAYS), today + timedelta(lead)
+        today - timedelta(lead + training_days - 1 + LOOKBACK_DAYS), today + timedelta(lead)
     )
     activity = materialize(_daily_activity(lines, span))
     now = (today - span.start).days
-    earlier = [now - lead - back for back in range(TRAINING_DAYS)]
+    earlier = [now - lead - back for back in range(training_days)]
     log_odds = _fit(_examples(activity, earlier, notice_days))
     return _examples(activity, [now], notice_days).select(
         *RESOURCE, "retired", (1 / (1 + F.exp(-log_odds))).alias("risk")
@@ -59,7 +64,7 @@ def _daily_activity(lines: DataFrame, span: Period) -> DataFrame:
         .where(F.col("resource_id").isNotNull())
         .groupBy(*RESOURCE, day_number(F.col("started_at")).alias("day"))
         .agg(
-            F.sum(at_least_zero(to_ticks(F.col("amount")))).alias("ticks"),
+            (F.sum(at_least_zero(F.col("amount"))).cast("double") * TICKS_PER_UNIT).alias("ticks"),
             F.expr("bit_or(shiftleft(1, hour(started_at))) AS billed"),
         )
         .groupBy(*RESOURCE)
@@ -111,11 +116,16 @@ def _fit(examples: DataFrame) -> Column:
     design = np.hstack([np.eye(width)[cells[:, i]] for i, width in enumerate(widths)])
 
     weights = np.zeros(sum(widths))
-    for _ in range(NEWTON_STEPS):
+    for _ in range(MAX_NEWTON_STEPS):
         risk = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (retired - sizes * risk) - RIDGE * weights
         curvature = (design.T * (sizes * risk * (1 - risk))) @ design + RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, gradient)
+        step = np.linalg.solve(curvature, gradient)
+        weights += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < SETTLED_STEP:
+            break
+    else:
+        raise RuntimeError(f"the retirement model did not settle in {MAX_NEWTON_STEPS} steps")
 
     by_feature = zip(FEATURE_BINS, np.split(weights, np.cumsum(widths)[:-1]), strict=True)
     return sum(F.lit(part.tolist())[F.col(name)] for name, part in by_feature)

@@ -20,7 +20,7 @@ from baseload.functions.vectors import (
     zeros,
 )
 from baseload.operators import recommend, series
-from baseload.operators.joins import join_matching_nulls, join_salted
+from baseload.operators.joins import join_salted
 from baseload.operators.lines import SERIES, lines_in
 from baseload.operators.savings import best_purchases
 from baseload.parameters import (
@@ -69,7 +69,8 @@ def rolling_recommendation(
 ) -> DataFrame:
     """The recommendation from every window that fits in the span, and its daily change.
 
-    Days are gathered for a stretch of windows at a time, so no row grows with the span.
+    Days are gathered for a stretch of windows at a time, so no row grows with the span. They meet
+    the offers of each of their skus first, so that no vector of a single window is shuffled.
     """
     require_positive("window_days", window_days)
     first_end = span.first_day + window_days
@@ -84,20 +85,29 @@ def rolling_recommendation(
         .where(stretch >= 0)
     )
     start = first_end + stretch * WINDOWS_PER_STRETCH
+    histories = series.gather_days(days, [*SERIES, "stretch"])
+    skus = histories.withColumn("sku", F.explode(F.array_distinct("days.sku")))
     windows = (
-        series.gather_days(days, [*SERIES, "stretch"])
+        recommend.with_offers(skus, offers)
+        .select(*SERIES, "stretch", "days", "ratecode", "breakevenpercentage", F.expr("sku AS own"))
         .withColumn("end_day", F.explode(F.sequence(start, start + (WINDOWS_PER_STRETCH - 1))))
         .where(end_day <= span.end_day)
     )
-    usage = series.series_in_windows(windows, end_day - window_days, end_day)
+    ascending, window_hours = F.sort_array("hours"), window_days * HOURS_PER_DAY
     day_before = Window.partitionBy(*SERIES, "ratecode").orderBy(end_day).rangeBetween(-1, -1)
-    return recommend.size_purchases(usage, offers, window_days * HOURS_PER_DAY, block_size).select(
-        F.date_from_unix_date(end_day).alias("end_date"),
-        *SERIES,
-        "ratecode",
-        "level",
-        "blocks",
-        (F.col("blocks") - F.max("blocks").over(day_before)).alias("block_change"),
+    return (
+        series.series_in_windows(windows, end_day - window_days, end_day)
+        .where("sku <=> own")
+        .withColumn("level", paying_level(ascending, F.col("breakevenpercentage"), window_hours))
+        .withColumn("blocks", whole_blocks(F.col("level"), block_size))
+        .select(
+            F.date_from_unix_date(end_day).alias("end_date"),
+            *SERIES,
+            "ratecode",
+            "level",
+            "blocks",
+            (F.col("blocks") - F.max("blocks").over(day_before)).alias("block_change"),
+        )
     )
 
 
@@ -166,17 +176,14 @@ def billed_price_recommendation(
 
     A discount on demand raises the break-even, so buying by the list price would buy too much.
     """
-    billed_prices = (
-        lines_in(lines, period)
-        .where("amount > 0 AND cost IS NOT NULL")
-        .groupBy(*SERIES)
-        .agg(F.expr("double(sum(cost)) / double(sum(amount)) AS billed_price"))
-    )
+    is_priced = "amount > 0 AND cost IS NOT NULL"
+    usage = series.series_usage_with_sums(
+        lines, period, paid=f"if({is_priced}, cost, null)", units=f"if({is_priced}, amount, null)"
+    ).selectExpr(*SERIES, "sku", "hours", "double(paid) / double(units) AS billed_price")
     term_price = F.col("leaseterm") * HOURS_PER_YEAR * F.col("billed_price")
     breakeven = F.when(term_price > 0, F.col("reservedinstancecost") / term_price)
     level = paying_level(F.col("ascending"), breakeven, period.hours)
-    usage = join_matching_nulls(series.series_usage(lines, period), billed_prices, SERIES, "left")
-    purchases = recommend.size_purchases(usage, offers, period.hours, block_size)
+    purchases = recommend.size_purchases(materialize(usage), offers, period.hours, block_size)
     return recommend.with_breakeven(purchases).select(
         *SERIES,
         "ratecode",

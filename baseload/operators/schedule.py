@@ -13,26 +13,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baseload.functions import kernels
-from baseload.functions.dates import seconds_between
-from baseload.functions.economics import HOURS_PER_YEAR, paying_level
-from baseload.functions.vectors import TICKS_PER_UNIT, at_least_zero, int_array
+from baseload.functions.dates import hour_of_period
+from baseload.functions.economics import (
+    HOURS_PER_QUARTER,
+    HOURS_PER_YEAR,
+    QUARTERS_PER_YEAR,
+    paying_level,
+)
+from baseload.functions.vectors import TICKS_PER_UNIT, at_least_zero, int_array, once
 from baseload.operators import series
-from baseload.operators.joins import join_lookup
 from baseload.operators.lines import SERIES
-from baseload.operators.reservations import effective_reservations
-from baseload.parameters import DEFAULT_BLOCK_SIZE, Period, require_positive
+from baseload.operators.recommend import with_offers
+from baseload.operators.reservations import with_active_hours
+from baseload.parameters import (
+    DAYS_PER_WEEK,
+    DEFAULT_BLOCK_SIZE,
+    HOURS_PER_DAY,
+    Period,
+    require_positive,
+)
 
 LEASE_YEARS = (1, 3)
-QUARTERS_PER_YEAR = 4
-MONTHS_PER_QUARTER = 3
+MIN_WEEKLY_CHANGES = 3
 BLOCKS_PER_ROW = 256
 
 _ROWS_PER_KERNEL_CALL = 256
 _CARRIED = [*SERIES, "leases"]
+_CHOSEN = "quarter long, kind long, ending double, blocks long, follow long, saving double"
 
 
 @dataclass(frozen=True)
@@ -41,9 +52,11 @@ class Outlook:
 
     years: int = 4
     """The years for which purchases are scheduled."""
-    trend_weight: float = 0.25
-    """How much of the growth seen in the past is expected to go on."""
-    max_growth: float = 0.15
+    trend_weight: float = 0.5
+    """How much of the growth that the past shows beyond its noise is expected to go on."""
+    usual_growth: float = 0.2
+    """The standard deviation of yearly growth rates, towards which a noisy estimate is shrunk."""
+    max_growth: float = 0.5
     """The limit, in both directions, of the expected growth rate per year."""
     growth_spread: float = 0.2
     """The rate is this much higher, or lower, than expected with a chance of one in four each."""
@@ -70,41 +83,79 @@ def multi_year_purchase_schedule(
     outlook: Outlook = DEFAULT_OUTLOOK,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """The purchases, on quarterly dates from the end of the period, that cost least in expectation.
+    """The purchases, every 2190 hours from the end of the period, that cost least in expectation.
 
-    `action` is 'renew' where blocks follow scheduled ones that expire on that date, else 'buy'.
-    `lines` must include the usage that is billed as reserved.
+    `action` is 'renew' where blocks follow scheduled ones, or reservations already held that end
+    less than a quarter before or after, and else 'buy'. `lines` must include the usage that is
+    billed as reserved.
     """
     stacks = _block_stacks(lines, offers, reservations, period, outlook, block_size)
     carried = stacks.select(*_CARRIED).schema.toDDL()
-    leased = stacks.mapInArrow(
-        _lease_chooser(outlook, block_size),
-        f"{carried}, quarter long, kind long, renews boolean, blocks long, saving double",
-    )
-    lease, units = F.col("lease"), F.col("blocks") * block_size
+    leased = stacks.mapInArrow(_lease_chooser(outlook, block_size), f"{carried}, {_CHOSEN}")
+    lease, blocks, start = F.col("lease"), F.col("blocks"), F.col("quarter") * HOURS_PER_QUARTER
+    new = F.col("all_blocks") - F.col("follow")
+    new_before = F.sum(new).over(Window.partitionBy(*SERIES, "quarter").orderBy(lease)) - new
+    ending_blocks = F.floor(F.col("ending") / block_size)
+    replacing = F.least(new, at_least_zero(ending_blocks - F.col("new_before")))
+    actions = F.lit("renew"), F.col("follow") + replacing, F.lit("buy"), new - replacing
+    purchase_at = hour_of_period(period.following(), start)
+    expiry_at = hour_of_period(period.following(), start + lease["leaseterm"] * HOURS_PER_YEAR)
     return (
-        leased.groupBy(
-            *SERIES,
-            _quarter_start(period, F.col("quarter").cast("int")).alias("purchase_date"),
-            F.when(F.col("renews"), "renew").otherwise("buy").alias("action"),
-            F.col("leases")[F.col("kind")].alias("lease"),
+        leased.groupBy(*SERIES, "quarter", "ending", F.col("leases")[F.col("kind")].alias("lease"))
+        .agg(
+            F.sum("blocks").alias("all_blocks"),
+            F.sum("follow").alias("follow"),
+            F.sum("saving").alias("saving"),
         )
-        .agg(F.sum("blocks").alias("blocks"), F.sum("saving").alias("expected_saving"))
+        .withColumn("new_before", new_before)
+        .select("*", F.stack(F.lit(2), *actions).alias("action", "blocks"))
+        .where(blocks > 0)
         .select(
             *SERIES,
-            "purchase_date",
+            purchase_at.cast("date").alias("purchase_date"),
             "action",
             "lease.ratecode",
             "lease.leaseterm",
-            F.add_months("purchase_date", lease["leaseterm"] * 12).alias("expiry_date"),
-            "blocks",
-            (units * lease["upfrontfee"]).alias("upfront_total"),
-            (units * lease["reservedinstancecost"]).alias("term_cost"),
-            "expected_saving",
+            purchase_at.alias("start_at"),
+            expiry_at.alias("end_at"),
+            blocks,
+            (blocks * block_size * lease["upfrontfee"]).alias("upfront_total"),
+            (blocks * block_size * lease["reservedinstancecost"]).alias("term_cost"),
+            (F.col("saving") * blocks / F.col("all_blocks")).alias("expected_saving"),
         )
     )
 
 
+def expected_growth(period: Period, outlook: Outlook) -> Column:
+    """From the `hours` of a series, none negative: its expected growth rate per year.
+
+    The estimate is the mean change from week to week. It is shrunk by its standard error, so noise
+    or a single jump counts for next to nothing, and so do fewer than four weeks.
+    """
+    week_hours = DAYS_PER_WEEK * HOURS_PER_DAY
+    steps, weeks_per_year = period.hours // week_hours - 1, HOURS_PER_YEAR / week_hours
+    if steps < MIN_WEEKLY_CHANGES:
+        return F.lit(0.0)
+
+    def sum_of(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+    def shrunk(rates: Column) -> Column:
+        mean = sum_of(rates) / steps
+        mean_square = sum_of(F.transform(rates, lambda rate: rate * rate)) / steps
+        squared_error = at_least_zero(mean_square - mean * mean) / (steps - 1)
+        return mean * outlook.usual_growth**2 / (outlook.usual_growth**2 + squared_error)
+
+    def changes(logs: Column) -> Column:
+        later, earlier = F.slice(logs, 2, steps), F.slice(logs, 1, steps)
+        return F.zip_with(later, earlier, lambda new, old: (new - old) * weeks_per_year)
+
+    starts = int_array(range(period.hours % week_hours + 1, period.hours, week_hours))
+    weeks = F.transform(starts, lambda start: F.log1p(sum_of(F.slice("hours", start, week_hours))))
+    rate, limit = once(once(weeks, changes), shrunk) * outlook.trend_weight, outlook.max_growth
+    return F.least(F.greatest(rate, F.lit(-limit)), F.lit(limit))
+
+
 def _block_stacks(
     lines: DataFrame,
     offers: DataFrame,
@@ -120,7 +171,8 @@ def _block_stacks(
     usage = (
         series.series_usage(lines, period)
         .withColumn("hours", F.transform("hours", at_least_zero))
-        .select(*SERIES, "sku", F.sort_array("hours").alias("ascending"), _growth(period, outlook))
+        .withColumn("growth", expected_growth(period, outlook))
+        .select(*SERIES, "sku", "growth", F.sort_array("hours").alias("ascending"))
     )
     planned_years = outlook.quarters / QUARTERS_PER_YEAR
     highest_scale = F.exp(at_least_zero(F.col("growth") + outlook.growth_spread) * planned_years)
@@ -129,32 +181,20 @@ def _block_stacks(
     top_block = F.floor(level * highest_scale / block_size) + 1
     starts = F.sequence(F.lit(1), "top_block", F.lit(BLOCKS_PER_ROW))
     return (
-        join_lookup(usage, _cheapest_leases(offers), "sku", "inner")
-        .join(_held_by_quarter(reservations, period, outlook), list(SERIES), "left")
+        with_offers(usage, _cheapest_leases(offers))
+        .where("leases IS NOT NULL")
+        .join(_held_changes(reservations, period, outlook), list(SERIES), "left")
         .withColumn("top_block", top_block)
         .withColumn("first_block", F.explode(starts))
         .repartition(*SERIES, "first_block")
         .selectExpr(
-            "* EXCEPT (held)",
+            "*",
             f"least(first_block + {BLOCKS_PER_ROW - 1}, top_block) AS last_block",
-            f"coalesce(held, array_repeat(0D, {outlook.quarters})) AS held",
             "transform(leases.reservedinstancecost, c -> coalesce(c, double('Infinity'))) AS costs",
         )
     )
 
 
-def _growth(period: Period, outlook: Outlook) -> Column:
-    """The expected growth rate per year, from the later half of the period against the earlier."""
-    half = period.hours // 2
-    earlier, later = (
-        F.aggregate(F.slice("hours", start, half), F.lit(1.0), lambda sum_, ticks: sum_ + ticks)
-        for start in (1, half + 1)
-    )
-    rate = F.log(later / earlier) * (HOURS_PER_YEAR / half * outlook.trend_weight)
-    limit = F.lit(outlook.max_growth)
-    return F.least(F.greatest(rate, -limit), limit).alias("growth")
-
-
 def _cheapest_leases(offers: DataFrame) -> DataFrame:
     """Per sku, the on-demand `price` and the cheapest offer, or null, for each of `LEASE_YEARS`."""
     lease = F.struct("reservedinstancecost", "ratecode", "leaseterm", "upfrontfee")
@@ -170,29 +210,22 @@ def _cheapest_leases(offers: DataFrame) -> DataFrame:
     )
 
 
-def _held_by_quarter(reservations: DataFrame, period: Period, outlook: Outlook) -> DataFrame:
-    """Per series, the mean units that existing reservations hold in each planned quarter."""
-    quarter = F.col("quarter")
-    quarters = int_array(range(outlook.quarters))
-    opens = _quarter_start(period, quarter).cast("timestamp_ntz")
-    closes = _quarter_start(period, quarter + 1).cast("timestamp_ntz")
-    shared = seconds_between(F.greatest(opens, "start_at"), F.least(closes, "end_at"))
-    units = F.col("units") * at_least_zero(shared) / seconds_between(opens, closes)
+def _held_changes(reservations: DataFrame, period: Period, outlook: Outlook) -> DataFrame:
+    """Per series, the planned hours in which held reservations begin or end, and their units."""
+    now, horizon = period.end_day * HOURS_PER_DAY, outlook.quarters * HOURS_PER_QUARTER
+    begins = f"greatest(first_hour - {now}, 0), double(units), 0D"
+    ends = f"least(last_hour + 1 - {now}, {horizon}), 0D, double(units)"
     return (
-        effective_reservations(reservations)
-        .where(F.col("end_at") > F.lit(period.end).cast("timestamp_ntz"))
-        .withColumn("quarter", F.explode(quarters))
-        .groupBy(*SERIES, quarter)
-        .agg(F.sum(units).cast("double").alias("units"))
+        with_active_hours(reservations)
+        .where(f"last_hour + 1 >= {now} AND first_hour < {now + horizon}")
+        .selectExpr(*SERIES, f"stack(2, {begins}, {ends}) AS (hour, begun, ended)")
+        .groupBy(*SERIES, "hour")
+        .agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
         .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct(quarter, "units")))["units"].alias("held"))
+        .agg(F.collect_list(F.array("hour", "begun", "ended")).alias("changes"))
     )
 
 
-def _quarter_start(period: Period, quarter: Column) -> Column:
-    return F.add_months(F.lit(period.end), quarter * MONTHS_PER_QUARTER)
-
-
 def _lease_chooser(
     outlook: Outlook, block_size: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -201,40 +234,70 @@ def _lease_chooser(
     surprises = np.array([[-outlook.growth_spread], [0.0], [outlook.growth_spread]])
     chances = np.array([[0.25], [0.5], [0.25]]) * outlook.yearly_survival**years_ahead
     lengths = np.array(LEASE_YEARS) * QUARTERS_PER_YEAR
+    quarter_starts = np.arange(outlook.quarters + 1) * HOURS_PER_QUARTER
     scheduled_quarters = outlook.years * QUARTERS_PER_YEAR
 
     def matrix(stacks: pa.RecordBatch, name: str) -> np.ndarray:
         return stacks[name].flatten().to_numpy().reshape(len(stacks), -1)
 
-    def block_values(stacks: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """Per stack, the on-demand cost that each block is expected to avoid in each quarter."""
-        scalars = stacks.select(["first_block", "last_block", "growth", "price"]).to_pylist()
-        usage, held = matrix(stacks, "ascending") / TICKS_PER_UNIT, matrix(stacks, "held")
-        for row, stack in enumerate(scalars):
+    def block_values(stacks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per stack and quarter: the cost that each block avoids, and the held units ending."""
+        known = stacks.select(["first_block", "last_block", "growth", "price", "changes"])
+        for usage, stack in zip(matrix(stacks, "ascending"), known.to_pylist(), strict=True):
+            hours, begun, ended = np.array(sorted(stack["changes"] or [])).reshape(-1, 3).T
+            # Quarters are cut where the held units change, and each piece is valued by itself.
+            cuts = np.union1d(quarter_starts, hours)
+            held = np.r_[0, np.cumsum(begun - ended)][np.searchsorted(hours, cuts[:-1], "right")]
+            quarter = (cuts[:-1] // HOURS_PER_QUARTER).astype(int)
             bounds = np.arange(stack["first_block"] - 1, stack["last_block"] + 1) * block_size
-            scales = np.exp((stack["growth"] + surprises) * years_ahead)
-            use = kernels.expected_use(usage[row], scales, chances, bounds[:, None] + held[row])
-            yield use * (stack["price"] * HOURS_PER_YEAR / QUARTERS_PER_YEAR)
+            scales = np.exp((stack["growth"] + surprises) * years_ahead[quarter])
+            edges = bounds[:, None] + held
+            use = kernels.expected_use(usage / TICKS_PER_UNIT, scales, chances[:, quarter], edges)
+            firsts = np.searchsorted(cuts, quarter_starts[:-1])
+            is_near = np.abs(hours - quarter_starts[:-1, None]) < HOURS_PER_QUARTER
+            yield np.add.reduceat(use * np.diff(cuts), firsts, 1) * stack["price"], is_near @ ended
+
+    def stacked_worth(
+        values: np.ndarray,
+        stack_of: np.ndarray,
+        block: np.ndarray,
+        start: np.ndarray,
+        end: np.ndarray,
+    ) -> np.ndarray:
+        """What each lease avoids, given that it moves down past the blocks that have none."""
+        steps = np.zeros((len(values), outlook.quarters + 1), int)
+        steps[block, start] += 1
+        steps[block, end] -= 1
+        below = np.pad(steps.cumsum(axis=1).cumsum(axis=0), ((1, 0), (0, 0)))[:-1, :-1]
+        bottom = np.searchsorted(stack_of, stack_of)
+        avoided = np.take_along_axis(values, bottom[:, None] + below - below[bottom], axis=0)
+        so_far = np.pad(avoided.cumsum(axis=1), ((0, 0), (1, 0)))
+        return so_far[block, end] - so_far[block, start]
 
     def choose(stacks: pa.RecordBatch) -> pa.RecordBatch:
-        values = list(block_values(stacks))
+        values, ending = zip(*block_values(stacks), strict=True)
         stack_of = np.repeat(np.arange(len(stacks)), [len(part) for part in values])
         costs = matrix(stacks, "costs")[stack_of] * block_size
-        kinds, savings = kernels.best_leases(np.concatenate(values), lengths, costs)
+        values = np.concatenate(values)
+        kinds, _ = kernels.best_leases(values, lengths, costs)
 
         block, quarter = np.nonzero(kinds[:, :scheduled_quarters] != kernels.ON_DEMAND)
-        kind = kinds[block, quarter]
-        renews = (np.roll(block, 1) == block) & (np.roll(quarter + lengths[kind], 1) == quarter)
-        keys = {"stack": stack_of[block], "quarter": quarter, "kind": kind, "renews": renews}
-        leases = pa.table({**keys, "saving": savings[block, quarter]})
-        sums = leases.group_by(list(keys), use_threads=False).aggregate(
-            [("saving", "count"), ("saving", "sum")]
+        kind, stack = kinds[block, quarter], stack_of[block]
+        worth = stacked_worth(values, stack_of, block, quarter, quarter + lengths[kind])
+        follow = (np.roll(block, 1) == block) & (np.roll(quarter + lengths[kind], 1) == quarter)
+        keys = {"quarter": quarter, "kind": kind, "ending": np.array(ending)[stack, quarter]}
+        parts = {"stack": stack, "follow": follow.astype(int), "saving": worth - costs[block, kind]}
+        sums = (
+            pa.table(keys | parts)
+            .group_by(["stack", *keys], use_threads=False)
+            .aggregate([("saving", "count"), ("follow", "sum"), ("saving", "sum")])
         )
         return pa.record_batch(
             {
                 **{name: stacks[name].take(sums["stack"].combine_chunks()) for name in _CARRIED},
-                **{name: sums[name].combine_chunks() for name in ("quarter", "kind", "renews")},
+                **{name: sums[name].combine_chunks() for name in keys},
                 "blocks": sums["saving_count"].combine_chunks(),
+                "follow": sums["follow_sum"].combine_chunks(),
                 "saving": sums["saving_sum"].combine_chunks(),
             }
         )

@@ -35,23 +35,19 @@ def daily_usage(
     lines: DataFrame, keys: Sequence[str] = SERIES, *other_aggregates: Column
 ) -> DataFrame:
     """One row per keys, `day` and `sku`: 24 `hours` in ticks, and a bit for each hour `billed`."""
-    return (
-        slotted_lines(lines)
-        .groupBy(*keys, "day", "sku")
-        .agg(
-            F.expr("bit_or(shiftleft(1, hour)) AS billed"),
-            sum_by_hour("if(hour = {hour}, ticks, 0)").alias("hours"),
-            *other_aggregates,
-        )
-    )
+    by_day = slotted_lines(lines).groupBy(*keys, "day", "sku")
+    return by_day.agg(*_day_aggregates(lines), *other_aggregates)
 
 
-def add_up_days(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def add_up_days(
+    daily: DataFrame, keys: Sequence[str] = SERIES, *other_aggregates: Column
+) -> DataFrame:
     """Add daily rows up to one per keys and day, which carries their greatest sku."""
     return daily.groupBy(*keys, "day").agg(
         F.expr("max(sku) AS sku"),
         F.expr("bit_or(billed) AS billed"),
-        sum_by_hour("hours[{hour}]").alias("hours"),
+        sum_by_hour("hours[{hour}]", _is_ansi(daily)).alias("hours"),
+        *other_aggregates,
     )
 
 
@@ -60,9 +56,10 @@ def billed_days(lines: DataFrame) -> DataFrame:
     return add_up_days(daily_usage(lines).repartition(*SERIES))
 
 
-def gather_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather_days(days: DataFrame, keys: Sequence[str], *other_aggregates: Column) -> DataFrame:
     """From one row per keys and day to a *history*: one row per keys with its unordered `days`."""
-    return days.groupBy(*keys).agg(F.expr("collect_list(struct(day, sku, billed, hours)) AS days"))
+    gathered = "collect_list(if(day IS NULL, null, struct(day, sku, billed, hours))) AS days"
+    return days.groupBy(*keys).agg(F.expr(gathered), *other_aggregates)
 
 
 def usage_history(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -107,6 +104,36 @@ def series_usage(lines: DataFrame, period: Period) -> DataFrame:
     return with_vector(history_in(lines, period), period)
 
 
+def series_usage_with_sums(lines: DataFrame, period: Period, **terms: str) -> DataFrame:
+    """`series_usage` with, from the same scan, the sum of each named SQL term over the lines."""
+    daily_sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+    sums = [F.sum(name).alias(name) for name in terms]
+    daily = daily_usage(lines_in(lines, period), SERIES, *daily_sums).repartition(*SERIES)
+    return with_vector(gather_days(add_up_days(daily, SERIES, *sums), SERIES, *sums), period)
+
+
+def series_usage_with_resources(lines: DataFrame, period: Period) -> DataFrame:
+    """`series_usage` with the sorted `resource_ids` and `latest_at`, the start of the last line.
+
+    One scan groups the lines both by day and by resource, so the ids are distinct before they meet
+    and only the list itself is gathered. For a series with too many resources for one cell, use
+    `usage.series_resources`.
+    """
+    by_day = [*SERIES, "day", "sku"]
+    days_and_resources = (
+        slotted_lines(lines_in(lines, period))
+        .groupingSets([by_day, [*SERIES, "resource_id"]], *by_day, "resource_id")
+        .agg(*_day_aggregates(lines), F.max("started_at").alias("latest_at"))
+        .repartition(*SERIES)
+    )
+    latest = F.max("latest_at").alias("latest_at")
+    days = add_up_days(
+        days_and_resources, SERIES, latest, F.expr("collect_list(resource_id) AS ids")
+    )
+    resource_ids = F.expr("sort_array(flatten(collect_list(ids))) AS resource_ids")
+    return with_vector(gather_days(days, SERIES, latest, resource_ids), period)
+
+
 def with_vector(history: DataFrame, period: Period) -> DataFrame:
     """`series_in` for histories that hold no day outside the period."""
     return history.withColumns({"sku": F.array_max("days.sku"), "hours": hours_of(period)})
@@ -126,5 +153,14 @@ def for_each_day(period: Period, value: Callable[[Column], Column], absent: Colu
     )
 
 
+def _day_aggregates(lines: DataFrame) -> list[Column]:
+    hours = sum_by_hour("if(hour = {hour}, ticks, 0)", _is_ansi(lines))
+    return [F.expr("bit_or(shiftleft(1, hour)) AS billed"), hours.alias("hours")]
+
+
+def _is_ansi(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def _days_between(first_day: Column | int, end_day: Column | int) -> Column:
     return F.filter("days", lambda day: (day["day"] >= first_day) & (day["day"] < end_day))

@@ -14,6 +14,7 @@ from baseload.parameters import ON_DEMAND_CAPACITY, Capacity, Evaluation, Period
 from baseload.sources.price_csv import PriceFolder
 from baseload.sources.scratch import new_location
 from baseload.sources.tables import input_path, read_input
+from baseload.streaming.base import StreamJob, lay_out
 
 # Thirty days are long enough to even out single days and short enough not to lag behind growth.
 EVALUATED = Period(date(2020, 1, 1), date(2020, 1, 31))
@@ -52,6 +53,11 @@ class Inputs:
         folder.publish(self["price_files"])
         return folder
 
+    def streamed(self, name: str, job: StreamJob) -> DataFrame:
+        """A job's result from an input table that is laid out as files and read as a stream."""
+        rows = self[name].select(job.input_schema.names)
+        return job.backfill(lay_out(rows, new_location(self.spark, "deliveries")))
+
 
 def cutoffs(table: DataFrame, column: str, runs: int) -> list[datetime]:
     """The ends of equal stretches of a timestamp column, to take a table in several runs."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,11 @@ from baseload.jobs import prices as jobs
 from baseload.operators import editions, price_checks, pricing
 from baseload.plans.inputs import Inputs, cutoffs
 from baseload.sources.price_csv import published_rates, rejected_lines, split_lines
-from baseload.sources.scratch import new_location
+from baseload.sources.scratch import materialize, new_location
 from baseload.sources.stored import store
 
+OFFER_TABLE = "baseload_offers"
+
 
 def ondemand_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undiscounted top-tier price of every sku, leaving out free allowances."""
@@ -35,8 +35,8 @@ def usage_type_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def offers_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored offer table, with term costs, savings and break-even."""
     data = Inputs(spark, data_dir)
-    location, name = new_location(spark, "offers"), f"offers_{uuid4().hex}"
-    return jobs.create_offers(data["price_list"], data["region_prefixes"], location, name)
+    location = new_location(spark, "offers")
+    return jobs.create_offers(data["price_list"], data["region_prefixes"], location, OFFER_TABLE)
 
 
 def price_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that the newest price files add, remove or give another break-even."""
     data = Inputs(spark, data_dir)
     newest_rates = published_rates(editions.only_newest(data["price_files"]))
-    return editions.offer_changes(data.offers(), pricing.priced_offers(newest_rates))
+    parsed = materialize(newest_rates.select(*pricing.OFFER_INPUTS))
+    return editions.offer_changes(data.offers(), pricing.priced_offers(parsed))
 
 
 def text_order_repricing(spark: SparkSession, data_dir: str) -> DataFrame:

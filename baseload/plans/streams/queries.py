@@ -16,7 +16,7 @@ from baseload.streaming.usage import HourlyUsageStream, ResourceSessionStream, T
 def stream_usage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly usage from the billing stream, without repeated or very late lines."""
     job = HourlyUsageStream(spark, new_location(spark, "hourly-usage"))
-    return job.backfill(Inputs(spark, data_dir).path("billing_lines"))
+    return Inputs(spark, data_dir).streamed("billing_lines", job)
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,31 +24,31 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     data, location = Inputs(spark, data_dir), new_location(spark, "recommendations")
     offers = store(data.offers(), f"{location}/offers")
     job = RecommendationStream(spark, location, offers, STANDARD_EVALUATION)
-    return job.backfill(data.path("billing_lines")).drop("leaseterm", "breakevenpercentage")
+    return data.streamed("billing_lines", job).drop("leaseterm", "breakevenpercentage")
 
 
 def stream_offers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers of each catalog's newest edition, kept up to date while price files arrive."""
     data = Inputs(spark, data_dir)
     job = OfferRefreshStream(spark, new_location(spark, "offers"), data["region_prefixes"])
-    return job.backfill(data.path("price_files"))
+    return data.streamed("price_files", job)
 
 
 def stream_resource_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each resource holds capacity, as sessions tracked from the billing stream."""
     job = ResourceSessionStream(spark, new_location(spark, "sessions"))
-    return job.backfill(Inputs(spark, data_dir).path("billing_lines"))
+    return Inputs(spark, data_dir).streamed("billing_lines", job)
 
 
 def stream_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's on-demand capacity spend over a sliding week, priced as lines arrive."""
     data, location = Inputs(spark, data_dir), new_location(spark, "trailing-spend")
     prices = store(list_prices(data["price_list"]), f"{location}/prices")
-    return TrailingSpendStream(spark, location, prices).backfill(data.path("billing_lines"))
+    return data.streamed("billing_lines", TrailingSpendStream(spark, location, prices))
 
 
 def stream_idle_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on underused reservations that stand after all lines have arrived."""
     data, location = Inputs(spark, data_dir), new_location(spark, "idle-alerts")
     job = IdleReservationStream(spark, location, data["reservations"], OBSERVED)
-    return job.backfill(data.path("billing_lines"))
+    return data.streamed("billing_lines", job)

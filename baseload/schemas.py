@@ -59,6 +59,9 @@ BILLED_USAGE = struct(
 
 LINE_CONTENT = struct(BILLED_USAGE, line_item_unblended_cost=COST)
 
+# The archived bill has one line per day, stamped at its midnight.
+BILLING_HISTORY = struct(struct(line_id=LONG), BILLED_USAGE)
+
 BILLING_LINES = struct(struct(line_id=LONG), LINE_CONTENT, delivered_at=TIMESTAMP)
 
 BILLING_CORRECTIONS = struct(

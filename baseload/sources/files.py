@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import fnmatch
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from baseload.parameters import ParameterError
+
 
 class Folder:
     """A folder on the cluster's file system; it need not exist yet."""
@@ -34,12 +38,13 @@ class Folder:
 
     def move_to(self, location: str) -> None:
         """Move the folder, if it exists, to a new location on the same file system."""
-        if not self._fs.exists(self._path):
-            return
-        target = self._hadoop_path(location)
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._path, target):
-            raise OSError(f"cannot move {self._path.toString()} to {location}")
+        if self._fs.exists(self._path):
+            self._rename(self._path, self._hadoop_path(location))
+
+    def move_files(self, pattern: str, location: str) -> None:
+        """Move the entries that match a glob pattern into a folder on the same file system."""
+        for name in fnmatch.filter(self.names(), pattern):
+            self._rename(self._hadoop_path(self._path, name), self._hadoop_path(location, name))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -64,3 +69,17 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another run")
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"cannot move {source.toString()} to {target.toString()}")
+
+
+def pin_parameters(spark: SparkSession, location: str, *parameters: object) -> None:
+    """Record what a job's state at a location is built with, and refuse to go on with others."""
+    folder, name, wanted = Folder(spark, location), "parameters.txt", repr(parameters)
+    if name not in folder.names():
+        folder.publish_text(name, wanted)
+    elif (pinned := folder.read_text(name)) != wanted:
+        raise ParameterError(f"{location} was built with {pinned}; use a new location for {wanted}")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from baseload import schemas
-from baseload.sources.scratch import materialize
+from baseload.sources.scratch import materialize, measured
 from baseload.sources.stored import StoredTable
 
 PREAMBLE_LINES = 6
@@ -22,6 +22,11 @@ PREAMBLE_LINES = 6
 # Lines are handed to tasks in chunks of 2^10.
 _CHUNK_BITS = 10
 
+# A closing CRLF ends an open last line without changing it, or adds an empty one.
+_FILE_END = "\r\n"
+
+_UPLOAD_PREFIX = "run-"
+
 # A field is wholly in double quotes, with inner ones doubled, or free of quotes and commas.
 _FIELD = r'(?>"[^"]*(?>""[^"]*)*+"|[^",]*)'
 _RECORD = rf"\A(?:{_FIELD},){{{len(schemas.PRICE_LIST) - 1}}}+{_FIELD}\z"
@@ -63,6 +68,13 @@ def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     return _below_header(numbered.select("file", line_no, "line"))
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Add `well_formed`, unless the lines have been held against the format before."""
+    if "well_formed" in lines.columns:
+        return lines
+    return lines.withColumn("well_formed", F.col("line").rlike(_RECORD))
+
+
 def accepted_rates(lines: DataFrame) -> DataFrame:
     """The well-formed lines, with the 24 declared string columns in place of `line`."""
     line = F.col("line")
@@ -70,15 +82,20 @@ def accepted_rates(lines: DataFrame) -> DataFrame:
     record = F.when(line.contains("\0") | line.contains("\uffff"), _cut_by_pattern(line)).otherwise(
         F.from_csv(line, schemas.PRICE_LIST.toDDL(), {"escape": '"'})
     )
-    return lines.select("*", F.inline(F.when(line.rlike(_RECORD), F.array(record)))).selectExpr(
-        *(name for name in lines.columns if name != "line"),
-        *(f"coalesce({name}, '') AS {name}" for name in schemas.PRICE_COLUMNS),
+    fields = F.inline(F.when(F.col("well_formed"), F.array(record)))
+    return (
+        checked_lines(lines)
+        .select("*", fields)
+        .selectExpr(
+            *(name for name in lines.columns if name not in ("line", "well_formed")),
+            *(f"coalesce({name}, '') AS {name}" for name in schemas.PRICE_COLUMNS),
+        )
     )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are cut off, overlong or badly quoted."""
-    return lines.where(~F.col("line").rlike(_RECORD))
+    return checked_lines(lines).where("NOT well_formed").drop("well_formed")
 
 
 def published_rates(files: DataFrame, termtype: str | None = None) -> DataFrame:
@@ -93,36 +110,43 @@ def published_rates(files: DataFrame, termtype: str | None = None) -> DataFrame:
     return accepted_rates(candidates).where(F.col("termtype") == termtype)
 
 
+def write_plain_files(files: DataFrame, folder: str) -> None:
+    """Write each `csv_text` as a file of its own, as a download leaves it: without id or index."""
+    writer = files.select("csv_text").write.option("maxRecordsPerFile", 1)
+    writer.text(folder, lineSep=_FILE_END)
+
+
 class PriceFolder:
     """A folder of published CSV files, with an index of their catalogs and publication times."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        index_schema = schemas.struct(schemas.EDITIONS, path=schemas.STRING)
+        index_schema = schemas.struct(schemas.EDITIONS, upload=schemas.STRING)
         self._index = StoredTable(spark, f"{location}/editions", index_schema)
 
     def editions(self) -> DataFrame:
-        """One row per file: `file_id`, `catalog_name`, `published_at` and `path`."""
+        """One row per file: `file_id`, `catalog_name`, `published_at` and its `upload`."""
         return self._index.read()
 
     def publish(self, files: DataFrame) -> None:
         """Write the `csv_text` of each file that the folder does not hold yet."""
-        upload = f"csv/{uuid4().hex}"
+        upload = f"{_UPLOAD_PREFIX}{uuid4().hex}"
         new = files.join(self.editions(), "file_id", "left_anti")
         writer = new.select("file_id", "csv_text").repartition("file_id").write
-        # A closing CRLF ends an open last line without changing it, or adds an empty one.
-        writer.partitionBy("file_id").text(f"{self.location}/{upload}", lineSep="\r\n")
-        self._index.append(new.withColumn("path", F.concat(F.lit(f"{upload}/file_id="), "file_id")))
+        writer.partitionBy("file_id").text(
+            f"{self.location}/csv/upload={upload}", lineSep=_FILE_END
+        )
+        self._index.append(new.withColumn("upload", F.lit(upload)))
 
     def lines(self, editions: DataFrame) -> DataFrame:
-        """The `file_id`, `line_no` and `line` of some `editions`; no other file is opened."""
-        # Spark lists the files of any scan centrally; this list is no longer than that one.
-        paths = [f"{self.location}/{path}" for (path,) in editions.select("path").collect()]
-        file_id = F.substring_index(F.substring_index("file", "/file_id=", -1), "/", 1)
-        return read_lines(self.spark, paths).select(
-            file_id.cast("long").alias("file_id"), "line_no", "line"
-        )
+        """The `file_id`, `line_no` and `line` of some `editions`."""
+        reader = self.spark.read.schema("csv_text string, upload string, file_id long")
+        files = reader.text([f"{self.location}/csv"] if self._index.version else [], wholetext=True)
+        # Spark opens only the wanted files' folders if they come from a small, filtered table.
+        wanted = measured(editions).where(F.col("upload").startswith(_UPLOAD_PREFIX))
+        chosen = files.join(wanted, ["upload", "file_id"], "left_semi")
+        return split_lines(chosen).select("file_id", "line_no", "line")
 
 
 def _below_header(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from baseload.parameters import ParameterError
 from baseload.schemas import SchemaError, check_columns
 from baseload.sources.files import Folder
 
@@ -103,6 +102,11 @@ class StoredTable:
         """How far the input is taken, as recorded together with the last change."""
         return self._head.progress
 
+    @property
+    def stored_layout(self) -> str | None:
+        """The SQL by which the stored rows are partitioned."""
+        return self._head.layout
+
     @property
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
@@ -226,12 +230,3 @@ def store(rows: DataFrame, location: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, location, rows.schema)
     table.replace(rows)
     return table.read()
-
-
-def pin_parameters(spark: SparkSession, location: str, *parameters: object) -> None:
-    """Record what a job's state at a location is built with, and refuse to go on with others."""
-    folder, name, wanted = Folder(spark, location), "parameters.txt", repr(parameters)
-    if name not in folder.names():
-        folder.publish_text(name, wanted)
-    elif (pinned := folder.read_text(name)) != wanted:
-        raise ParameterError(f"{location} was built with {pinned}; use a new location for {wanted}")

@@ -1,17 +1,26 @@
-"""Opening input tables by catalog name or by location."""
+"""Opening tables by catalog name or by location, and writing plain Parquet tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from baseload import schemas
-from baseload.sources.stored import StoredTable
+from baseload.parameters import Period
+from baseload.sources.files import Folder
+from baseload.sources.revised import RevisedTable
+from baseload.sources.stored import Partitioning, StoredTable
+
+BY_USAGE_DATE = Partitioning.by_date("line_item_usage_start_date", "usage_date")
 
 INPUT_SCHEMAS = {
     "accounts": schemas.ACCOUNTS,
     "billing_corrections": schemas.BILLING_CORRECTIONS,
+    "billing_history": schemas.BILLING_HISTORY,
     "billing_lines": schemas.BILLING_LINES,
     "evaluations": schemas.EVALUATIONS,
     "price_files": schemas.PRICE_FILES,
@@ -20,6 +29,8 @@ INPUT_SCHEMAS = {
     "reservations": schemas.RESERVATIONS,
 }
 
+_PART_FILES = "part-*.parquet"
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a folder that holds one `<name>.parquet` per table."""
@@ -31,34 +42,82 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, source: str, needed: T.StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    source: str,
+    needed: T.StructType | None = None,
+    usage_period: Period | None = None,
+    round_numbers: bool = False,
+) -> DataFrame:
     """A catalog table or, if `source` holds a slash, the stored table or Parquet files there.
 
-    With `needed`, only these columns are returned, and a table that lacks one is refused. Exported
-    bills differ in their types, so any number is taken for a decimal, and instants are read as UTC.
+    With `needed`, only these columns are returned, and a table that lacks one is refused. Instants
+    are read as UTC, and a number is taken for a decimal that can hold it exactly; other numbers
+    only with `round_numbers`. Of a bill that is stored by usage date, only the dates of a given
+    `usage_period` are opened.
     """
     if "/" not in source:
         table = spark.table(source)
     elif stored := StoredTable.find(spark, source):
-        table = stored.read()
+        revised = RevisedTable.over(stored)
+        table = revised.read() if revised else stored.read(_dates_in(stored, usage_period))
     else:
         table = spark.read.parquet(source)
     if needed is None:
         return table
     found = {field.name.lower(): field.dataType for field in table.schema}
     for field in needed:
-        converted = _converted(field.name, found.get(field.name), field.dataType)
+        converted = _converted(field.name, found.get(field.name), field.dataType, round_numbers)
         if converted is not None:
             table = table.withColumn(field.name, converted)
     return schemas.check_columns(table, needed, source).selectExpr(*needed.names)
 
 
-def _converted(name: str, found: T.DataType | None, wanted: T.DataType) -> Column | None:
+def replace_files(rows: DataFrame, location: str, **write_options: str) -> DataFrame:
+    """Make the rows the plain Parquet table at a location, and return them as read from there.
+
+    They are written aside first, so a run that fails leaves the earlier table. Its files are then
+    kept in a hidden folder, `_replaced`. Unlike a stored table, the exchange takes a rename per
+    file, so nobody should read meanwhile; after a stop in the middle of it, run again.
+    """
+    spark, run = rows.sparkSession, uuid4().hex
+    table, fresh = Folder(spark, location), Folder(spark, f"{location}/_written/{run}")
+    rows.write.options(**write_options).parquet(fresh.uri)
+    table.move_files(_PART_FILES, f"{location}/_replaced/{run}")
+    fresh.move_files(_PART_FILES, location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A checksum of the tables' rows that does not depend on their order."""
+    hashes = (table.select(F.xxhash64("*").cast("decimal(20,0)").alias("hash")) for table in tables)
+    return str(reduce(DataFrame.union, hashes).agg(F.sum("hash")).first()[0])
+
+
+def _dates_in(stored: StoredTable, period: Period | None) -> list[str] | None:
+    if period is None or stored.stored_layout != BY_USAGE_DATE.sql:
+        return None
+    first, end = period.start.isoformat(), period.end.isoformat()
+    return [day for day in stored.partitions if first <= day < end]
+
+
+def _converted(
+    name: str, found: T.DataType | None, wanted: T.DataType, round_numbers: bool
+) -> Column | None:
     if found == wanted:
         return None
     if isinstance(found, T.NumericType) and isinstance(wanted, T.DecimalType):
-        return F.col(name).cast(wanted)
+        if round_numbers or _fits(found, wanted):
+            too_large = f"raise_error('{name} is too large for {wanted.simpleString()}')"
+            cast = f"try_cast({name} AS {wanted.simpleString()})"
+            return F.expr(f"if({name} IS NULL, null, coalesce({cast}, {too_large}))")
     if isinstance(found, T.TimestampType) and isinstance(wanted, T.TimestampNTZType):
         since_1970 = f"unix_micros({name}) * INTERVAL 1 MICROSECOND"
         return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}")
     return None
+
+
+def _fits(found: T.NumericType, wanted: T.DecimalType) -> bool:
+    """Whether no value of a type has more decimal places than are wanted."""
+    is_decimal = isinstance(found, T.DecimalType)
+    return found.scale <= wanted.scale if is_decimal else isinstance(found, T.IntegralType)

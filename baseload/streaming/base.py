@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from baseload.parameters import require_positive
 from baseload.schemas import BILLING_LINES
-from baseload.sources.stored import Partitioning, StoredTable, pin_parameters
+from baseload.sources.files import pin_parameters
+from baseload.sources.revised import RevisedTable
+from baseload.sources.stored import Partitioning, StoredTable
 
 REPLAY_BATCHES = 3
 REPLAY_ROWS_PER_FILE = 500_000
@@ -44,29 +47,21 @@ def watch(
 
 
 def replay(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
-    staging: str,
-    batches: int = REPLAY_BATCHES,
+    spark: SparkSession, folder: str, schema: StructType, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A Parquet table as a stream of several batches, to fill a job's tables from history.
+    """Like `watch`, with the files that are there now shared out among so many batches."""
+    files = spark.read.schema(schema).parquet(folder).inputFiles()
+    return watch(spark, folder, schema, max(1, math.ceil(len(files) / batches)))
 
-    A table of many files is streamed where it lies. Only one of too few files to make even batches
-    is first split up, unchanged and only once, at the `staging` location.
-    """
-    enough_files = 2 * batches
-    rows = spark.read.schema(schema).parquet(source)
-    if len(rows.inputFiles()) < enough_files:
-        per_file = min(math.ceil(rows.count() / enough_files), REPLAY_ROWS_PER_FILE)
-        split = StoredTable(spark, staging, schema, maxRecordsPerFile=str(per_file))
-        if not split.version:
-            split.replace(rows)
-        (source,), rows = split.folders(), split.read()
-    return watch(spark, source, schema, math.ceil(len(rows.inputFiles()) / batches))
-
-
-def lacks(table: StoredTable, batch_id: int) -> bool:
+
+def lay_out(rows: DataFrame, folder: str, files: int = 2 * REPLAY_BATCHES) -> str:
+    """Write rows, unchanged and in order, to a new folder as at least so many files; return it."""
+    per_file = min(math.ceil(rows.count() / files), REPLAY_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+    return folder
+
+
+def lacks(table: StoredTable | RevisedTable, batch_id: int) -> bool:
     """Whether the table has yet to take the batch."""
     if table.progress is not None and batch_id < table.progress:
         raise RuntimeError(
@@ -81,17 +76,19 @@ class StreamJob(ABC):
 
     Every table records the last batch that it holds. After a stop Spark repeats the open batch, and
     only the tables that lack it take it again. A job declares the columns that it reads as
-    `input_schema`, and keeps its result in `output`, the table that a batch changes last.
+    `input_schema`, and keeps its result in `output`, the table that a batch changes last. It passes
+    its `parameters`, and a fingerprint of each fixed input table, so that no run resumes with
+    others.
     """
 
     input_schema: ClassVar[StructType]
-    output: StoredTable
+    output: StoredTable | RevisedTable
 
     def __init__(self, spark: SparkSession, location: str, *parameters: object):
         pin_parameters(spark, location, *parameters)
         self.spark = spark
         self.location = location
-        self._tables: list[StoredTable] = []
+        self._tables: list[StoredTable | RevisedTable] = []
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -119,10 +116,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def backfill(self, source: str) -> DataFrame:
-        """Catch up with a replayed Parquet table; calling it again after a stop resumes."""
-        staging = f"{self.location}/replayed"
-        return self.catch_up(replay(self.spark, source, self.input_schema, staging))
+    def backfill(self, folder: str) -> DataFrame:
+        """Catch up with a folder of Parquet files in a few batches; calling it again resumes."""
+        return self.catch_up(replay(self.spark, folder, self.input_schema))
 
     def table(
         self, name: str, schema: StructType, layout: Partitioning | None = None, **options: str
@@ -131,3 +127,11 @@ class StreamJob(ABC):
         table = StoredTable(self.spark, f"{self.location}/{name}", schema, layout, **options)
         self._tables.append(table)
         return table
+
+    def revised_table(
+        self, name: str, schema: StructType, keys: Sequence[str], **options: str
+    ) -> RevisedTable:
+        """Declare one of the job's tables in which a batch replaces groups of rows."""
+        table = RevisedTable(self.spark, f"{self.location}/{name}", schema, keys, **options)
+        self._tables.append(table)
+        return table

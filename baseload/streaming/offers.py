@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from baseload import schemas
 from baseload.jobs.prices import OFFER_COMPRESSION, PUBLISHED_OFFERS, offers_per_file
 from baseload.operators.editions import newest_editions
-from baseload.operators.joins import replace_groups
 from baseload.sources.price_csv import published_rates
-from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning
+from baseload.sources.tables import fingerprint
 from baseload.streaming.base import StreamJob, lacks
 
 CATALOG_OFFERS = schemas.struct(schemas.struct(catalog_name=schemas.STRING), PUBLISHED_OFFERS)
@@ -20,19 +19,14 @@ class OfferRefreshStream(StreamJob):
 
     input_schema = schemas.PRICE_FILES
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        prefixes: DataFrame,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, prefixes: DataFrame):
+        super().__init__(spark, location, fingerprint(prefixes))
         self.prefixes = prefixes
         # Kept apart from the offers because the newest file of a catalog may have none.
         self.adopted = self.table("adopted_editions", schemas.EDITIONS)
-        layout = Partitioning.by_hash("catalog_name", buckets)
-        self.output = self.table("offers", CATALOG_OFFERS, layout, compression=OFFER_COMPRESSION)
+        self.output = self.revised_table(
+            "offers", CATALOG_OFFERS, ["catalog_name"], compression=OFFER_COMPRESSION
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.adopted, batch_id):
@@ -43,6 +37,4 @@ class OfferRefreshStream(StreamJob):
 
         rates = published_rates(batch.join(winners, "file_id", "left_semi"))
         fresh = offers_per_file(rates, self.prefixes, per=["catalog_name", "file_id"])
-        buckets = self.output.partitions_of(winners)
-        rows = replace_groups(self.output.read(buckets), winners, fresh, ["catalog_name"])
-        self.output.replace_partitions(buckets, rows, batch_id)
+        self.output.replace_groups(winners, fresh, batch_id)

@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from baseload import schemas
 from baseload.operators import recommend, reservations, series
-from baseload.operators.joins import join_matching_nulls, replace_groups
+from baseload.operators.joins import join_matching_nulls
 from baseload.operators.lines import SERIES, capacity_lines, evaluated_lines
-from baseload.parameters import ALL_CAPACITY, Capacity, Evaluation, Period
+from baseload.parameters import ALL_CAPACITY, Capacity, Evaluation, Period, require_positive
 from baseload.sources.scratch import materialize
 from baseload.sources.stored import DEFAULT_BUCKETS, Partitioning
+from baseload.sources.tables import fingerprint
 from baseload.streaming.base import StreamJob, billing_columns, lacks
 
 IDLE_ALERTS = schemas.struct(
@@ -26,17 +27,22 @@ IDLE_ALERTS = schemas.struct(
 
 
 class _SeriesStream(StreamJob):
-    """Keeps the daily usage of all series, and derives anew the output of those a batch touches."""
+    """Keeps the daily usage of all series, and derives anew the output of those a batch touches.
+
+    A batch writes only its own usage and the output of those series. It reads the earlier usage
+    from the `buckets` of their accounts, so more buckets suit batches that hold few accounts.
+    """
 
     input_schema = billing_columns("product_region", "product_sku")
     output_name: ClassVar[str]
     output_schema: ClassVar[StructType]
 
     def __init__(self, spark: SparkSession, location: str, buckets: int, *parameters: object):
-        super().__init__(spark, location, *parameters)
+        require_positive("buckets", buckets)
+        super().__init__(spark, location, buckets, *parameters)
         by_account = Partitioning.by_hash("account_id", buckets)
         self.usage = self.table("daily_usage", schemas.DAILY_USAGE, by_account)
-        self.output = self.table(self.output_name, self.output_schema, by_account)
+        self.output = self.revised_table(self.output_name, self.output_schema, SERIES)
 
     @abstractmethod
     def daily_usage(self, batch: DataFrame) -> DataFrame:
@@ -52,9 +58,7 @@ class _SeriesStream(StreamJob):
         buckets, added = self.usage.last_change()
         touched = added.select(*SERIES).distinct()
         daily = join_matching_nulls(self.usage.read(buckets), touched, SERIES, "left_semi")
-        fresh = self.derive(touched, daily)
-        rows = replace_groups(self.output.read(buckets), touched, fresh, SERIES)
-        self.output.replace_partitions(buckets, rows, batch_id)
+        self.output.replace_groups(touched, self.derive(touched, daily), batch_id)
 
 
 class RecommendationStream(_SeriesStream):
@@ -71,7 +75,7 @@ class RecommendationStream(_SeriesStream):
         evaluation: Evaluation,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, location, buckets, evaluation)
+        super().__init__(spark, location, buckets, evaluation, fingerprint(offers))
         self.offers = offers
         self.evaluation = evaluation
 
@@ -103,7 +107,8 @@ class IdleReservationStream(_SeriesStream):
         capacity: Capacity = ALL_CAPACITY,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, location, buckets, period, min_hours, capacity)
+        pinned = period, min_hours, capacity, fingerprint(purchased)
+        super().__init__(spark, location, buckets, *pinned)
         self.purchased = purchased
         self.period = period
         self.min_hours = min_hours

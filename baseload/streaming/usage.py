@@ -17,6 +17,7 @@ from baseload.parameters import ALL_CAPACITY, ON_DEMAND_CAPACITY, Capacity
 from baseload.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TOTAL_UNITS
 from baseload.sources.scratch import materialize
 from baseload.sources.stored import Partitioning
+from baseload.sources.tables import fingerprint
 from baseload.streaming.base import StreamJob, billing_columns, lacks
 
 USAGE_LINES = schemas.struct(
@@ -134,7 +135,7 @@ class TrailingSpendStream(StreamJob):
         prices: DataFrame,
         capacity: Capacity = ON_DEMAND_CAPACITY,
     ):
-        super().__init__(spark, location, capacity)
+        super().__init__(spark, location, capacity, fingerprint(prices))
         self.prices = prices
         self.capacity = capacity
         self.output = self.table("windows", TRAILING_SPEND, Partitioning.by_week("window_end"))

@@ -38,6 +38,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"account_id": account, "payer_account_id": payer} for account, payer in PAYERS.items()
         ],
         "reservations": _reservations(random),
+        "billing_history": _with_copies(random, _billing_history(random)),
     }
 
 
@@ -211,8 +212,26 @@ def _reservations(random: Random) -> list[dict]:
                 start + length,
                 account_id=random.choice([*ACCOUNTS, "no-usage"]),
                 product_usagetype=random.choice(CAPACITY_TYPES[:2]),
+                product_sku=[*SOUND_SKUS, "unpriced", None][number % 6],
                 upfront_paid=random.choice([None, Decimal("1234.56")]),
                 hourly_fee=random.choice([None, Decimal("0.12345678")]),
             )
         )
     return reservations
+
+
+def _billing_history(random: Random) -> list[dict]:
+    """Daily lines of lives that are just long enough or not, and end around the quiet weeks."""
+    lines = []
+    for account in ACCOUNTS:
+        for region in ("home-1", None):
+            for usage_type in CAPACITY_TYPES[:2]:
+                last = random.choice([-1, -3, -30, -31, -200])
+                days = range(last + 1 - random.choice([181, 182, 183, 600]), last + 1)
+                slope, dirt = random.choice([0, 1, -1]), random.choice([[], [None, -9, 0, "0.5"]])
+                columns = {"account": account, "region": region, "usage_type": usage_type}
+                for day in days:
+                    amount = random.choice([900 + slope * day] * 40 + dirt)
+                    term = random.choice(["OnDemand", "Reserved"])
+                    lines.append(builders.line(24 * day, amount, pricing_term=term, **columns))
+    return lines

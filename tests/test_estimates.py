@@ -47,6 +47,7 @@ def test_estimated_levels_from_a_day_to_many_years(spark, days):
     lines = lines_of(spark, hourly(hours))
     for row in rows_of(estimates.approx_breakeven_levels(lines, offers, period)):
         assert_within_one_percent_of_rank(row, hours)
+        assert row["level"] == paying_level(hours, row["breakevenpercentage"])
 
 
 def test_few_resources_are_counted_exactly(spark, awkward_dir):

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from baseload import Evaluation, schemas
 from baseload.jobs import billing, prices, recommendations
+from baseload.plans.billing.queries import billing_lines_load
 from baseload.sources.price_csv import PriceFolder
 from baseload.sources.tables import read_table
 from tests.builders import (
@@ -16,6 +18,7 @@ from tests.builders import (
     at,
     bill,
     correction,
+    csv_text,
     frame,
     hourly,
     line,
@@ -52,10 +55,24 @@ def test_the_offer_table_is_gzip_parquet_and_a_rerun_replaces_it(spark, location
     assert "far-too-long-for-it-1" in caplog.text
     assert values(offers, "breakevenpercentage") == [(0.25,)]
     assert values(spark.table("offers_under_test"), "breakevenpercentage") == [(0.25,)]
+    for recursive in (False, True):
+        plain = spark.read.parquet(location, recursiveFileLookup=recursive)
+        assert values(plain, "breakevenpercentage") == [(0.25,)]
     metadata = (pq.read_metadata(file) for file in Path(location).rglob("*.parquet"))
     assert {m.row_group(0).column(0).compression for m in metadata if m.num_rows} == {"GZIP"}
 
 
+def test_a_failed_run_leaves_the_earlier_offer_table(spark, location):
+    rates = price_list(spark, rates_with_breakevens(0.5))
+    prices.create_offers(rates, prefixes(spark), location)
+    failing = rates.repartition(2).selectExpr(
+        "* EXCEPT (sku)", "coalesce(raise_error('unreadable'), sku) AS sku"
+    )
+    with pytest.raises(Exception, match="unreadable"):
+        prices.create_offers(failing, prefixes(spark), location)
+    assert spark.read.parquet(location).count() == 1
+
+
 def test_a_relative_location_is_registered_where_it_lies(spark, location):
     rates = price_list(spark, rates_with_breakevens(0.5))
     prices.create_offers(rates, prefixes(spark), os.path.relpath(location), "relative_offers")
@@ -76,6 +93,23 @@ def test_each_file_is_appended_once(spark, tmp_path, location, stopped_after):
     assert set(early.inputFiles()) < set(table.inputFiles())
 
 
+def test_a_file_without_offers_is_read_only_once(spark, tmp_path, location, monkeypatch):
+    folder, asked = price_folder(spark, tmp_path, [price_file(3, 3, [])]), []
+    read = folder.lines
+    monkeypatch.setattr(folder, "lines", lambda files: asked.append(files.count()) or read(files))
+    for _ in range(2):
+        prices.append_offers(folder, prefixes(spark), location)
+    assert asked == [1, 0]
+
+
+def test_a_download_is_appended_once_and_its_next_edition_again(spark, tmp_path, location):
+    file = tmp_path / "index.csv"
+    for breakeven in (0.5, 0.5, 0.25):
+        file.write_text(csv_text(rates_with_breakevens(breakeven)))
+        table = prices.append_downloads(spark, [str(file)], prefixes(spark), location)
+    assert values(table, "breakevenpercentage") == [(0.25,), (0.5,)]
+
+
 def test_rates_merge_alike_out_of_order_and_after_a_stop(spark, location, stopped_after):
     old = price_file(9, 0, [rate("kept", "1"), rate("gone", "1")])
     new = price_file(1, 5, [rate("kept", "2"), rate("kept", "3"), rate("added", "4")])
@@ -115,6 +149,29 @@ def test_a_bill_with_other_types_is_not_loaded(spark, location):
         billing.load_billing_lines(rows, location)
 
 
+def test_amounts_that_would_have_to_be_rounded_are_not_loaded(spark, tmp_path):
+    rows = bill(spark, [line(0, 1)]).withColumn("line_item_usage_amount", F.lit(0.00004))
+    rows.write.parquet(f"{tmp_path}/billing_lines.parquet")
+    with pytest.raises(schemas.SchemaError, match="line_item_usage_amount is double"):
+        billing_lines_load(spark, str(tmp_path))
+
+
+def test_a_report_on_one_day_opens_one_date_of_a_loaded_bill(spark, location):
+    billing.load_billing_lines(bill(spark, hourly([300] * 72, first_hour=-24)), location)
+    rates = price_list(spark, rates_with_breakevens(0.5))
+    prices.create_offers(rates, prefixes(spark), f"{location}/offers")
+    # The damage is made up for the test: opening one of these files would fail.
+    for file in Path(location).glob("lines/data/*/*/*.parquet"):
+        if file.parent.name != "usage_date=2020-01-01":
+            file.write_bytes(b"no Parquet")
+    report = recommendations.purchase_report(
+        spark, f"{location}/lines", f"{location}/offers", Evaluation(ONE_DAY)
+    )
+    assert values(report, "blocks") == [(3,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_table(spark, f"{location}/lines").collect()
+
+
 def test_an_older_correction_never_undoes_a_newer_one(spark, location, stopped_after):
     moved, withdrawn, untouched = line(0, 1), line(1, 2), line(1000, 3)
     newer = [
@@ -135,7 +192,20 @@ def test_an_older_correction_never_undoes_a_newer_one(spark, location, stopped_a
     stored = merge(older)
 
     assert values(stored.lines(), "line_item_usage_amount", "correction_id") == [(3, None), (10, 3)]
-    assert sum("/data/000001-" in folder for folder in stored.table.folders()) == 1
+
+
+def test_correcting_one_percent_of_the_bill_writes_about_that_much(spark, location):
+    lines = hourly(range(2000))
+    stored = billing.CorrectedBill(spark, location)
+    stored.create(bill(spark, lines))
+    restated = [correction(n, 1, "upsert", row) for n, row in enumerate(lines[::100])]
+    stored.merge(frame(spark, restated, schemas.BILLING_CORRECTIONS))
+
+    written = sum(pq.read_metadata(file).num_rows for file in Path(location).rglob("*.parquet"))
+    assert written == 2000 + 2 * 20, "each corrected line adds its new row and a marker"
+    assert (stored.lines().count(), stored.lines().where("correction_id >= 0").count()) == (
+        2000, 20
+    )
 
 
 def test_no_delivery_is_counted_twice(spark, location, stopped_after):

@@ -59,3 +59,14 @@ def test_a_file_is_published_once_even_after_a_stop(spark, tmp_path, stopped_aft
     folder.publish(files)
 
     assert values(folder.lines(folder.editions()), "file_id", "line_no") == [(-1, 7), (2, 7)]
+
+
+def test_only_the_files_of_the_wanted_editions_are_opened(spark, tmp_path):
+    folder = PriceFolder(spark, str(tmp_path))
+    files = [price_file(number, 0, [rate("a", "1")]) for number in (1, 2)]
+    folder.publish(frame(spark, files, schemas.PRICE_FILES))
+    # The damage is made up for the test: reading this file would fail on its checksum.
+    (damaged,) = tmp_path.glob("csv/*/file_id=1/part-*")
+    damaged.write_bytes(damaged.read_bytes().swapcase())
+
+    assert values(folder.lines(folder.editions().where("file_id = 2")), "file_id") == [(2,)]

@@ -1,5 +1,7 @@
 """Properties that matter on a cluster: pushdown, little shuffling, and hot keys that are split."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from baseload import Evaluation
 from baseload.operators import recommend, series
 from baseload.operators.joins import join_lookup, join_salted
-from baseload.operators.lines import evaluated_lines
+from baseload.operators.lines import evaluated_lines, lines_in
 from baseload.operators.ordering import explode_range, ordered_slices
 from baseload.plans.catalog import all_queries
 from baseload.plans.inputs import Inputs
@@ -20,6 +22,14 @@ def plan_of(frame: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def bill_scans(frame: DataFrame, capsys) -> list[str]:
+    """Run the frame, and describe each scan of the bill that was really made."""
+    frame.collect()
+    tree, *nodes = plan_of(frame, capsys).split("\n\n")
+    made = re.findall(r"Scan parquet +(\(\d+\))", tree.partition("== Initial Plan ==")[0])
+    return [n for n in nodes if n.lstrip().startswith(tuple(made)) and "billing_lines" in n]
+
+
 def largest_task_share(frame: DataFrame) -> float:
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -27,12 +37,14 @@ def largest_task_share(frame: DataFrame) -> float:
 
 def test_the_recommendation_scans_the_bill_once_with_filters_pushed_down(spark, small_dir, capsys):
     data = Inputs(spark, small_dir)
-    lines = evaluated_lines(data["billing_lines"], Evaluation(MONTH, account="42"))
-    plan = plan_of(recommend.recommended_blocks(lines, data.offers(), MONTH), capsys)
+    account = lines_in(data.lines(), MONTH).first().account_id
+    lines = evaluated_lines(data["billing_lines"], Evaluation(MONTH, account=account))
+    blocks = recommend.recommended_blocks(lines, data.offers(), MONTH)
+    plan = plan_of(blocks, capsys)
 
-    (scan,) = (node for node in plan.split("\n\n") if "billing_lines.parquet" in node)
+    (scan,) = bill_scans(blocks, capsys)
     for pushed in (
-        "EqualTo(line_item_usage_account_id,42)",
+        f"EqualTo(line_item_usage_account_id,{account})",
         "EqualTo(product_servicecode,KeyValueDB)",
         "GreaterThanOrEqual(line_item_usage_start_date,2020-01-01T00:00)",
         "LessThan(line_item_usage_start_date,2020-01-31T00:00)",
@@ -42,6 +54,42 @@ def test_the_recommendation_scans_the_bill_once_with_filters_pushed_down(spark,
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "usage_summary",
+        "recommendation_report",
+        "billed_price_recommendation",
+        "recommendation_requests",
+        "recommendation_peak_mode",
+        "recommendation_savings",
+        "recommendation_backtest",
+        "best_offer_plan",
+        "block_value_curve",
+        "forecast_recommendation",
+        "rolling_recommendation",
+        "window_length_sensitivity",
+        "level_confidence_interval",
+        "multi_year_purchase_schedule",
+    ],
+)
+def test_the_bill_is_scanned_once(spark, small_dir, capsys, name):
+    assert len(bill_scans(all_queries()[name](spark, small_dir), capsys)) == 1
+
+
+def test_a_sku_with_half_of_all_series_is_spread_over_the_tasks(cluster_like):
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "40")
+    usage = cluster_like.range(4000).selectExpr(
+        "string(id) AS account_id", "string(if(id % 2 = 0, 0, id % 70)) AS sku"
+    )
+    offers = cluster_like.range(100).selectExpr("string(id div 2) AS sku", "id AS ratecode")
+    paired = recommend.with_offers(usage, offers)
+
+    columns = "account_id", "sku", "ratecode"
+    assert values(paired, *columns) == values(usage.join(offers, "sku", "left"), *columns)
+    assert largest_task_share(paired) < 0.1
+
+
 def test_a_series_is_one_entry_per_day_however_many_lines_it_has(spark):
     lines = spark.range(500_000).selectExpr(
         "'a' AS account_id",

@@ -1,6 +1,6 @@
 """The multi-year schedule: its kernels against brute force, and cases that are clear by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -8,10 +8,12 @@ import pytest
 
 from baseload import schemas
 from baseload.functions.kernels import ON_DEMAND, best_leases, expected_use
-from baseload.operators.schedule import Outlook, multi_year_purchase_schedule
+from baseload.operators.schedule import Outlook, expected_growth, multi_year_purchase_schedule
 from baseload.plans.reservations import queries
 from tests.builders import (
+    MONTH,
     ONE_DAY,
+    START,
     frame,
     hourly,
     lines_of,
@@ -31,14 +33,18 @@ RATES = [
 ]
 
 
-def scheduled(spark, amounts, outlook, held=(), rates=RATES):
-    result = multi_year_purchase_schedule(
+def schedule_of(spark, amounts, outlook, held, rates):
+    return multi_year_purchase_schedule(
         lines_of(spark, hourly(amounts)),
         offers_of(spark, rates),
         frame(spark, held, schemas.RESERVATIONS),
         ONE_DAY,
         outlook,
     )
+
+
+def scheduled(spark, amounts, outlook, held=(), rates=RATES):
+    result = schedule_of(spark, amounts, outlook, held, rates)
     return values(result, "purchase_date", "action", "ratecode", "blocks")
 
 
@@ -76,21 +82,65 @@ def test_expected_use_equals_clipping_every_hour():
 def test_a_certain_load_is_leased_long_and_renewed_however_tall(spark):
     assert scheduled(spark, [100_000] * 24, CERTAIN) == [
         (date(2020, 1, 2), "buy", "long.u", 1000),
-        (date(2023, 1, 2), "renew", "long.u", 1000),
+        (date(2023, 1, 1), "renew", "long.u", 1000),
     ]
 
 
-def test_blocks_are_bought_when_the_held_reservation_ends(spark):
-    held = [reservation(1, 300, -100, 24 * 367)]
+def test_blocks_are_renewed_when_the_held_reservation_ends(spark):
+    held = [reservation(1, 300, -100, 24 + 8760)]
     short_only = RATES[:3]
     outlook = Outlook(years=2, trend_weight=0, growth_spread=0, yearly_survival=1)
     assert scheduled(spark, [500] * 24, outlook, held, short_only) == [
         (date(2020, 1, 2), "buy", "short.u", 2),
-        (date(2021, 1, 2), "buy", "short.u", 3),
-        (date(2021, 1, 2), "renew", "short.u", 2),
+        (date(2021, 1, 1), "renew", "short.u", 5),
     ]
 
 
+@pytest.mark.parametrize(
+    "spans, first_purchase",
+    [
+        ([(1000, -100, 24 * 73)], date(2020, 4, 2)),
+        ([(1000, -100, 24 * 8)], date(2020, 1, 2)),
+        ([(250, 500.5, 3000), (400, 2800, 12_000.25)], date(2020, 1, 2)),
+    ],
+)
+def test_the_saving_equals_a_replay_when_reservations_change_within_quarters(
+    spark, spans, first_purchase
+):
+    day = [1000] * 20 + [700, 1300, 0, 2000]
+    held = [reservation(number, *span) for number, span in enumerate(spans)]
+    purchases = rows_of(schedule_of(spark, day, CERTAIN, held, RATES[:3]))
+
+    hours = np.arange(24 * 365 * 6)
+    before = sum(units * ((start <= hours) & (hours < end)) for units, start, end in spans)
+    after = before.copy()
+    for row in purchases:
+        start, end = ((row[name] - START) // timedelta(hours=1) for name in ("start_at", "end_at"))
+        after[start:end] += 100 * row["blocks"]
+    demand = np.resize(day, len(hours))
+    avoided = (np.minimum(demand, after) - np.minimum(demand, before)).sum()
+
+    assert min(row["purchase_date"] for row in purchases) == first_purchase
+    saving, cost = (
+        sum(row[name] for row in purchases) for name in ("expected_saving", "term_cost")
+    )
+    # The schedule values a part of a day like the whole day, which the replay does not.
+    assert saving == pytest.approx(avoided - cost, abs=2000)
+
+
+def test_only_a_steady_trend_counts_as_growth(spark):
+    period, hours = MONTH.spanning(MONTH.following()), np.arange(1440)
+    noisy = np.random.default_rng(0).normal(1, 0.2, (20, 1440)).clip(0)
+    shapes = [np.exp(0.3 * hours / 8760), np.where(hours < 700, 1, 2), *noisy]
+    rows = [(number, (shape * 1e7).astype(int).tolist()) for number, shape in enumerate(shapes)]
+    usage = spark.createDataFrame(rows, "number int, hours array<long>")
+    grown = usage.withColumn("growth", expected_growth(period, Outlook(trend_weight=1)))
+    steady, jump, *flat = (growth for _, growth in values(grown, "number", "growth"))
+
+    assert steady == pytest.approx(0.3, abs=1e-3)
+    assert abs(jump) < 0.03 and np.abs(flat).mean() < 0.03
+
+
 def test_a_load_that_may_soon_end_is_leased_short_and_its_peaks_not_at_all(spark):
     rates = [*RATES[:3], *reserved_rates("long", "100", "0.5", lease="3yr")]
     doubtful = Outlook(trend_weight=0, growth_spread=0, yearly_survival=0.6)

@@ -11,6 +11,7 @@ import pytest
 
 from baseload import schemas
 from baseload.sources import scratch
+from baseload.sources.revised import RevisedTable
 from baseload.sources.stored import Partitioning, StoredTable
 from baseload.sources.tables import read_table
 from tests.builders import frame
@@ -95,12 +96,33 @@ def test_tables_are_found_by_name_or_location(spark, open_table, notes, tmp_path
         assert values(read_table(spark, source, SCHEMA), "day", "note") == [(MONDAY, "x")]
 
 
-def test_doubles_and_instants_are_read_as_decimals_and_utc(spark, tmp_path):
+def test_instants_are_read_as_utc_and_doubles_as_decimals_on_request(spark, tmp_path):
     moment = datetime(2020, 3, 8, 2, 30)
     file = str(tmp_path / "bill.parquet")
     pq.write_table(pa.table({"Amount": [1.25], "started": [moment.replace(tzinfo=UTC)]}), file)
     needed = schemas.struct(amount=schemas.AMOUNT, started=schemas.TIMESTAMP)
-    assert values(read_table(spark, file, needed), *needed.names) == [(Decimal("1.25"), moment)]
+    table = read_table(spark, file, needed, round_numbers=True)
+    assert values(table, *needed.names) == [(Decimal("1.25"), moment)]
+    with pytest.raises(schemas.SchemaError, match="amount is double"):
+        read_table(spark, file, needed)
+
+
+def test_the_newest_revision_of_each_group_is_read(spark, notes, tmp_path, stopped_after):
+    def revise(days, *rows):
+        table = RevisedTable(spark, str(tmp_path), SCHEMA, ["day"])
+        table.replace_groups(notes(*((day, "") for day in days)), notes(*rows), table.version)
+        return table
+
+    revise([MONDAY, SUNDAY, None], (MONDAY, "kept"), (SUNDAY, "ended"), (None, "a"), (None, "b"))
+    revise([None, NEXT_MONDAY], (None, "c"), (NEXT_MONDAY, "added"))
+    with stopped_after(0):
+        revise([MONDAY], (MONDAY, "lost"))
+    table = revise([None, SUNDAY], (None, "d"), (None, "d"))
+    current = [("added",), ("d",), ("d",), ("kept",)]
+
+    assert values(read_table(spark, str(tmp_path)), "note") == current
+    table.compact(max_changes=1)
+    assert (values(table.stored.read(), "note"), table.progress) == (current, 2)
 
 
 def session_without_spark(master: str, setting: str | None) -> SimpleNamespace:

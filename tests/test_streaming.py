@@ -7,7 +7,7 @@ import pytest
 
 from baseload import Evaluation, ParameterError, schemas
 from baseload.operators.pricing import list_prices
-from baseload.streaming.base import StreamJob, replay, watch
+from baseload.streaming.base import StreamJob, lay_out, replay, watch
 from baseload.streaming.offers import OfferRefreshStream
 from baseload.streaming.purchases import IdleReservationStream, RecommendationStream
 from baseload.streaming.usage import HourlyUsageStream, ResourceSessionStream, TrailingSpendStream
@@ -116,6 +116,21 @@ def test_a_job_does_not_resume_with_other_parameters(spark, location):
         RecommendationStream(spark, location, offers, Evaluation(ONE_DAY.following()))
 
 
+def test_a_job_does_not_resume_with_other_prices_or_reservations(spark, location):
+    def spend_job(price):
+        prices = list_prices(price_list(spark, [rate("od", str(price))]))
+        TrailingSpendStream(spark, f"{location}/spend", prices)
+
+    def alert_job(units):
+        held = frame(spark, [reservation(1, units, 0, 20)], schemas.RESERVATIONS)
+        IdleReservationStream(spark, f"{location}/alerts", held, ONE_DAY)
+
+    for job in (spend_job, alert_job):
+        job(1)
+        with pytest.raises(ParameterError, match="new location"):
+            job(10)
+
+
 def test_late_lines_split_and_withdraw_alerts(spark, location, deliver, stopped_after):
     held = frame(spark, [reservation(1, 100, 0.5, 20)], schemas.RESERVATIONS)
     columns = "alert_start", "alert_hours", "idle_units"
@@ -145,12 +160,10 @@ def test_only_a_newer_file_replaces_a_catalog(spark, location, deliver, stopped_
     assert values(result, "catalog_name", "file_id") == [("kept", 0), ("tied", 7)]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_has_several_batches_and_all_rows(spark, tmp_path, files):
-    table = str(tmp_path / "bill")
-    bill(spark, hourly(range(60))).repartition(files).write.parquet(table)
+def test_a_replay_has_several_batches_and_all_rows(spark, tmp_path):
+    folder = lay_out(bill(spark, hourly(range(60))).coalesce(1), str(tmp_path / "bill"))
     sizes = []
-    writer = replay(spark, table, schemas.BILLING_LINES, str(tmp_path / "split")).writeStream
+    writer = replay(spark, folder, schemas.BILLING_LINES).writeStream
     writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
 
@@ -158,8 +171,28 @@ def test_a_replay_has_several_batches_and_all_rows(spark, tmp_path, files):
 
 
 def test_a_stopped_backfill_resumes(spark, tmp_path, location, stopped_after):
-    table = str(tmp_path / "bill")
-    bill(spark, hourly(range(60))).coalesce(1).write.parquet(table)
+    folder = lay_out(bill(spark, hourly(range(60))).coalesce(1), str(tmp_path / "bill"))
     with stopped_after(2):
-        ResourceSessionStream(spark, location).backfill(table)
-    assert values(ResourceSessionStream(spark, location).backfill(table), "line_count") == [(60,)]
+        ResourceSessionStream(spark, location).backfill(folder)
+    assert values(ResourceSessionStream(spark, location).backfill(folder), "line_count") == [(60,)]
+
+
+def test_a_backfill_takes_the_files_that_arrive_between_its_runs(spark, tmp_path, location):
+    (folder := tmp_path / "bill").mkdir()
+    for files in (2, 4, 6):
+        for hour in (files - 1, files):
+            rows = arrow_table([line(hour, 1)], schemas.BILLING_LINES)
+            pq.write_table(rows, folder / f"{hour}.parquet")
+        sessions = ResourceSessionStream(spark, location).backfill(str(folder))
+        assert values(sessions, "line_count") == [(files,)]
+
+
+def test_a_batch_writes_only_the_output_of_the_series_that_it_touches(spark, location):
+    offers = offers_of(spark, rates_with_breakevens(0.01))
+    job = RecommendationStream(spark, location, offers, Evaluation(ONE_DAY))
+    job.apply(bill(spark, [line(0, 100, account=str(n)) for n in range(300)]), 0)
+    job.apply(bill(spark, [line(0, 100, account=str(n)) for n in range(3)]), 1)
+
+    _, written = job.output.stored.last_change()
+    assert written.where("NOT is_marker").count() == 3
+    assert values(job.result().groupBy("blocks").count(), "*") == [(1, 297), (2, 3)]
