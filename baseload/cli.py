@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baseload import schemas
 from baseload.jobs import billing, prices, recommendations
-from baseload.operators import pricing, recommend
+from baseload.operators import pricing, recommend, true_costs
 from baseload.operators.lines import capacity_lines
 from baseload.parameters import DEFAULT_BLOCK_SIZE, Capacity, Evaluation, ParameterError, Period
 from baseload.plans.catalog import all_queries
 from baseload.session import build_session
 from baseload.sources.price_csv import PriceFolder, read_lines
 from baseload.sources.regions import public_region_prefixes
-from baseload.sources.stored import store
+from baseload.sources.stored import DEFAULT_BUCKETS, store
 from baseload.sources.tables import read_table
 from baseload.streaming.base import StreamJob, watch
 from baseload.streaming.offers import OfferRefreshStream
@@ -39,9 +39,11 @@ OPTIONS = {
     "account": {"help": "evaluate only this account"},
     "billing": {"metavar": "TABLE", "help": "the billing lines"},
     "block-size": {"type": int, "default": DEFAULT_BLOCK_SIZE, "help": "units per block"},
+    "buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "folders for the usage kept"},
     "corrections": {"metavar": "TABLE", "help": "corrections to the bill"},
     "csv": {"action": "store_true", "help": "--prices is a CSV file, or a folder of them"},
     "data-dir": {"help": "a folder with one <name>.parquet per input table"},
+    "downloads": {"nargs": "+", "metavar": "PATH", "help": "CSV price files, or folders of them"},
     "end": {"metavar": "yyyy-MM-dd", "help": "the day after the last evaluated one"},
     "files": {"metavar": "TABLE", "help": "price files with their catalog, time and text"},
     "files-per-batch": {"type": int, "help": "the most files that one batch takes"},
@@ -50,17 +52,24 @@ OPTIONS = {
     "name": {"help": "one of the names that the list command prints"},
     "offers": {"metavar": "TABLE", "help": "the offer table"},
     "output": {"metavar": "LOCATION", "help": "where the results are stored"},
+    "peak-mode": {"action": "store_true", "help": "size for the peak, in whole units"},
     "prefixes": {"metavar": "TABLE", "help": "the region lookup; by default the built-in one"},
     "price-folder": {"metavar": "LOCATION", "help": "the folder that publish-prices fills"},
     "prices": {"metavar": "TABLE", "help": "the raw price list"},
     "requests": {"metavar": "TABLE", "help": "stored requests for a recommendation"},
     "reservations": {"metavar": "TABLE", "help": "the reservations bought so far"},
+    "round-numbers": {"action": "store_true", "help": "accept amounts that must be rounded"},
     "service": {"default": Capacity.service, "help": "the service code whose capacity is planned"},
     "source": {"metavar": "LOCATION", "help": "the folder in which Parquet files arrive"},
     "start": {"metavar": "yyyy-MM-dd", "help": "the first evaluated day"},
     "table": {"help": "also register the result in the catalog under this name"},
     "text-order": {"action": "store_true", "help": "pick the greatest of several prices as text"},
     "until": {"type": datetime.fromisoformat, "help": "the last delivery time to take, in UTC"},
+    "usage-types": {
+        "metavar": "NAME|NAME",
+        "default": "|".join(Capacity.usage_types),
+        "help": "the usage types that are capacity, each found at the start of a word",
+    },
 }
 
 COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
@@ -70,7 +79,9 @@ def command(required: str, optional: str = "") -> Callable[[Command], Command]:
     """Register a function as a command with the named `OPTIONS`; its docstring is the help."""
 
     def register(run: Command) -> Command:
-        COMMANDS[run.__name__.replace("_", "-")] = (run, required.split(), optional.split())
+        # Whatever takes a service takes its usage types too.
+        options = optional.replace("service", "service usage-types")
+        COMMANDS[run.__name__.replace("_", "-")] = (run, required.split(), options.split())
         return run
 
     return register
@@ -80,18 +91,27 @@ def command(required: str, optional: str = "") -> Callable[[Command], Command]:
 def offers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn a raw price list into the offer table."""
     if args.csv:
-        rates = prices.load_price_lines(read_lines(spark, [args.prices]), args.output)
+        rates = prices.load_price_lines(read_lines(spark, [args.prices]), f"{args.output}/_source")
     else:
         rates = read_table(spark, args.prices, schemas.PRICE_LIST)
     prefixes = _prefixes(spark, args)
     return prices.create_offers(rates, prefixes, args.output, args.table, args.text_order)
 
 
-@command("billing offers start end", "account block-size service hour-map output")
+@command(
+    "billing offers start end",
+    "account block-size service downloads prefixes peak-mode round-numbers hour-map output",
+)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report the blocks to buy for each account, region, usage type and offer."""
+    """Report the blocks to buy per series and offer, after appending any downloaded offers."""
     evaluation = _evaluation(args)
-    rows = recommendations.purchase_report(spark, args.billing, args.offers, evaluation)
+    if args.downloads:
+        if "/" not in args.offers:
+            raise ParameterError("downloads are appended to a location, not to a catalog table")
+        prices.append_downloads(spark, args.downloads, _prefixes(spark, args), args.offers)
+    rows = recommendations.purchase_report(
+        spark, args.billing, args.offers, evaluation, args.peak_mode, args.round_numbers
+    )
     if args.hour_map:
         rows = recommend.keyed_by_hour(rows, evaluation.period)
     return store(rows, args.output) if args.output else rows
@@ -103,7 +123,7 @@ def answer_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     bill = read_table(spark, args.billing, schemas.BILLED_USAGE)
     answers = recommendations.answer_stored_requests(
         read_table(spark, args.requests, schemas.EVALUATIONS),
-        capacity_lines(bill, Capacity(args.service)),
+        capacity_lines(bill, _capacity(args)),
         read_table(spark, args.offers, schemas.OFFERS),
         quarantine_location=f"{args.output}/rejected",
     )
@@ -125,6 +145,12 @@ def append_offers(spark: SparkSession, args: Namespace) -> DataFrame:
     return prices.append_offers(folder, _prefixes(spark, args), args.output)
 
 
+@command("downloads output", "prefixes")
+def append_downloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the offers of downloaded CSV price files, each once."""
+    return prices.append_downloads(spark, args.downloads, _prefixes(spark, args), args.output)
+
+
 @command("files output")
 def upsert_rates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge price files into the table of current rates."""
@@ -139,10 +165,10 @@ def end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@command("billing output", "service")
+@command("billing output", "service round-numbers")
 def load_bill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate billing lines and store them by usage date."""
-    bill = read_table(spark, args.billing, schemas.BILLING_LINES)
+    bill = read_table(spark, args.billing, schemas.BILLING_LINES, round_numbers=args.round_numbers)
     return billing.load_billing_lines(bill, args.output, args.service)
 
 
@@ -155,23 +181,33 @@ def correct_bill(spark: SparkSession, args: Namespace) -> DataFrame:
     return bill.lines()
 
 
+@command("billing reservations start end output", "service")
+def restate_bill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the capacity bill with reservation fees charged to the resources that used them."""
+    period = Period.parse(args.start, args.end)
+    bill = read_table(spark, args.billing, schemas.BILLING_LINES, period)
+    demand = capacity_lines(bill, _capacity(args).with_reserved())
+    held = read_table(spark, args.reservations, schemas.RESERVATIONS)
+    return store(true_costs.amortized_resource_cost(demand, held, period), args.output)
+
+
 @command("billing until output", "service")
 def take_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the lines delivered since the last run to the stored hourly usage."""
     bill = read_table(spark, args.billing, schemas.BILLING_LINES)
-    return billing.take_deliveries(bill, args.output, args.until, Capacity(args.service))
+    return billing.take_deliveries(bill, args.output, args.until, _capacity(args))
 
 
 @command("source output", "service files-per-batch interval")
 def stream_usage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the hourly usage current from arriving billing files."""
-    return _follow(HourlyUsageStream(spark, args.output, capacity=Capacity(args.service)), args)
+    return _follow(HourlyUsageStream(spark, args.output, capacity=_capacity(args)), args)
 
 
 @command("source output", "service files-per-batch interval")
 def stream_sessions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the sessions of each resource current from arriving billing files."""
-    demand = Capacity(args.service).with_reserved()
+    demand = _capacity(args).with_reserved()
     return _follow(ResourceSessionStream(spark, args.output, capacity=demand), args)
 
 
@@ -179,17 +215,20 @@ def stream_sessions(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream_spend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep each account's spend over a sliding week current from arriving billing files."""
     by_sku = pricing.list_prices(read_table(spark, args.prices, schemas.PRICE_LIST))
-    return _follow(TrailingSpendStream(spark, args.output, by_sku, Capacity(args.service)), args)
+    return _follow(TrailingSpendStream(spark, args.output, by_sku, _capacity(args)), args)
 
 
-@command("source offers start end output", "account block-size service files-per-batch interval")
+@command(
+    "source offers start end output", "account block-size service buckets files-per-batch interval"
+)
 def stream_recommendations(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the recommended blocks current from arriving billing files."""
     offered = read_table(spark, args.offers, schemas.OFFERS)
-    return _follow(RecommendationStream(spark, args.output, offered, _evaluation(args)), args)
+    job = RecommendationStream(spark, args.output, offered, _evaluation(args), args.buckets)
+    return _follow(job, args)
 
 
-@command("source reservations start end output", "service files-per-batch interval")
+@command("source reservations start end output", "service buckets files-per-batch interval")
 def stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep alerts on idle reservations current from arriving billing files."""
     job = IdleReservationStream(
@@ -197,7 +236,8 @@ def stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
         args.output,
         read_table(spark, args.reservations, schemas.RESERVATIONS),
         Period.parse(args.start, args.end),
-        capacity=Capacity(args.service).with_reserved(),
+        capacity=_capacity(args).with_reserved(),
+        buckets=args.buckets,
     )
     return _follow(job, args)
 
@@ -249,9 +289,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _capacity(args: Namespace) -> Capacity:
+    return Capacity(args.service, tuple(args.usage_types.split("|")))
+
+
 def _evaluation(args: Namespace) -> Evaluation:
     period = Period.parse(args.start, args.end)
-    return Evaluation(period, args.block_size, args.account, Capacity(args.service))
+    return Evaluation(period, args.block_size, args.account, _capacity(args))
 
 
 def _prefixes(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baseload.operators import estimates, forecast, load_shapes, retirement, trends
-from baseload.parameters import ALL_CAPACITY
+from baseload.operators import estimates, forecast, lifetimes, load_shapes, retirement, trends
+from baseload.operators.lines import capacity_lines
+from baseload.parameters import ALL_CAPACITY, Period
 from baseload.plans.inputs import EVALUATED, OBSERVED, Inputs
 
+ARCHIVED = Period(date(2018, 7, 2), date(2019, 12, 30))
 RISK_ASSESSED_ON = date(2020, 2, 10)
 
 
@@ -53,3 +55,10 @@ def resource_retirement_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each active resource stops using capacity within two weeks."""
     demand = Inputs(spark, data_dir).lines(ALL_CAPACITY)
     return retirement.resource_retirement_risk(demand, RISK_ASSESSED_ON)
+
+
+def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth and survival of each series over six years, fitted to the archived bill."""
+    data = Inputs(spark, data_dir)
+    history = capacity_lines(data["billing_history"], ALL_CAPACITY)
+    return lifetimes.demand_outlook(history, ARCHIVED, data.lines(ALL_CAPACITY), EVALUATED)

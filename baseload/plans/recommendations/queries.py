@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from baseload.functions.dates import moment
 from baseload.jobs import recommendations as jobs
-from baseload.jobs.prices import create_offers
+from baseload.jobs.prices import append_downloads, create_offers
 from baseload.operators import recommend
-from baseload.plans.inputs import EVALUATED, STANDARD_EVALUATION, Inputs
+from baseload.operators.editions import only_newest
+from baseload.plans.inputs import EVALUATED, STANDARD_EVALUATION, Inputs, cutoffs
+from baseload.sources.price_csv import write_plain_files
 from baseload.sources.scratch import new_location
 from baseload.sources.stored import store
 
@@ -57,6 +61,18 @@ def recommendation_peak_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommendation_peak_mode(data.lines(), data.offers(), EVALUATED)
 
 
+def shipped_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full report sized for the whole-number peak, from downloaded price files in two runs."""
+    data, location = Inputs(spark, data_dir), new_location(spark, "peak-report")
+    newest, offers = only_newest(data["price_files"]), f"{location}/offers"
+    is_early = F.col("published_at") <= moment(cutoffs(newest, "published_at", runs=2)[0])
+    for run, files in enumerate([newest.where(is_early), newest.where(~is_early)]):
+        write_plain_files(files, f"{location}/downloads/{run}")
+        append_downloads(spark, [f"{location}/downloads/{run}"], data["region_prefixes"], offers)
+    bill = data.path("billing_lines")
+    return jobs.purchase_report(spark, bill, offers, STANDARD_EVALUATION, peak_mode=True)
+
+
 def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored recommendations that the corrections to the bill change."""
     data = Inputs(spark, data_dir)

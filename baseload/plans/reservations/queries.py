@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baseload.operators import reservations, schedule
+from baseload.operators import pricing, reservations, schedule, true_costs
 from baseload.parameters import ALL_CAPACITY
 from baseload.plans.inputs import EVALUATED, OBSERVED, Inputs
+from baseload.sources.scratch import new_location
+from baseload.sources.stored import store
 
 
 def reservation_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,21 @@ def reservation_amortization(spark: SparkSession, data_dir: str) -> DataFrame:
     return reservations.reservation_amortization(Inputs(spark, data_dir)["reservations"])
 
 
+def amortized_resource_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored capacity bill with reservation fees charged to the resources that used them."""
+    data = Inputs(spark, data_dir)
+    demand, held = data.lines(ALL_CAPACITY), data["reservations"]
+    restated = true_costs.amortized_resource_cost(demand, held, OBSERVED)
+    return store(restated, new_location(spark, "restated-bill"))
+
+
+def reservation_realized_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each reservation paid off: the on-demand cost that it avoided, against its fees."""
+    data = Inputs(spark, data_dir)
+    demand, prices = data.lines(ALL_CAPACITY), pricing.list_prices(data["price_list"])
+    return true_costs.reservation_realized_savings(demand, data["reservations"], prices, OBSERVED)
+
+
 def reservation_free_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest 30 days without reservations, the best period to evaluate."""
     data = Inputs(spark, data_dir)
