@@ -1,4 +1,4 @@
-"""A binary classification tree (CART: Gini splits, cost-complexity pruning) for small tables of numbers."""
+"""A binary classification tree for small tables: Gini splits and cost-complexity pruning."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ class Tree:
 def fit_tree(
     rows: np.ndarray, labels: np.ndarray, depth: int = MAX_DEPTH, leaf_cost: float = LEAF_COST
 ) -> Tree:
-    """Grow a tree greedily, and keep a leaf only if it puts a share of `leaf_cost` of the rows right.
+    """Grow a tree greedily; a leaf stays only if it puts a share `leaf_cost` of the rows right.
 
     Of equal splits the first is taken, and a tied leaf says true.
     """

@@ -1,7 +1,7 @@
 """Finding benchmark passages in a corpus with one Aho-Corasick automaton.
 
-Both sides are normalised alike: A-Z in lower case, and everything in ASCII but letters and digits as
-one space. The automaton holds every window of consecutive words of the benchmark's questions and
+Both sides are normalised alike: A-Z in lower case, and everything in ASCII but letters and digits
+as one space. The automaton holds every window of consecutive words of the benchmark's questions and
 answers. Each text is scanned once, and matches are mapped back to places in the original.
 """
 
@@ -68,9 +68,9 @@ def find_contamination(
     scan each, with the same result.
 
     Null and empty texts have no words on either side, and texts of any length are scanned whole. An
-    item without an id hits but is not listed, and repeated items count once. Each document row gives
-    one row, and either table may be empty. Other columns pass through, nulls included, unless they
-    have the name of a result column.
+    item without an id hits but is not listed, and repeated items count once. Each document row
+    gives one row, and either table may be empty. Other columns pass through, nulls included, unless
+    they have the name of a result column.
     """
     if window_words < 1:
         raise ParameterError("a window needs at least one word")
@@ -80,7 +80,8 @@ def find_contamination(
     scan_no = F.pmod(F.xxhash64("window", "item_id"), F.lit(scans))
     found = _scanned(documents, windows.where(scan_no == 0), ["text"])
     for scan in range(1, scans):
-        found = _scanned(measured(found), windows.where(scan_no == scan), ["text", "item_ids", "hits"])
+        carried = ["text", "item_ids", "hits"]
+        found = _scanned(measured(found), windows.where(scan_no == scan), carried)
     return found
 
 

@@ -58,7 +58,11 @@ _DETECTORS: list[tuple[str, re.Pattern, Callable[[str], object]]] = [
             r"""["']? ?[:=] ?["']?([\w+/-]{8,}+(?:\.[\w+/-]++)*+)""",
             re.compile(r"\d|.[A-Z]|^[a-f]{16}").search,
         ),
-        ("secret", r"(?a)\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-|Bearer )([\w-]{16,})", re.compile(r"\d").search),
+        (
+            "secret",
+            r"(?a)\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-|Bearer )([\w-]{16,})",
+            re.compile(r"\d").search,
+        ),
         (
             "iban",
             r"(?a)\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b",
@@ -75,7 +79,8 @@ _DETECTORS: list[tuple[str, re.Pattern, Callable[[str], object]]] = [
         ),
         (
             "card",
-            r"(?a)(?<![\w+])(?<!\d\.)(\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5}))\b",
+            r"(?a)(?<![\w+])(?<!\d\.)"
+            r"(\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5}))\b",
             _is_card,
         ),
         ("phone", r"(?a)(?<![\w+])(\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14})\b", bool),

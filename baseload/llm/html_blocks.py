@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A class such as "has-sidebar" says what an element has, not what it is.
+_TRAIT = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 _ENDED_BY = {
     **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
@@ -136,7 +138,9 @@ class Page:
         around = self._open[parent.block_depth]
         words = frozenset() if tag in ("html", "body", "main") else words
         marks = words & FURNITURE_WORDS | {tag} & FURNITURE
-        is_furniture = bool(marks - {"header"} if parent.in_article or words & ARTICLE_WORDS else marks)
+        if parent.in_article or words & ARTICLE_WORDS:
+            marks -= {"header"}
+        is_furniture = bool(marks)
         is_article = not is_furniture and (tag == "article" or bool(words & ARTICLE_WORDS))
         element = Element(
             tag,
@@ -199,7 +203,7 @@ def _hints(source: str) -> tuple[frozenset[str], bool]:
     """The words by which a tag's attributes name the element, and whether they hide it."""
     found = _attributes(source)
     names = " ".join(found.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))
+    words = frozenset(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _TRAIT.sub("", names))))
     return words, "hidden" in found or bool(_NOT_DISPLAYED.search(found.get("style", "")))
 
 

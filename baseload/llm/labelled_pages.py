@@ -55,7 +55,7 @@ class _Author:
             self._advert(),
         )
         below = self._some(self._related(), self._comments(), self._form(), self._advert())
-        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(6, 40)}.</p>"
+        about = f"<h3>{self._words(1, 3)}</h3>{self._aside_text(6)}"
         columns = [
             self._wrapped(self._article() + below),
             self._some(self._part("sidebar", about + self._links(1, 6))),
@@ -97,16 +97,18 @@ class _Author:
             items = "".join(self._content(kind, self._words(1, 12)) for _ in range(3))
             return f"<ul>{items}</ul>" if kind == "li" else f"<table><tr>{items}</tr></table>"
         heading = self._content(kind, self._words(1, 8 if kind == "h2" else 40))
-        section = self._random.choice(["{}", "{}", "<section>{}</section>"])
-        return section.format(heading + self._paragraph(prose))
+        return self._wrapped(heading + self._paragraph(prose))
 
     def _comments(self) -> str:
         each = (
-            f"<div><div>{self._link(1, 2)} {self._words(1, 4)}</div><p>{self._words(3, 60)}.</p></div>"
+            f"<div><div>{self._link(1, 2)} {self._words(1, 4)}</div>{self._aside_text(3)}</div>"
             for _ in range(self._random.randint(1, 5))
         )
         return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{''.join(each)}")
 
+    def _aside_text(self, least: int) -> str:
+        return f"<p>{self._words(least, self._random.choice([20, 20, 50, 150]))}.</p>"
+
     def _related(self) -> str:
         return self._part("related", f"<h3>{self._words(1, 3)}</h3>{self._links(3, 10)}")
 

@@ -3,9 +3,9 @@
     P(language | page) ~ P(text | language) * P(declared | language) * P(language | host)
 
 The text's likelihood comes from byte n-grams. The other two are learned from the pages themselves,
-by grouped sums of their text posteriors. A host's prior is smoothed towards that of its domain, that
-towards the prior of its address suffix, and that towards the whole crawl and the suffix's country.
-Each level leaves out the one below it, so no page is evidence for itself.
+by grouped sums of their text posteriors. A host's prior is smoothed towards that of its domain,
+that towards the prior of its address suffix, and that towards the whole crawl and the suffix's
+country. Each level leaves out the one below it, so no page is evidence for itself.
 """
 
 from __future__ import annotations
@@ -79,14 +79,15 @@ def train_text_model(
     language or text add nothing; without any language, the model knows only "und".
     """
     labelled = documents.where("lang IS NOT NULL AND lang != ''")
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ParameterError(f"the labels name more than {MAX_LANGUAGES} languages")
     sizes = sizes or {UNDETERMINED: 1}
     number = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     draw = F.pmod(F.xxhash64("doc_id"), F.get(F.lit(list(sizes.values())), number))
     sample = labelled.where(draw < documents_per_language).select(number.alias("number"), "text")
-    found = map_batches(sample, _count_grams, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    partial_counts = map_batches(sample, _count_grams, "cell long, n long")
+    found = partial_counts.groupBy("cell").sum("n").toArrow()
     counts = np.full((len(sizes), 1 << _GRAM_BITS), 0.1)
     counts.ravel()[found[0].to_numpy()] += found[1].to_numpy()
     shares = counts / counts.sum(axis=1, keepdims=True)
@@ -98,14 +99,14 @@ def identify_languages(
 ) -> DataFrame:
     """Per page: `page_id`, `url`, `lang`, its posterior `confidence`, `text_lang`, `declared_lang`.
 
-    A prior has the weight of `prior_pages` pages against the level below it. Pages of any length are
-    read whole, once; only their scores are shuffled, and sums are combined map-side, so a large host
-    does no harm.
+    A prior has the weight of `prior_pages` pages against the level below it. Pages of any length
+    are read whole, once; only their scores are shuffled, and sums are combined map-side, so a large
+    host does no harm.
 
-    Missing evidence is left out: a page without text is judged by markup and address, and one without
-    an address by the whole crawl. With none of the three it is "und", with confidence 0. A tie goes
-    to the first language by name. Each row gives one row and counts, repeated or not. Other columns
-    are ignored, and an empty table gives an empty result.
+    Missing evidence is left out: a page without text is judged by markup and address, and one
+    without an address by the whole crawl. With none of the three it is "und", with confidence 0. A
+    tie goes to the first language by name. Each row gives one row and counts, repeated or not.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     n_languages = len(model.languages)
     scored = measured(_scored(pages, model))
@@ -121,6 +122,7 @@ def identify_languages(
     by_markup = F.lit(_declared_likelihoods(by_declared, prior_pages).tolist())[F.col("declared")]
     prior = F.zip_with(F.coalesce(by_host, F.lit(overall.tolist())), by_markup, lambda a, b: a * b)
     joint = F.zip_with(prior, "log_likelihoods", lambda p, text: p * F.exp(text))
+    posterior = F.array_max("joint") / _total("joint")
     known = F.col("has_text") | (F.col("declared") > 0) | F.col("host").isNotNull()
     return (
         join_lookup(scored, hosts, "host")
@@ -129,7 +131,7 @@ def identify_languages(
             "page_id",
             "url",
             F.when(known, _best(model, "joint")).otherwise(UNDETERMINED).alias("lang"),
-            F.when(known, F.array_max("joint") / _total("joint")).otherwise(0.0).alias("confidence"),
+            F.when(known, posterior).otherwise(0.0).alias("confidence"),
             F.when(F.col("has_text"), _best(model, "log_likelihoods")).alias("text_lang"),
             "declared_lang",
         )
@@ -213,7 +215,7 @@ def _best(model: TextModel, scores: str) -> Column:
 
 
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each n, the hash of the n-gram that ends at each byte of the words; and the texts' bounds."""
+    """For each n, the hashes of the n-grams that end at each byte; and the texts' bounds."""
     words = Texts.of(column).lowered().words(_LETTERS)
     spaced = words.spaced()
     bounds = spaced.offsets[words.firsts]

@@ -1,7 +1,7 @@
 """The main text of web pages: flat text blocks, classified by a decision tree.
 
-A block is described by its own and its neighbours' word counts and link densities, and by a few facts
-on where it stands in the page.
+A block is described by its own and its neighbours' word counts and link densities, and by a few
+facts on where it stands in the page.
 """
 
 from __future__ import annotations
@@ -48,14 +48,15 @@ _MARKED_SHARE = 1 / 3
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
-    """Exchange `html` for `text`: the article's blocks in page order, one a line, without a shuffle.
+    """Exchange `html` for `text`: the article's blocks in page order, one a line; no shuffle.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments and all that is not shown are
-    left out. Character references are decoded, and white space within a block becomes one space.
+    Menus, headers, footers, sidebars, notices, adverts, forms, comments and all that is not shown
+    are left out. Character references are decoded, and white space within a block becomes one
+    space.
 
-    A null or empty page, or one without an article, gives an empty text. Pages of any length are read
-    whole, and broken markup never fails. Each row gives one row, repeated or not, and an empty table
-    an empty result. Other columns pass through, nulls included, unless they are named `text`.
+    A null or empty page, or one without an article, gives an empty text. Pages of any length are
+    read whole, and broken markup never fails. Each row gives one row, repeated or not, and an empty
+    table an empty result. Other columns pass through, nulls included, unless they are named `text`.
     """
     tree = tree or default_block_tree()
 
@@ -100,14 +101,15 @@ def block_features(page: Page) -> np.ndarray:
     is_marked = body.is_article or body.tag == "main" or any(furniture)
     body_is_page = body.last - body.first == len(page.blocks) and not is_marked
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
-    # A headline that is a link is mostly the site's name.
-    titles = (n for n, b in enumerate(page.blocks) if b.tag == "h1" and not b.link_density)
-    title = next(titles, 0)
+    # A headline that is a link, or part of the furniture, is mostly the site's name.
+    headlines = (n for n, b in enumerate(page.blocks) if b.tag == "h1" and not b.link_density)
+    titles = {n for n in headlines if not furniture[n]}
+    title = min(titles, default=0)
     links = running_total([block.link_density > 0.5 for block in page.blocks]).tolist()
     return np.array(
         [
             (*sizes[n + 1], *sizes[n], *sizes[n + 2])
-            + (block.tag == "h1", block.tag in HEADINGS, block.tag == "p", block.tag in PROSE)
+            + (n in titles, block.tag in HEADINGS, block.tag == "p", block.tag in PROSE)
             + (furniture[n], body.first <= n < body.last and not furniture[n], body_is_page)
             + (n < title, links[n] - links[title])
             for n, block in enumerate(page.blocks)
@@ -116,7 +118,7 @@ def block_features(page: Page) -> np.ndarray:
 
 
 def _in_furniture(page: Page) -> list[bool]:
-    """Which blocks the markup sets apart. A mark on a wrapper of the whole article does not count."""
+    """Which blocks the markup sets apart; a mark on a wrapper of the article does not count."""
     inside = [block.inline_furniture for block in page.blocks]
     words = running_total([block.words for block in page.blocks]).tolist()
     titles = running_total([block.tag == "h1" for block in page.blocks]).tolist()
@@ -153,9 +155,12 @@ def _body(page: Page, furniture: list[bool]) -> Element:
         for block, words in zip(page.blocks, free, strict=True):
             scores[block.container] += words
         # A parent gets half of its best child, or of all children if no title can vouch for it.
+        # The page as a whole gets nothing if it has links that no markup sets apart.
         combine = max if titles[-1] else add
+        has_menu = any(not (words or apart) for words, apart in zip(free, furniture, strict=True))
         for element in reversed(page.elements):
-            scores[element] += inner[element] / 2
+            if not has_menu or element.last - element.first < len(page.blocks):
+                scores[element] += inner[element] / 2
             inner[element.container] = combine(inner[element.container], scores[element])
     return max(scores, key=lambda element: weighted(element, scores[element]))
 

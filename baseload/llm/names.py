@@ -11,9 +11,9 @@ GIVEN_NAMES = {
     ("LATIN", FEMININE): """Alice Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily
         Emma Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Maria María Marie
         Mary Monika Olivia Patricia Petra Sabine Sarah Sofia Sophie Susan Ursula""",
-    ("LATIN", MASCULINE): """Andreas Andrew Antonio Carlos Charles Daniel David Diego François George
-        Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel
-        Nicolas Pablo Paul Peter Philippe Pierre Richard Robert Stefan Thomas William""",
+    ("LATIN", MASCULINE): """Andreas Andrew Antonio Carlos Charles Daniel David Diego François
+        George Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael
+        Miguel Nicolas Pablo Paul Peter Philippe Pierre Richard Robert Stefan Thomas William""",
     ("CYRILLIC", FEMININE): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
     ("CYRILLIC", MASCULINE): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей",
     ("GREEK", FEMININE): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",

@@ -19,7 +19,7 @@ _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class OpenWindows:
-    """The windows that still have room, in a segment tree whose leaves are the remaining capacities.
+    """The windows that still have room, in a segment tree indexed by remaining capacity.
 
     A node tells whether any leaf below it has a window, so that the tightest fit is found in
     log2(capacity) steps, however many windows are open.
@@ -110,7 +110,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
-    """Best-fit decreasing in each group. Spark sorts, and the pieces stream past the open windows."""
+    """Best-fit decreasing in each group. Spark sorts, and the pieces stream past the windows."""
 
     def place(batches: Batches) -> Iterator[list]:
         current, windows = None, None
@@ -136,7 +136,7 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to the capacity, `n_tokens`, `doc_ids` and `offsets`."""
+    """Per sequence: its `ids` padded to the capacity, `n_tokens`, `doc_ids` and `offsets`."""
     padding = F.lit(np.full(capacity, pad_id, token_ids.ID_TYPE).tobytes())
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     size = capacity * token_ids.ID_TYPE.itemsize

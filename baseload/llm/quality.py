@@ -108,8 +108,8 @@ def assess_quality(
     - `base_failed`: fewer than `min_words`, or over `max_repeat_percent` of them repeated.
     - `kept`: not failed, and a content share of at least `min_content_share`.
 
-    A null or empty text counts 0 throughout and is not kept; a text of any length counts whole. Each
-    row gives one row, repeated or not, and an empty table an empty result. Other columns pass
+    A null or empty text counts 0 throughout and is not kept; a text of any length counts whole.
+    Each row gives one row, repeated or not, and an empty table an empty result. Other columns pass
     through, nulls included, unless they have the name of a result column.
     """
     fields = f"{_COUNTS}, line_is_content array<boolean>, content_share double"
@@ -123,7 +123,8 @@ def assess_quality(
 
 def drop_low_quality(documents: DataFrame, model: ChainModel, **limits) -> DataFrame:
     """The documents, unchanged, that `assess_quality` keeps."""
-    return on_text_alone(documents, lambda rows: assess_quality(rows, model, **limits).where("kept"))
+    assess = partial(assess_quality, model=model, **limits)
+    return on_text_alone(documents, lambda rows: assess(rows).where("kept"))
 
 
 def _labelled(model: ChainModel, column: pa.Array) -> tuple:

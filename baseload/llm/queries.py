@@ -92,14 +92,14 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_layout(_texts(spark, sf_dir))
+    return training_pieces(_texts(spark, sf_dir)).drop("ids")
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """The packed pieces of the given documents, with a checksum in place of their ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The packed pieces of the given documents, with their ids and a checksum of these."""
     placed = pack_documents(documents, tokenizer_file(TRAINING_TOKENIZER), SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    piece = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return placed.select(*piece, "sequence_id", "offset", "ids")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

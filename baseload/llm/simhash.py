@@ -4,8 +4,8 @@ A tile holds distinct fingerprints with the same number of one bits. Two tiles a
 by exclusive-or and bit count, unless their numbers of ones differ by more than the radius: then no
 fingerprints in them can be near, and the pair of tiles is never formed.
 
-That alone saves about half of a quadratic number of comparisons. So the fingerprints are first dealt
-onto sheets, once for each of `radius + 1` bit ranges, and each sheet is tiled by itself. Near
+That alone saves about half of a quadratic number of comparisons. So the fingerprints are first
+dealt onto sheets, once for each of `radius + 1` bit ranges, and each sheet is tiled by itself. Near
 fingerprints agree in at least one range and so meet on a sheet: no link is lost.
 """
 

@@ -1,8 +1,9 @@
-"""Simple-8b: each 64-bit word holds a 4-bit selector and as many equally wide ids as fit in 60 bits.
+"""Simple-8b: a 64-bit word holds a 4-bit selector and as many equally wide ids as fit beside it.
 
 Ids are coded in blocks that share no word. The blocks' offsets let a reader start at any block, and
 let the writer choose the selectors of all blocks side by side. An id of more than `escape_bits`
-would widen its neighbours, so it escapes: its lane holds 0 and a side list holds its place and value.
+would widen its neighbours, so it escapes: its lane holds 0 and a side list holds its place and
+value.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Removing passages that an earlier document has too, with a distributed suffix array.
 
-1. Splitters from a sample cut the order of the suffixes into buckets of a bounded size. They compare
-   leading bytes, then document and position, so even the copies of one passage spread over buckets.
+1. Splitters from a sample cut the order of the suffixes into buckets of a bounded size. They
+   compare leading bytes, then document and position, so even the copies of one passage spread over
+   buckets.
 2. Each bucket is sorted by multikey quicksort. Common prefixes of neighbours show the repeats.
 3. A match can reach into another bucket only through a prefix that it shares with the splitter
    between them. Those few windows are compared across the boundaries.
@@ -46,7 +47,7 @@ class Sizing:
     fan_out: int = 512
     """The most ranges of buckets that one task sends to."""
     buckets_per_pass: int = 512 * 512
-    """The most splitters that are broadcast; a corpus with more is scanned once for each so many."""
+    """The most splitters that are broadcast; the corpus is scanned once for each so many."""
 
     def __post_init__(self) -> None:
         if min(self.bucket_suffixes, self.fan_out - 1, self.buckets_per_pass) < 1:
@@ -203,7 +204,8 @@ def _repeats(layout: SuffixFormat, entries: np.ndarray, limits: np.ndarray) -> t
     first_ids = np.minimum.reduceat(doc_ids, runs[:-1])
 
     # A window is named by its bytes after the anchor, all of which any twin's suffix must share.
-    at_limit = np.maximum(*(common_prefixes(heads["after"], s[: layout.match_bytes]) for s in limits))
+    splitters = limits[:, : layout.match_bytes]
+    at_limit = np.maximum(*(common_prefixes(heads["after"], splitter) for splitter in splitters))
     longest = np.minimum(np.max([shared[:-1], shared[1:], at_limit], axis=0), heads["n_after"])
     shortest = layout.match_bytes - heads["n_before"].astype(np.int64)
     counts = np.maximum(longest - shortest + 1, 0)
@@ -266,5 +268,7 @@ def _cut(column: pa.Array, spans: pa.Array) -> tuple:
     edges = np.r_[0, np.column_stack([starts - row, stops - row]).ravel(), len(texts.data)]
     is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     kept = Texts(texts.data[is_kept], running_total(n_bytes - n_removed))
-    merged = pa.StructArray.from_arrays([starts - bases[row], stops - bases[row]], ["start", "stop"])
+    merged = pa.StructArray.from_arrays(
+        [starts - bases[row], stops - bases[row]], ["start", "stop"]
+    )
     return n_bytes, n_removed, pa.ListArray.from_arrays(bounds, merged), kept.to_arrow()

@@ -72,7 +72,9 @@ class SuffixFormat:
         around = np.hstack([entries["before"], entries["after"]])
         return sliding_window_view(around, self.match_bytes, axis=1)[which, n_after - ANCHOR_BYTES]
 
-    def pack(self, entries: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
+    def pack(self, entries: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[
+        bytes, bytes
+    ]:
         """Entries for the shuffle: their numbers byte plane by byte plane, and their bare text."""
         matrix = self.as_bytes(entries)
         planes = np.diff(matrix[:, self.text_bytes :].T, prepend=np.uint8(0))

@@ -100,7 +100,9 @@ class Surrogates:
             parts += self._moved(part, choices, f"{label}/{start}", attempt)
         return "".join(parts)
 
-    def _moved(self, items: Sequence, choices: Sequence[Sequence], label: str, attempt: int) -> list:
+    def _moved(
+        self, items: Sequence, choices: Sequence[Sequence], label: str, attempt: int
+    ) -> list:
         """The combination that comes `attempt + 1` steps later in a keyed order of all of them."""
         number, size = 0, math.prod(map(len, choices))
         for item, options in zip(items, choices, strict=True):

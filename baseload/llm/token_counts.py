@@ -28,9 +28,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.diff(Texts.of(texts).offsets), _compiled(definition.value).count(strings(texts))
 
-    return derive_columns(
-        documents, counts, "n_bytes long, n_tokens long", keep_sources=False, slice_bytes=SLICE_BYTES
-    )
+    fields = "n_bytes long, n_tokens long"
+    return derive_columns(documents, counts, fields, keep_sources=False, slice_bytes=SLICE_BYTES)
 
 
 @lru_cache(maxsize=1)

@@ -4,8 +4,8 @@ A file is a series of little-endian 64-bit words: the magic word, the lengths of
 the sections. These are the documents' ids, their bounds among the token ids, and the five parts of
 `simple8b.Coded`. Documents without an id come first and have no entry in the first section.
 
-Every attempt of a task writes files under names of its own, and only the files in the manifest count.
-Spark commits the manifest, so a lost executor can neither lose nor double a document.
+Every attempt of a task writes files under names of its own, and only the files in the manifest
+count. Spark commits the manifest, so a lost executor can neither lose nor double a document.
 """
 
 from __future__ import annotations

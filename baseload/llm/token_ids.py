@@ -66,7 +66,7 @@ class WholeTextEncoder:
 
 
 class WordEncoder(WholeTextEncoder):
-    """For plain byte-level BPE: cuts texts where its pattern must split, and remembers the words."""
+    """For plain byte-level BPE: cuts texts where it must split them, and remembers the words."""
 
     def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
         super().__init__(definition)
@@ -116,7 +116,9 @@ class WordEncoder(WholeTextEncoder):
         spelled = [word.decode() for word in words]
         calls = [spelled[n : n + _WORDS_PER_CALL] for n in range(0, len(words), _WORDS_PER_CALL)]
         encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False)
+            self._tokenizer.encode_batch_fast(
+                [call], is_pretokenized=True, add_special_tokens=False
+            )
             for call in calls
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)

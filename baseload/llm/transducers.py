@@ -1,8 +1,8 @@
 """A word-level BPE tokenizer compiled into two deterministic transducers in cascade.
 
-The splitter has six states and marks where the pieces of the tokenizer's pattern begin. Its input is
-cut into chunks, each chunk is reduced to a map from entry state to exit state, and a parallel prefix
-scan composes the maps, so that all chunks can be read side by side.
+The splitter has six states and marks where the pieces of the tokenizer's pattern begin. Its input
+is cut into chunks, each chunk is reduced to a map from entry state to exit state, and a parallel
+prefix scan composes the maps, so that all chunks can be read side by side.
 
 The merger reads the bytes of a piece, and each of its transitions carries the number of tokens that
 it emits. It is back in its start state after every piece, so equal pieces are read only once.
@@ -193,7 +193,9 @@ class CompiledTokenizer:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merger = Merger([(raw(left), raw(right)) for left, right in pairs], max_transitions)
         # Unicode tables differ between versions, so the tokenizer's own decide on rare characters.
-        steps = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
+        steps = Tokenizer.from_str(
+            json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}})
+        )
         self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
         self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
