@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given, with any extra ones untouched. Nulls,
-empty or very long texts, repeated rows and empty tables are treated as the stage's operator describes.
+tables. All but the last return the columns that they were given, with any extra ones untouched.
+Nulls, empty or very long texts, repeated rows and empty tables are treated as the stage's operator
+describes.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence; an empty text is the end id."""
-    return queries.packing_layout(docs)
+    """Give the token ids, piece by piece, their places in sequences; an empty text is one id."""
+    return queries.training_pieces(docs)
 
 
 STAGES = [
