@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between `a` and `b`: each `node` with its `root`, the least node that it reaches.
 
     Roots themselves get no row. Large-star and small-star steps alternate until only stars are left
-    (Kiveris et al., 2014), which takes a logarithmic number of rounds. Neighbours are never
-    gathered into a list, so a hub is combined map-side and split in the joins. Each round is
+    (Kiveris et al., 2014), which takes a logarithmic number of passes. Neighbours are never
+    gathered into a list, so a hub is combined map-side and split in the joins. Each pass is
     written to the shared folder.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")

@@ -47,6 +47,7 @@ def _is_ipv6(value: str) -> bool:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)"
 # In order of precedence: the kind, a pattern whose first group is the value, and a further test.
 _DETECTORS: list[tuple[str, re.Pattern, Callable[[str], object]]] = [
     (kind, re.compile(pattern), accepts)
@@ -85,6 +86,8 @@ _DETECTORS: list[tuple[str, re.Pattern, Callable[[str], object]]] = [
         ),
         ("phone", r"(?a)(?<![\w+])(\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14})\b", bool),
         ("phone", r"(?a)(?<![\w.-])(0\d([ .])\d\d(?:\2\d\d){3}|0\d{2,4}[ /]\d{6,8})\b", bool),
+        ("house_number", rf"(?a)\b(\d{{1,5}})(?= [A-Z][a-z]++ {_STREET}\b)", bool),
+        ("street_name", rf"(?a)\0 ([A-Z][a-z]++) {_STREET}\b", bool),
     ]
 ]
 _MAY_HOLD_VALUES = re.compile(r"[0-9@:=]")

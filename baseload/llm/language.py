@@ -75,7 +75,7 @@ def train_text_model(
 ) -> TextModel:
     """Count n-grams in the whole `text` of about `documents_per_language` rows for each `lang`.
 
-    The rows are chosen by a hash of `doc_id`, and only the counts reach the driver. Rows without a
+    The rows are chosen by a hash of `doc_id`, and only the counts are collected. Rows without a
     language or text add nothing; without any language, the model knows only "und".
     """
     labelled = documents.where("lang IS NOT NULL AND lang != ''")

@@ -67,7 +67,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
 
 def train_block_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Tree:
-    """Fit the classifier, on the driver, to at most `max_pages` rows of `html` and `main_text`.
+    """Collect and fit the classifier to at most `max_pages` rows of `html` and `main_text`.
 
     A block is content if it is a line of the main text. Rows with a null are left out, the others
     are chosen by hash, and a table without any gives a tree that keeps every block.

@@ -63,7 +63,7 @@ def train_line_model(
     """Fit the line model to documents whose `quality` in `labels` is 1 (good) or 0.
 
     Lines take their document's label. Short runs of them are shuffled into mixed sequences, since
-    the model would otherwise never see a change of label. It is fitted on the driver, to at most
+    the model would otherwise never see a change of label. It is fitted in one place, to at most
     `max_lines` lines of `max_documents` documents, both chosen by hash. Null ids, labels and texts
     are left out, a document with both labels is bad, and without any only the examples count.
     """

@@ -210,8 +210,13 @@ def _repeats(layout: SuffixFormat, entries: np.ndarray, limits: np.ndarray) -> t
     shortest = layout.match_bytes - heads["n_before"].astype(np.int64)
     counts = np.maximum(longest - shortest + 1, 0)
     head, n_after = np.repeat(np.arange(len(heads)), counts), ranges(shortest, counts)
-    windows = layout.windows(heads, head, n_after)
-    repeated = _has_earlier_twin(windows, first_ids[head])
+    repeated = np.zeros(len(head), bool)
+    # Near copies can leave many windows per entry; taking them in turns keeps the memory bounded.
+    turns = len(head) // len(entries) + 1
+    for turn in range(turns):
+        chosen = np.flatnonzero(n_after % turns == turn)
+        windows = layout.windows(heads, head[chosen], n_after[chosen])
+        repeated[chosen] = _has_earlier_twin(windows, first_ids[head[chosen]])
 
     # All windows of an entry cover its anchor, so the repeated ones form a single span.
     before, after = np.zeros((2, len(heads)), np.int64)
@@ -227,11 +232,13 @@ def _repeats(layout: SuffixFormat, entries: np.ndarray, limits: np.ndarray) -> t
     first, last = (np.searchsorted(originals, runs[head[undecided] + n]) for n in (0, 1))
     source, undecided = originals[ranges(first, last - first)], np.repeat(undecided, last - first)
     ends = positions[source] + n_after[undecided]
+    windows = layout.windows(heads, head[undecided], n_after[undecided])
+    contents = Texts(windows.ravel(), np.arange(len(windows) + 1) * layout.match_bytes).to_arrow()
     return (
         np.r_[doc_ids[decided], doc_ids[source]],
         np.r_[starts[decided], ends - layout.match_bytes],
         np.r_[stops[decided], ends],
-        [None] * len(decided) + [window.tobytes() for window in windows[undecided]],
+        pa.concat_arrays([pa.nulls(len(decided), contents.type), contents]),
     )
 
 

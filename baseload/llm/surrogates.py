@@ -70,6 +70,9 @@ class Surrogates:
             octets = value.split(".")
             choices = [_OCTETS[len(octet)] for octet in octets]
             return ".".join(map(str, self._moved(list(map(int, octets)), choices, kind, attempt)))
+        if kind == "house_number":
+            choices = [string.digits[1:] if value[0] != "0" else "0", *[string.digits] * 4]
+            return "".join(self._moved(value, choices[: len(value)], kind, attempt))
         if kind == "card":
             body = value[0] + self._respelled(value[1:-1], CODE_ALPHABETS, kind, attempt)
             return body + str((luhn_residue(value) - luhn_residue(f"{body}0")) % 10)
@@ -81,7 +84,7 @@ class Surrogates:
     def _name(self, entity: Entity, value: str, attempt: int) -> str:
         """A listed given name moves along its list. When a list runs out, names are hyphenated."""
         script = names.script_of(value)
-        if entity.kind == "family_name":
+        if entity.kind != "given_name":
             pool = [name.lower() for name in names.family_names(script, entity.gender)]
         else:
             genders = [entity.gender] if entity.gender else [names.FEMININE, names.MASCULINE]

@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -26,21 +27,23 @@ Batches = Iterable[pa.RecordBatch]
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Hand the library's source to the executors, once per application, via the shared folder."""
     context = spark.sparkContext
-    if context in _supplied or not _LIBRARY.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for file in _LIBRARY.rglob("*.py"):
-            archive.writestr(file.relative_to(_LIBRARY.parent).as_posix(), file.read_bytes())
-    folder = Folder(spark, new_location(spark, "library"))
-    folder.publish_bytes("baseload-source.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri}/baseload-source.zip")
-    _supplied.add(context)
+    with _supplying:
+        if context in _supplied or not _LIBRARY.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in _LIBRARY.rglob("*.py"):
+                archive.writestr(file.relative_to(_LIBRARY.parent).as_posix(), file.read_bytes())
+        folder = Folder(spark, new_location(spark, "library"))
+        folder.publish_bytes("baseload-source.zip", content.getvalue())
+        context.addPyFile(f"{folder.uri}/baseload-source.zip")
+        _supplied.add(context)
 
 
 def map_batches(

@@ -75,7 +75,7 @@ _NEXT_STATE, _CUTS = np.array(
 
 
 def compose_prefixes(maps: np.ndarray) -> np.ndarray:
-    """Row `i` becomes the composition of the state maps in rows 0 to `i`, in log2(rows) rounds."""
+    """Row `i` becomes the composition of the state maps in rows 0 to `i`, in log2(rows) steps."""
     maps, distance = maps.copy(), 1
     while distance < len(maps):
         maps[distance:] = np.take_along_axis(maps[distance:], maps[:-distance], axis=1)
