@@ -109,4 +109,4 @@ def twice_median(ascending: Column) -> Column:
 
 def median(values: Column) -> Column:
     """The median of an array without nulls; null if it is empty."""
-    return once(F.sort_array(values), twice_median) / 2
+    return once(F.sort_array(values).cast("array<double>"), twice_median) / 2

@@ -8,6 +8,8 @@ block, has to be spent block by block.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ from baseload.sources.scratch import materialize
 
 CENTS = 100
 YIELD_DECIMALS = 12
+RUNS_PER_STRETCH = 256
 
 _PLAN_ROW = (*SERIES, "payer_id", "ratecode", "planned_blocks")
 
+_Step = Callable[[Column, Column], Column]
+
 
 def budget_purchase_plan(
     lines: DataFrame,
@@ -109,21 +114,34 @@ def _spend_change(queue: DataFrame) -> DataFrame:
         ahead = F.sum(run_price).over(same_price) - run_price
         candidates = candidates.withColumn("ahead", ahead).where(F.col("ahead") + price <= change)
 
-    def spend(balances: Column, run: Column) -> Column:
-        balance = F.element_at(balances, -1)
-        return F.array_append(balances, balance - _affordable(balance, run) * run["price"])
+    def spend(balance: Column, run: Column) -> Column:
+        return balance - _affordable(balance, run) * run["price"]
 
+    def one_by_one(rows: DataFrame, items: str, name: str, step: _Step) -> DataFrame:
+        """A row for each of the items, with the `change` that those before it leave."""
+        balances = F.aggregate(
+            items,
+            F.array(change).cast("array<long>"),
+            lambda so_far, item: F.array_append(so_far, step(F.element_at(so_far, -1), item)),
+        )
+        placed = rows.withColumn("balances", balances).select("balances", F.posexplode(items))
+        return placed.selectExpr(f"col AS {name}", "balances[pos] AS change")
+
+    # Appending copies the array, so balances are noted per stretch first, and then within each.
+    stretches = F.transform(
+        F.sequence(F.lit(1), F.size("runs"), F.lit(RUNS_PER_STRETCH)),
+        lambda start: F.slice("runs", start, RUNS_PER_STRETCH),
+    )
     run = F.struct("funds", *_PLAN_ROW, "blocks", "price", "block_saving")
-    place, balances = F.col("place"), F.col("balances")
     return (
         candidates.groupBy("payer_id", "change")
         .agg(F.sort_array(F.collect_list(run), asc=False).alias("runs"))
-        .withColumn("balances", F.aggregate("runs", F.array(change).cast("array<long>"), spend))
-        .select(balances, F.posexplode("runs").alias("place", "run"))
-        .select(
-            "run.*",
-            quotient(balances[place] - balances[place + 1], F.col("run.price")).alias("bought"),
+        .withColumn("stretches", stretches)
+        .transform(
+            one_by_one, "stretches", "runs", lambda left, runs: F.aggregate(runs, left, spend)
         )
+        .transform(one_by_one, "runs", "run", spend)
+        .select("run.*", _affordable(change, F.col("run")).alias("bought"))
     )
 
 

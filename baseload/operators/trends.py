@@ -110,8 +110,11 @@ def usage_anomalies(
             lambda positions: F.transform(positions, lambda i: at_least_zero(hours[i])),
         )
 
-    by_day, ticks, doubled = F.col("by_day"), F.col("ticks"), F.col("twice_usual")
-    direction = F.when(ticks > doubled, "high").when(ticks * 4 < doubled, "low")
+    by_day, ticks, lower, upper = map(F.col, ("by_day", "ticks", "lower", "upper"))
+    # The median, rounded down and up. Comparing differences is exact and cannot overflow.
+    floor, ceiling = lower + F.shiftright(upper - lower, 1), upper - F.shiftright(upper - lower, 1)
+    is_high = (ticks - upper > lower) & (ticks - ceiling >= threshold)
+    is_low = (ticks < ceiling - ticks) & (floor - ticks >= threshold)
     hours_of_day = (
         series.series_usage(lines, period)
         .select(*SERIES, F.posexplode(once(F.col("hours"), by_hour_of_day)).alias("hour", "by_day"))
@@ -120,19 +123,19 @@ def usage_anomalies(
     offset = F.col("day_no") * HOURS_PER_DAY + F.col("hour")
     return (
         _with_peer_medians(hours_of_day, period)
-        .where((F.abs(ticks * 2 - doubled) >= threshold * 2) & direction.isNotNull())
+        .where(is_high | is_low)
         .select(
             *SERIES,
             hour_of_period(period, offset).alias("usage_hour"),
             to_units(ticks).alias("units"),
-            (doubled / (2 * TICKS_PER_UNIT)).alias("usual_units"),
-            direction.alias("direction"),
+            ((lower.cast("double") + upper) / (2 * TICKS_PER_UNIT)).alias("usual_units"),
+            F.when(is_high, "high").otherwise("low").alias("direction"),
         )
     )
 
 
 def _with_peer_medians(rows: DataFrame, period: Period) -> DataFrame:
-    """One row per `day_no` of a `by_day` vector: its `ticks` and `twice_usual`, from its peers."""
+    """One row per `day_no` of a `by_day` vector: its `ticks` and its peers' two middle values."""
     peers = [
         [
             other
@@ -151,8 +154,8 @@ def _with_peer_medians(rows: DataFrame, period: Period) -> DataFrame:
         .selectExpr(
             "*",
             "by_day[day_no] AS ticks",
-            f"ranked[{last} - size(peers) div 2] + ranked[{last} - (size(peers) - 1) div 2] "
-            "AS twice_usual",
+            f"ranked[{last} - size(peers) div 2] AS lower",
+            f"ranked[{last} - (size(peers) - 1) div 2] AS upper",
         )
     )
 

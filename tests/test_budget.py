@@ -70,7 +70,10 @@ def test_the_plan_of_a_bill(request, spark, data):
 
 
 @pytest.mark.parametrize("percent", [13, 50, 100])
-def test_tied_and_rising_yields_and_a_payer_that_spans_many_tasks(cluster_like, percent):
+def test_tied_and_rising_yields_and_a_payer_that_spans_many_tasks(
+    cluster_like, monkeypatch, percent
+):
+    monkeypatch.setattr("baseload.operators.budget.RUNS_PER_STRETCH", 3)
     random = Random(percent)
     plan, runs = [], []
     for number in range(900):

@@ -7,6 +7,7 @@ from baseload.plans.catalog import all_queries
 from baseload.sources.tables import read_table
 from tests.builders import (
     PREFIXES,
+    READS,
     correction,
     csv_text,
     hourly,
@@ -39,6 +40,8 @@ JOB_RUNS = [
     ),
     (f"load-bill {BILL}", "lines", "status", ["accepted"]),
     (f"correct-bill {BILL} --corrections {{billing_corrections}}", "", "correction_id", [5]),
+    (f"restate-bill {BILL} {DAY} --reservations {{reservations}}", "", "kind", ["unused", "usage"]),
+    ("append-downloads --downloads {download}", "", "ratecode", ["S0.u"]),
     (f"take-deliveries {BILL} --until 2020-01-02T00:00", "", "units", [300]),
     (f"stream-usage {INBOX}", "hours", "units", [300]),
     (f"stream-sessions {INBOX} --files-per-batch 1", "sessions", "units", [300]),
@@ -67,6 +70,8 @@ def inputs(spark, tmp_path_factory) -> dict[str, str]:
     }
     paths = {name: write_tables(root / name, {name: rows}) for name, rows in tables.items()}
     paths |= {"offers": f"{root}/offers", "price_folder": f"{root}/price_folder"}
+    paths["download"] = f"{root}/index.csv"
+    (root / "index.csv").write_text(csv_text(rates))
     for command_line in (
         "offers --prices {price_list} --output {offers}",
         "publish-prices --files {price_files} --price-folder {price_folder}",
@@ -95,6 +100,24 @@ def test_from_a_csv_file_to_a_stored_report(spark, run, tmp_path):
     assert values(report, "location", "blocks") == [("us-east-1", 2), ("us-east-1", 5)]
 
 
+def test_one_command_appends_downloads_and_reports_on_chosen_usage_types(spark, run, tmp_path):
+    for sku in "AB":
+        (tmp_path / f"{sku}.csv").write_text(csv_text(rates_with_breakevens(0.5, sku=sku)))
+    usage = [("Node-Hrs", "A"), ("FAR1-Disk-Hrs", "B"), ("BigNode-Hrs", "A"), (READS, "A")]
+    lines = [line(0, "299.5", usage_type=usage_type, sku=sku) for usage_type, sku in usage]
+    write_tables(tmp_path, {"billing_lines": lines})
+
+    status = run(
+        f"report --downloads {tmp_path}/A.csv {tmp_path}/B.csv --offers {tmp_path}/offers {DAY} "
+        f"--billing {tmp_path}/billing_lines.parquet --usage-types Node-Hrs|Disk-Hrs --peak-mode "
+        f"--block-size 10 --account a --output {tmp_path}/report"
+    )
+
+    assert status == 0
+    report = read_table(spark, f"{tmp_path}/report")
+    assert values(report, "ratecode", "blocks") == [("A0.u", 30), ("B0.u", 30)]
+
+
 @pytest.mark.parametrize("command_line, stored, column, expected", JOB_RUNS, ids=JOB_NAMES)
 def test_each_job_stores_its_result(
     spark, run, inputs, tmp_path, command_line, stored, column, expected

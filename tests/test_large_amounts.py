@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from baseload.operators import load_shapes, recommend, retirement, usage
+from baseload.operators import load_shapes, recommend, retirement, trends, usage
 from tests.builders import MONTH, hourly, line, lines_of, offers_of, rates_with_breakevens
 from tests.compare import values
 
@@ -38,4 +38,5 @@ def test_sums_over_many_large_hours_do_not_overflow(session):
     assert values(recommend.recommended_blocks(lines, offers, MONTH), "level") == [(2 * LARGEST,)]
     assert set(values(usage.weekly_load_profile(lines, MONTH), "mean_units")) == {(2e14,)}
     assert load_shapes.load_profiles(lines, MONTH).first().profile == pytest.approx([1 / 24] * 24)
+    assert trends.usage_anomalies(lines.union(lines).union(lines), MONTH).count() == 0
     assert 0 < retirement.resource_retirement_risk(lines, date(2020, 1, 30)).first().risk < 0.5

@@ -123,3 +123,15 @@ def test_every_resource_billed_yesterday_gets_a_risk_and_an_outcome(spark, awkwa
 
     assert {(row["account_id"], row["resource_id"]): row["retired"] for row in rows} == expected
     assert all(0 <= row["risk"] <= 1 for row in rows)
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, medium_dir):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        load_shapes.load_shape_clusters(Inputs(spark, medium_dir).lines(), MONTH, max_passes=1)
+
+
+def test_a_risk_model_that_has_not_settled_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(retirement, "MAX_NEWTON_STEPS", 1)
+    demand = Inputs(spark, small_dir).lines(ALL_CAPACITY)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        retirement.resource_retirement_risk(demand, date(2020, 2, 10), training_days=3)
