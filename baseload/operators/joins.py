@@ -82,5 +82,6 @@ def join_spread(
     """
     salts = SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = facts.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {salts}) AS salt")
-    in_use = join_lookup(salted.select(on, "salt").distinct(), lookup, on, "inner")
-    return join_matching_nulls(salted, in_use, [on, "salt"], "left").drop("salt")
+    in_use = salted.groupBy(on).agg(F.collect_set("salt").alias("salt")).join(lookup, on)
+    copies = in_use.withColumn("salt", F.explode_outer("salt"))
+    return join_matching_nulls(salted, copies, [on, "salt"], "left").drop("salt")

@@ -127,10 +127,8 @@ def series_usage_with_resources(lines: DataFrame, period: Period) -> DataFrame:
         .repartition(*SERIES)
     )
     latest = F.max("latest_at").alias("latest_at")
-    days = add_up_days(
-        days_and_resources, SERIES, latest, F.expr("collect_list(resource_id) AS ids")
-    )
-    resource_ids = F.expr("sort_array(flatten(collect_list(ids))) AS resource_ids")
+    days = add_up_days(days_and_resources, [*SERIES, "resource_id"], latest)
+    resource_ids = F.sort_array(F.collect_list("resource_id")).alias("resource_ids")
     return with_vector(gather_days(days, SERIES, latest, resource_ids), period)
 
 
