@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from baseload.llm.multikey import common_prefixes, multikey_quicksort
 from baseload.llm.suffixes import SuffixFormat
-from baseload.llm.tasks import Batches, derive_columns, map_batches, map_groups
+from baseload.llm.tasks import Batches, derive_columns, map_batches, map_groups, releasing_shuffles
 from baseload.llm.texts import Texts, merge_ranges, owners, ranges, running_total, sums_between
 from baseload.operators.joins import join_lookup
 from baseload.parameters import ParameterError
@@ -84,10 +84,10 @@ def repeated_spans(texts: DataFrame, match_bytes: int, sizing: Sizing) -> DataFr
     named = texts.where("doc_id IS NOT NULL")
     pieces = named.withColumn("base", F.lit(0))
     splitters = sample_splitters(named, layout, sizing.bucket_suffixes)
-    passes = [
-        measured(_sorted_buckets(pieces, layout, bounds, sizing))
-        for bounds in _bounds_by_pass(splitters, layout, sizing.buckets_per_pass)
-    ]
+    passes = []
+    for bounds in _bounds_by_pass(splitters, layout, sizing.buckets_per_pass):
+        with releasing_shuffles(texts.sparkSession):
+            passes.append(measured(_sorted_buckets(pieces, layout, bounds, sizing)))
     found = reduce(DataFrame.union, passes)
     at_boundary = found.where("undecided IS NOT NULL")
     firsts = at_boundary.groupBy("undecided").agg(F.min("doc_id").alias("first_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -26,6 +27,7 @@ SLICE_BYTES = 1 << 20
 Batches = Iterable[pa.RecordBatch]
 
 _LIBRARY = Path(__file__).resolve().parents[1]
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -116,6 +118,17 @@ def on_text_alone(documents: DataFrame, step: Callable[[DataFrame], DataFrame])
     return step(documents.toDF(*hidden)).select(*hidden).toDF(*names)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let actions free their shuffle files when they end, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold at most `size` bytes of a column, plus one value."""
     for batch in batches:
