@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from baseload import schemas
 from baseload.operators import load_shapes, recommend, retirement, trends, usage
-from tests.builders import MONTH, hourly, line, lines_of, offers_of, rates_with_breakevens
+from tests.builders import MONTH, frame, hourly, line, lines_of, offers_of, rates_with_breakevens
 from tests.compare import values
 
 LARGEST = Decimal("99999999999999.9999")
@@ -40,3 +41,12 @@ def test_sums_over_many_large_hours_do_not_overflow(session):
     assert load_shapes.load_profiles(lines, MONTH).first().profile == pytest.approx([1 / 24] * 24)
     assert trends.usage_anomalies(lines.union(lines).union(lines), MONTH).count() == 0
     assert 0 < retirement.resource_retirement_risk(lines, date(2020, 1, 30)).first().risk < 0.5
+
+
+def test_the_lines_of_an_account_that_nobody_asks_about_are_not_even_summed(spark):
+    dates = {"start_date": "2020-01-01", "end_date": "2020-01-02"}
+    request = {**dates, "request_id": 1, "accountid": "a", "block_size": 1}
+    lines = lines_of(spark, [line(0, 7), *[line(0, LARGEST, account="unasked")] * 200])
+    requests = frame(spark, [request], schemas.EVALUATIONS)
+    answers = recommend.answer_requests(requests, lines, offers_of(spark, []))
+    assert values(answers, "total_units") == [(7,)]
