@@ -80,9 +80,9 @@ def pack_documents(
     about `documents_per_group` documents, which are packed independently, so that the result does
     not depend on the cluster or on the order of the rows.
 
-    A null or empty text is just the end id. Rows with null or equal ids, and repeated rows, are all
-    packed. Pieces of equal length go by id, start and content. Other columns are ignored, and an
-    empty table gives an empty result.
+    A null or empty text is just the end id, and a text of any length is packed whole. Rows with
+    null or equal ids, and repeated rows, are all packed. Pieces of equal length go by id, start and
+    content. Other columns are ignored, and an empty table gives an empty result.
     """
     if capacity < 1 or documents_per_group < 1:
         raise ParameterError("the capacity and the group size must be positive")

@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,16 @@ class Sizing:
         if min(self.bucket_suffixes, self.fan_out - 1, self.buckets_per_pass) < 1:
             raise ParameterError(f"{self} leaves no room for any suffix")
 
+    def widths(self, buckets: int) -> list[int]:
+        """For each shuffle on the way to so many buckets, the buckets in one of its ranges."""
+        steps = next(n for n in count(1) if self.fan_out**n >= buckets)
+        fan = next(n for n in count(1) if n**steps >= buckets)
+        return [fan**remaining for remaining in reversed(range(steps))]
+
+    def pass_size(self, buckets: int) -> int:
+        """The buckets of a pass. With n shuffles it takes 1/n of all, so no more disk is needed."""
+        return min(self.buckets_per_pass, -(-buckets // len(self.widths(buckets))))
+
 
 DEFAULT_SIZING = Sizing()
 
@@ -85,7 +96,7 @@ def repeated_spans(texts: DataFrame, match_bytes: int, sizing: Sizing) -> DataFr
     pieces = named.withColumn("base", F.lit(0))
     splitters = sample_splitters(named, layout, sizing.bucket_suffixes)
     passes = []
-    for bounds in _bounds_by_pass(splitters, layout, sizing.buckets_per_pass):
+    for bounds in _bounds_by_pass(splitters, layout, sizing.pass_size(splitters.count() + 1)):
         with releasing_shuffles(texts.sparkSession):
             passes.append(measured(_sorted_buckets(pieces, layout, bounds, sizing)))
     found = reduce(DataFrame.union, passes)
@@ -161,11 +172,8 @@ def _sorted_buckets(
         limits = layout.as_bytes(layout.as_keys(shared.value)[bucket : bucket + 2])
         return _repeats(layout, entries, limits)
 
-    widths = [1]
-    while widths[0] * sizing.fan_out < buckets:
-        widths.insert(0, widths[0] * sizing.fan_out)
     dealt, read = pieces, _entries
-    for width in widths:
+    for width in sizing.widths(buckets):
         parcels = map_batches(dealt, partial(deal, read, width), _PARCELS)
         dealt, read = parcels.repartitionById(buckets, "bucket"), _unpacked
     return map_groups(dealt, "bucket", search, _SPANS)

@@ -88,7 +88,7 @@ def test_fifty_bytes_go_and_fortynine_stay(spark):
     ("match_bytes", "sizing"),
     [
         (50, Sizing()),
-        (50, Sizing(bucket_suffixes=150, fan_out=3)),
+        (50, Sizing(bucket_suffixes=150, fan_out=6)),
         (17, Sizing(bucket_suffixes=1000, buckets_per_pass=8)),
         (80, Sizing(bucket_suffixes=200)),
     ],
