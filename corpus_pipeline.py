@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given, with any extra ones untouched.
-Nulls, empty or very long texts, repeated rows and empty tables are treated as the stage's operator
-describes.
+tables. All but the last return the columns that they were given; extra ones stay untouched,
+whatever their names and nulls. Every stage reads texts of any length whole, and turns an empty
+table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,22 +21,37 @@ from baseload.sources.scratch import new_location
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or mostly boilerplate, and so all null and empty texts."""
+    """Drop what is too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows share their
+    fate, and a text that is exactly half content stays.
+    """
     return drop_low_quality(docs, queries.line_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of exact and near copies."""
+    """Keep one row, that with the least id, of each group of exact and near copies.
+
+    Null and empty texts form one group. Null ids rank last, ties go by a hash of the text, and of
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a passage of the benchmark; one without words stays."""
+    """Drop every document that holds a passage of the benchmark.
+
+    Null and empty texts stay. Each row is judged by its text alone, so repeated rows share their
+    fate.
+    """
     return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates and count `n_chars` anew; every row stays."""
+    """Replace personal data by surrogates, and count `n_chars` anew.
+
+    Every row stays. A null or empty text is unchanged, and repeated rows are rewritten alike.
+    """
     key = queries.surrogate_key(spark)
     replaced = on_text_alone(docs, lambda rows: replace_personal_data(rows, key))
     if "n_chars" not in docs.columns:
@@ -45,7 +60,11 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids, piece by piece, their places in sequences; an empty text is one id."""
+    """Give the token ids, piece by piece, their places in training sequences.
+
+    A null or empty text is just the end id. Repeated rows are all packed, and pieces of equal
+    length go by id and start.
+    """
     return queries.training_pieces(docs)
 
 
