@@ -65,6 +65,7 @@ OPTIONS = {
     "table": {"help": "also register the result in the catalog under this name"},
     "text-order": {"action": "store_true", "help": "pick the greatest of several prices as text"},
     "until": {"type": datetime.fromisoformat, "help": "the last delivery time to take, in UTC"},
+    "usage-pattern": {"metavar": "REGEX", "help": "find the usage types by this pattern instead"},
     "usage-types": {
         "metavar": "NAME|NAME",
         "default": "|".join(Capacity.usage_types),
@@ -80,7 +81,7 @@ def command(required: str, optional: str = "") -> Callable[[Command], Command]:
 
     def register(run: Command) -> Command:
         # Whatever takes a service takes its usage types too.
-        options = optional.replace("service", "service usage-types")
+        options = optional.replace("service", "service usage-types usage-pattern")
         COMMANDS[run.__name__.replace("_", "-")] = (run, required.split(), options.split())
         return run
 
@@ -290,7 +291,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _capacity(args: Namespace) -> Capacity:
-    return Capacity(args.service, tuple(args.usage_types.split("|")))
+    usage_types = tuple(args.usage_types.split("|"))
+    return Capacity(args.service, usage_types, usage_pattern=args.usage_pattern)
 
 
 def _evaluation(args: Namespace) -> Evaluation:

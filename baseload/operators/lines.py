@@ -45,10 +45,12 @@ def billed_lines(billing: DataFrame) -> DataFrame:
 
 def capacity_lines(billing: DataFrame, capacity: Capacity = ON_DEMAND_CAPACITY) -> DataFrame:
     """The lines for the given capacity; look-alikes such as MirroredWriteCapacity are left out."""
+    usage_type, pattern = F.col("usage_type"), capacity.usage_pattern
+    is_named = starts_a_word(usage_type, capacity.usage_types)
     return billed_lines(billing).where(
         F.col("pricing_term").isin(*capacity.pricing_terms)
         & (F.col("servicecode") == capacity.service)
-        & starts_a_word(F.col("usage_type"), capacity.usage_types)
+        & (usage_type.rlike(pattern) if pattern else is_named)
     )
 
 

@@ -96,11 +96,16 @@ class Period:
 
 @dataclass(frozen=True)
 class Capacity:
-    """Which billing lines are capacity that a reservation could cover."""
+    """Which billing lines are capacity that a reservation could cover.
+
+    A line's usage type must hold one of the `usage_types` at the start of a word or, if there is a
+    `usage_pattern`, a match of that Java regular expression instead.
+    """
 
     service: str = "KeyValueDB"
     usage_types: tuple[str, ...] = ("ReadCapacityUnit-Hrs", "WriteCapacityUnit-Hrs")
     pricing_terms: tuple[str, ...] = (ON_DEMAND,)
+    usage_pattern: str | None = None
 
     def __post_init__(self) -> None:
         if not self.service:

@@ -100,7 +100,8 @@ def test_from_a_csv_file_to_a_stored_report(spark, run, tmp_path):
     assert values(report, "location", "blocks") == [("us-east-1", 2), ("us-east-1", 5)]
 
 
-def test_one_command_appends_downloads_and_reports_on_chosen_usage_types(spark, run, tmp_path):
+@pytest.mark.parametrize("chosen", ["types Node-Hrs|Disk-Hrs", r"pattern \b(Node|Disk)-Hrs$"])
+def test_one_command_appends_downloads_and_reports_on_chosen_usage(spark, run, tmp_path, chosen):
     for sku in "AB":
         (tmp_path / f"{sku}.csv").write_text(csv_text(rates_with_breakevens(0.5, sku=sku)))
     usage = [("Node-Hrs", "A"), ("FAR1-Disk-Hrs", "B"), ("BigNode-Hrs", "A"), (READS, "A")]
@@ -109,7 +110,7 @@ def test_one_command_appends_downloads_and_reports_on_chosen_usage_types(spark,
 
     status = run(
         f"report --downloads {tmp_path}/A.csv {tmp_path}/B.csv --offers {tmp_path}/offers {DAY} "
-        f"--billing {tmp_path}/billing_lines.parquet --usage-types Node-Hrs|Disk-Hrs --peak-mode "
+        f"--billing {tmp_path}/billing_lines.parquet --usage-{chosen} --peak-mode "
         f"--block-size 10 --account a --output {tmp_path}/report"
     )
 
