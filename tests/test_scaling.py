@@ -73,8 +73,14 @@ def test_the_recommendation_scans_the_bill_once_with_filters_pushed_down(spark,
         "multi_year_purchase_schedule",
     ],
 )
-def test_the_bill_is_scanned_once(spark, small_dir, capsys, name):
-    assert len(bill_scans(all_queries()[name](spark, small_dir), capsys)) == 1
+def test_the_bill_is_scanned_once(spark, small_dir, capsys, monkeypatch, name):
+    frame_type, steps = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows)
+    )
+    steps.append(all_queries()[name](spark, small_dir))
+    assert sum(len(bill_scans(step, capsys)) for step in steps) == 1
 
 
 def test_a_sku_with_half_of_all_series_is_spread_over_the_tasks(cluster_like):
