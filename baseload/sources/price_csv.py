@@ -141,10 +141,13 @@ class PriceFolder:
 
     def lines(self, editions: DataFrame) -> DataFrame:
         """The `file_id`, `line_no` and `line` of some `editions`."""
-        reader = self.spark.read.schema("csv_text string, upload string, file_id long")
-        files = reader.text([f"{self.location}/csv"] if self._index.version else [], wholetext=True)
         # Spark opens only the wanted files' folders if they come from a small, filtered table.
         wanted = measured(editions).where(F.col("upload").startswith(_UPLOAD_PREFIX))
+        if wanted.isEmpty():
+            # A folder without any file has no partition columns to join on.
+            return wanted.selectExpr("file_id", "0 AS line_no", "'' AS line")
+        reader = self.spark.read.schema("csv_text string, upload string, file_id long")
+        files = reader.text(f"{self.location}/csv", wholetext=True)
         chosen = files.join(wanted, ["upload", "file_id"], "left_semi")
         return split_lines(chosen).select("file_id", "line_no", "line")
 
