@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_DEPTH = 8
-LEAF_COST = 0.0005
+MAX_DEPTH = 12
+LEAF_COST = 0.0003
 
 
 @dataclass(frozen=True)

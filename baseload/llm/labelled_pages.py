@@ -10,7 +10,7 @@ from __future__ import annotations
 from itertools import count
 from random import Random
 
-PAGES = 400
+PAGES = 800
 
 # How each part of a page is marked up: with its own element, or with a class on a plain one.
 PARTS = {
@@ -68,12 +68,14 @@ class _Author:
 
     def _article(self) -> str:
         title = self._content("h1", self._words(1, 14) + self._some("."))
+        if self._is_marked and self._random.random() < 0.3:
+            title = title.replace("<h1>", '<h1><a href="/">').replace("</h1>", "</a></h1>")
         prose = self._random.choice(["p"] * 5 + ["div"])
         body = [self._paragraph(prose, 30)]
         for _ in range(self._random.choice([0, 1, 3, 6, 10, 16])):
             body.append(self._random.choice([self._paragraph, self._paragraph, self._inset])(prose))
         wrapped = self._wrapped("".join(body))
-        if self._random.random() < 0.25 and self._is_marked:
+        if self._random.random() < 0.3 and self._is_marked and "href" not in title:
             return title + self._part("article", wrapped)
         return self._part("article", title + wrapped)
 

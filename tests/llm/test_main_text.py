@@ -47,6 +47,7 @@ LAYOUTS = {
         <tr><td>Copyright 2020</table>""",
     "classes of traits": f"""<nav>{MENU}</nav><h1>{TITLE}</h1><div class="text with-ads tag-social">
         <p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p></div>""",
+    "linked title": f"<nav>{MENU}</nav><article>{BODY.replace(TITLE, f'<a href=/>{TITLE}</a>')}",
     "page in a form": f"<form><div>{MENU}</div><div>{BODY}</div><div>Imprint</div></form>",
     "insets": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p>
         <div class="ad">Buy now.</div><p>{SHORT}<p hidden>Unseen.
