@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from baseload.llm.components import connected_components, spanning_links
 from baseload.llm.tasks import Batches, derive_columns, map_batches
 from baseload.llm.texts import NOT_SPACE, Texts, ranges
-from baseload.operators.joins import join_lookup, join_matching_nulls
+from baseload.operators.joins import join_lookup
 from baseload.parameters import ParameterError
 from baseload.sources.scratch import measured
 
@@ -75,14 +75,14 @@ def drop_near_duplicates(
     It is the one with the least `doc_id`. Null ids come last, ties go by a hash of the text, and of
     rows that are equal in id and text any one stays.
     """
-    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash").alias("rank")
-    prints = measured(fingerprints(keyed, shingle_words).select("fingerprint", rank))
+    keys = ["id_hash", "text_hash"]
+    hashes = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *hashes).alias("rank")
+    prints = measured(fingerprints(documents.select("text", rank), shingle_words))
     chosen = _with_roots(prints, "rank", radius).groupBy("root").agg(F.min("least").alias("rank"))
-    keys = ["doc_id", "text_hash"]
-    boxed = documents.select("doc_id", F.xxhash64("text"), F.struct("*")).toDF(*keys, "document")
-    kept = join_matching_nulls(boxed, chosen.select("rank.*").select(keys), keys, "left_semi")
-    return kept.dropDuplicates(keys).select("document.*")
+    # Repeated rows go first. The keys are never null, so the join reuses that shuffle of the texts.
+    boxed = documents.select(*hashes, F.struct("*").alias("document")).dropDuplicates(keys)
+    return boxed.join(chosen.select("rank.*"), keys, "left_semi").select("document.*")
 
 
 def near_links(
