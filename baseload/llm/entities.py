@@ -5,12 +5,16 @@ from __future__ import annotations
 import ipaddress
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from datetime import date, datetime
 from typing import NamedTuple
 
 import regex
 
 from baseload.llm.names import GENDER_OF, GIVEN_NAMES, TITLES, family_gender
 
+DATE_FORMATS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y")
+
 
 class Entity(NamedTuple):
     """A finding from code point `start` up to `stop`; only names have a gender."""
@@ -32,6 +36,14 @@ def iban_residue(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def read_date(value: str) -> tuple[date, str] | None:
+    """The day that a value names, and the first of the `DATE_FORMATS` in which it names one."""
+    for date_format in DATE_FORMATS:
+        with suppress(ValueError):
+            return datetime.strptime(value, date_format).date(), date_format
+    return None
+
+
 def _is_card(value: str) -> bool:
     """Sixteen digits count even with a wrong checksum, since a mistyped number is private too."""
     digits = re.sub(r"\D", "", value)
@@ -47,11 +59,24 @@ def _is_ipv6(value: str) -> bool:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)"
+_BORN = "born(?: on)?|dob|date of birth|birth ?date|geboren am|geburtsdatum|née? le|nacid[oa] el"
+_YEAR = r"(?:19|20)\d\d"
+_STREET_NAME = "[A-ZÀ-Ý][a-zß-ÿ]{1,40}"
+# Street addresses in English, French, German and Spanish.
+_ADDRESSES = [
+    r"{number} {name} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)\b",
+    r"{number},? (?:rue|avenue|boulevard|quai) (?:de la |des? |du )?{name}\b",
+    r"\b{name}(?:straße|strasse|str\.|gasse|allee|weg|platz) {number}",
+    r"\b(?i:calle|avenida|paseo) (?:de la |del? )?{name},? {number}",
+]
+_FOUND_NUMBER = r"(?<!\0)\0{1,5}(?!\0)"
 # In order of precedence: the kind, a pattern whose first group is the value, and a further test.
 _DETECTORS: list[tuple[str, re.Pattern, Callable[[str], object]]] = [
     (kind, re.compile(pattern), accepts)
     for kind, pattern, accepts in [
+        ("secret", r"(?a)-BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([\w\s+/=]++)-----END", bool),
+        ("secret", r"://[^\s/:@]*+:([^\s/@]{6,}+)@", bool),
+        ("secret", r"(?a)(?<![\w.-])eyJ([\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)", bool),
         ("email", r"(?<![\w.%+-])[.%+-]*+([\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})", bool),
         (
             "secret",
@@ -86,8 +111,19 @@ _DETECTORS: list[tuple[str, re.Pattern, Callable[[str], object]]] = [
         ),
         ("phone", r"(?a)(?<![\w+])(\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14})\b", bool),
         ("phone", r"(?a)(?<![\w.-])(0\d([ .])\d\d(?:\2\d\d){3}|0\d{2,4}[ /]\d{6,8})\b", bool),
-        ("house_number", rf"(?a)\b(\d{{1,5}})(?= [A-Z][a-z]++ {_STREET}\b)", bool),
-        ("street_name", rf"(?a)\0 ([A-Z][a-z]++) {_STREET}\b", bool),
+        (
+            "birth_date",
+            rf"(?ai)\b(?:{_BORN}):? ({_YEAR}-\d\d-\d\d|\d\d?[./]\d\d?[./]{_YEAR})\b",
+            read_date,
+        ),
+        *(
+            ("house_number", address.format(number=r"\b([0-9]{1,5})\b", name=_STREET_NAME), bool)
+            for address in _ADDRESSES
+        ),
+        *(
+            ("street_name", address.format(number=_FOUND_NUMBER, name=f"({_STREET_NAME})"), bool)
+            for address in _ADDRESSES
+        ),
     ]
 ]
 _MAY_HOLD_VALUES = re.compile(r"[0-9@:=]")

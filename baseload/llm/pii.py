@@ -19,12 +19,12 @@ _FIELDS = "text string, surrogates array<struct<kind: string, start: long, stop:
 def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite `text`, and add `surrogates`: the kind and place of each replacement in the new text.
 
-    Replaced are names, street, e-mail and IP addresses, phone, card, bank account and social
-    security numbers, and credentials. A surrogate has the format, checksum, script and gender of
-    its original. Within a document, equal values get equal surrogates and different values
-    different ones. Across documents a value keeps its surrogate, except where that would collide
-    within a document. Whoever knows the `key` can undo the replacements, so keep it secret. The
-    corpus is scanned once and not shuffled.
+    Replaced are names, dates of birth, street, e-mail and IP addresses, phone, card, bank account
+    and social security numbers, and credentials. A surrogate has the format, checksum, script,
+    gender or decade of its original. Within a document, equal values get equal surrogates and
+    different values different ones. Across documents a value keeps its surrogate, except where that
+    would collide within a document. Whoever knows the `key` can undo the replacements, so keep it
+    secret. The corpus is scanned once and not shuffled.
 
     A text without findings is unchanged, a null stays null, and a text of any length is read whole.
     Each row gives one row, repeated or not, and an empty table an empty result. Other columns pass

@@ -13,11 +13,12 @@ import re
 import string
 import unicodedata
 from collections.abc import Sequence
+from datetime import date
 from functools import lru_cache
 from itertools import count
 
 from baseload.llm import names
-from baseload.llm.entities import Entity, iban_residue, luhn_residue
+from baseload.llm.entities import Entity, iban_residue, luhn_residue, read_date
 
 # The characters that may stand for one another, in codes and in words.
 CODE_ALPHABETS = (string.digits, "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ")
@@ -73,6 +74,10 @@ class Surrogates:
         if kind == "house_number":
             choices = [string.digits[1:] if value[0] != "0" else "0", *[string.digits] * 4]
             return "".join(self._moved(value, choices[: len(value)], kind, attempt))
+        if kind == "birth_date":
+            day = date.fromisoformat(value)
+            decade = range(*(date(day.year // 10 * 10 + n, 1, 1).toordinal() for n in (0, 10)))
+            return str(date.fromordinal(*self._moved([day.toordinal()], [decade], kind, attempt)))
         if kind == "card":
             body = value[0] + self._respelled(value[1:-1], CODE_ALPHABETS, kind, attempt)
             return body + str((luhn_residue(value) - luhn_residue(f"{body}0")) % 10)
@@ -141,6 +146,8 @@ def _canonical(kind: str, value: str) -> str:
         return value
     if kind == "ipv4":
         return ".".join(str(int(octet)) for octet in value.split("."))
+    if kind == "birth_date":
+        return str(read_date(value)[0])
     if kind == "phone":
         # The last digits are the same with a country code, a trunk prefix or neither.
         digits = re.sub(r"\D", "", value)
@@ -154,6 +161,9 @@ def _in_format(kind: str, original: str, drawn: str) -> str:
     """A drawn value with the separators and the letter case of one mention."""
     if kind.endswith("_name"):
         return drawn.upper() if original.isupper() else drawn.title()
+    if kind == "birth_date":
+        year, month, day = drawn.split("-")
+        return read_date(original)[1].replace("%Y", year).replace("%m", month).replace("%d", day)
     if kind in ("secret", "ipv4"):
         return drawn
     spelled = list(original)
