@@ -35,7 +35,8 @@ MATCH_BYTES = 50
 _SAMPLES_PER_BUCKET = 64
 _SAMPLE_WINDOWS = 256
 _PARCELS = "bucket int, numbers binary, text binary"
-_SPANS = "doc_id long, start int, stop int, undecided binary"
+_ORIGIN = ["doc_id", "variant"]
+_SPANS = "doc_id long, variant long, start int, stop int, undecided binary"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
 
 
@@ -78,23 +79,37 @@ def remove_repeats(
     input, and repeats within one document stay. The result is exact whatever the sample.
 
     Null and empty texts keep nothing, and texts of any length count whole. A row without an id is
-    neither earlier nor later than another and stays whole. Each row gives one row; rows that share
-    an id count as one document and lose the same positions. Other columns are ignored, and an empty
-    table gives an empty result.
+    neither earlier nor later than another and stays whole. Each row gives one row; of rows that
+    share an id none is the earlier, and each is judged by its own text. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spans = repeated_spans(texts, match_bytes, sizing)
-    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    marked = join_lookup(texts, lists, "doc_id")
+    rows, different = tell_apart(texts)
+    spans = repeated_spans(different, match_bytes, sizing)
+    lists = spans.groupBy(_ORIGIN).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    marked = join_lookup(rows, lists, _ORIGIN).drop("variant")
     return derive_columns(marked, _cut, _RESULT, ["text", "spans"], keep_sources=False)
 
 
+def tell_apart(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows with a `variant` that names a text within its id; and each such text just once.
+
+    The variant is a hash of the text where rows share an id, and otherwise 0, which takes no room
+    in a parcel. Repeated rows would have equal suffixes that no splitter could part.
+    """
+    shared = measured(texts.groupBy("doc_id").count().where("count > 1"))
+    is_alone = F.isnull("count")
+    variant = F.when(is_alone, 0).otherwise(F.xxhash64("text"))
+    rows = join_lookup(texts, shared, "doc_id").withColumn("variant", variant)
+    alone = rows.where(is_alone & F.isnotnull("doc_id"))
+    return rows.drop("count"), alone.union(rows.where(~is_alone).distinct()).drop("count")
+
+
 def repeated_spans(texts: DataFrame, match_bytes: int, sizing: Sizing) -> DataFrame:
-    """Byte ranges `start` to `stop`, which may overlap, whose union is what a `doc_id` loses."""
+    """Per `doc_id` and `variant`: the ranges `start` to `stop` that it loses; they may overlap."""
     layout = SuffixFormat(match_bytes)
-    named = texts.where("doc_id IS NOT NULL")
-    pieces = named.withColumn("base", F.lit(0))
-    splitters = sample_splitters(named, layout, sizing.bucket_suffixes)
+    pieces = texts.withColumn("base", F.lit(0))
+    splitters = sample_splitters(texts, layout, sizing.bucket_suffixes)
     passes = []
     for bounds in _bounds_by_pass(splitters, layout, sizing.pass_size(splitters.count() + 1)):
         with releasing_shuffles(texts.sparkSession):
@@ -115,7 +130,7 @@ def sample_splitters(texts: DataFrame, layout: SuffixFormat, bucket_suffixes: in
     )
     stretch = F.substring("text", F.col("base") + 1, _SAMPLE_WINDOWS + layout.match_bytes - 1)
     stretches = (
-        texts.select("doc_id", F.col("text").cast("binary"))
+        texts.select(*_ORIGIN, F.col("text").cast("binary"))
         .withColumn("base", F.explode(bases))
         .withColumn("text", stretch)
     )
@@ -181,7 +196,7 @@ def _sorted_buckets(
 
 def _entries(batches: Batches, layout: SuffixFormat) -> Iterator[np.ndarray]:
     for batch in batches:
-        origins = batch["doc_id"].to_numpy(), batch["base"].to_numpy()
+        origins = (batch[name].to_numpy() for name in (*_ORIGIN, "base"))
         yield from layout.entries(Texts.of(batch["text"]), *origins)
 
 
@@ -242,8 +257,9 @@ def _repeats(layout: SuffixFormat, entries: np.ndarray, limits: np.ndarray) -> t
     ends = positions[source] + n_after[undecided]
     windows = layout.windows(heads, head[undecided], n_after[undecided])
     contents = Texts(windows.ravel(), np.arange(len(windows) + 1) * layout.match_bytes).to_arrow()
+    losers = order[np.r_[decided, source]]
     return (
-        np.r_[doc_ids[decided], doc_ids[source]],
+        *(entries[name][losers].astype(np.int64) for name in _ORIGIN),
         np.r_[starts[decided], ends - layout.match_bytes],
         np.r_[stops[decided], ends],
         pa.concat_arrays([pa.nulls(len(decided), contents.type), contents]),

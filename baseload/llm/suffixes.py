@@ -22,7 +22,7 @@ WINDOWS_AT_ONCE = 1 << 16
 
 _MIXERS = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
 _NO_ANCHOR = np.uint32(0xFFFFFFFF)
-_NUMBERS = ("n_after", "n_before", "doc_id", "position")
+_NUMBERS = ("n_after", "n_before", "doc_id", "variant", "position")
 
 
 class SuffixFormat:
@@ -39,11 +39,13 @@ class SuffixFormat:
             [
                 ("after", "u1", (match_bytes,)),
                 ("before", "u1", (self.reach,)),
-                *zip(_NUMBERS, ("u1", "u1", ">i8", ">i4"), strict=True),
+                *zip(_NUMBERS, ("u1", "u1", ">i8", ">i8", ">i4"), strict=True),
             ]
         )
 
-    def entries(self, texts: Texts, doc_ids: np.ndarray, bases: np.ndarray) -> Iterator[np.ndarray]:
+    def entries(
+        self, texts: Texts, doc_ids: np.ndarray, variants: np.ndarray, bases: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """The entries of texts that begin at `bases` in their documents, a stretch at a time."""
         for first in range(0, len(texts.data) - self.match_bytes + 1, WINDOWS_AT_ONCE):
             data = texts.data[first : first + WINDOWS_AT_ONCE + self.match_bytes - 1]
@@ -54,7 +56,7 @@ class SuffixFormat:
             found = np.empty(len(anchors), self.dtype)
             found["before"], found["after"] = around[:, : self.reach], around[:, self.reach :]
             found["n_before"], found["n_after"] = anchors - starts, stops - anchors
-            found["doc_id"] = doc_ids[row]
+            found["doc_id"], found["variant"] = doc_ids[row], variants[row]
             found["position"] = bases[row] + first + anchors - texts.offsets[row]
             self.as_bytes(found)[:, : self.text_bytes] *= self._covered(found)
             yield found
@@ -72,9 +74,9 @@ class SuffixFormat:
         around = np.hstack([entries["before"], entries["after"]])
         return sliding_window_view(around, self.match_bytes, axis=1)[which, n_after - ANCHOR_BYTES]
 
-    def pack(self, entries: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[
-        bytes, bytes
-    ]:
+    def pack(
+        self, entries: np.ndarray, compressor: zstandard.ZstdCompressor
+    ) -> tuple[bytes, bytes]:
         """Entries for the shuffle: their numbers byte plane by byte plane, and their bare text."""
         matrix = self.as_bytes(entries)
         planes = np.diff(matrix[:, self.text_bytes :].T, prepend=np.uint8(0))

@@ -11,7 +11,6 @@ import pytest
 import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from baseload.llm import queries, suffix_dedup
 from baseload.llm.multikey import multikey_quicksort
@@ -62,7 +61,7 @@ def test_multikey_quicksort_is_a_stable_sort(rows):
 
 def test_each_window_is_in_exactly_one_entry_and_entries_survive_packing():
     layout, texts = SuffixFormat(50), [prose(1, 30_000), "", "short", "z" * 50, prose(2, 20)]
-    origins = np.arange(-2, 3), np.zeros(5, int)
+    origins = np.arange(-2, 3), np.arange(-2, 3) << 61, np.zeros(5, int)
     parts = list(layout.entries(Texts.of(pa.array(texts)), *origins))
     entries = np.concatenate(parts, dtype=layout.dtype)
     numbers = entries[["doc_id", "position", "n_before", "n_after"]]
@@ -101,10 +100,10 @@ def test_matches_are_found_across_buckets_and_passes(spark, match_bytes, sizing)
 
 def test_copies_of_one_passage_spread_over_the_buckets(spark):
     layout, text = SuffixFormat(50), "x" * 50
-    copies = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    copies = spark.range(20_000).selectExpr("id AS doc_id", "0L AS variant", f"'{text}' AS text")
     splitters = suffix_dedup.sample_splitters(copies, layout, 1000).orderBy("key").collect()
     texts = Texts.of(pa.array([text] * 20_000))
-    parts = layout.entries(texts, np.arange(20_000), np.zeros(20_000, int))
+    parts = layout.entries(texts, np.arange(20_000), *np.zeros((2, 20_000), int))
     keys = np.concatenate([layout.as_keys(part) for part in parts])
     bounds = layout.as_keys(b"".join(row.key for row in splitters))
     assert np.bincount(np.searchsorted(bounds, keys)).max() < 1600
@@ -112,15 +111,28 @@ def test_copies_of_one_passage_spread_over_the_buckets(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*ODD_ROWS, (2**62 + 1, ODD_ROWS[-1][1][-200_000:]), (0, prose(7, 40))]
-    frame = with_extras(documents(spark, rows), "spans", "base", "bucket")
+    frame = with_extras(documents(spark, rows), "spans", "base", "bucket", "variant", "count")
     assert outcome(suffix_dedup.remove_repeats(frame)) == Counter(brute_force(rows))
     assert suffix_dedup.remove_repeats(documents(spark, [])).count() == 0
 
 
-def test_different_texts_under_one_id_lose_the_same_positions(spark):
+def test_different_texts_under_one_id_are_each_judged_by_themselves(spark):
     rows = [(1, "p" * 60), (2, "p" * 60), (2, "short"), (2, None)]
     found = suffix_dedup.remove_repeats(documents(spark, rows)).where("doc_id = 2")
-    assert bag(found, "n_bytes", "n_removed") == {(60, 60): 1, (5, 5): 1, (0, 0): 1}
+    assert bag(found, "n_bytes", "n_removed") == {(60, 60): 1, (5, 0): 1, (0, 0): 1}
+
+
+def test_many_texts_under_few_ids(cluster_like):
+    rows = [(doc_id % 4, text) for doc_id, text in patchwork(1, 60)] + [(3, prose(1, 80))] * 30
+    found = suffix_dedup.remove_repeats(documents(cluster_like, rows), sizing=Sizing(200))
+    assert outcome(found) == Counter(brute_force(rows))
+
+
+def test_a_repeated_row_gives_its_suffixes_once(spark):
+    rows = [(1, "alone"), *[(2, "repeated")] * 500, (2, "other"), (None, "unnamed")]
+    every, different = suffix_dedup.tell_apart(documents(spark, rows))
+    assert bag(every, "doc_id", "text") == Counter(rows)
+    assert list(bag(different, "doc_id", "variant").values()) == [1, 1, 1]
 
 
 def test_the_query_cuts_the_sample_documents(spark, small_dir):
