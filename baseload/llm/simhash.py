@@ -5,15 +5,16 @@ by exclusive-or and bit count, unless their numbers of ones differ by more than
 fingerprints in them can be near, and the pair of tiles is never formed.
 
 That alone saves about half of a quadratic number of comparisons. So the fingerprints are first
-dealt onto sheets, once for each of `radius + 1` bit ranges, and each sheet is tiled by itself. Near
-fingerprints agree in at least one range and so meet on a sheet: no link is lost.
+dealt onto sheets, once by each of a few bit masks, and each sheet is tiled by itself. Near
+fingerprints agree under at least one mask and so meet on a sheet: no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,25 @@ def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     return wanted.join(tiles, ["sheet", "ones", "part"]).select("first_tile", "tile")
 
 
+def sheet_masks(n_prints: int, radius: int, sheet_size: int = SHEET_SIZE) -> list[int]:
+    """Signed 64-bit masks such that any `radius` bits lie outside at least one of them.
+
+    The bits are cut into ranges, and each mask leaves `radius` of these out. More ranges give more
+    masks, but wider ones, which keep the sheets of a larger corpus small. The number of ranges is
+    that with the fewest comparisons.
+    """
+
+    def comparisons(n_ranges: int) -> int:
+        mask_bits = _BITS * (n_ranges - radius) // n_ranges
+        return comb(n_ranges, radius) * max(sheet_size, n_prints >> mask_bits)
+
+    n_ranges = min(range(radius + 1, _BITS + 1), key=comparisons)
+    limits = (_BITS * n // n_ranges for n in range(n_ranges + 1))
+    bit_ranges = [(1 << high) - (1 << low) for low, high in pairwise(limits)]
+    masks = [sum(kept) for kept in combinations(bit_ranges, n_ranges - radius)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
 def _with_roots(prints: DataFrame, rank: str, radius: int) -> DataFrame:
     """Each distinct fingerprint with the `least` rank of its copies and its component's `root`."""
     different = measured(prints.groupBy("fingerprint").agg(F.min(rank).alias("least")))
@@ -116,13 +136,10 @@ def _with_roots(prints: DataFrame, rank: str, radius: int) -> DataFrame:
 
 def _tiles(prints: DataFrame, radius: int, sheet_size: int, tile_size: int) -> DataFrame:
     """Tiles of about `tile_size` at most; on a crowded sheet, each count of ones gets several."""
-    sheets = max(1, prints.count() // sheet_size)
-    limits = [_BITS * n // (radius + 1) for n in range(radius + 2)]
-    bit_ranges = [
-        F.shiftrightunsigned(F.shiftleft("fingerprint", low), _BITS - (high - low))
-        for low, high in pairwise(limits)
-    ]
-    sheet_ids = [n * sheets + F.pmod(F.xxhash64(bits), sheets) for n, bits in enumerate(bit_ranges)]
+    n_prints = prints.count()
+    sheets = max(1, n_prints // sheet_size)
+    masked = map(F.col("fingerprint").bitwiseAND, sheet_masks(n_prints, radius, sheet_size))
+    sheet_ids = [n * sheets + F.pmod(F.xxhash64(bits), sheets) for n, bits in enumerate(masked)]
     dealt = prints.select(
         "fingerprint",
         F.bit_count("fingerprint").alias("ones"),

@@ -55,7 +55,22 @@ def test_components_of_chains_hubs_and_loops(spark):
     assert sorted(map(tuple, found)) == sorted(plain_roots(links).items())
 
 
-@pytest.mark.parametrize(("radius", "sheet_size", "tile_size"), [(3, 50, 4), (5, 10_000, 64)])
+@given(st.integers(0, 13), st.sets(st.integers(0, 63), max_size=6))
+def test_near_fingerprints_agree_under_some_mask_at_any_size(digits, flipped):
+    difference = sum(1 << bit for bit in flipped)
+    assert any(not mask & difference for mask in simhash.sheet_masks(10**digits, len(flipped)))
+
+
+@pytest.mark.parametrize(("n_prints", "n_masks"), [(10**8, 4), (10**11, 10), (10**13, 20)])
+def test_sheets_stay_small_as_the_corpus_grows(n_prints, n_masks):
+    masks = simhash.sheet_masks(n_prints, 3)
+    assert len(masks) == n_masks
+    assert all(n_prints >> (mask % 2**64).bit_count() <= simhash.SHEET_SIZE for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("radius", "sheet_size", "tile_size"), [(3, 50, 4), (5, 10_000, 64), (10, 3, 64)]
+)
 def test_tiles_link_what_a_comparison_of_all_pairs_links(spark, radius, sheet_size, tile_size):
     random, prints = Random(2), [0, -1, 2**63 - 1, -(2**63)]
     for _ in range(900):
