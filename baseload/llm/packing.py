@@ -125,7 +125,7 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
                 offsets.append(offset)
             yield *batch.drop_columns("group").columns, sequence_ids, offsets
 
-    group = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("ids")), "start"), F.lit(groups))
+    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups))
     ordered = (
         pieces.select("doc_id", "start", "length", "doc_tokens", "ids")
         .withColumn("group", group.cast("int"))

@@ -68,6 +68,12 @@ def test_the_layout_does_not_depend_on_order_or_partitions(spark, cluster_like,
     assert layouts[0] == layouts[1]
 
 
+def test_the_texts_of_one_id_spread_over_the_groups(spark, training_tokenizer):
+    rows = documents(spark, [(7, prose(n, 5)) for n in range(400)])
+    pieces = pack_documents(rows, training_tokenizer, 64, documents_per_group=100)
+    assert max(bag(pieces.selectExpr("sequence_id % 4 AS group")).values()) < 150
+
+
 def test_the_query_packs_the_sample_documents_tightly(spark, medium_dir, true_ids):
     texts = dict(sample_rows(medium_dir, "documents", "doc_id", "text"))
     pieces = queries.packed_sequences(spark, medium_dir).collect()
