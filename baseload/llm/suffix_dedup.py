@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,6 +18,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,7 +170,8 @@ def _sorted_buckets(
     buckets = len(layout.as_keys(bounds)) - 1
 
     def deal(read: Callable, width: int, batches: Batches) -> Iterator[tuple]:
-        parcels = partial(_parcels, layout, layout.as_keys(shared.value), width)
+        sender = TaskContext.get().partitionId()
+        parcels = partial(addressed_parcels, layout, layout.as_keys(shared.value), width, sender)
         held, n_held = [], 0
         for entries in read(batches, layout):
             held.append(entries)
@@ -205,8 +206,14 @@ def _unpacked(batches: Batches, layout: SuffixFormat) -> Iterator[np.ndarray]:
         yield from map(layout.unpack, batch["numbers"].to_pylist(), batch["text"].to_pylist())
 
 
-def _parcels(layout: SuffixFormat, bounds: np.ndarray, width: int, entries: np.ndarray) -> tuple:
-    """One parcel for each range of `width` buckets with entries, for any one task of that range."""
+def addressed_parcels(
+    layout: SuffixFormat, bounds: np.ndarray, width: int, sender: int, entries: np.ndarray
+) -> tuple:
+    """One parcel for each range of `width` buckets with entries, for one task of that range.
+
+    The sender alone chooses that task. If it is run again after the loss of an executor, and gets
+    its rows in another order, each entry still goes the same way.
+    """
     firsts = np.r_[0 : len(bounds) - 1 : width, len(bounds) - 1]
     range_of = np.searchsorted(bounds[firsts], layout.as_keys(entries), side="right") - 1
     order = np.argsort(range_of, kind="stable")
@@ -215,8 +222,7 @@ def _parcels(layout: SuffixFormat, bounds: np.ndarray, width: int, entries: np.n
     compressor = zstandard.ZstdCompressor(level=1)
     packed = [layout.pack(entries.take(order[cuts[n] : cuts[n + 1]]), compressor) for n in filled]
     numbers, texts = [pair[0] for pair in packed], [pair[1] for pair in packed]
-    lanes = np.fromiter(map(zlib.crc32, numbers), np.int64) % np.diff(firsts)[filled]
-    return firsts[filled] + lanes, numbers, texts
+    return firsts[filled] + sender % np.diff(firsts)[filled], numbers, texts
 
 
 def _repeats(layout: SuffixFormat, entries: np.ndarray, limits: np.ndarray) -> tuple:

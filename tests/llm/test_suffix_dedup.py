@@ -109,6 +109,24 @@ def test_copies_of_one_passage_spread_over_the_buckets(spark):
     assert np.bincount(np.searchsorted(bounds, keys)).max() < 1600
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_each_suffix_the_same_way():
+    layout = SuffixFormat(50)
+    (entries,) = layout.entries(Texts.of(pa.array([prose(1, 2000)])), *np.zeros((3, 1), int))
+    highest = layout.as_keys(b"\xff" * layout.dtype.itemsize)
+    bounds = np.concatenate([np.sort(layout.as_keys(entries))[::40], highest])
+
+    def ways(part):
+        parcels = suffix_dedup.addressed_parcels(layout, bounds, 5, 13, part.copy())
+        return {
+            (task, entry.tobytes())
+            for task, *parcel in zip(*parcels, strict=True)
+            for entry in layout.unpack(*parcel)
+        }
+
+    assert len(ways(entries)) == len(entries)
+    assert ways(entries) == ways(entries[::2]) | ways(entries[1::2][::-1])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*ODD_ROWS, (2**62 + 1, ODD_ROWS[-1][1][-200_000:]), (0, prose(7, 40))]
     frame = with_extras(documents(spark, rows), "spans", "base", "bucket", "variant", "count")
