@@ -32,6 +32,7 @@ MAGIC = b"S8BTOK01"
 TOKENS_PER_FILE = 1 << 21
 FILES_PER_TASK = 8
 
+_TIE_CHARACTERS = 64
 _SECTIONS = 2 + len(simple8b.Coded._fields)
 _MANIFEST = "file string, shard int, start_in_shard long, n_documents long, n_tokens long"
 
@@ -97,9 +98,10 @@ def write_token_files(
             yield [name], [shard], [start], [len(file.doc_ids)], file.bounds[-1:]
             start += int(file.bounds[-1])
 
+    # The first characters let the ranges part the rows of one id; whole texts decide the order.
     ordered = (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, _TIE_CHARACTERS))
         .sortWithinPartitions("doc_id", "text")
     )
     map_batches(ordered, write, _MANIFEST).write.parquet(f"{location}/manifest")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from baseload.llm import queries, simple8b, token_ids
 from baseload.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, with_extras
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows, with_extras
 
 TRICKY = [*"'stdA7.,<|  \n\n\t\x1c\x00 \u0085 　àèЖ日😀", "<|endoftext|>", "'ll", "re"]
 RUNS = st.lists(
@@ -84,6 +84,18 @@ def test_odd_rows_come_back_in_order_of_id(cluster_like, training_tokenizer, tru
     assert read_manifest(cluster_like, location).count() == len(written) > 8
 
 
+def test_rows_without_an_id_are_written_by_several_tasks(
+    cluster_like, training_tokenizer, true_ids, tmp_path
+):
+    texts = [prose(n, 20) for n in range(200)]
+    rows = documents(cluster_like, [(None, text) for text in texts])
+    write_token_files(rows, training_tokenizer, str(tmp_path))
+    stored = read_token_files(cluster_like, str(tmp_path)).orderBy("start").collect()
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in stored]
+    assert ids == [true_ids(text) for text in sorted(texts)]
+    assert max(bag(read_manifest(cluster_like, str(tmp_path)), "n_documents")) < (50,)
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, training_tokenizer, tmp_path):
     write_token_files(documents(spark, []), training_tokenizer, str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).count() == 0
