@@ -10,7 +10,14 @@ from baseload.functions.dates import SECONDS_PER_HOUR, seconds_between
 from baseload.functions.text import is_blank
 from baseload.operators import pricing
 from baseload.operators.joins import join_lookup
-from baseload.operators.lines import SERIES, billed_lines, each_line_once, lines_in, total
+from baseload.operators.lines import (
+    SERIES,
+    billed_lines,
+    each_line_once,
+    lines_in,
+    split_off_repeats,
+    total,
+)
 from baseload.parameters import Period
 
 ACCEPTED = "accepted"
@@ -39,9 +46,10 @@ def with_load_status(billing: DataFrame, service: str) -> DataFrame:
         F.lit(2), status, F.lit(1).cast("long"), F.lit(REPEAT), F.col("count") - 1
     )
     columns = schemas.BILLING_LINES.names
+    single, suspect = split_off_repeats(billing.select(*columns))
     return (
-        billing.groupBy(*columns)
-        .count()
+        single.selectExpr("*", "1L AS count")
+        .unionByName(suspect.groupBy(*columns).count())
         .select(*columns, first_and_repeats.alias("status", "copies"))
         .where(F.col("copies") > 0)
     )
