@@ -7,7 +7,7 @@ from tests.builders import price_file, rates_with_breakevens, write_tables
 from tests.volumes import most_rows_into
 
 
-@pytest.mark.parametrize("name", ["offer_changes"])
+@pytest.mark.parametrize("name", ["offer_changes", "text_order_repricing"])
 def test_no_table_with_a_row_per_sku_is_broadcast(cluster_like, tmp_path, name):
     cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
     rates = [rate for sku in range(100) for rate in rates_with_breakevens(0.5, sku=f"S{sku}-")]
