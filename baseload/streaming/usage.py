@@ -11,7 +11,7 @@ from baseload import schemas
 from baseload.functions.dates import moment
 from baseload.operators import costs, sessions
 from baseload.operators.billing_checks import ON_TIME_HOURS
-from baseload.operators.lines import capacity_lines
+from baseload.operators.lines import capacity_lines, split_off_repeats
 from baseload.operators.usage import add_up_hours, as_hourly_rows
 from baseload.parameters import ALL_CAPACITY, ON_DEMAND_CAPACITY, Capacity
 from baseload.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TOTAL_UNITS
@@ -85,14 +85,21 @@ class HourlyUsageStream(StreamJob):
         self.output.replace_partitions(weeks, merged, batch_id)
 
     def _unseen_lines(self, batch: DataFrame) -> DataFrame:
-        lines = capacity_lines(batch, self.capacity).dropDuplicates(["line_id"])
+        """The batch's new lines. Only those that may have come before or twice are shuffled."""
+        lines = capacity_lines(batch, self.capacity).selectExpr("*", "true AS is_new")
+        known = self._seen_meanwhile(batch).selectExpr("line_id", "false AS is_new")
+        single, suspect = split_off_repeats(lines.unionByName(known, allowMissingColumns=True))
+        distinct = suspect.where("is_new").dropDuplicates(["line_id"])
+        unseen = distinct.join(suspect.where("NOT is_new"), "line_id", "left_anti")
+        return single.where("is_new").unionByName(unseen)
+
+    def _seen_meanwhile(self, batch: DataFrame) -> DataFrame:
         delivered_at = F.col("delivered_at")
         first, last = batch.agg(F.min(delivered_at), F.max(delivered_at)).first()
         if first is None:
-            return lines
+            return self.seen.read(())
         recent = self.seen.read(self.seen.weeks_since(first))
-        known = recent.where(delivered_at.between(moment(first), moment(last))).select("line_id")
-        return lines.join(known, "line_id", "left_anti")
+        return recent.where(delivered_at.between(moment(first), moment(last)))
 
 
 class ResourceSessionStream(StreamJob):
