@@ -50,13 +50,15 @@ def test_reading_a_corrected_bill_leaves_untouched_lines_in_place(cluster_like,
 
 def test_the_bill_is_stored_through_open_files_instead_of_a_sort(spark, tmp_path, monkeypatch):
     setting, write, limits = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    session = spark.newSession()
 
     def recorded_write(writer: DataFrameWriter, path: str) -> None:
-        limits.append(int(spark.conf.get(setting)))
+        limits.append(int(session.conf.get(setting)))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
-    CorrectedBill(spark, str(tmp_path)).create(numbered_bill(spark, range(10)))
+    assert session.conf.get(setting) == "0"
+    CorrectedBill(session, str(tmp_path)).create(numbered_bill(session, range(10)))
 
-    assert limits and all(limits)
-    assert spark.conf.get(setting) == "0"
+    assert limits == [16]
+    assert session.conf.get(setting) == "16", "a write in another thread may be planned with it"
