@@ -19,6 +19,7 @@ from baseload.schemas import TOTAL_UNITS
 from baseload.sources.scratch import measured
 
 _SERIES_DAY = [*SERIES, "day"]
+_RESOURCE_DAY = [*_SERIES_DAY, "resource_id"]
 _HOURLY_COST = (
     "(double(nvl(hourly_fee, 0)) + double(nvl(upfront_paid, 0)) / (last_hour - first_hour + 1))"
 )
@@ -30,47 +31,37 @@ def amortized_resource_cost(lines: DataFrame, reservations: DataFrame, period: P
 
     A resource claims its reserved amounts, each line once. Each hour's fees are shared out by
     claim, and what is held beyond all claims is booked in a row of kind 'unused', so that every fee
-    is charged exactly once.
+    is charged exactly once. Only reserved lines are kept by the hour; the others are summed by day.
     """
     content = [*SERIES, "resource_id", "pricing_term", "started_at", "amount", "cost"]
-    reserved = sum_by_hour(f"if(hour = {{hour}} AND pricing_term = '{RESERVED}', ticks, 0)")
-    resources = measured(
-        series.slotted_lines(each_line_once(lines_in(lines, period), *content))
-        .groupBy(*_SERIES_DAY, "resource_id")
-        .agg(
-            F.transform(reserved, at_least_zero).alias("claim"),
-            F.expr(f"sum(if(pricing_term = '{ON_DEMAND}', nvl(cost, 0), 0)) AS ondemand_cost"),
-        )
+    is_reserved = F.col("pricing_term").eqNullSafe(RESERVED)
+    reserved, others = (
+        series.slotted_lines(each_line_once(lines_in(lines, period).where(part), *content))
+        for part in (is_reserved, ~is_reserved)
     )
-    fees = by_hour(f"sum(if({held.IS_ACTIVE}, {_HOURLY_COST}, 0))").alias("fees")
-    claims = resources.groupBy(_SERIES_DAY).agg(sum_by_hour("claim[{hour}]").alias("claims"))
-    days = measured(
-        held.held_by_day(reservations, period, fees)
-        .join(claims, _SERIES_DAY, "left")
-        .select(
-            *_SERIES_DAY,
-            by_hour("fees[{hour}] / greatest(held[{hour}], claims[{hour}], 1)").alias("per_tick"),
-            by_hour("greatest(held[{hour}] - nvl(claims[{hour}], 0), 0)").alias("unclaimed"),
-        )
+    charges, unused = _share_out_fees(reserved, reservations, period)
+    billed = others.selectExpr(
+        *_RESOURCE_DAY, f"if(pricing_term = '{ON_DEMAND}', cost, 0) AS ondemand_cost"
     )
-
-    def charged(rows: DataFrame, kind: str, ticks: str) -> DataFrame:
-        charges = F.zip_with(ticks, "per_tick", lambda part, fee: part * fee)
-        cost = F.aggregate(charges, F.lit(0.0), lambda total, charge: total + charge)
-        return rows.select(
+    used = (
+        billed.unionByName(charges, allowMissingColumns=True)
+        .groupBy(_RESOURCE_DAY)
+        .agg(*(F.sum(cost).alias(cost) for cost in ("ondemand_cost", "reservation_cost")))
+    )
+    # With the days of a resource side by side, its long names compress well when they are stored.
+    return (
+        used.sortWithinPartitions(*SERIES, "resource_id", "day")
+        .withColumn("kind", F.lit("usage"))
+        .unionByName(unused.withColumn("kind", F.lit("unused")), allowMissingColumns=True)
+        .select(
             *SERIES,
             F.date_from_unix_date("day").alias("usage_date"),
-            F.lit(kind).alias("kind"),
+            "kind",
             "resource_id",
-            F.col("ondemand_cost").cast(_TOTAL_COST),
-            F.coalesce(cost, F.lit(0.0)).alias("reservation_cost"),
+            F.coalesce("ondemand_cost", F.lit(0)).cast(_TOTAL_COST).alias("ondemand_cost"),
+            F.coalesce("reservation_cost", F.lit(0.0)).alias("reservation_cost"),
         )
-
-    unused = days.where(F.array_max("unclaimed") > 0).selectExpr(
-        "*", "string(null) AS resource_id", "0 AS ondemand_cost"
     )
-    used = join_lookup(resources, days, _SERIES_DAY)
-    return charged(used, "usage", "claim").unionByName(charged(unused, "unused", "unclaimed"))
 
 
 def reservation_realized_savings(
@@ -113,5 +104,37 @@ def reservation_realized_savings(
     )
 
 
+def _share_out_fees(
+    reserved: DataFrame, reservations: DataFrame, period: Period
+) -> tuple[DataFrame, DataFrame]:
+    """The `reservation_cost` per resource and day of slotted lines, and the rest per series."""
+    claim = F.transform(sum_by_hour("if(hour = {hour}, ticks, 0)"), at_least_zero)
+    resources = measured(reserved.groupBy(_RESOURCE_DAY).agg(claim.alias("claim")))
+    claims = resources.groupBy(_SERIES_DAY).agg(sum_by_hour("claim[{hour}]").alias("claims"))
+    fees = by_hour(f"sum(if({held.IS_ACTIVE}, {_HOURLY_COST}, 0))").alias("fees")
+    # Hourly vectors are many times larger in memory than in their files, so neither join may
+    # choose a broadcast by the size of these.
+    days = measured(
+        held.held_by_day(reservations, period, fees)
+        .join(claims.hint("merge"), _SERIES_DAY, "left")
+        .select(
+            *_SERIES_DAY,
+            by_hour("fees[{hour}] / greatest(held[{hour}], claims[{hour}], 1)").alias("per_tick"),
+            by_hour("greatest(held[{hour}] - nvl(claims[{hour}], 0), 0)").alias("unclaimed"),
+        )
+    )
+    claimed = join_lookup(resources, days.hint("merge"), _SERIES_DAY)
+    return (
+        claimed.select(*_RESOURCE_DAY, _cost_of("claim")),
+        days.where(F.array_max("unclaimed") > 0).select(*_SERIES_DAY, _cost_of("unclaimed")),
+    )
+
+
+def _cost_of(ticks: str) -> Column:
+    charges = F.zip_with(ticks, "per_tick", lambda part, fee: part * fee)
+    cost = F.aggregate(charges, F.lit(0.0), lambda total, charge: total + charge)
+    return cost.alias("reservation_cost")
+
+
 def _nonzero_hours(vector: str) -> Column:
     return F.size(F.array_remove(vector, 0))

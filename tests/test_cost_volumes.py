@@ -1,9 +1,11 @@
 """Restating the bill sums its lines before they are shuffled."""
 
+import pytest
+
 from baseload import schemas
 from baseload.operators import true_costs
-from baseload.operators.lines import capacity_lines
-from tests.builders import ONE_DAY, frame
+from baseload.operators.lines import billed_lines, capacity_lines
+from tests.builders import ONE_DAY, bill, frame, line, reservation
 from tests.compare import values
 from tests.volumes import most_rows_into, numbered_bill
 
@@ -17,3 +19,46 @@ def test_resources_are_charged_without_shuffling_their_lines(cluster_like, monke
 
     assert most_rows_into("Exchange", steps[0]) < 500
     assert values(restated, "kind", "ondemand_cost") == [("usage", 2500)]
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The frames that are written to scratch space on the way to the restated bill."""
+    steps, measured = [], true_costs.measured
+    monkeypatch.setattr(true_costs, "measured", lambda rows: steps.append(rows) or measured(rows))
+    return steps
+
+
+def restate(spark, lines, reservations):
+    held = frame(spark, reservations, schemas.RESERVATIONS)
+    return true_costs.amortized_resource_cost(billed_lines(bill(spark, lines)), held, ONE_DAY)
+
+
+def test_resources_without_reserved_lines_skip_the_hourly_steps(cluster_like, stored_steps):
+    lines = [line(0, 1, account=f"a{number}") for number in range(300)]
+    lines.append(line(0, 1, pricing_term="Reserved"))
+    restated = restate(cluster_like, lines, [reservation(1, 1, 0, 1, hourly_fee=2)])
+
+    assert max(most_rows_into("Exchange", step) for step in stored_steps) == 1
+    assert values(restated, "ondemand_cost", "reservation_cost") == [(0, 2)] + [(0.5, 0)] * 300
+
+
+def test_hourly_fees_and_claims_are_not_broadcast(cluster_like, stored_steps):
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    lines = [line(0, 1, account=f"a{n}", pricing_term="Reserved") for n in range(100)]
+    held = [reservation(n, 1, 0, 1, account_id=f"a{n}", hourly_fee=2) for n in range(100)]
+    restated = restate(cluster_like, lines, held)
+
+    assert max(most_rows_into("BroadcastExchange", step) for step in [*stored_steps, restated]) == 0
+    assert values(restated, "kind", "reservation_cost") == [("usage", 2)] * 100
+
+
+def test_lines_of_all_terms_are_summed_into_one_row_before_any_shuffle(cluster_like, stored_steps):
+    terms = ("OnDemand", "Reserved", "Spot", None)
+    lines = [line(0, 1, pricing_term=term) for term in terms for _ in range(1000)]
+    lines += [*lines[::100], line(0, 1, resource="s", pricing_term=None)]
+    restated = restate(cluster_like, lines, [reservation(1, 1000, 0, 1, hourly_fee=2)])
+
+    assert max(most_rows_into("Exchange", step) for step in [*stored_steps, restated]) < 500
+    costs = values(restated, "resource_id", "ondemand_cost", "reservation_cost")
+    assert costs == [("r", 500, 2), ("s", 0, 0)]
